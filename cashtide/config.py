@@ -56,11 +56,12 @@ class PlanningRules:
 
 # Tree budget, learning rate and depth of the named training presets.
 PRESETS = {
-    "light": {"trees": 10, "learning_rate": 0.6, "depth": 3},
+    "light": {"trees": 10, "learning_rate": 0.6, "depth": 3, "max_features": 12},
     "fast": {"trees": 1_500, "learning_rate": 0.05, "depth": 6},
     "default": {"trees": 4_000, "learning_rate": 0.03, "depth": 6},
     "deep": {"trees": 6_000, "learning_rate": 0.02, "depth": 8},
 }
+PRODUCTION_PRESETS = ("fast", "default", "deep")
 
 
 @dataclass(frozen=True)
@@ -73,16 +74,26 @@ class BoostingSettings:
     max_horizon: int = 90
     row_fraction: float = 0.85
     feature_fraction: float = 0.85
+    # If set, the trees get only this many features: those that a pilot model finds most useful.
+    max_features: int | None = None
     validation_share: float = 0.2
     loss: str = "absolute"
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 < self.validation_share < 1:
+            raise ValueError("the validation share must lie between 0 and 1")
+
     @classmethod
     def preset(cls, name: str, **overrides: Any) -> "BoostingSettings":
         """The settings of a named preset, with any field overridden."""
+        return replace(cls().with_preset(name), **overrides)
+
+    def with_preset(self, name: str) -> "BoostingSettings":
+        """These settings with the model size of a named preset."""
         if name not in PRESETS:
             raise ValueError(f"unknown preset {name!r}; choose from {', '.join(PRESETS)}")
-        return cls(**{**PRESETS[name], **overrides})
+        return replace(self, **{"max_features": None, **PRESETS[name]})
 
     def shortened(self, factor: float) -> "BoostingSettings":
         """A cheaper trial of these settings: ``factor`` times fewer trees, which take longer steps to make up."""

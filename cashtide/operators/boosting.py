@@ -1,20 +1,20 @@
-"""Gradient-boosted forecasters on Spark MLlib: one model for the whole fleet and all horizons."""
+"""Gradient-boosted forecasters: one model for the whole fleet and all horizons."""
 
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
 from functools import partial, reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.config import BoostingSettings
-from cashtide.errors import NotFittedError, SchemaError, ShortHistoryError
+from cashtide.errors import NotFittedError, SchemaError
 from cashtide.functions.metrics import mean_absolute_error
 from cashtide.functions.notes import each_denomination
 from cashtide.functions.sql import literal, named, with_columns
@@ -26,26 +26,21 @@ from cashtide.operators.examples import (
     scoring_examples,
     training_examples,
 )
+from cashtide.operators.learner import Encoding, train
 from cashtide.operators.statistics import FleetFigures, TargetStatistics, target_constants
 from cashtide.schema import CONSUMPTION, DENOMINATIONS
 from cashtide.session import concurrently, small_frame
-from cashtide.sources.store import Store
+from cashtide.sources.store import Store, materialize
 
-# Simple forecasts that the trees may start from; the one with the lowest error on the examples is taken.
-ANCHORS = ("atm_median", "rolling_mean_10cmd", "last_amount")
-# Features in the target's own unit. The trees see levels relative to the anchor, and both kinds per unit of ATM size.
-LEVELS = ("atm_weekday_mean", "atm_month_mean", "last_amount", "prev_amount", "rolling_mean_5cmd", "rolling_mean_10cmd")
-SPREADS = ("atm_std", "rolling_std_5cmd", "recent_trend")
-# How many orders it takes for an ATM's own mean to weigh as much as the fleet's in the encoding of its identity.
-ENCODING_PRIOR_ORDERS = 10
-MIN_EXAMPLES_PER_LEAF = 20
-EXAMPLES_PER_TASK = (25_000, 1_000_000)
+# The fewest and the most examples that a training task should have.
+EXAMPLES_PER_TASK = (50_000, 2_000_000)
 
 
 class TrainingReport(NamedTuple):
     """The size of a training run, and mean absolute errors on its validation examples.
 
-    They are those of the model, of its anchor alone, and of always forecasting the mean training target.
+    They are those of the model, of the simple forecast that its trees correct, of the ATM's mean, and of the mean
+    training target.
     """
 
     n_examples: int
@@ -55,65 +50,13 @@ class TrainingReport(NamedTuple):
     trees_kept: int
     validation_mae: float
     anchor_mae: float
+    atm_mean_mae: float
     flat_mae: float
 
 
-@dataclass(frozen=True)
-class _Scaling:
-    """The terms in which the trees see an example.
-
-    ATMs differ in size far more than days do, and under absolute loss a tree moves a forecast by at most the learning
-    rate. So the trees learn a correction to an ``anchor`` forecast, relative to the ATM's size and in multiples of the
-    ``typical`` correction. Weighting by that size keeps the loss the absolute error in the target's own unit.
-    """
-
-    fleet: FleetFigures
-    anchor: str = ANCHORS[0]
-    typical: float = 1.0
-
-    @property
-    def size(self) -> str:
-        """The ATM's size, kept away from 0."""
-        return f"(abs(atm_mean) + {literal(0.05 * self._fleet_size)})"
-
-    @property
-    def correction(self) -> str:
-        """The label."""
-        return f"(target - {self.anchor}) / {self.size} / {literal(self.typical)}"
-
-    @property
-    def weight(self) -> str:
-        """The weight of an example, about 1 on average."""
-        return f"{self.size} / {literal(self._fleet_size)}"
-
-    @property
-    def forecast(self) -> str:
-        """The trees' ``correction`` turned back into a forecast, which is never negative."""
-        return f"greatest({self.anchor} + correction * {literal(self.typical)} * {self.size}, 0)"
-
-    def with_vectors(self, examples: DataFrame) -> DataFrame:
-        """Add the vector ``features``.
-
-        The ATM is a category with as many values as the fleet has machines, which no tree can split on directly. It is
-        encoded by its mean target, shrunk towards the fleet's.
-        """
-        prior = literal(ENCODING_PRIOR_ORDERS * self.fleet.mean)
-        encoded = {
-            "atm_id": f"(order_count * atm_mean + {prior}) / (order_count + {ENCODING_PRIOR_ORDERS})",
-            **{name: f"({name} - {self.anchor}) / {self.size}" for name in ("atm_median", *LEVELS)},
-            **{name: f"{name} / {self.size}" for name in (self.anchor, *SPREADS)},
-        }
-        values = ", ".join(f"double({encoded.get(name, name)})" for name in FEATURES)
-        return examples.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-    @property
-    def _fleet_size(self) -> float:
-        return abs(self.fleet.mean) or 1.0
-
-
 class _Model(NamedTuple):
     trees: GBTRegressionModel
-    scaling: _Scaling
+    encoding: Encoding
     statistics: TargetStatistics
     bases: DataFrame
 
@@ -141,41 +84,12 @@ class BoostedForecaster:
         The examples of separate ``validation`` orders validate if given, and otherwise those with the latest target
         dates. ``statistics`` of the history can be passed if they are already known.
         """
-        settings = self.settings
         statistics = statistics or TargetStatistics.of(history, self.target)
-        horizons = horizons_up_to(settings.max_horizon)
-        bases = paired_bases(history, statistics, horizons)
-        days = _profile_by_target_date(training_examples(bases), statistics.fleet)
-        count = sum(day.examples for day in days)
-        if count < 2:
-            raise ShortHistoryError(f"too few ATMs have several orders to learn {self.target} from")
-        scaling = _best_scaling(days, statistics.fleet)
-
-        examples = training_examples(_spread_evenly(bases, count))
-        if validation is None:
-            examples = with_columns(examples, {"validates": _latest_share(days, settings.validation_share)})
-        else:
-            held_out = training_examples(_spread_evenly(paired_bases(validation, statistics, horizons), count))
-            examples = examples.withColumn("validates", F.lit(False)).union(held_out.withColumn("validates", F.lit(True)))
-
-        learner = GBTRegressor(
-            maxIter=settings.trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.depth,
-            subsamplingRate=settings.row_fraction,
-            featureSubsetStrategy=str(float(settings.feature_fraction)),
-            lossType=settings.loss,
-            seed=settings.seed,
-            minInstancesPerNode=MIN_EXAMPLES_PER_LEAF,
-            validationIndicatorCol="validates",
-            validationTol=0.0,
-            weightCol="weight",
-            predictionCol="correction",
-        )
-        labels = named({"label": scaling.correction, "weight": scaling.weight})
-        trees = learner.fit(scaling.with_vectors(examples).select("features", "validates", *labels))
-        self._fitted = _Model(trees, scaling, statistics, latest_bases(history, self.target))
-        self._examples, self._report = examples, None
+        horizons = horizons_up_to(self.settings.max_horizon)
+        examples = _stored_examples(history, statistics, horizons)
+        held_out = None if validation is None else _stored_examples(validation, statistics, horizons)
+        trees, encoding, self._examples = train(examples, held_out, statistics.fleet.mean, self.settings)
+        self._fitted, self._report = _Model(trees, encoding, statistics, latest_bases(history, self.target)), None
         return self
 
     def predict(self, requests: DataFrame, context: DataFrame | None = None) -> DataFrame:
@@ -220,7 +134,7 @@ class BoostedForecaster:
         if self._report is None:
             totals = self._examples.selectExpr("count(*)", "count_if(validates)", "avg(IF(validates, NULL, target))")
             n_examples, n_validation, mean_target = totals.first()
-            rivals = ("prediction", model.scaling.anchor, literal(mean_target))
+            rivals = ("prediction", model.encoding.anchor, "atm_mean", literal(mean_target))
             scored = self._scored(self._examples.filter("validates"))
             errors = scored.selectExpr(*(mean_absolute_error("target", rival) for rival in rivals)).first()
             sizes = (n_examples, n_validation, len(FEATURES), self.settings.trees, model.trees.getNumTrees)
@@ -230,17 +144,18 @@ class BoostedForecaster:
     def feature_importance(self) -> DataFrame:
         """Each feature's share, in percent, of what the model gains over a flat forecast, with its rank.
 
-        The anchor feature is credited with the gain that it makes alone. The rest goes to the features by how much
-        the trees' splits on them reduce impurity.
+        The gain comes in three steps. Knowing the ATM's size is credited to ``atm_mean``, the step from there to the
+        anchor forecast to the anchor, and the trees' gain to the features by how much their splits reduce impurity.
         """
         model, report = self._model, self.report()
-        shares = dict(zip(FEATURES, map(float, model.trees.featureImportances.toArray()), strict=True))
-        from_trees = 1.0 if any(shares.values()) else 0.0
-        if report.n_validation and report.anchor_mae < report.flat_mae:
-            tree_gain = max(report.anchor_mae - report.validation_mae, 0.0)
-            from_trees *= tree_gain / (tree_gain + report.flat_mae - report.anchor_mae)
-        importance = {name: 100 * from_trees * share for name, share in shares.items()}
-        importance[model.scaling.anchor] += 100 * (1 - from_trees)
+        errors = [error or 0.0 for error in (report.flat_mae, report.atm_mean_mae, report.anchor_mae, report.validation_mae)]
+        size_gain, anchor_gain, tree_gain = (before - after for before, after in pairwise(accumulate(errors, min)))
+        gains = {**dict.fromkeys(FEATURES, 0.0), "atm_mean": size_gain, model.encoding.anchor: anchor_gain}
+        for name, share in zip(model.encoding.features, model.trees.featureImportances.toArray(), strict=True):
+            gains[name] += tree_gain * float(share)
+        if not any(gains.values()):
+            gains["atm_mean"] = 1.0
+        importance = {name: 100 * gain / sum(gains.values()) for name, gain in gains.items()}
         ranked = sorted(importance, key=lambda name: (-importance[name], name))
         rows = [(name, importance[name], rank) for rank, name in enumerate(ranked, start=1)]
         return small_frame(model.bases.sparkSession, rows, "feature string, importance double, importance_rank int")
@@ -262,8 +177,7 @@ class BoostedForecaster:
             "features": FEATURES,
             "settings": asdict(self.settings),
             "fleet": self.fleet._asdict(),
-            "anchor": model.scaling.anchor,
-            "typical_correction": model.scaling.typical,
+            "encoding": asdict(model.encoding),
             "training": self.report()._asdict(),
         }
         store.write(f"{name}/description", small_frame(store.spark, [[json.dumps(description)]], "json string"))
@@ -278,7 +192,7 @@ class BoostedForecaster:
         fleet = FleetFigures(**description["fleet"])
         forecaster._fitted = _Model(
             GBTRegressionModel.load(store.path(f"{name}/trees")),
-            _Scaling(fleet, description["anchor"], description["typical_correction"]),
+            Encoding(**description["encoding"]),
             TargetStatistics(forecaster.target, store.read(f"{name}/statistics"), fleet),
             store.read(f"{name}/last_orders"),
         )
@@ -292,8 +206,8 @@ class BoostedForecaster:
         return self._fitted
 
     def _scored(self, examples: DataFrame) -> DataFrame:
-        trees, scaling = self._model.trees, self._model.scaling
-        return with_columns(trees.transform(scaling.with_vectors(examples)), {"prediction": scaling.forecast})
+        trees, encoding = self._model.trees, self._model.encoding
+        return with_columns(trees.transform(encoding.with_vectors(examples)), {"prediction": encoding.forecast})
 
 
 class ConsumptionForecaster:
@@ -351,42 +265,14 @@ class ConsumptionForecaster:
         return reduce(DataFrame.union, parts)
 
 
-def _profile_by_target_date(examples: DataFrame, fleet: FleetFigures) -> list[Row]:
-    """Per target date, latest first: the number of examples, and each anchor's summed errors and corrections."""
-    figures = {
-        "examples": "count(*)",
-        **{f"error_{anchor}": f"sum(abs(target - {anchor}))" for anchor in ANCHORS},
-        **{f"correction_{anchor}": f"sum(abs({_Scaling(fleet, anchor).correction}))" for anchor in ANCHORS},
-    }
-    return sorted(examples.groupBy("target_date").agg(*named(figures)).collect(), reverse=True)
-
-
-def _best_scaling(days: Sequence[Row], fleet: FleetFigures) -> _Scaling:
-    anchor = min(ANCHORS, key=lambda name: sum(day[f"error_{name}"] for day in days))
-    typical = sum(day[f"correction_{anchor}"] for day in days) / sum(day.examples for day in days)
-    return _Scaling(fleet, anchor, typical or 1.0)
-
-
-def _latest_share(days: Sequence[Row], share: float) -> str:
-    """The condition for the latest ``share`` of the examples. The day on which the share runs out is split by hash."""
-    if not 0 < share < 1:
-        raise ValueError("the validation share must lie between 0 and 1")
-    wanted = share * sum(day.examples for day in days)
-    for boundary in days:
-        if wanted <= boundary.examples:
-            break
-        wanted -= boundary.examples
-    day = literal(boundary.target_date)
-    drawn = f"pmod(xxhash64(order_id, horizon), {boundary.examples}) < {round(wanted)}"
-    return f"target_date > {day} OR target_date = {day} AND {drawn}"
-
-
-def _spread_evenly(bases: DataFrame, examples: int) -> DataFrame:
-    """One even part per core, unless that would make parts smaller or larger than :data:`EXAMPLES_PER_TASK`.
+def _stored_examples(history: DataFrame, statistics: TargetStatistics, horizons: Sequence[int]) -> DataFrame:
+    """The examples of a history, read from stored base orders in even parts: one per core, if their size allows.
 
-    The learner aligns its residuals with the examples by position. Sorting each part makes it come out the same, row
-    for row, when it is recomputed after the loss of an executor.
+    The learner goes over the examples many times and aligns its residuals with them by position. Read from files, a
+    part comes out the same, row for row, when it has to be computed again after the loss of an executor.
     """
+    examples = history.count() * len(horizons)
     most, fewest = (math.ceil(examples / size) for size in EXAMPLES_PER_TASK)
-    parts = max(fewest, min(most, bases.sparkSession.sparkContext.defaultParallelism))
-    return bases.repartition(parts, "order_id").sortWithinPartitions("order_id")
+    parts = max(1, fewest, min(most, history.sparkSession.sparkContext.defaultParallelism))
+    bases = paired_bases(history, statistics, horizons).repartition(parts, "order_id")
+    return training_examples(materialize(bases.sortWithinPartitions("atm_id", "order_id")))

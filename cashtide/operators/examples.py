@@ -75,6 +75,9 @@ FEATURES = [
     *LAGS,
 ]
 
+_LATER = "_later_"
+_TARGET = ("order_date AS target_date", "value AS target")
+
 
 def horizons_up_to(max_horizon: int, horizons: Sequence[int] = HORIZONS) -> list[int]:
     """Those of ``horizons`` that a model with this reach covers."""
@@ -94,8 +97,8 @@ def base_rows(history: DataFrame, statistics: TargetStatistics) -> DataFrame:
 def order_pairs(history: DataFrame, horizons: Sequence[int] = HORIZONS, target: str = "amount") -> DataFrame:
     """Each order of a stored history with the order of the same ATM that comes ``horizon`` places later."""
     segments = Segments.of(history.selectExpr(*ORDER_KEYS, f"{target} AS value"), after=max(horizons))
-    pairs = _one_row_per_horizon(segments.own_rows(_with_later_orders(segments.rows, horizons)))
-    return pairs.selectExpr(*ORDER_KEYS, "horizon", "target_order_id", "target_date", "target")
+    paired = _with_later_orders(segments.rows, horizons, ["order_id AS target_order_id", *_TARGET])
+    return _one_row_per_horizon(segments.own_rows(paired)).drop("value")
 
 
 def paired_bases(history: DataFrame, statistics: TargetStatistics, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -104,7 +107,7 @@ def paired_bases(history: DataFrame, statistics: TargetStatistics, horizons: Seq
     Windows, the join and any repartitioning belong here, before the rows multiply by the number of horizons.
     """
     segments = Segments.of(_inputs(history, statistics.target), before=LAG_ORDERS - 1, after=max(horizons))
-    bases = segments.own_rows(_with_later_orders(_with_lags(segments.rows, SEGMENT_KEYS), horizons))
+    bases = segments.own_rows(_with_later_orders(_with_lags(segments.rows, SEGMENT_KEYS), horizons, _TARGET))
     return with_columns(bases.join(statistics.per_atm, "atm_id", "left"), statistics.fallbacks())
 
 
@@ -162,16 +165,17 @@ def _with_lags(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_columns(rows, lags)
 
 
-def _with_later_orders(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Add ``_later``: for each horizon, the order that many places on, or null."""
-    later = ", ".join(f"({h} AS horizon, lead(_order, {h}) {in_order(SEGMENT_KEYS)} AS later)" for h in horizons)
-    as_target = "struct(order_id AS target_order_id, order_date AS target_date, value AS target)"
-    return with_columns(rows, {"_order": as_target}, {"_later": f"array({later})"}).drop("_order")
+def _with_later_orders(rows: DataFrame, horizons: Sequence[int], fields: Sequence[str]) -> DataFrame:
+    """Add a struct ``_later_<h>`` for each horizon: the ``fields`` of the order that many places on, or null."""
+    later = {f"{_LATER}{horizon}": f"lead(_order, {horizon}) {in_order(SEGMENT_KEYS)}" for horizon in horizons}
+    return with_columns(rows, {"_order": f"struct({', '.join(fields)})"}, later).drop("_order")
 
 
 def _one_row_per_horizon(rows: DataFrame) -> DataFrame:
-    pairs = rows.selectExpr("*", "inline(_later)").filter("later IS NOT NULL")
-    return pairs.selectExpr("*", "later.*").drop("_later", "later")
+    later = [name for name in rows.columns if name.startswith(_LATER)]
+    by_horizon = ", ".join(f"{name.removeprefix(_LATER)}, {name}" for name in later)
+    pairs = rows.selectExpr("*", f"stack({len(later)}, {by_horizon}) AS (horizon, later)").filter("later IS NOT NULL")
+    return pairs.selectExpr("*", "later.*").drop("later", *later)
 
 
 def _features(has_base: str) -> dict[str, str]:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cashtide.functions import dates
+from cashtide.functions.notes import each_denomination
 from cashtide.functions.numbers import finite, rounded, slope
 from cashtide.functions.sql import named, with_columns
 from cashtide.operators.history import BORROWED, SEGMENT, SEGMENT_KEYS, Segments, in_order, previous
@@ -142,11 +143,9 @@ def add_rolling_features(orders: DataFrame) -> DataFrame:
 
 def add_raw_consumption(orders: DataFrame) -> DataFrame:
     """Add the absent ``dmq_<c>`` as the unsmoothed fall of the balance since the previous order, or 0."""
-    present = set(orders.columns)
-    absent = [c for c in DENOMINATIONS if f"dmq_{c}" not in present]
-    if not absent:
+    drops = {f"dmq_{c}": _drop(orders, c, SEGMENT_KEYS) for c in DENOMINATIONS if f"dmq_{c}" not in orders.columns}
+    if not drops:
         return orders
-    drops = {f"dmq_{c}": f"coalesce({_drop(c, SEGMENT_KEYS)}, 0)" if f"soldes_{c}" in present else "0D" for c in absent}
     return Segments.own_rows(with_columns(Segments.of(orders, before=1).rows, drops))
 
 
@@ -158,6 +157,7 @@ def with_rolling_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_amount_signals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`add_amount_signals` within the groups of ``keys``."""
     smoothing = previous(SMOOTHING_ORDERS, keys)
+    mean = f"sum(amount) {smoothing} / least(_earlier, {SMOOTHING_ORDERS})"
 
     def trend(orders: int) -> str:
         frame, count = previous(orders, keys), f"least(_earlier, {orders})"
@@ -168,26 +168,29 @@ def with_amount_signals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "dmq_volatilite": rounded(f"coalesce(stddev_samp(amount) {smoothing}, 0)"),
         "dmq_trend_7j": trend(SHORT_TREND_ORDERS),
         "dmq_trend_28j": trend(SMOOTHING_ORDERS),
-        "dmq_debut_mois_ratio": rounded(f"coalesce(try_divide(amount, avg(amount) {smoothing}), 1)", 3),
+        "dmq_debut_mois_ratio": rounded(f"IF(_earlier = 0, 1, coalesce(try_divide(amount, {mean}), 1))", 3),
     }
-    return with_columns(rows, {"_earlier": f"row_number() {in_order(keys)} - 1"}, signals).drop("_earlier")
+    return with_columns(rows, _earlier_orders(keys), signals).drop("_earlier")
 
 
 def with_consumption(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`add_consumption` within the groups of ``keys``. A denomination without a balance column gets 0."""
-    frame = previous(SMOOTHING_ORDERS, keys)
-    drops = {f"_drop_{c}": _drop(c, keys) for c in DENOMINATIONS if f"soldes_{c}" in rows.columns}
+    drops = {f"_drop_{c}": _drop(rows, c, keys) for c in DENOMINATIONS}
+    # Spark adds a sliding frame up afresh for every row, so it is not asked to count as well. The first order has no drop.
+    count = f"least(_earlier - 1, {SMOOTHING_ORDERS})"
+    mean = f"IF({count} >= {MIN_DROPS}, sum(_drop_{{c}}) {previous(SMOOTHING_ORDERS, keys)} / {count}, 0)"
+    smoothed = with_columns(rows, {**_earlier_orders(keys), **drops}, each_denomination(dmq=rounded(mean)))
+    return smoothed.drop("_earlier", *drops)
 
-    def smoothed(drop: str) -> str:
-        return rounded(f"IF(count({drop}) {frame} >= {MIN_DROPS}, avg({drop}) {frame}, 0)") if drop in drops else "0D"
 
-    return with_columns(rows, drops, {f"dmq_{c}": smoothed(f"_drop_{c}") for c in DENOMINATIONS}).drop(*drops)
+def _earlier_orders(keys: Sequence[str]) -> dict[str, str]:
+    return {"_earlier": f"row_number() {in_order(keys)} - 1"}
 
 
-def _drop(denomination: int, keys: Sequence[str]) -> str:
-    """How far the balance fell since the previous order: 0 if it rose, null for the first order."""
-    fall = f"lag(soldes_{denomination}) {in_order(keys)} - soldes_{denomination}"
-    return f"IF({fall} < 0, 0, {fall})"
+def _drop(rows: DataFrame, denomination: int, keys: Sequence[str]) -> str:
+    """How far the balance fell since the previous order; 0 if it rose, for the first order, or without a balance."""
+    balance = f"soldes_{denomination}"
+    return f"greatest(lag({balance}) {in_order(keys)} - {balance}, 0D)" if balance in rows.columns else "0D"
 
 
 def with_history_features(segments: Segments) -> DataFrame:

@@ -12,6 +12,7 @@ from cashtide.operators import boosted_evaluation
 from cashtide.operators.boosting import BoostedForecaster, ConsumptionForecaster
 from cashtide.operators.examples import SHORT_TERM
 from cashtide.operators.features import add_raw_consumption
+from cashtide.operators.forecasts import distinct_requests
 from cashtide.operators.splits import TEST_SHARE, OrderDays
 from cashtide.plans.outputs import ENRICHED, report
 from cashtide.schema import CONSUMPTION, require_columns
@@ -32,6 +33,12 @@ def train_amount_model(store: Store, settings: BoostingSettings, validation: Dat
     return model
 
 
+def answer_requests(store: Store, requests: DataFrame) -> DataFrame:
+    """Load the stored amount model and store its forecast for each distinct request."""
+    model = BoostedForecaster.load(store, AMOUNT_MODEL)
+    return store.write("boosting/answers", model.predict(distinct_requests(requests, with_horizon=True)))
+
+
 def train_consumption_models(history: DataFrame, settings: BoostingSettings) -> ConsumptionForecaster:
     """Fit the consumption models and report the denominations that need none."""
     models = ConsumptionForecaster(settings).fit(history)

@@ -50,7 +50,10 @@ class StepResult(NamedTuple):
 
 def full_run(first: str = FULL_RUN[0], last: str = FULL_RUN[-1]) -> Sequence[str]:
     """The steps of a full run, or of the part of it from ``first`` to ``last``."""
-    return FULL_RUN[FULL_RUN.index(first) : FULL_RUN.index(last) + 1]
+    part = FULL_RUN[FULL_RUN.index(first) : FULL_RUN.index(last) + 1]
+    if not part:
+        raise ValueError(f"step {first} comes after {last}")
+    return part
 
 
 def run_steps(store: Store, settings: Settings, steps: Sequence[str] = FULL_RUN) -> list[StepResult]:

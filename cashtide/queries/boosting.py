@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.config import BoostingSettings, Settings
+from cashtide.config import PRODUCTION_PRESETS, BoostingSettings, Settings
 from cashtide.operators.boosted_evaluation import held_out_forecasts
 from cashtide.operators.boosting import BoostedForecaster
 from cashtide.operators.forecasts import distinct_requests
@@ -17,8 +17,8 @@ from cashtide.sources.store import Store, materialize
 from cashtide.sources.tables import read_table, table_path
 
 LIGHT = BoostingSettings.preset("light")
-# The production presets at a 150th of their tree budgets: 10, 27 and 40 trees.
-PRESET_TRIALS = {name: BoostingSettings.preset(name).shortened(150) for name in ("fast", "default", "deep")}
+# The production presets at a 150th of their tree budgets (10, 27 and 40 trees), for the horizon that folds are scored at.
+PRESET_TRIALS = {name: BoostingSettings.preset(name, max_horizon=1).shortened(150) for name in PRODUCTION_PRESETS}
 
 
 def boosted_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +26,18 @@ def boosted_training(spark: SparkSession, data_dir: str) -> DataFrame:
     report = boosting.train_amount_model(_store(spark, data_dir), LIGHT).report()
     schema = (
         "n_examples bigint, n_validation bigint, n_features int, tree_budget int, trees_kept int, "
-        "validation_mae double, anchor_mae double, flat_mae double"
+        "validation_mae double, anchor_mae double, atm_mean_mae double, flat_mae double"
     )
-    return small_frame(spark, [report], schema).drop("anchor_mae")
+    return small_frame(spark, [report], schema).drop("anchor_mae", "atm_mean_mae")
 
 
 def boosted_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request answered by the fitted amount model, and again by the same model stored and loaded."""
     store = _store(spark, data_dir)
     fitted = boosting.train_amount_model(store, LIGHT)
-    loaded = BoostedForecaster.load(store, boosting.AMOUNT_MODEL)
-    requests = distinct_requests(read_table(spark, data_dir, "forecast_requests"), "horizon")
-    again = loaded.predict(requests).selectExpr("request_id", "prediction AS reloaded_prediction")
-    return fitted.predict(requests).join(again, "request_id")
+    requests = read_table(spark, data_dir, "forecast_requests")
+    again = boosting.answer_requests(store, requests).selectExpr("request_id", "prediction AS reloaded_prediction")
+    return fitted.predict(distinct_requests(requests, with_horizon=True)).join(again, "request_id")
 
 
 def boosted_batch_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

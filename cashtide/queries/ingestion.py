@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.functions.sql import literal
 from cashtide.operators import cleaning, profiling
 from cashtide.plans import enrichment, ingestion
-from cashtide.plans.ingestion import RawOrders
 from cashtide.plans.outputs import snapshot_sizes
 from cashtide.sources import workbooks
 from cashtide.sources.store import Store
-from cashtide.sources.tables import read_as_exported, read_export, read_table, table_path
+from cashtide.sources.tables import read_as_exported, read_table, table_path
 
 PROFILED_TABLES = ("cash_orders", "order_headers", "order_details")
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table: one validated row per order of the raw export."""
-    return ingestion.ingest(Store.scratch(spark), _export(spark, data_dir))
+    store = Store.scratch(spark)
+    return ingestion.ingest(store, ingestion.load_export(store, table_path(data_dir, "cash_orders")))
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_header_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the snapshot that ingestion and enrichment keep of each of their stages."""
     store = Store.scratch(spark)
-    ingestion.ingest(store, _export(spark, data_dir), snapshots=True)
+    ingestion.ingest(store, ingestion.load_export(store, table_path(data_dir, "cash_orders")), snapshots=True)
     enrichment.enrich(store, snapshots=True)
     return snapshot_sizes(store)
 
@@ -78,7 +78,3 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in PROFILED_TABLES
     ]
     return reduce(DataFrame.union, profiles)
-
-
-def _export(spark: SparkSession, data_dir: str) -> RawOrders:
-    return RawOrders(read_export(spark, table_path(data_dir, "cash_orders")))

@@ -49,6 +49,6 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 49 features of each request, from its ATM's last order or with defaults for an unknown ATM."""
     history = materialize(inputs.model_history(spark, data_dir))
-    requests = distinct_requests(read_table(spark, data_dir, "forecast_requests"), "horizon")
+    requests = distinct_requests(read_table(spark, data_dir, "forecast_requests"), with_horizon=True)
     rows = examples.scoring_examples(requests, examples.latest_bases(history, "amount"), TargetStatistics.of(history))
     return rows.drop("order_count", "known_atm")

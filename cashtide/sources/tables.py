@@ -51,8 +51,10 @@ def read_as_exported(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An order export with its declared schema, after checking that it has the required columns.
 
-    Without the check, a missing column would read as nulls and cleaning would quietly drop every row.
+    Without the check, a missing column would read as nulls and cleaning would quietly drop every row. Other loaded
+    columns do read as nulls when absent, while ``row_no`` is left out.
     """
-    required = [field.export_name for field in FIELDS if field.name in REQUIRED_COLUMNS]
-    require_columns(spark.read.parquet(path), [ARRIVAL, *required])
-    return spark.read.schema(SCHEMAS["cash_orders"]).parquet(path)
+    found = spark.read.parquet(path)
+    require_columns(found, [field.export_name for field in FIELDS if field.name in REQUIRED_COLUMNS])
+    export = spark.read.schema(SCHEMAS["cash_orders"]).parquet(path)
+    return export if ARRIVAL in found.columns else export.drop(ARRIVAL)
