@@ -1,5 +1,7 @@
 """Comparing tables regardless of row order, and DuckDB over a folder of input tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,3 +43,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)])
         row = int(np.argmin(same))
         assert same.all(), f"{(~same).sum()} rows differ in {name}: {actual.slice(row, 1).to_pylist()} != {right[row]}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs: the final one if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
