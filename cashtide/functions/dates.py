@@ -23,12 +23,13 @@ def is_weekend(day: str) -> str:
 
 
 def easter_sunday(year: str) -> str:
-    """Gregorian Easter: the Sunday after the paschal full moon, by Lichtenberg's form of Gauss's rule."""
+    """Gregorian Easter: the Sunday after the paschal full moon, by Gauss's rule."""
     century, lunar_year = f"({year} div 100)", f"({year} % 19)"
     moon_shift = f"(15 + (3 * {century} + 3) div 4 - (8 * {century} + 13) div 25)"
     moon_seed = f"((19 * {lunar_year} + {moon_shift}) % 30)"
-    days_after_equinox = f"int({moon_seed} - ({moon_seed} + {lunar_year} div 11) div 29)"
-    return f"next_day(make_date({year}, 3, 21) + {days_after_equinox}, 'Sunday')"
+    # The seed is the full moon's distance from 21 March, except that the last one or two values count a day less.
+    distances = f"IF({lunar_year} > 10, sequence(0, 27) || array(27, 28), sequence(0, 28) || array(28))"
+    return f"next_day(make_date({year}, 3, 21) + get({distances}, int({moon_seed})), 'Sunday')"
 
 
 def is_holiday(day: str) -> str:

@@ -39,7 +39,9 @@ def trimmed(limit: str, notes: str = "notes_{c}", weight: str = "{c}") -> dict[i
     ``limit`` is a whole number. A denomination is touched only once all smaller ones are gone, so it keeps as many
     notes as fit beside all the larger ones.
     """
-    return {
-        c: f"least({notes.format(c=c)}, greatest(({limit}) - {larger_notes(c, notes, weight)}, 0) div {weight.format(c=c)})"
-        for c in DENOMINATIONS
-    }
+
+    def kept(c: int) -> str:
+        room = f"greatest(({limit}) - {larger_notes(c, notes, weight)}, 0)"
+        return f"least({notes.format(c=c)}, {room} div {weight.format(c=c)})"
+
+    return {c: kept(c) for c in DENOMINATIONS}

@@ -106,10 +106,11 @@ class BoostedForecaster:
     def predict_at(self, requests: DataFrame, horizon: int = 1, context: DataFrame | None = None) -> DataFrame:
         """:meth:`predict` at one fixed horizon, with the mean training target for unknown ATMs."""
         forecasts = self.predict(requests.withColumn("horizon", F.lit(horizon)), context)
-        return with_columns(forecasts, {"prediction": f"IF(known_atm, prediction, {literal(max(self.fleet.mean, 0.0))})"})
+        mean = literal(max(self.fleet.mean, 0.0))
+        return with_columns(forecasts, {"prediction": f"IF(known_atm, prediction, {mean})"})
 
     def predict_path(self, atms: DataFrame, first_day: date, days: int, context: DataFrame | None = None) -> DataFrame:
-        """A forecast for each distinct ATM and each day from ``first_day``, at horizons from 1 up to the model's reach."""
+        """A forecast for each distinct ATM and each day from ``first_day`` on, as far as the model reaches."""
         if days < 1:
             raise ValueError("a path needs at least one day")
         requests = with_columns(
@@ -148,7 +149,8 @@ class BoostedForecaster:
         anchor forecast to the anchor, and the trees' gain to the features by how much their splits reduce impurity.
         """
         model, report = self._model, self.report()
-        errors = [error or 0.0 for error in (report.flat_mae, report.atm_mean_mae, report.anchor_mae, report.validation_mae)]
+        steps = (report.flat_mae, report.atm_mean_mae, report.anchor_mae, report.validation_mae)
+        errors = [error or 0.0 for error in steps]
         size_gain, anchor_gain, tree_gain = (before - after for before, after in pairwise(accumulate(errors, min)))
         gains = {**dict.fromkeys(FEATURES, 0.0), "atm_mean": size_gain, model.encoding.anchor: anchor_gain}
         for name, share in zip(model.encoding.features, model.trees.featureImportances.toArray(), strict=True):

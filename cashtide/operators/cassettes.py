@@ -66,7 +66,8 @@ def states_on(history: DataFrame, days: Sequence[date], rules: PlanningRules = P
         raise ValueError("at least one day is needed")
     stretch = " ".join(f"WHEN order_date <= {literal(day)} THEN {number}" for number, day in enumerate(days))
     dated = with_columns(history.filter(f"order_date <= {literal(days[-1])}"), {"stretch": f"CASE {stretch} END"})
-    closing = last_states(recent_orders(dated, _enriched_orders_needed(rules), ["atm_id", "stretch"]), rules, ["stretch"])
+    recent = recent_orders(dated, _enriched_orders_needed(rules), ["atm_id", "stretch"])
+    closing = last_states(recent, rules, keep=["stretch"])
     first_stocked = each_denomination(stocked="min(IF(soldes_{c} > 0, order_date, NULL))")
     states = with_columns(
         closing.join(history.groupBy("atm_id").agg(*named(first_stocked)), "atm_id"),
@@ -121,7 +122,8 @@ def balance_drops(history: DataFrame) -> DataFrame:
 def with_given_consumption(states: DataFrame, consumption: DataFrame) -> DataFrame:
     """States with the consumption of a table of ``atm_id`` and ``dmq_<c>``. ATMs that it lacks consume nothing."""
     given = states.join(consumption.select("atm_id", *CONSUMPTION), "atm_id", "left")
-    return with_columns(given, each_denomination(dmq_total=non_negative("dmq_{c}"), dmq_divisor="1D")).drop(*CONSUMPTION)
+    fractions = each_denomination(dmq_total=non_negative("dmq_{c}"), dmq_divisor="1D")
+    return with_columns(given, fractions).drop(*CONSUMPTION)
 
 
 def with_given_balances(states: DataFrame, balances: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
     losers = with_columns(
         lookup(candidates, contested, ["order_id"], "inner"),
         {
-            "reason": f"CASE WHEN {ARRIVAL} > first_row_no THEN 'duplicate' WHEN NOT is_valid THEN 'invalid_amount' END",
+            "reason": f"IF({ARRIVAL} > first_row_no, 'duplicate', IF(is_valid, NULL, 'invalid_amount'))",
             "first_row_no": f"nullif(first_row_no, {ARRIVAL})",
         },
     )

@@ -7,7 +7,7 @@ Operators named ``add_*`` take histories of any length. Those that look at earli
 once (see :class:`Segments`), so give them a stored table. Operators named ``with_*`` need groups of bounded size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -57,7 +57,9 @@ STAGES = {
     "05c_dmq_per_coupure": CONSUMPTION,
 }
 
-_FILL_RATIO = {"soldes_ratio_assurance": rounded(f"coalesce(try_divide(total_soldes, {finite('insurance_amount')}), 0)", 3)}
+_FILL_RATIO = {
+    "soldes_ratio_assurance": rounded(f"coalesce(try_divide(total_soldes, {finite('insurance_amount')}), 0)", 3)
+}
 
 
 def enrich(orders: DataFrame) -> DataFrame:
@@ -66,13 +68,13 @@ def enrich(orders: DataFrame) -> DataFrame:
     Orders that carry their ATM's ``insurance_amount`` also get ``soldes_ratio_assurance``.
     """
     segments = Segments.of(orders, before=LOOKBACK)
-    rows = with_rolling_features(with_history_features(segments), SEGMENT_KEYS)
-    rows = add_seasonal_features(add_state_features(add_calendar_features(segments.own_rows(rows))))
+    # Row-wise features go on both sides of a window: all in one generated method, they are too long for the JIT.
+    rows = with_rolling_features(add_calendar_features(with_history_features(segments)), SEGMENT_KEYS)
+    rows = add_seasonal_features(add_state_features(segments.own_rows(rows)))
     if {"total_soldes", "insurance_amount"} <= set(rows.columns):
         rows = with_columns(rows, _FILL_RATIO)
     present = set(rows.columns)
-    features = [name for group in STAGES.values() for name in group if name in present]
-    return rows.selectExpr(*(f"`{name}`" for name in orders.columns if name not in features), *features)
+    return _given_and(rows, orders, [name for group in STAGES.values() for name in group if name in present])
 
 
 def enrichment_stages(enriched: DataFrame) -> dict[str, DataFrame]:
@@ -128,11 +130,12 @@ def add_history_features(orders: DataFrame) -> DataFrame:
 
 def add_amount_signals(orders: DataFrame) -> DataFrame:
     """Add the volatility and trends of the previous amounts, and the size of this amount against their mean."""
-    return Segments.own_rows(with_amount_signals(Segments.of(orders, before=SMOOTHING_ORDERS).rows, SEGMENT_KEYS))
+    segments = Segments.of(orders, before=SMOOTHING_ORDERS)
+    return segments.own_rows(_with_rolling(segments.rows, SEGMENT_KEYS, _amount_signals(SEGMENT_KEYS)))
 
 
 def add_consumption(orders: DataFrame) -> DataFrame:
-    """Add ``dmq_<c>``, the smoothed consumption per denomination, from earlier balance drops only."""
+    """Add ``dmq_<c>``, the smoothed consumption from earlier balance drops; 0 for a denomination without a balance."""
     return Segments.own_rows(with_consumption(Segments.of(orders, before=LOOKBACK).rows, SEGMENT_KEYS))
 
 
@@ -144,53 +147,17 @@ def add_rolling_features(orders: DataFrame) -> DataFrame:
 def add_raw_consumption(orders: DataFrame) -> DataFrame:
     """Add the absent ``dmq_<c>`` as the unsmoothed fall of the balance since the previous order, or 0."""
     drops = {f"dmq_{c}": _drop(orders, c, SEGMENT_KEYS) for c in DENOMINATIONS if f"dmq_{c}" not in orders.columns}
-    if not drops:
-        return orders
-    return Segments.own_rows(with_columns(Segments.of(orders, before=1).rows, drops))
-
-
-def with_rolling_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`add_rolling_features` within the groups of ``keys``."""
-    return with_consumption(with_amount_signals(rows, keys), keys)
-
-
-def with_amount_signals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`add_amount_signals` within the groups of ``keys``."""
-    smoothing = previous(SMOOTHING_ORDERS, keys)
-    mean = f"sum(amount) {smoothing} / least(_earlier, {SMOOTHING_ORDERS})"
-
-    def trend(orders: int) -> str:
-        frame, count = previous(orders, keys), f"least(_earlier, {orders})"
-        total, weighted = f"sum(amount) {frame}", f"sum(amount * _earlier) {frame}"
-        return rounded(slope(count, total, weighted, f"_earlier - ({count} + 1) / 2"))
-
-    signals = {
-        "dmq_volatilite": rounded(f"coalesce(stddev_samp(amount) {smoothing}, 0)"),
-        "dmq_trend_7j": trend(SHORT_TREND_ORDERS),
-        "dmq_trend_28j": trend(SMOOTHING_ORDERS),
-        "dmq_debut_mois_ratio": rounded(f"IF(_earlier = 0, 1, coalesce(try_divide(amount, {mean}), 1))", 3),
-    }
-    return with_columns(rows, _earlier_orders(keys), signals).drop("_earlier")
+    return Segments.own_rows(with_columns(Segments.of(orders, before=1).rows, drops)) if drops else orders
 
 
 def with_consumption(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`add_consumption` within the groups of ``keys``. A denomination without a balance column gets 0."""
-    drops = {f"_drop_{c}": _drop(rows, c, keys) for c in DENOMINATIONS}
-    # Spark adds a sliding frame up afresh for every row, so it is not asked to count as well. The first order has no drop.
-    count = f"least(_earlier - 1, {SMOOTHING_ORDERS})"
-    mean = f"IF({count} >= {MIN_DROPS}, sum(_drop_{{c}}) {previous(SMOOTHING_ORDERS, keys)} / {count}, 0)"
-    smoothed = with_columns(rows, {**_earlier_orders(keys), **drops}, each_denomination(dmq=rounded(mean)))
-    return smoothed.drop("_earlier", *drops)
+    """:func:`add_consumption` within the groups of ``keys``."""
+    return _with_rolling(rows, keys, _consumption(keys))
 
 
-def _earlier_orders(keys: Sequence[str]) -> dict[str, str]:
-    return {"_earlier": f"row_number() {in_order(keys)} - 1"}
-
-
-def _drop(rows: DataFrame, denomination: int, keys: Sequence[str]) -> str:
-    """How far the balance fell since the previous order; 0 if it rose, for the first order, or without a balance."""
-    balance = f"soldes_{denomination}"
-    return f"greatest(lag({balance}) {in_order(keys)} - {balance}, 0D)" if balance in rows.columns else "0D"
+def with_rolling_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`add_rolling_features` within the groups of ``keys``."""
+    return _with_rolling(rows, keys, {**_amount_signals(keys), **_consumption(keys)})
 
 
 def with_history_features(segments: Segments) -> DataFrame:
@@ -210,14 +177,60 @@ def with_history_features(segments: Segments) -> DataFrame:
     # Squared deviations of two parts add up, plus a term for the distance between their means.
     distance = "coalesce(try_divide(_total, _count) - try_divide(_total_before, _count_before), 0)"
     scatter = f"_variance * _count + _scatter_before + pow({distance}, 2) * _count * _count_before / {count}"
+    # The gaps between all orders so far add up to the days since the first.
+    days_open = "datediff(order_date, coalesce(_atm_first_date, _first_date))"
     combined = {
-        "avg_reload_frequency": rounded(f"datediff(order_date, coalesce(_atm_first_date, _first_date)) / ({count} + 1)"),
+        "avg_reload_frequency": rounded(f"{days_open} / ({count} + 1)"),
         "avg_order_amount": rounded(f"IF({count} > 0, (_total + _total_before) / {count}, 0)"),
         "std_order_amount": rounded(f"IF({count} > 1, sqrt(({scatter}) / ({count} - 1)), 0)"),
         "order_count_last_30d": "coalesce(_atm_recent, _recent)",
     }
     rows = with_columns(_with_earlier_segments(with_columns(segments.rows, within), segments), combined)
-    return rows.selectExpr(*(f"`{name}`" for name in segments.rows.columns if name not in HISTORY_FEATURES), *HISTORY_FEATURES)
+    return _given_and(rows, segments.rows, HISTORY_FEATURES)
+
+
+def _with_rolling(rows: DataFrame, keys: Sequence[str], features: Mapping[str, str]) -> DataFrame:
+    """Add features that build on the number of ``_earlier`` orders and on the balance drops ``_drop_<c>``."""
+    steps = {
+        "_earlier": f"row_number() {in_order(keys)} - 1",
+        **{f"_drop_{c}": _drop(rows, c, keys) for c in DENOMINATIONS},
+    }
+    return with_columns(rows, steps, features).drop(*steps)
+
+
+def _amount_signals(keys: Sequence[str]) -> dict[str, str]:
+    smoothing = previous(SMOOTHING_ORDERS, keys)
+    mean = f"try_divide(sum(amount) {smoothing}, least(_earlier, {SMOOTHING_ORDERS}))"
+
+    def trend(orders: int) -> str:
+        frame, count = previous(orders, keys), f"least(_earlier, {orders})"
+        total, weighted = f"sum(amount) {frame}", f"sum(amount * _earlier) {frame}"
+        return rounded(slope(count, total, weighted, f"_earlier - ({count} + 1) / 2"))
+
+    return {
+        "dmq_volatilite": rounded(f"coalesce(stddev_samp(amount) {smoothing}, 0)"),
+        "dmq_trend_7j": trend(SHORT_TREND_ORDERS),
+        "dmq_trend_28j": trend(SMOOTHING_ORDERS),
+        "dmq_debut_mois_ratio": rounded(f"coalesce(try_divide(amount, {mean}), 1)", 3),
+    }
+
+
+def _consumption(keys: Sequence[str]) -> dict[str, str]:
+    # Spark adds up a sliding frame afresh for every row, so it is spared the counting. The first order has no drop.
+    drops = f"least(_earlier - 1, {SMOOTHING_ORDERS})"
+    mean = f"IF({drops} >= {MIN_DROPS}, sum(_drop_{{c}}) {previous(SMOOTHING_ORDERS, keys)} / {drops}, 0)"
+    return each_denomination(dmq=rounded(mean))
+
+
+def _drop(rows: DataFrame, denomination: int, keys: Sequence[str]) -> str:
+    """How far the balance fell since the previous order; 0 if it rose, for the first order, or without a balance."""
+    balance = f"soldes_{denomination}"
+    return f"greatest(lag({balance}) {in_order(keys)} - {balance}, 0D)" if balance in rows.columns else "0D"
+
+
+def _given_and(rows: DataFrame, given: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The columns of ``given`` followed by ``features``, without any helper columns."""
+    return rows.selectExpr(*(f"`{name}`" for name in given.columns if name not in features), *features)
 
 
 def _in_recent_days(aggregate: str, keys: Sequence[str]) -> str:

@@ -20,7 +20,16 @@ ANCHORS = ("atm_median", "rolling_mean_10cmd", "last_amount")
 LEVELS = ("atm_median", "last_amount", "prev_amount", "rolling_mean_5cmd", "rolling_mean_10cmd")
 SPREADS = ("atm_std", "rolling_std_5cmd", "recent_trend")
 # Features that tell the time of year.
-SEASON = [name for name in FEATURES if name.startswith(("target_month", "target_quarter", "target_day_of", "atm_month"))]
+SEASON = (
+    "target_month",
+    "target_quarter",
+    "target_day_of_year",
+    "target_month_sin",
+    "target_month_cos",
+    "target_day_of_year_sin",
+    "target_day_of_year_cos",
+    "atm_month_mean",
+)
 
 # How many orders it takes for an ATM's own mean to weigh as much as the fleet's in the encoding of its identity.
 ENCODING_PRIOR_ORDERS = 10

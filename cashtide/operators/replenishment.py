@@ -57,7 +57,9 @@ class PlanningInputs:
     consumption: DataFrame | None = None
 
 
-def with_configuration(atms: DataFrame, atm_settings: DataFrame | None, rules: PlanningRules = PlanningRules()) -> DataFrame:
+def with_configuration(
+    atms: DataFrame, atm_settings: DataFrame | None, rules: PlanningRules = PlanningRules()
+) -> DataFrame:
     """Add each ATM's cassettes and delivery terms. An ATM without settings is ``inferred`` from ``stocked_<c>``."""
     settings = _or_empty(atm_settings, atms, "atm_settings").withColumn("inferred", F.lit(False))
     cassettes = {
@@ -159,10 +161,11 @@ def plan_orders(
         alerts = ["below_minimum", "at_risk", "authorized", "has_pending"]
         wishes = chosen.selectExpr(*dates, "atm_id", "agency_key", "insurance_amount", *per_note, *alerts)
         insured = share_insurance(wishes, rules, within=dates)
+    per_cassette = ("notes_{c} AS predictif_{c}", "out_of_service_{c} AS k7hs_{c}")
     return insured.selectExpr(
         *dates,
         "atm_id",
-        *(column for c in DENOMINATIONS for column in (f"notes_{c} AS predictif_{c}", f"out_of_service_{c} AS k7hs_{c}")),
+        *(column.format(c=c) for c in DENOMINATIONS for column in per_cassette),
         f"{ORDER_VALUE} > 0 AS is_command",
         "authorized AS is_command_exceptionnelle",
         "at_risk AS alerte_risque_vide",
@@ -196,7 +199,8 @@ def notes_by_agency(plan: DataFrame, atm_settings: DataFrame) -> DataFrame:
     return (
         plan.join(atm_settings.select("atm_id", "agency_key"), "atm_id", "left")
         .selectExpr(
-            "coalesce(agency_key, '') AS agency_key", row_per_denomination(ordered="predictif_{c}", out_of_service="k7hs_{c}")
+            "coalesce(agency_key, '') AS agency_key",
+            row_per_denomination(ordered="predictif_{c}", out_of_service="k7hs_{c}"),
         )
         .groupBy("agency_key", "denomination")
         .agg(*named(totals))

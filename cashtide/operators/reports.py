@@ -133,4 +133,5 @@ def first_history_lines(orders: DataFrame, lines: int = 10, atm_ids: Sequence[in
     """
     first = top(of_atms(orders, atm_ids).select(*REQUIRED_COLUMNS), lines, ["atm_id", *HISTORY_ORDER], "line_no")
     enriched = with_history_features(Segments.uncut(first))
-    return with_columns(enriched, {"weekday_name": weekday_name("weekday(order_date)")}).select("line_no", *SERIES_COLUMNS)
+    named_days = with_columns(enriched, {"weekday_name": weekday_name("weekday(order_date)")})
+    return named_days.select("line_no", *SERIES_COLUMNS)

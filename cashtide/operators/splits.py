@@ -84,7 +84,8 @@ class OrderDays:
         n = len(self.dates)
         if n <= count:
             return {}
-        return {fold: self._split(fold * n // (count + 1), (fold + 1) * n // (count + 1)) for fold in range(1, count + 1)}
+        bounds = [part * n // (count + 1) for part in range(count + 2)]
+        return {fold: self._split(bounds[fold], bounds[fold + 1]) for fold in range(1, count + 1)}
 
     def _split(self, start: int, stop: int) -> Split:
         train_end = self.dates[start - 1] if start else None

@@ -25,7 +25,10 @@ _ATM_FIGURES = {
 }
 _WEEKDAY_MEANS = {f"weekday_mean_{day}": f"avg(IF(weekday = {day}, value, NULL))" for day in range(7)}
 _MONTH_MEANS = {f"month_mean_{month}": f"avg(IF(month = {month}, value, NULL))" for month in range(1, 13)}
-_SEASON_ARRAYS = {"weekday_means": f"array({', '.join(_WEEKDAY_MEANS)})", "month_means": f"array({', '.join(_MONTH_MEANS)})"}
+_SEASON_ARRAYS = {
+    "weekday_means": f"array({', '.join(_WEEKDAY_MEANS)})",
+    "month_means": f"array({', '.join(_MONTH_MEANS)})",
+}
 
 # The ATM's usual value for the weekday and the month of `target_date`, or its overall mean if it has none.
 SEASONAL_MEANS = {
@@ -64,10 +67,8 @@ class TargetStatistics:
             history.sparkSession, [partial(materialize, per_atm), _fleet_figures(history, targets).collect]
         )
         fleet = {target: FleetFigures(*values) for target, *values in fleet_rows}
-        return {
-            target: cls(target, stored.filter(F.col("target") == target).drop("target"), fleet.get(target, FleetFigures()))
-            for target in targets
-        }
+        tables = {target: stored.filter(f"target = {literal(target)}").drop("target") for target in targets}
+        return {target: cls(target, tables[target], fleet.get(target, FleetFigures())) for target in targets}
 
     def fallbacks(self) -> dict[str, str]:
         """The statistics that models use, with the fleet's in place of those that a left join did not find."""
@@ -105,8 +106,8 @@ def with_seasonal_means(requests: DataFrame, history: DataFrame, target: str = "
     means = {"atm_mean": "avg(value)", **_WEEKDAY_MEANS, **_MONTH_MEANS}
     per_atm = _values(history, [target]).groupBy("atm_id").agg(*named(means))
     found = lookup(requests, per_atm.select("atm_id", "atm_mean", *named(_SEASON_ARRAYS)), ["atm_id"])
-    fleet_mean = history.agg(F.avg(target)).scalar()
-    return found.withColumn("atm_mean", F.coalesce("atm_mean", fleet_mean)).select(*requests.columns, *named(SEASONAL_MEANS))
+    complete = found.withColumn("atm_mean", F.coalesce("atm_mean", history.agg(F.avg(target)).scalar()))
+    return complete.select(*requests.columns, *named(SEASONAL_MEANS))
 
 
 def target_constants(history: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -119,7 +120,8 @@ def target_constants(history: DataFrame, targets: Sequence[str]) -> DataFrame:
     return (
         history.selectExpr(f"array({spans}) AS spans")
         .selectExpr("inline(spans) AS (target, low, high)")
-        .selectExpr("target", "(low < high) IS TRUE AS needs_model", "IF(low < high, NULL, coalesce(low, 0)) AS constant")
+        .selectExpr("target", "(low < high) IS TRUE AS needs_model", "coalesce(low, 0) AS low")
+        .selectExpr("target", "needs_model", "IF(needs_model, NULL, low) AS constant")
     )
 
 
@@ -131,9 +133,13 @@ def _std_or_default(target: str, fleet_std: str) -> str:
 def _values(history: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per order and ``target`` that has a ``value``."""
     pairs = ", ".join(f"{literal(target)}, double({target})" for target in targets)
-    dated = with_columns(history, {"weekday": "weekday(order_date)", "month": "month(order_date)"})
-    stacked = dated.selectExpr("atm_id", "order_date", "weekday", "month", f"stack({len(targets)}, {pairs}) AS (target, value)")
-    return stacked.filter("value IS NOT NULL")
+    return history.selectExpr(
+        "atm_id",
+        "order_date",
+        "weekday(order_date) AS weekday",
+        "month(order_date) AS month",
+        f"stack({len(targets)}, {pairs}) AS (target, value)",
+    ).filter("value IS NOT NULL")
 
 
 def _fleet_figures(history: DataFrame, targets: Sequence[str]) -> DataFrame:

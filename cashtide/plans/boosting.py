@@ -25,7 +25,9 @@ AMOUNT_MODEL = "models/amount"
 BACKTEST_MODEL = "models/amount_backtest"
 
 
-def train_amount_model(store: Store, settings: BoostingSettings, validation: DataFrame | None = None) -> BoostedForecaster:
+def train_amount_model(
+    store: Store, settings: BoostingSettings, validation: DataFrame | None = None
+) -> BoostedForecaster:
     """Fit the amount model on all orders and store it."""
     model = BoostedForecaster(settings).fit(store.read(ENRICHED), validation)
     model.save(store, AMOUNT_MODEL)
@@ -43,7 +45,7 @@ def train_consumption_models(history: DataFrame, settings: BoostingSettings) ->
     """Fit the consumption models and report the denominations that need none."""
     models = ConsumptionForecaster(settings).fit(history)
     for denomination, constant in models.constants.items():
-        log.warning("the consumption of %d EUR notes never varies; forecasting %s without a model", denomination, constant)
+        log.warning("%d EUR notes need no model: their consumption is always %s", denomination, constant)
     return models
 
 
@@ -104,6 +106,7 @@ def benchmark_consumption_models(store: Store, settings: BoostingSettings, test_
         history = materialize(add_raw_consumption(history))
     split = OrderDays.of(history).ratio(test_share)
     models = train_consumption_models(history.filter(split.is_training), settings)
-    comparison = store.write("boosting/benchmark", boosted_evaluation.benchmark_against_weekday_mean(models, history, split))
+    scores = boosted_evaluation.benchmark_against_weekday_mean(models, history, split)
+    comparison = store.write("boosting/benchmark", scores)
     report("boosting against the weekday mean", comparison.select("denomination", "boosted_wins", "passed"))
     return comparison

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cashtide.config import Settings
 from cashtide.plans import analysis, boosting, enrichment, forecasting, ingestion, replenishment
-from cashtide.sources.store import Store
+from cashtide.sources.store import Store, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def run_steps(store: Store, settings: Settings, steps: Sequence[str] = FULL_RUN)
     results = []
     for step in steps:
         try:
-            rows = STEPS[step](store, settings).count()
+            with scratch_scope():
+                rows = STEPS[step](store, settings).count()
         except Exception as error:
             log.exception("step %s failed", step)
             return [*results, StepResult(step, error=error)]

@@ -105,7 +105,8 @@ def best_baseline_per_atm(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_per_denomination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday mean's forecast of each held-out order's note consumption, next to what was observed."""
     history = materialize(inputs.consumption_history(spark, data_dir))
-    return evaluation.consumption_forecasts(history, OrderDays.of(history).ratio(), [baselines.WeekdayMean()]).drop("model")
+    split = OrderDays.of(history).ratio()
+    return evaluation.consumption_forecasts(history, split, [baselines.WeekdayMean()]).drop("model")
 
 
 def denomination_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

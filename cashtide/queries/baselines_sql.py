@@ -4,7 +4,9 @@ from cashtide.queries.features_sql import CONSUMPTION
 from cashtide.queries.inputs_sql import CLEAN_ORDERS, NEWEST_FIRST, REQUESTS, each, rounded
 
 _SUITE = "Naive, Historical_Mean, Moving_Average_5cmd, Moving_Average_10cmd, Weekday_Mean, Seasonal_Naive, Trend_30cmd"
-_COMPARED = "Naive, Historical_Mean, Weekday_Mean, Moving_Average_7cmd, Moving_Average_30cmd, Seasonal_Naive, Trend_30cmd"
+_COMPARED = (
+    "Naive, Historical_Mean, Weekday_Mean, Moving_Average_7cmd, Moving_Average_30cmd, Seasonal_Naive, Trend_30cmd"
+)
 _ERRORS = """avg(abs(actual - prediction)) AS mae, sqrt(avg(pow(actual - prediction, 2))) AS rmse,
     coalesce(100 * avg(abs((actual - prediction) / nullif(actual, 0))), 'inf'::DOUBLE) AS mape"""
 
@@ -67,8 +69,9 @@ ENSEMBLE_FORECASTS = f"SELECT request_id, atm_id, target_date, list_avg([{_SUITE
 
 
 def _from_new_year(days: int) -> str:
-    asked = f"SELECT DISTINCT atm_id, atm_id AS series FROM ({CLEAN_ORDERS})"
-    return _forecasts(_AMOUNTS, f"SELECT *, DATE '2027-01-01' + unnest(range({days}))::INT AS target_date FROM ({asked})")
+    atms = f"SELECT DISTINCT atm_id, atm_id AS series FROM ({CLEAN_ORDERS})"
+    asked = f"SELECT *, DATE '2027-01-01' + unnest(range({days}))::INT AS target_date FROM ({atms})"
+    return _forecasts(_AMOUNTS, asked)
 
 
 JANUARY_FORECAST = f"""
@@ -92,7 +95,8 @@ BUSIEST_ATMS = f"""
 
 FORECAST_COMPARISON = f"""
     SELECT *, row_number() OVER (
-        PARTITION BY atm_id ORDER BY {rounded("mean_forecast", 4)} DESC, list_position(split('{_COMPARED}', ', '), model)
+        PARTITION BY atm_id
+        ORDER BY {rounded("mean_forecast", 4)} DESC, list_position(split('{_COMPARED}', ', '), model)
     )::INT AS mean_rank
     FROM (
         SELECT atm_id, model, if(min(prediction) = max(prediction), min(prediction), avg(prediction)) AS mean_forecast,
@@ -131,7 +135,8 @@ _TAIL = f"SELECT *, atm_id AS series, amount AS y FROM ({SPLIT_ORDERS}) WHERE sp
 _FOLDS = f"SELECT *, [fold, atm_id] AS series, amount AS y FROM ({SPLIT_ORDERS}) WHERE fold IS NOT NULL"
 _CONSUMPTION = f"""
     SELECT *, [denomination, atm_id] AS series FROM (
-        SELECT tests, order_id, atm_id, order_date, unnest([{each("<c>")}]) AS denomination, unnest([{each("dmq_<c>")}]) AS y
+        SELECT tests, order_id, atm_id, order_date, unnest([{each("<c>")}]) AS denomination,
+               unnest([{each("dmq_<c>")}]) AS y
         FROM ({SPLIT_ORDERS}) JOIN ({CONSUMPTION}) USING (order_id, atm_id, order_date) WHERE split_name = 'ratio'
     )"""
 
@@ -159,13 +164,15 @@ BEST_PER_ATM = f"""
     FROM errors JOIN sizes USING (atm_id) GROUP BY ALL"""
 
 CONSUMPTION_FORECASTS = f"""
-    SELECT order_id, atm_id, order_date, denomination, actual, Weekday_Mean AS prediction FROM ({_backtest(_CONSUMPTION)})"""
+    SELECT order_id, atm_id, order_date, denomination, actual, Weekday_Mean AS prediction
+    FROM ({_backtest(_CONSUMPTION)})"""
 
 CONSUMPTION_ERRORS = f"""
     WITH scores AS (
         SELECT model, coalesce(denomination::VARCHAR, 'TOTAL') AS denomination, count(*) AS n_samples, {_ERRORS}
         FROM {_by_model(_backtest(_CONSUMPTION))} f GROUP BY GROUPING SETS ((model, f.denomination), (model))
     ), rival AS (SELECT denomination, mae AS rival_mae FROM scores WHERE model = 'Weekday_Mean')
-    SELECT scores.*, count(*) FILTER (denomination <> 'TOTAL' AND mae <= rival_mae) OVER (PARTITION BY model)::INT AS wins,
+    SELECT scores.*,
+           count(*) FILTER (denomination <> 'TOTAL' AND mae <= rival_mae) OVER (PARTITION BY model)::INT AS wins,
            wins >= 4 AS passed
     FROM scores JOIN rival USING (denomination)"""

@@ -17,7 +17,7 @@ from cashtide.sources.store import Store, materialize
 from cashtide.sources.tables import read_table, table_path
 
 LIGHT = BoostingSettings.preset("light")
-# The production presets at a 150th of their tree budgets (10, 27 and 40 trees), for the horizon that folds are scored at.
+# The production presets at a 150th of their budgets (10, 27 and 40 trees), for the horizon that folds are scored at.
 PRESET_TRIALS = {name: BoostingSettings.preset(name, max_horizon=1).shortened(150) for name in PRODUCTION_PRESETS}
 
 
@@ -98,7 +98,7 @@ def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     results = steps.run_steps(store, settings, steps.full_run(last="enrichment"))
     if results[-1].succeeded:
         results += steps.run_steps(store, settings, steps.full_run(first="analysis"))
-    rows = [(number, result.step, result.succeeded, result.output_rows) for number, result in enumerate(results, start=1)]
+    rows = [(number, done.step, done.succeeded, done.output_rows) for number, done in enumerate(results, start=1)]
     return small_frame(spark, rows, "step_no int, step string, succeeded boolean, output_rows bigint")
 
 

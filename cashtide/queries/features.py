@@ -43,7 +43,8 @@ def order_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its ATM's reload rhythm and the statistics of its earlier amounts."""
-    return _keyed(features.add_history_features(materialize(inputs.amounts(spark, data_dir))), features.HISTORY_FEATURES)
+    orders = materialize(inputs.amounts(spark, data_dir))
+    return _keyed(features.add_history_features(orders), features.HISTORY_FEATURES)
 
 
 def amount_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def holidays_of(years: str) -> str:
                    AS holiday_date, true AS fixed FROM steps
             UNION ALL SELECT unnest([easter + 1, easter + 39, easter + 50]), false FROM steps
         )
-        SELECT holiday_date, year(holiday_date)::INT AS year, bool_or(fixed) AS is_fixed, bool_or(NOT fixed) AS is_movable
+        SELECT holiday_date, year(holiday_date)::INT AS year, bool_or(fixed) AS is_fixed,
+               bool_or(NOT fixed) AS is_movable
         FROM days GROUP BY holiday_date"""
 
 
@@ -31,7 +32,8 @@ CALENDAR_FEATURES = f"""
     SELECT order_id, atm_id, order_date,
            year(order_date)::INT AS year, month(order_date)::INT AS month, day(order_date)::INT AS day,
            (isodow(order_date) - 1)::INT AS weekday,
-           ['Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche'][isodow(order_date)] AS weekday_name,
+           ['Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche'][isodow(order_date)]
+           AS weekday_name,
            isodow(order_date) > 5 AS is_weekend, weekofyear(order_date)::INT AS week_number,
            order_date IN (SELECT holiday_date FROM holidays) AS is_holiday,
            order_date + 1 IN (SELECT holiday_date FROM holidays) AS is_eve_holiday,
@@ -42,7 +44,8 @@ SEASONAL_FEATURES = f"""
     SELECT order_id, atm_id, order_date, dayofyear(order_date)::INT AS day_of_year, quarter(order_date)::INT AS quarter,
            day(order_date) <= 5 AS is_month_start, day(order_date) BETWEEN 11 AND 20 AS is_month_middle,
            day(order_date) >= 26 AS is_month_end,
-           sin(2 * pi() * day_of_year / 365.25) AS day_of_year_sin, cos(2 * pi() * day_of_year / 365.25) AS day_of_year_cos,
+           sin(2 * pi() * day_of_year / 365.25) AS day_of_year_sin,
+           cos(2 * pi() * day_of_year / 365.25) AS day_of_year_cos,
            sin(2 * pi() * (isodow(order_date) - 1) / 7) AS weekday_sin,
            cos(2 * pi() * (isodow(order_date) - 1) / 7) AS weekday_cos
     FROM ({CLEAN_ORDERS})"""
@@ -50,7 +53,8 @@ SEASONAL_FEATURES = f"""
 STATE_FEATURES = f"""
     SELECT order_id, atm_id, order_date, {each("soldes_<c>", " + ")} AS total_soldes,
            {each("ajustement_<c>", " + ")} AS total_ajustement, {each("k7hs_<c>::BIGINT", " + ")} AS total_k7hs,
-           len([n FOR n IN [cassette_1, cassette_2, cassette_3, cassette_4, cassette_5] IF n > 0])::INT AS cassettes_actives,
+           len([n FOR n IN [cassette_1, cassette_2, cassette_3, cassette_4, cassette_5] IF n > 0])::INT
+           AS cassettes_actives,
            coalesce(delivery_date - order_date, 0)::INT AS delivery_delay,
            coalesce(loading_date - order_date, 0)::INT AS loading_delay
     FROM ({CLEAN_ORDERS})"""
@@ -90,7 +94,8 @@ BALANCE_FALLS = f"""
     SELECT order_id, atm_id, order_date, {each(f"lag(soldes_<c>) OVER ({HISTORY}) - soldes_<c> AS fall_<c>")}
     FROM ({CLEAN_ORDERS})"""
 
-RAW_CONSUMPTION = f"SELECT order_id, atm_id, order_date, {each('greatest(fall_<c>, 0) AS dmq_<c>')} FROM ({BALANCE_FALLS})"
+RAW_CONSUMPTION = f"""
+    SELECT order_id, atm_id, order_date, {each("greatest(fall_<c>, 0) AS dmq_<c>")} FROM ({BALANCE_FALLS})"""
 
 _SMOOTHED = rounded("if(count(fall_<c>) OVER earlier >= 3, avg(if(fall_<c> < 0, 0, fall_<c>)) OVER earlier, 0)")
 CONSUMPTION = f"""

@@ -73,8 +73,9 @@ def approx_source_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the raw exports, with its missing values and whether it could be the join key."""
-    profiles = [
-        profiling.profile_columns(read_as_exported(spark, data_dir, name)).selectExpr(f"{literal(name)} AS table_name", "*")
-        for name in PROFILED_TABLES
-    ]
-    return reduce(DataFrame.union, profiles)
+
+    def profile(name: str) -> DataFrame:
+        columns = profiling.profile_columns(read_as_exported(spark, data_dir, name))
+        return columns.selectExpr(f"{literal(name)} AS table_name", "*")
+
+    return reduce(DataFrame.union, map(profile, PROFILED_TABLES))

@@ -18,7 +18,8 @@ def rounded(value: str, decimals: int = 2) -> str:
 
 def strict_date(text: str) -> str:
     """The date of a text that is exactly a real ISO date."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    is_iso = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {is_iso} THEN try_cast({text} AS DATE) END"
 
 
 def cleaned(export: str) -> str:

@@ -14,12 +14,13 @@ _TARGETS = f"""
 
 TARGET_STATISTICS = f"""
     WITH targets AS ({_TARGETS}), fleet AS (
-        SELECT target, avg(y) AS fleet_mean, if(min(y) = max(y), 0, stddev_samp(y)) AS fleet_std, median(y) AS fleet_median
+        SELECT target, avg(y) AS fleet_mean, if(min(y) = max(y), 0, stddev_samp(y)) AS fleet_std,
+               median(y) AS fleet_median
         FROM targets GROUP BY target
     )
     SELECT atm_id, target, count(*) AS order_count, avg(y) AS atm_mean,
-           CASE WHEN count(*) = 1 AND target = 'amount' THEN fleet_std WHEN min(y) = max(y) THEN 0 ELSE stddev_samp(y) END
-           AS atm_std, median(y) AS atm_median, min(y) AS atm_min, max(y) AS atm_max,
+           if(count(*) = 1 AND target = 'amount', fleet_std, if(min(y) = max(y), 0, stddev_samp(y))) AS atm_std,
+           median(y) AS atm_median, min(y) AS atm_min, max(y) AS atm_max,
            if(count(*) > 1, (max(order_date) - min(order_date)) / (count(*) - 1), 0) AS atm_avg_frequency,
            fleet_mean, fleet_std, fleet_median
     FROM targets JOIN fleet USING (target) GROUP BY atm_id, target, fleet_mean, fleet_std, fleet_median"""
@@ -51,7 +52,8 @@ BASE_ROWS = f"""
            coalesce(lag(amount) OVER ({HISTORY}), atm_mean) AS prev_amount, avg(amount) OVER five AS rolling_mean_5cmd,
            avg(amount) OVER ({HISTORY} ROWS 9 PRECEDING) AS rolling_mean_10cmd,
            if(min(amount) OVER five = max(amount) OVER five, 0, stddev_samp(amount) OVER five) AS rolling_std_5cmd,
-           rolling_mean_5cmd - rolling_mean_10cmd AS recent_trend, days_since_last_order::DOUBLE AS days_since_last, {_CARRIED}
+           rolling_mean_5cmd - rolling_mean_10cmd AS recent_trend, days_since_last_order::DOUBLE AS days_since_last,
+           {_CARRIED}
     FROM ({ENRICHED_ORDERS}) JOIN ({_AMOUNT_STATISTICS}) USING (atm_id) WINDOW five AS ({HISTORY} ROWS 4 PRECEDING)"""
 
 ORDER_PAIRS = f"""
@@ -89,7 +91,8 @@ def _with_features(rows: str, key: str, trailing: str = "") -> str:
                atm_id, atm_mean, atm_std, atm_median, atm_avg_frequency,
                (isodow(target_date) - 1)::INT AS target_weekday, month(target_date)::INT AS target_month,
                day(target_date)::INT AS target_day, quarter(target_date)::INT AS target_quarter,
-               (isodow(target_date) > 5)::INT AS target_is_weekend, (day(target_date) <= 5)::INT AS target_is_month_start,
+               (isodow(target_date) > 5)::INT AS target_is_weekend,
+               (day(target_date) <= 5)::INT AS target_is_month_start,
                (day(target_date) >= 26)::INT AS target_is_month_end, dayofyear(target_date)::INT AS target_day_of_year,
                {waves}, atm_weekday_mean, atm_month_mean, {carried},
                (known AND target_date IN (SELECT holiday_date FROM holidays))::INT AS target_is_holiday,
@@ -108,14 +111,14 @@ SCORING_EXAMPLES = _with_features(
     f"""
     WITH fleet AS ({_AMOUNT_STATISTICS})
     SELECT * REPLACE (
-        least(CASE WHEN horizon >= 1 THEN horizon WHEN target_date > order_date THEN target_date - order_date ELSE 1 END,
-              90)::INT AS horizon,
+        least(if(horizon >= 1, horizon, if(target_date > order_date, target_date - order_date, 1)), 90)::INT AS horizon,
         coalesce(atm_mean, (SELECT max(fleet_mean) FROM fleet)) AS atm_mean,
         coalesce(atm_std, (SELECT max(fleet_std) FROM fleet)) AS atm_std,
         coalesce(atm_median, (SELECT max(fleet_median) FROM fleet)) AS atm_median,
         coalesce(atm_avg_frequency, 0) AS atm_avg_frequency
     ), order_id IS NOT NULL AS known
     FROM (SELECT DISTINCT request_id, atm_id, target_date, horizon FROM forecast_requests)
-    LEFT JOIN (SELECT * FROM ({BASE_ROWS}) QUALIFY row_number() OVER (PARTITION BY atm_id {NEWEST_FIRST}) = 1) USING (atm_id)""",
+    LEFT JOIN (SELECT * FROM ({BASE_ROWS}) QUALIFY row_number() OVER (PARTITION BY atm_id {NEWEST_FIRST}) = 1)
+    USING (atm_id)""",
     "request_id",
 )

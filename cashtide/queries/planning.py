@@ -1,6 +1,7 @@
 """Replenishment plans, and the single rules behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtide.config import CleaningRules, PlanningRules, Settings
 from cashtide.functions.notes import row_per_denomination
@@ -27,7 +28,8 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's plan with the ATMs' settings, pending orders, delivery rounds and each agency's shared insurance."""
-    return plan(inputs.store_with(inputs.consumption_history(spark, data_dir)), inputs=_planning_inputs(spark, data_dir))
+    store = inputs.store_with(inputs.consumption_history(spark, data_dir))
+    return plan(store, inputs=_planning_inputs(spark, data_dir))
 
 
 def learned_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def atm_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ATM's planning settings, with defaults, and with cassettes inferred where none are configured."""
     stocked = cassettes.stocked_denominations(inputs.balances(spark, data_dir))
     configured = replenishment.with_configuration(stocked, read_table(spark, data_dir, "atm_settings"))
-    return configured.select("atm_id", "inferred", *per_denomination("nb_cassettes"), *limits.delivery_terms(PlanningRules()))
+    terms = limits.delivery_terms(PlanningRules())
+    return configured.select("atm_id", "inferred", *per_denomination("nb_cassettes"), *terms)
 
 
 def stuck_cassettes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +73,16 @@ def stuck_cassettes(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_dmq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ATM's current consumption per denomination: as planning uses it, and as the mean fall of the balance."""
     orders = materialize(inputs.balances(spark, data_dir))
-    estimates = row_per_denomination(dmq="dmq_total_{c} / dmq_divisor_{c}", mean_drop="drop_total_{c} / drop_divisor_{c}")
+    estimates = row_per_denomination(
+        dmq="dmq_total_{c} / dmq_divisor_{c}", mean_drop="drop_total_{c} / drop_divisor_{c}"
+    )
     states = cassettes.last_states(cassettes.recent_consumption(orders))
     return states.join(cassettes.balance_drops(orders), "atm_id").selectExpr("atm_id", estimates)
 
 
 def pending_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that earlier, unloaded orders will bring to each ATM by the delivery day."""
-    atms = materialize(inputs.amounts(spark, data_dir).groupBy("atm_id").agg({"order_date": "max"}).toDF("atm_id", "order_date"))
+    atms = materialize(inputs.amounts(spark, data_dir).groupBy("atm_id").agg(F.max("order_date").alias("order_date")))
     pending = read_table(spark, data_dir, "pending_orders")
     return replenishment.with_pending_inflow(atms.select("atm_id"), pending, PlanDays.of(atms))
 
@@ -99,7 +104,8 @@ def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ATM asks for a top-up, a swap or an exceptional delivery, and for what, before insurance."""
     assessed = replenishment.assess_risk(*_states_today(spark, data_dir), inputs=_planning_inputs(spark, data_dir))
-    return limits.with_totals(replenishment.choose_orders(assessed)).select("atm_id", "kind", *NOTES, "note_count", "value_eur")
+    chosen = limits.with_totals(replenishment.choose_orders(assessed))
+    return chosen.select("atm_id", "kind", *NOTES, "note_count", "value_eur")
 
 
 def carrier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,8 @@ def agency_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planning_inputs(spark: SparkSession, data_dir: str) -> PlanningInputs:
-    return PlanningInputs(*(read_table(spark, data_dir, name) for name in ("atm_settings", "pending_orders", "delivery_rounds")))
+    names = ("atm_settings", "pending_orders", "delivery_rounds")
+    return PlanningInputs(**{name: read_table(spark, data_dir, name) for name in names})
 
 
 def _states_today(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PlanDays]:
@@ -132,4 +139,5 @@ def _states_today(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PlanDa
 
 
 def _drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return limits.drafts_with_terms(read_table(spark, data_dir, "draft_orders"), read_table(spark, data_dir, "atm_settings"))
+    drafts, settings = (read_table(spark, data_dir, name) for name in ("draft_orders", "atm_settings"))
+    return limits.drafts_with_terms(drafts, settings)

@@ -18,8 +18,10 @@ def _usable(amount: str) -> str:
     return f"if(isfinite({amount}) AND {amount} > 0, {amount}, 0)"
 
 
-_TERMS = f"""if(nb_conteneurs >= 1, nb_conteneurs, 1) AS nb_conteneurs, {_usable("insurance_amount")} AS insurance_amount,
-    {_is_word("mode_livraison", "axytrans")} AS capped_delivery, {_is_word("mode_chargement", "clic-clac")} AS swap_loading,
+_TERMS = f"""
+    if(nb_conteneurs >= 1, nb_conteneurs, 1) AS nb_conteneurs, {_usable("insurance_amount")} AS insurance_amount,
+    {_is_word("mode_livraison", "axytrans")} AS capped_delivery,
+    {_is_word("mode_chargement", "clic-clac")} AS swap_loading,
     nullif(agency_key, '') AS agency_key"""
 
 
@@ -28,7 +30,8 @@ def _trim(orders: str, excess: str, flag: str, by_value: bool = True) -> str:
 
     def kept(c: int) -> str:
         smaller = "".join(f" - notes_{d} * {d if by_value else 1}" for d in DENOMINATIONS if d < c)
-        return f"notes_{c} - least(notes_{c}, greatest(0, ceil((excess{smaller}) / {c if by_value else 1})))::BIGINT AS notes_{c}"
+        given_up = f"least(notes_{c}, greatest(0, ceil((excess{smaller}) / {c if by_value else 1})))"
+        return f"notes_{c} - {given_up}::BIGINT AS notes_{c}"
 
     return f"""
         SELECT * EXCLUDE (excess) REPLACE ({", ".join(map(kept, DENOMINATIONS))}), excess > 0 AS {flag}
@@ -43,12 +46,14 @@ def _empty(orders: str, condition: str, flag: str) -> str:
 def _carry(orders: str) -> str:
     worthwhile = _empty(orders, f"{_VALUE} < 2000", "below_minimum")
     within_value = _trim(worthwhile, f"if(capped_delivery, {_VALUE} - 75000, 0)", "cut_by_value")
-    return _trim(within_value, f"if(capped_delivery, {_COUNT} - 2600::BIGINT * nb_conteneurs, 0)", "cut_by_notes", False)
+    excess_notes = f"if(capped_delivery, {_COUNT} - 2600::BIGINT * nb_conteneurs, 0)"
+    return _trim(within_value, excess_notes, "cut_by_notes", by_value=False)
 
 
 def _insure(orders: str, used: str) -> str:
     over_cover = f"if(insurance_amount > 0, {_VALUE} - greatest(0, insurance_amount - {used}), 0)"
-    capped = _trim(_trim(orders, over_cover, "cut_by_agency"), f"{_VALUE} - greatest(0, 300000 - {used})", "cut_by_global")
+    covered = _trim(orders, over_cover, "cut_by_agency")
+    capped = _trim(covered, f"{_VALUE} - greatest(0, 300000 - {used})", "cut_by_global")
     return _empty(capped, f"(cut_by_agency OR cut_by_global) AND {_VALUE} < 2000", "zeroed")
 
 
@@ -56,11 +61,14 @@ def _share(orders: str, pool: str, turn: str) -> str:
     """The insurance rule for one order after another of each pool."""
     following = f"""
         SELECT queue.*, used_before
-        FROM queue JOIN (SELECT pool, place + 1 AS place, used_before + {_VALUE} AS used_before FROM served) USING (pool, place)"""
+        FROM (SELECT pool, place + 1 AS place, used_before + {_VALUE} AS used_before FROM served)
+        JOIN queue USING (pool, place)"""
     return f"""
         WITH RECURSIVE queue AS MATERIALIZED (
             SELECT *, row_number() OVER (PARTITION BY pool ORDER BY {turn}) AS place
-            FROM (SELECT *, dense_rank() OVER (ORDER BY {pool}, if(agency_key IS NULL, atm_id, 0)) AS pool FROM ({orders}))
+            FROM (
+                SELECT *, dense_rank() OVER (ORDER BY {pool}, if(agency_key IS NULL, atm_id, 0)) AS pool FROM ({orders})
+            )
         ), served AS (
             {_insure("SELECT *, 0::BIGINT AS used_before FROM queue WHERE place = 1", "used_before")}
             UNION ALL {_insure(following, "used_before")}
@@ -73,7 +81,8 @@ _DRAFTS = f"""
     FROM draft_orders LEFT JOIN atm_settings USING (atm_id)"""
 
 DRAFTS_WITHIN_CARRIER_LIMITS = f"""
-    SELECT draft_id, atm_id, {_NOTES}, {_COUNT} AS note_count, {_VALUE} AS value_eur, below_minimum, cut_by_value, cut_by_notes
+    SELECT draft_id, atm_id, {_NOTES}, {_COUNT} AS note_count, {_VALUE} AS value_eur, below_minimum, cut_by_value,
+           cut_by_notes
     FROM ({_carry(_DRAFTS)})"""
 
 DRAFTS_WITHIN_INSURANCE = f"""
@@ -119,7 +128,8 @@ PENDING_INFLOW = f"""
     SELECT atm_id, {each("coalesce(sum(pending_<c>) FILTER (due AND isfinite(pending_<c>)), 0) AS inflow_<c>")},
            count(*) FILTER (due) AS due_count, count(due) > 0 AS has_pending
     FROM (SELECT DISTINCT atm_id FROM ({CLEAN_ORDERS}))
-    LEFT JOIN (SELECT *, (loading_date - {_ORDER_DAY} BETWEEN 1 AND 3) IS TRUE AS due FROM pending_orders) USING (atm_id)
+    LEFT JOIN (SELECT *, (loading_date - {_ORDER_DAY} BETWEEN 1 AND 3) IS TRUE AS due FROM pending_orders)
+    USING (atm_id)
     GROUP BY atm_id"""
 
 
@@ -137,7 +147,8 @@ def _assess(top_ups: str, terms: str) -> str:
     measures = ("capacity", "out_of_service", "scaled_evening", "hundredths", "notes")
     spread = ", ".join(each(f"max({name}) FILTER (denomination = <c>) AS {name}_<c>") for name in measures)
     orders = f"SELECT plan_date, atm_id, scale, {spread} FROM ({top_ups}) GROUP BY ALL"
-    runs_low = "NOT out_of_service_<c> AND hundredths_<c> > 0 AND scaled_evening_<c> + notes_<c> * scale < hundredths_<c>"
+    runs_low = """NOT out_of_service_<c> AND hundredths_<c> > 0
+        AND scaled_evening_<c> + notes_<c> * scale < hundredths_<c>"""
     return f"""
         SELECT *, {each("scaled_evening_<c> / scale + notes_<c> AS evening_<c>")}, {each(runs_low, " OR ")} AS at_risk,
                at_risk AND has_round AS authorized
@@ -149,29 +160,34 @@ def _choose(assessed: str) -> str:
     return f"SELECT * REPLACE ({each(f'{chosen} AS notes_<c>')}) FROM ({assessed})"
 
 
-_DECISION = f"""atm_id, {each("notes_<c> AS predictif_<c>, out_of_service_<c> AS k7hs_<c>")}, {_COUNT} > 0 AS is_command,
-    authorized AS is_command_exceptionnelle, at_risk AS alerte_risque_vide, below_minimum OR zeroed AS alerte_commande_supprimee,
+_DECISION = f"""
+    atm_id, {each("notes_<c> AS predictif_<c>, out_of_service_<c> AS k7hs_<c>")}, {_COUNT} > 0 AS is_command,
+    authorized AS is_command_exceptionnelle, at_risk AS alerte_risque_vide,
+    below_minimum OR zeroed AS alerte_commande_supprimee,
     has_pending AS alerte_commande_precedente_non_chargee, {_VALUE} AS montant_total"""
 
 
 def _unconfigured_plan(cassettes: str) -> str:
     terms = f"""
-        SELECT DISTINCT atm_id, 1 AS nb_conteneurs, 0 AS insurance_amount, false AS capped_delivery, false AS swap_loading,
-               true AS has_round, false AS has_pending FROM ({CLEAN_ORDERS})"""
+        SELECT DISTINCT atm_id, 1 AS nb_conteneurs, 0 AS insurance_amount, false AS capped_delivery,
+               false AS swap_loading, true AS has_round, false AS has_pending
+        FROM ({CLEAN_ORDERS})"""
     top_ups = _top_up(f"SELECT *, stocked::INT AS cassettes, 0 AS inflow FROM ({cassettes})")
     return _insure(_choose(_assess(top_ups, terms)), "0")
 
 
 PLAN = f"SELECT {_DECISION} FROM ({_unconfigured_plan(_CASSETTES)})"
 
-MONTH_END_PLANS = f"""
-    SELECT plan_date, {_DECISION} FROM ({_unconfigured_plan(_cassettes("last_day(make_date(2026, unnest(range(1, 13)), 1))"))})"""
+_MONTH_ENDS = "last_day(make_date(2026, unnest(range(1, 13)), 1))"
+MONTH_END_PLANS = f"SELECT plan_date, {_DECISION} FROM ({_unconfigured_plan(_cassettes(_MONTH_ENDS))})"
 
 PLAN_TOTALS = f"""
     WITH decisions AS MATERIALIZED ({PLAN})
     SELECT count(*) AS atm_count, count(*) FILTER (is_command) AS order_count,
-           count(*) FILTER (is_command_exceptionnelle) AS exceptional_count, count(*) FILTER (alerte_risque_vide) AS risk_count,
-           count(*) FILTER (alerte_commande_supprimee) AS suppressed_count, coalesce(sum(montant_total), 0)::BIGINT AS total_eur
+           count(*) FILTER (is_command_exceptionnelle) AS exceptional_count,
+           count(*) FILTER (alerte_risque_vide) AS risk_count,
+           count(*) FILTER (alerte_commande_supprimee) AS suppressed_count,
+           coalesce(sum(montant_total), 0)::BIGINT AS total_eur
     FROM decisions"""
 
 _TOP_UPS = _top_up(f"""
@@ -201,7 +217,8 @@ CONFIGURED_PLAN = f"SELECT {_DECISION} FROM ({_share(_choose(_ASSESSED), 'agency
 
 NOTES_BY_AGENCY = f"""
     SELECT agency_key, denomination, count(*) AS atm_count, count(*) FILTER (ordered > 0) AS ordering_atms,
-           count(*) FILTER (broken) AS out_of_service_atms, sum(ordered)::BIGINT AS notes, notes * denomination AS value_eur
+           count(*) FILTER (broken) AS out_of_service_atms, sum(ordered)::BIGINT AS notes,
+           notes * denomination AS value_eur
     FROM (
         SELECT coalesce(agency_key, '') AS agency_key, unnest([{each("<c>")}]) AS denomination,
                unnest([{each("predictif_<c>")}]) AS ordered, unnest([{each("k7hs_<c>")}]) AS broken

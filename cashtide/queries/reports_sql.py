@@ -44,7 +44,8 @@ AMOUNT_HISTOGRAMS = f"""
                max(amount) + if(min(amount) = max(amount), 0.5, 0) AS hi
         FROM amounts GROUP BY is_weekend
     )
-    SELECT b.is_weekend, bin_no, lo + (bin_no - 1) * ((hi - lo) / 30) AS bin_start, lo + bin_no * ((hi - lo) / 30) AS bin_end,
+    SELECT b.is_weekend, bin_no, lo + (bin_no - 1) * ((hi - lo) / 30) AS bin_start,
+           lo + bin_no * ((hi - lo) / 30) AS bin_end,
            count(amount) AS order_count, count(amount) / (size * ((hi - lo) / 30)) AS density
     FROM bins b LEFT JOIN amounts a
       ON a.is_weekend = b.is_weekend AND bin_no = least(floor(30 * (amount - lo) / (hi - lo)) + 1, 30)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods; Spark then generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 MAX_CONCURRENT_ACTIONS = 6
 
@@ -37,5 +40,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's short stages fill the gaps of another's."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

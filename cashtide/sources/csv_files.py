@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.functions.parsing import parse
-from cashtide.schema import FIELDS, LOADED_COLUMNS, REQUIRED_COLUMNS
+from cashtide.schema import LOADED_COLUMNS, REQUIRED_COLUMNS
 from cashtide.sources.decoders import decode_csv
-from cashtide.sources.files import decode_each, read_files
+from cashtide.sources.files import decode_each, read_files, with_loaded_columns
 
 # Where a record stands among all records of all files.
 POSITION = ("file_name", "record_no")
@@ -25,13 +25,14 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_csv_files(files: DataFrame) -> DataFrame:
     """Read each file once, by its own header. :func:`order_rows` and :func:`refused_files` pick the result apart."""
     decode = partial(decode_csv, columns=LOADED_COLUMNS, required=REQUIRED_COLUMNS)
-    return decode_each(files, decode, "missing array<string>, record_no int, fields array<string>")
+    records = decode_each(files, decode, "missing array<string>, record_no int, fields array<string>")
+    # Only the cutting into records has to follow a file from start to end; the costlier typing is spread evenly.
+    return with_loaded_columns(records.hint("rebalance"), "fields", parse)
 
 
 def order_rows(decoded: DataFrame) -> DataFrame:
     """Each record's :data:`POSITION` and loaded columns. Absent, empty and unreadable values are null."""
-    typed = [f"{parse(f'fields[{place}]', field.type)} AS {field.name}" for place, field in enumerate(FIELDS)]
-    return decoded.filter("missing IS NULL").selectExpr(*POSITION, *typed)
+    return decoded.filter("missing IS NULL").selectExpr(*POSITION, *LOADED_COLUMNS)
 
 
 def refused_files(decoded: DataFrame) -> DataFrame:

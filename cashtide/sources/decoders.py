@@ -23,7 +23,9 @@ ROWS_PER_BATCH = 10_000
 # What a workbook cell holds, by the type code in the sheet. Other codes, such as errors, have no usable value.
 CELL_KINDS = {"n": "number", "b": "boolean", "s": "text", "str": "text", "inlineStr": "text", "d": "date"}
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+# What a damaged archive, or a damaged or missing part of it, raises.
+_ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_DAMAGE = (*_ARCHIVE_ERRORS, ElementTree.ParseError, LookupError, ValueError)
 
 Cell = tuple[str, str]
 
@@ -53,7 +55,8 @@ def decode_csv(content: bytes, columns: Sequence[str], required: Sequence[str])
         return
     places = [header.index(name) if name in header else sys.maxsize for name in columns]
     for number, record in enumerate(records, start=1):
-        yield {"record_no": number, "fields": [record[place] or None if place < len(record) else None for place in places]}
+        fields = [(record[place] or None) if place < len(record) else None for place in places]
+        yield {"record_no": number, "fields": fields}
 
 
 def decode_workbook(content: bytes, headers: Sequence[str], with_rows: bool) -> Iterator[dict]:
@@ -72,14 +75,18 @@ def decode_workbook(content: bytes, headers: Sequence[str], with_rows: bool) ->
                     continue
                 data_rows += 1
                 if with_rows:
-                    kinds, texts = zip(*(cells.get(places.get(name), (None, None)) for name in headers), strict=True)
-                    rows.append({"sheet_row": number, "kinds": kinds, "texts": texts})
+                    rows.append({"sheet_row": number, "cells": [cells.get(places.get(name)) for name in headers]})
     except _DAMAGE:
         yield {"status": "unreadable"}
         return
     missing = sum(name not in places for name in headers)
-    counts = {"sheet_count": sheet_count, "column_count": column_count, "missing_count": missing, "data_rows": data_rows}
-    yield {"status": "missing_columns" if missing else "ok" if data_rows else "empty", **counts}
+    yield {
+        "status": "missing_columns" if missing else "ok" if data_rows else "empty",
+        "sheet_count": sheet_count,
+        "column_count": column_count,
+        "missing_count": missing,
+        "data_rows": data_rows,
+    }
     if not missing:
         yield from rows
 
@@ -90,7 +97,8 @@ def _first_sheet(archive: zipfile.ZipFile) -> tuple[int, Iterator[tuple[int, dic
     parts = _related_parts(archive, workbook)
     sheets = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
     link = {key.rpartition("}")[2]: value for key, value in sheets[0].items()}["id"]
-    shared = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")] if "sharedStrings" in parts else []
+    strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    shared = [_rich_text(item) for item in strings]
     return len(sheets), _rows(_elements(archive, parts[link], "row"), shared)
 
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_scoped_stores: ContextVar[list["Store"] | None] = ContextVar("scoped_stores", default=None)
+
 
 @dataclass(frozen=True)
 class Store:
@@ -35,11 +40,16 @@ class Store:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
-        """A new, empty store in the session's checkpoint folder, which lasts until the application ends."""
+        """A new, empty store in the session's checkpoint folder.
+
+        It lasts until the end of the surrounding :func:`scratch_scope`, or else of the application.
+        """
         store = cls(spark, f"{_checkpoint_folder(spark).rstrip('/')}/cashtide-{uuid.uuid4().hex}")
         file_system, folder = store._locate(store.root)
         file_system.mkdirs(folder)
         file_system.deleteOnExit(folder)
+        if (scope := _scoped_stores.get()) is not None:
+            scope.append(store)
         return store
 
     def path(self, name: str) -> str:
@@ -60,9 +70,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A stored Parquet table; raises :class:`MissingTableError` if it is absent or half written."""
-        if not self.exists(name):
-            raise MissingTableError(f"table {name!r} is not in {self.root}; run the step that writes it first")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self._complete(name))
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a Parquet table."""
@@ -77,15 +85,18 @@ class Store:
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored CSV table; raises :class:`MissingTableError` if it is absent or half written."""
-        if not self.exists(name):
-            raise MissingTableError(f"table {name!r} is not in {self.root}; run the step that writes it first")
-        return self.spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(self.path(name))
+        return self.spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(self._complete(name))
 
     def write_csv(self, name: str, table: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table as CSV files with a header; without ``replace``, an existing one is an error."""
         table.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(self.path(name))
         return self.read_csv(name, table.schema)
 
+    def _complete(self, name: str) -> str:
+        if not self.exists(name):
+            raise MissingTableError(f"table {name!r} is not in {self.root}; run the step that writes it first")
+        return self.path(name)
+
     def _locate(self, path: str):
         """The Hadoop file system that holds ``path``, and the path in its terms."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -101,6 +112,20 @@ def materialize(table: DataFrame) -> DataFrame:
     return Store.scratch(table.sparkSession).write("table", table)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch stores that are made inside the block when it ends. Its results must be stored elsewhere."""
+    made: list[Store] = []
+    token = _scoped_stores.set(made)
+    try:
+        yield
+    finally:
+        _scoped_stores.reset(token)
+        for store in made:
+            file_system, folder = store._locate(store.root)
+            file_system.delete(folder, True)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

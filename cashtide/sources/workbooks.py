@@ -12,7 +12,7 @@ from cashtide.functions.parsing import PLAIN_DECIMAL, matches, parse_date, parse
 from cashtide.functions.sql import literal, with_columns
 from cashtide.schema import FIELDS, LOADED_COLUMNS
 from cashtide.sources.decoders import decode_workbook
-from cashtide.sources.files import decode_each, read_files
+from cashtide.sources.files import decode_each, read_files, with_loaded_columns
 
 # Where a row stands among all rows of all files.
 POSITION = ("file_name", "sheet_row")
@@ -22,8 +22,14 @@ EPOCH, FIRST_DAY, LAST_DAY = "1899-12-30", -693_593, 2_958_465
 # An amount that is present but no number. It is outside any limits, so that it invalidates its order.
 UNREADABLE_AMOUNT = -sys.float_info.max
 
-_AUDIT = "status string, sheet_count int, column_count int, missing_count int, data_rows bigint"
-_CELLS = "sheet_row int, kinds array<string>, texts array<string>"
+_AUDIT = {
+    "status": "string",
+    "sheet_count": "int",
+    "column_count": "int",
+    "missing_count": "int",
+    "data_rows": "bigint",
+}
+_DECODED = {**_AUDIT, "sheet_row": "int", "cells": "array<struct<kind: string, text: string>>"}
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,33 +40,31 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """Open each file once. :func:`audit` and :func:`order_rows` pick the result apart."""
     decode = partial(decode_workbook, headers=[field.header for field in FIELDS], with_rows=with_rows)
-    return decode_each(files, decode, f"{_AUDIT}, {_CELLS}")
+    sheets = decode_each(files, decode, ", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
+    marked = with_columns(sheets, {"amount_kind": f"cells[{LOADED_COLUMNS.index('amount')}].kind"})
+    amount = f"coalesce(amount, IF(amount_kind = 'text', {literal(UNREADABLE_AMOUNT)}, NULL))"
+    return with_columns(with_loaded_columns(marked, "cells", _cell_value), {"amount": amount}).drop("amount_kind")
 
 
 def audit(decoded: DataFrame) -> DataFrame:
     """One row per file. ``status`` is ``unreadable``, ``missing_columns``, ``empty`` or ``ok``."""
-    return decoded.filter("status IS NOT NULL").drop("sheet_row", "kinds", "texts")
+    return decoded.filter("status IS NOT NULL").selectExpr("file_name", *_AUDIT)
 
 
 def order_rows(decoded: DataFrame) -> DataFrame:
-    """The raw order rows of the sound files: the loaded columns, typed, and the row's :data:`POSITION`."""
-    cells = {field.name: (f"kinds[{place}]", f"texts[{place}]") for place, field in enumerate(FIELDS)}
-    usable = [f"{_usable_text(*cells[name], data_type)} AS {name}" for name, _, data_type in FIELDS]
-    rows = decoded.filter("status IS NULL").selectExpr(*usable, *POSITION, f"{cells['amount'][0]} AS amount_kind")
-    numbers = {name: parse_number(name, data_type) for name, _, data_type in FIELDS if data_type not in ("date", "string")}
-    amount = f"IF(amount IS NULL AND amount_kind = 'text', {literal(UNREADABLE_AMOUNT)}, amount)"
-    return with_columns(rows, numbers, {"amount": amount}).selectExpr(*LOADED_COLUMNS, *POSITION)
+    """The raw order rows of the sound files: the loaded columns and the row's :data:`POSITION`."""
+    return decoded.filter("status IS NULL").selectExpr(*LOADED_COLUMNS, *POSITION)
 
 
-def _usable_text(kind: str, text: str, data_type: str) -> str:
-    """What a column of this type accepts from a cell; dates are converted at once."""
+def _cell_value(cell: str, data_type: str) -> str:
+    """What a column of this type reads from a cell; null for anything it does not accept."""
+    kind, text = f"{cell}.kind", f"{cell}.text"
     if data_type == "string":
         return f"IF({kind} = 'text', {text}, NULL)"
-    if data_type != "date":
-        return f"IF({kind} IN ('number', 'boolean') OR {kind} = 'text' AND {matches(text, PLAIN_DECIMAL)}, {text}, NULL)"
-    day = f"try_cast({text} AS double)"
-    return f"""CASE
-        WHEN {kind} = 'number' AND {day} >= {FIRST_DAY} AND {day} < {LAST_DAY + 1} THEN DATE '{EPOCH}' + int(floor({day}))
-        WHEN {kind} = 'text' THEN {parse_date(text)}
-        WHEN {kind} = 'date' THEN try_cast({text} AS date)
-    END"""
+    if data_type == "date":
+        day = f"try_cast({text} AS double)"
+        from_number = f"IF({day} >= {FIRST_DAY} AND {day} < {LAST_DAY + 1}, DATE '{EPOCH}' + int(floor({day})), NULL)"
+        readings = {"number": from_number, "text": parse_date(text), "date": f"try_cast({text} AS date)"}
+        return f"CASE {kind} {' '.join(f'WHEN {literal(k)} THEN {value}' for k, value in readings.items())} END"
+    is_number = f"{kind} IN ('number', 'boolean') OR {kind} = 'text' AND {matches(text, PLAIN_DECIMAL)}"
+    return f"IF({is_number}, {parse_number(text, data_type)}, NULL)"

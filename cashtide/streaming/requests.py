@@ -12,7 +12,9 @@ LIVE_REQUESTS = "live/requests"
 LIVE_ANSWERS = "live/answers"
 
 
-def answer_stream(requests: DataFrame, store: Store, fitted: FittedBaselines, every: str | None = None) -> StreamingQuery:
+def answer_stream(
+    requests: DataFrame, store: Store, fitted: FittedBaselines, every: str | None = None
+) -> StreamingQuery:
     """Append each ``model``'s ``prediction`` for every request that was not seen before, however long ago.
 
     Pass :meth:`FittedBaselines.stored` models, or they are fitted again for every batch.

@@ -55,8 +55,8 @@ class DailyTotals:
         self._table.upsert(batch_id, known.groupBy("order_date").agg(*named(sums)))
 
     def read(self) -> DataFrame:
-        mean = "total_amount / order_count AS mean_amount"
-        return self._table.read().selectExpr("order_date", "order_count", "atm_count", "total_amount", mean, "late_count")
+        totals = with_columns(self._table.read(), {"mean_amount": "total_amount / order_count"})
+        return totals.select("order_date", "order_count", "atm_count", "total_amount", "mean_amount", "late_count")
 
     def _new_atm_days(self, batch_id: int, orders: DataFrame) -> DataFrame:
         """The pairs of day and ATM that no earlier batch had. Files are sorted by day, so other days are skipped."""

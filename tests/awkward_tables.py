@@ -34,10 +34,13 @@ def write_awkward_tables(folder: Path) -> None:
         day = 150 if atm == HOT_ATM and rng.random() < 0.5 else rng.randrange(-10, 100 if atm == 9 else 375)
         placed = datetime(2026, 1, 1) + timedelta(days=day, hours=rng.choice([0, 0, 9, 23.99]))
         plain = {"double": 0.25 * rng.randrange(-8, 8), "bigint": rng.randrange(-1, 3), "int": rng.randrange(2)}
+        # Depending on the ATM, a cassette is absent, frozen or in use.
+        cassettes = [0.0, 42 + rng.choice([0, 2**-22]), *(rng.randrange(-4, 5_000) / 2 for _ in range(4))]
         balances = {
-            name: usually([0.0, 42 + rng.choice([0, 2**-22]), *[rng.randrange(-4, 5_000) / 2] * 4][(atm + i) % 6], *NOT_NUMBERS)
+            name: usually(cassettes[(atm + i) % 6], *NOT_NUMBERS)
             for i, name in enumerate(per_denomination("dc_soldesdujour"))
         }
+        amount = 500_000.0 if atm == 4 else rng.randrange(400_000) / 4
         return {
             **{name: usually(plain.get(kind), None) for name, kind in EXPORT_TYPES.items()},
             **balances,
@@ -46,7 +49,7 @@ def write_awkward_tables(folder: Path) -> None:
             "dc_automate_id": usually(atm, atm, None),
             "dc_date_cmd": usually(placed, None, datetime(1996, 2, 29), datetime(2038, 12, 31)),
             "dc_type_cmd": rng.choice(["standard", " é, \"x\"\\ ", "a\r\nb", "", None]),
-            "dc_montant_cmd": usually(500_000.0 if atm == 4 else rng.randrange(400_000) / 4, 0.0, -0.25, 500_000.5, *NOT_NUMBERS),
+            "dc_montant_cmd": usually(amount, 0.0, -0.25, 500_000.5, *NOT_NUMBERS),
             "dc_livraison_prev_date": usually(str(placed.date() + timedelta(days=rng.randrange(-1, 4))), *ODD_DATES),
             "dc_chargement_prev_date": usually(str(placed.date()), *ODD_DATES),
             "dc_annule": usually(0, 1, 2, None),
@@ -71,7 +74,10 @@ def write_awkward_tables(folder: Path) -> None:
         "atm_settings": [
             {
                 "atm_id": atm,
-                **{name: usually(rng.choice([1, 1, 2]), None, -1, 0, 2**31 - 1) for name in per_denomination("nb_cassettes")},
+                **{
+                    name: usually(rng.choice([1, 1, 2]), None, -1, 0, 2**31 - 1)
+                    for name in per_denomination("nb_cassettes")
+                },
                 "nb_conteneurs": rng.choice([None, -1, 0, 1, 2, 2**31 - 1]),
                 "insurance_amount": rng.choice([*NOT_NUMBERS, -1.0, 0.0, 0.5, 1_500.0, 152_449.02, 100_000.0, 1e300]),
                 "mode_livraison": rng.choice([None, "", "axytrans", " AxyTrans\xa0\n", "axytrans bis"]),
@@ -88,7 +94,9 @@ def write_awkward_tables(folder: Path) -> None:
             }
             for _ in range(40)
         ],
-        "delivery_rounds": [{"atm_id": any_atm(), "round_date": usually(day_near_new_year(), None), "round_id": 1} for _ in range(200)],
+        "delivery_rounds": [
+            {"atm_id": any_atm(), "round_date": usually(day_near_new_year(), None), "round_id": 1} for _ in range(200)
+        ],
         "draft_orders": [
             {
                 "draft_id": 5_000 - number,

@@ -53,7 +53,9 @@ def export(spark: SparkSession, rows: Iterable[Mapping], first_row_no: int = 1)
     return table(spark, "cash_orders", [{"row_no": number, **row} for number, row in enumerate(rows, first_row_no)])
 
 
-def history(spark: SparkSession, days: Iterable[int] | None = None, atm_id: int = 1, **series: Sequence[float]) -> DataFrame:
+def history(
+    spark: SparkSession, days: Iterable[int] | None = None, atm_id: int = 1, **series: Sequence[float]
+) -> DataFrame:
     """Clean orders of one ATM with the given columns, on the given days or else on one day after another."""
     values = list(zip(*series.values(), strict=True))
     rows = [
@@ -85,7 +87,8 @@ def workbook(rows: Sequence[Sequence], shared_strings: bool = True, second_sheet
             return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
         if not shared_strings:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r><rPh><t>?</t></rPh></si>")
+        runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:2], value[2:]))
+        strings.append(f"<si>{runs}<rPh><t>?</t></rPh></si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     data = "".join(
@@ -96,7 +99,8 @@ def workbook(rows: Sequence[Sequence], shared_strings: bool = True, second_sheet
     spaces = f'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="{kinds}"'
 
     def links(*targets: tuple[str, str]) -> str:
-        items = [f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
+        link = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        items = [link.format(number, kinds, kind, target) for number, (kind, target) in enumerate(targets)]
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheet name="Orders" r:id="r1"/>' + '<sheet name="Notes" r:id="r0"/>' * second_sheet
@@ -104,7 +108,9 @@ def workbook(rows: Sequence[Sequence], shared_strings: bool = True, second_sheet
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"<workbook {spaces}><sheets>{tabs}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "s.xml")
+            ("worksheet", "worksheets/sheet1.xml"),
+            ("worksheet", "/xl/worksheets/sheet2.xml"),
+            ("sharedStrings", "s.xml"),
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {spaces}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {spaces}><sheetData>{data}</sheetData></worksheet>",

@@ -26,7 +26,7 @@ def sql_result(data_dir: str, statement: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns, types and rows. Doubles may differ in their last digits, as sums in other orders do."""
+    """Both have the same columns, types and rows. Doubles may differ in their last digits, as reordered sums do."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows

@@ -8,7 +8,15 @@ from cashtide.errors import ShortHistoryError
 from cashtide.functions.metrics import error_metrics
 from cashtide.functions.sql import named
 from cashtide.operators import baselines, evaluation
-from cashtide.operators.baselines import Ensemble, HistoricalMean, MovingAverage, Naive, SeasonalNaive, Trend, WeekdayMean
+from cashtide.operators.baselines import (
+    Ensemble,
+    HistoricalMean,
+    MovingAverage,
+    Naive,
+    SeasonalNaive,
+    Trend,
+    WeekdayMean,
+)
 from cashtide.operators.forecasts import Period
 from cashtide.operators.splits import OrderDays, describe_splits
 from cashtide.plans import forecasting
@@ -25,7 +33,9 @@ def order_days(count: int) -> OrderDays:
     return OrderDays([day(number) for number in range(count)], [1] * count)
 
 
-@pytest.mark.parametrize(("model", "expected"), [(Naive(), 60), (HistoricalMean(), 30), (MovingAverage(2), 40), (MovingAverage(9), 30)])
+@pytest.mark.parametrize(
+    ("model", "expected"), [(Naive(), 60), (HistoricalMean(), 30), (MovingAverage(2), 40), (MovingAverage(9), 30)]
+)
 def test_levels(spark, model, expected):
     assert forecasts(history(spark, [0, 1, 1], amount=[10, 20, 60]), model, [30]) == [expected]
 
@@ -48,7 +58,8 @@ def test_trend_extends_by_days_in_both_directions_and_stops_at_zero(spark):
 def test_ensemble_weights_are_normalised(spark):
     orders, members = history(spark, amount=[0, 40]), [Naive(), HistoricalMean()]
     assert forecasts(orders, Ensemble(members), [9]) == [30]
-    assert forecasts(orders, Ensemble(members, [3, 1]), [9]) == forecasts(orders, Ensemble(members, [30, 10]), [9]) == [35]
+    assert forecasts(orders, Ensemble(members, [3, 1]), [9]) == [35]
+    assert forecasts(orders, Ensemble(members, [30, 10]), [9]) == [35]
     with pytest.raises(ValueError, match="1 weights"):
         Ensemble(members, [1])
 

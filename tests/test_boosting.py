@@ -43,9 +43,13 @@ QUERIES = [
 @pytest.fixture(scope="module")
 def planted(spark):
     """Daily orders of 20 ATMs of different sizes, which double on paydays, with a little noise."""
-    orders = spark.range(20 * 200).selectExpr("id AS order_id", "id % 20 AS atm_id", "DATE '2026-01-01' + int(id div 20) AS order_date")
-    payday = "IF(day(order_date) >= 28 OR day(order_date) = 5, 2, 1)"
-    return materialize(orders.selectExpr("*", f"(atm_id + 1) * {payday} * (1000D + pmod(hash(order_id), 50)) AS amount"))
+    orders = spark.range(20 * 200).selectExpr(
+        "id AS order_id",
+        "id % 20 AS atm_id",
+        "DATE '2026-01-01' + int(id div 20) AS order_date",
+        "(atm_id + 1) * IF(day(order_date) IN (5, 28, 29, 30, 31), 2, 1) * (1000D + pmod(hash(id), 50)) AS amount",
+    )
+    return materialize(orders)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +81,7 @@ def test_the_model_finds_a_planted_signal_that_every_baseline_misses(planted, sp
 
 
 def test_a_stored_model_forecasts_the_same(spark, store, model):
-    requests = frame(spark, [{"atm_id": atm, "target_date": day(number)} for atm in (3, 99) for number in (0, 170, 900)])
+    requests = frame(spark, [{"atm_id": atm, "target_date": day(n)} for atm in (3, 99) for n in (0, 170, 900)])
     model.save(store, "model")
     loaded = BoostedForecaster.load(store, "model")
     assert sorted(loaded.predict(requests).collect()) == sorted(model.predict(requests).collect())
@@ -86,13 +90,14 @@ def test_a_stored_model_forecasts_the_same(spark, store, model):
 
 def test_a_context_decides_which_atms_are_known(spark, model):
     requests = frame(spark, [{"atm_id": atm, "target_date": day(9)} for atm in (3, 99)])
-    absent, present = model.predict_at(requests, context=history(spark, atm_id=99, amount=[5])).orderBy("atm_id").collect()
+    context = history(spark, atm_id=99, amount=[5])
+    absent, present = model.predict_at(requests, context=context).orderBy("atm_id").collect()
     assert (absent.known_atm, absent.prediction, present.known_atm) == (False, model.fleet.mean, True)
 
 
 def test_a_path_ends_at_the_reach_of_the_model(spark, model):
     path = model.predict_path(frame(spark, [{"atm_id": 1}]), day(200), 500)
-    assert path.orderBy("horizon").select("horizon", "target_date").collect() == [(n + 1, day(200 + n)) for n in range(90)]
+    assert sorted(path.select("horizon", "target_date").collect()) == [(n + 1, day(200 + n)) for n in range(90)]
 
 
 def test_separate_orders_can_validate_and_all_features_can_train(planted, split):
@@ -189,7 +194,8 @@ def test_paths_follow_the_size_of_the_atm(results, expected):
 
 
 def test_importances_cover_all_features_and_add_up(results):
-    importance = results[boosting.boosted_feature_importance].sort_values("importance_rank").set_index("feature").importance
+    ranking = results[boosting.boosted_feature_importance].sort_values("importance_rank")
+    importance = ranking.set_index("feature").importance
     assert sorted(importance.index) == sorted(FEATURES) and importance.is_monotonic_decreasing
     assert math.isclose(importance.sum(), 100) and importance.min() >= 0 and importance.filter(regex="^atm_").sum() > 0
 
@@ -198,7 +204,8 @@ def test_consumption_forecasts_rank_atms_like_their_latest_consumption(results,
     latest = expected(features_sql.CONSUMPTION).sort_values(["order_date", "order_id"]).groupby("atm_id").last()
     forecasts = results[boosting.boosted_dmq_table].set_index("atm_id")
     assert sorted(forecasts.index) == sorted(latest.index)
-    assert all(forecasts[name].min() >= 0 and forecasts[name].rank().corr(latest[name].rank()) > 0.5 for name in CONSUMPTION)
+    for name in CONSUMPTION:
+        assert forecasts[name].min() >= 0 and forecasts[name].rank().corr(latest[name].rank()) > 0.5
 
 
 def test_consumption_backtest_pools_the_denominations(results):
@@ -220,4 +227,5 @@ def test_the_learned_plan_follows_the_rules_with_the_consumption_it_shows(spark,
     orders = inputs.balances(spark, small_dir)
     tables = [read_table(spark, small_dir, name) for name in ("atm_settings", "pending_orders", "delivery_rounds")]
     given = PlanningInputs(*tables, consumption=learned)
-    assert_same_rows(learned.drop(*CONSUMPTION), plan_orders(cassettes.states_of_clean_orders(orders), PlanDays.of(orders), inputs=given))
+    by_the_rules = plan_orders(cassettes.states_of_clean_orders(orders), PlanDays.of(orders), inputs=given)
+    assert_same_rows(learned.drop(*CONSUMPTION), by_the_rules)

@@ -60,8 +60,9 @@ def test_period_and_limits_are_parameters(dirty):
 
 
 def test_text_input_under_workbook_headers_is_coerced(spark):
-    values = [(1, "2026-02-01", "12.5"), (2, "2026-02-01", "n/a"), (2, "2026-02-02", "7"), (3, "soon", "7")]
-    raw = frame(spark, [{"DC_Commande_Id": i, "DC_Automate_Id": 1, "DC_Date_Cmd": d, "DC_Montant_Cmd": a} for i, d, a in values])
+    headers = ("DC_Commande_Id", "DC_Date_Cmd", "DC_Montant_Cmd")
+    rows = [(1, "2026-02-01", "12.5"), (2, "2026-02-01", "n/a"), (2, "2026-02-02", "7"), (3, "soon", "7")]
+    raw = frame(spark, [{"DC_Automate_Id": 1, **dict(zip(headers, row, strict=True))} for row in rows])
     assert cleaning.clean_orders(raw, position=()).collect() == [(1, 1, date(2026, 2, 1), 12.5)]
     assert cleaning.cleaning_counts(raw, position=()).first() == (4, 0, 1, 0, 1, 1, 1)
 
@@ -98,7 +99,11 @@ def test_snapshots_do_not_change_the_clean_table(store, dirty):
 
 @pytest.mark.parametrize(
     ("shared", "expected"),
-    [(["site", "Id_Commande", "dc_commande_id"], "dc_commande_id"), (["site", "Id_Commande"], "Id_Commande"), (["a", "b"], "a")],
+    [
+        (["site", "Id_Commande", "dc_commande_id"], "dc_commande_id"),
+        (["site", "Id_Commande"], "Id_Commande"),
+        (["a", "b"], "a"),
+    ],
 )
 def test_the_join_key_is_detected(spark, shared, expected):
     side = frame(spark, [dict.fromkeys(shared, 1)])

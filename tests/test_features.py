@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows
 
 
 def test_three_orders_worked_by_hand(spark):
-    orders = history(spark, [0, 3, 7], amount=[10_000, 15_000, 12_000], soldes_5=[100, 200, 150], soldes_10=[200, 300, 250])
+    balances = {"soldes_5": [100, 200, 150], "soldes_10": [200, 300, 250]}
+    orders = history(spark, [0, 3, 7], amount=[10_000, 15_000, 12_000], **balances)
     enriched = features.enrich(orders).orderBy("order_id").toArrow().to_pydict()
     expected = {
         "days_since_last_order": [0, 3, 4],
@@ -62,7 +63,8 @@ def test_holidays_of_known_years(spark):
     assert sizes == {1997: 10, 2008: 10, 2026: 11}
     easter_mondays = {date(1954, 4, 19), date(1981, 4, 20), date(2026, 4, 6), date(2038, 4, 26)}
     assert easter_mondays <= {row.holiday_date for row in holidays if row.is_movable}
-    assert {row.holiday_date for row in holidays if row.is_fixed and row.is_movable} == {date(1997, 5, 8), date(2008, 5, 1)}
+    both_kinds = {row.holiday_date for row in holidays if row.is_fixed and row.is_movable}
+    assert both_kinds == {date(1997, 5, 8), date(2008, 5, 1)}
 
 
 def test_flags_agree_with_the_holiday_table_over_four_centuries(spark):
@@ -83,7 +85,9 @@ def test_later_orders_never_change_earlier_features(spark, awkward_dir):
 def test_no_segment_holds_much_of_a_hot_history(spark, configure, days):
     configure(SLICE_ROWS_OPTION, 2_000)
     orders = spark.range(90_000).selectExpr(
-        "id AS order_id", "IF(id % 3 = 0, -1, id % 1000) AS atm_id", f"DATE '2026-01-01' + int(id % {days}) AS order_date"
+        "id AS order_id",
+        "IF(id % 3 = 0, -1, id % 1000) AS atm_id",
+        f"DATE '2026-01-01' + int(id % {days}) AS order_date",
     )
     rows = Segments.of(orders, before=29, after=90).rows
     assert rows.groupBy(*SEGMENT_KEYS).count().agg(F.max("count")).first()[0] < 3_000

@@ -65,7 +65,8 @@ def test_minimum_and_carrier_limits(spark):
         notes = [] if too_small else pile(counts(order))
         by_value = order["capped_delivery"] and shed(notes, SMALL.carrier_max_value)
         by_notes = order["capped_delivery"] and shed(notes, 20 * order["nb_conteneurs"], len)
-        assert (counts(row), row.below_minimum, row.cut_by_value, row.cut_by_notes) == (tally(notes), too_small, by_value, by_notes)
+        assert counts(row) == tally(notes)
+        assert (row.below_minimum, row.cut_by_value, row.cut_by_notes) == (too_small, by_value, by_notes)
 
 
 def test_insurance_of_single_orders(spark):

@@ -40,7 +40,8 @@ def test_cleaning_reads_only_the_needed_columns_and_rows(spark, small_dir, confi
 
 
 def test_copies_and_old_orders_are_cut_before_they_are_shuffled(spark, small_dir):
-    assert len(re.findall(r"WindowGroupLimit .* Partial", physical_plan(planning.stuck_cassettes(spark, small_dir)))) == 2
+    plan = physical_plan(planning.stuck_cassettes(spark, small_dir))
+    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
 
 
 def test_enrichment_takes_one_shuffle_and_one_sort(spark, small_dir):

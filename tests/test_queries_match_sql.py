@@ -97,4 +97,5 @@ def test_with_odd_values_and_hot_keys_split(spark, awkward_dir, query):
 
 
 def test_merged_export(spark, medium_dir):
-    assert_same_rows(ingestion.merge_header_detail(spark, medium_dir), sql_result(medium_dir, ingestion_sql.MERGED_EXPORT))
+    expected = sql_result(medium_dir, ingestion_sql.MERGED_EXPORT)
+    assert_same_rows(ingestion.merge_header_detail(spark, medium_dir), expected)

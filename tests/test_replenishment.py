@@ -18,12 +18,13 @@ FALLING = [500 - 5 * number for number in range(20)]
 
 
 def state(spark, balances, consumption=CONSUMPTION, stuck=False, divisor=1.0):
-    measures = {"soldes": balances, "stuck": stuck, "stocked": True, "dmq_total": consumption, "dmq_divisor": divisor}
-    return frame(spark, [{"atm_id": 1, **{k: v for prefix, values in measures.items() for k, v in five(prefix, values).items()}}])
+    cassette = five("soldes", balances) | five("stuck", stuck) | five("stocked", True)
+    return frame(spark, [{"atm_id": 1} | cassette | five("dmq_total", consumption) | five("dmq_divisor", divisor)])
 
 
 def settings(spark, **values) -> PlanningInputs:
-    return PlanningInputs(atm_settings=table(spark, "atm_settings", [{"atm_id": 1, **five("nb_cassettes", 1), **values}]))
+    row = {"atm_id": 1, **five("nb_cassettes", 1), **values}
+    return PlanningInputs(atm_settings=table(spark, "atm_settings", [row]))
 
 
 def falling_history(spark, **balances):
@@ -59,10 +60,14 @@ def test_a_same_day_delivery_keeps_the_balance(spark):
 
 
 def test_halves_go_to_even_in_exact_arithmetic(spark):
-    assert counts(top_ups(state(spark, (2.5, 3.5, 0.5, 1e300, -9.0), 0.0), DAYS).first()) == (2_498, 2_496, 2_500, 0, 2_500)
-    full = replace(PlanningRules(), minimum_order=10**9)
-    assert not assess_risk(state(spark, 28.0, 700.0, divisor=100.0), DAYS, full).first().at_risk
-    assert assess_risk(state(spark, 28.0, 701.0, divisor=100.0), DAYS, full).first().at_risk
+    row = top_ups(state(spark, (2.5, 3.5, 0.5, 1e300, -9.0), 0.0), DAYS).first()
+    assert counts(row) == (2_498, 2_496, 2_500, 0, 2_500)
+
+
+def test_exactly_one_consumption_left_in_the_evening_is_no_risk(spark):
+    no_orders = PlanningRules(minimum_order=10**9)
+    assert not assess_risk(state(spark, 28.0, 700.0, divisor=100.0), DAYS, no_orders).first().at_risk
+    assert assess_risk(state(spark, 28.0, 701.0, divisor=100.0), DAYS, no_orders).first().at_risk
 
 
 def test_a_nearly_empty_atm_is_cut_to_the_global_cap(spark):
@@ -84,7 +89,8 @@ def test_an_atm_without_cassettes_gets_nothing_and_an_alert(spark):
 def test_a_swap_ignores_the_minimum_that_raised_the_alert(spark):
     states = state(spark, 2_500.0, 0.0, stuck=(False, False, True, True, True))
     row = plan_orders(states, DAYS, inputs=settings(spark, mode_chargement=" Clic-Clac\xa0")).first()
-    assert (counts(row, "predictif"), row.is_command, row.alerte_commande_supprimee) == ((2_500, 2_500, 0, 0, 0), True, True)
+    assert counts(row, "predictif") == (2_500, 2_500, 0, 0, 0)
+    assert row.is_command and row.alerte_commande_supprimee
 
 
 @pytest.mark.parametrize(("round_day", "expected"), [(23, (1_250,) * 5), (22, (0, 0, 0, 0, 750))])
@@ -92,13 +98,15 @@ def test_an_exceptional_order_needs_a_delivery_round_and_ignores_the_carrier(spa
     stops = table(spark, "delivery_rounds", [{"atm_id": 1, "round_date": day(round_day), "round_id": 1}])
     inputs = replace(settings(spark, mode_livraison="axytrans"), delivery_rounds=stops)
     row = plan_orders(state(spark, 0.0), DAYS, inputs=inputs).first()
-    assert (counts(row, "predictif"), row.alerte_risque_vide, row.is_command_exceptionnelle) == (expected, True, round_day == 23)
+    assert counts(row, "predictif") == expected
+    assert (row.alerte_risque_vide, row.is_command_exceptionnelle) == (True, round_day == 23)
 
 
 def test_capacities_factors_and_consumption_are_parameters(spark):
     rules = PlanningRules(notes_per_cassette={5: 100, 10: 200, 20: 300, 50: 400, 100: 500}, loading_factor=1.0)
     inputs = PlanningInputs(consumption=frame(spark, [{"atm_id": 1, **five("dmq", 10.0)}]))
-    assert counts(plan_orders(state(spark, 100.0), DAYS, rules, inputs).first(), "predictif") == (10, 110, 210, 310, 410)
+    row = plan_orders(state(spark, 100.0), DAYS, rules, inputs).first()
+    assert counts(row, "predictif") == (10, 110, 210, 310, 410)
 
 
 def test_fresher_balances_replace_those_of_the_history(spark):
@@ -117,7 +125,8 @@ def test_an_empty_history_gives_an_empty_decision_table(spark, store):
 
 def test_the_job_takes_its_days_and_tables_from_the_settings(spark, store):
     store.write(ENRICHED, features.add_consumption(falling_history(spark)))
-    store.write("pending", table(spark, "pending_orders", [{"atm_id": 1, "loading_date": day(40), **five("pending", 2_000.0)}]))
+    pending = {"atm_id": 1, "loading_date": day(40), **five("pending", 2_000.0)}
+    store.write("pending", table(spark, "pending_orders", [pending]))
     usual = Settings(pending_orders_path=store.path("pending"))
     assert replenishment.plan(store, usual).first().montant_total > 250_000
     later = replenishment.plan(store, replace(usual, order_day=day(30), delivery_day=day(40))).first()

@@ -25,7 +25,7 @@ def test_medians_are_exact(spark, method):
         "mostly_zero": (30_000, "IF(id % 3 = 0, id, 0)"),
         **{f"size_{n}": (n, "-id * id") for n in range(1, 6)},
     }
-    parts = [f"SELECT '{name}' AS name, double({value}) AS value FROM range({n})" for name, (n, value) in groups.items()]
+    parts = [f"SELECT '{name}' AS name, double({sql}) AS value FROM range({n})" for name, (n, sql) in groups.items()]
     rows = spark.sql(" UNION ALL ".join(parts))
     expected = {name: statistics.median(values) for name, values in rows.toArrow().to_pandas().groupby("name").value}
     assert dict(method(rows, ["name"], "value", {}).collect()) == expected
@@ -52,7 +52,8 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, medium_dir):
         GROUP BY ROLLUP (m) ORDER BY 1""",
     )
     estimates = sorted(ingestion.approx_source_diagnostics(spark, medium_dir).collect())
-    for estimate, (month, rows, orders, atms) in zip(estimates, (row.values() for row in exact.to_pylist()), strict=True):
+    for estimate, row in zip(estimates, exact.to_pylist(), strict=True):
+        month, rows, orders, atms = row.values()
         assert estimate == (month, rows, pytest.approx(orders, rel=0.05, abs=2), pytest.approx(atms, rel=0.05, abs=2))
 
 
@@ -81,7 +82,8 @@ def test_profile_of_the_exports(spark, small_dir):
     for name in ingestion.PROFILED_TABLES:
         table = sql_result(small_dir, f"SELECT * FROM {name}").to_pandas()
         found = [(row.column_name, row.null_count, row.distinct_count) for row in profile if row.table_name == name]
-        assert found == [(c, table[c].isna().sum(), table[c].nunique() if c == "dc_commande_id" else None) for c in table]
+        distinct = {"dc_commande_id": table.dc_commande_id.nunique()}
+        assert found == [(field, table[field].isna().sum(), distinct.get(field)) for field in table]
 
 
 def test_equally_strong_weekdays_go_by_name(spark):

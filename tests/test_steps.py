@@ -68,7 +68,7 @@ def test_a_run_stops_at_the_first_failure_and_steps_replace_their_results(spark,
 def test_a_resumed_full_run(spark, small_dir):
     orders = sql_result(small_dir, CLEAN_ORDERS).num_rows
     rows = run_all_steps(spark, small_dir).collect()
-    assert [(row.step_no, row.step, row.succeeded) for row in rows] == [(n + 1, s, True) for n, s in enumerate(steps.FULL_RUN)]
+    assert [(row.step_no, row.step) for row in rows if row.succeeded] == list(enumerate(steps.FULL_RUN, start=1))
     assert [row.output_rows for row in rows[:4]] == [orders, orders, 7, 7]
 
 
