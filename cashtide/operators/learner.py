@@ -139,7 +139,8 @@ def _profile_by_target_date(examples: DataFrame, fleet_mean: float) -> list[Row]
 def _best_encoding(days: Sequence[Row], fleet_mean: float) -> Encoding:
     anchor = min(ANCHORS, key=lambda name: sum(day[f"error_{name}"] for day in days))
     typical = sum(day[f"correction_{anchor}"] for day in days) / sum(day.examples for day in days)
-    return Encoding(fleet_mean, anchor, typical or 1.0)
+    # Three digits do for a scale, and keep the order of summation out of the model.
+    return Encoding(fleet_mean, anchor, float(f"{typical:.3g}") or 1.0)
 
 
 def _latest_share(days: Sequence[Row], share: float) -> str:

@@ -32,18 +32,23 @@ def estimated_monthly_coverage(export: DataFrame) -> DataFrame:
         "orders": f"hll_sketch_agg(dc_commande_id, {SKETCH_BITS})",
         "atms": f"hll_sketch_agg(dc_automate_id, {SKETCH_BITS})",
     }
-    estimates = {
-        "row_count": "sum(row_count)",
-        "approx_orders": "hll_sketch_estimate(hll_union_agg(orders))",
-        "approx_atms": "hll_sketch_estimate(hll_union_agg(atms))",
+    merged = {
+        "order_month": "'all'",
+        "row_count": "coalesce(sum(row_count), 0)",
+        "orders": "hll_union_agg(orders)",
+        "atms": "hll_union_agg(atms)",
     }
-    return (
+    months = (
         export.filter(LIVE)
         .groupBy(F.expr("trunc(dc_date_cmd, 'month') AS month"))
         .agg(*named(sketches))
-        .withColumn("order_month", F.expr("explode(array(coalesce(date_format(month, 'yyyy-MM'), 'unknown'), 'all'))"))
-        .groupBy("order_month")
-        .agg(*named(estimates))
+        .selectExpr("coalesce(date_format(month, 'yyyy-MM'), 'unknown') AS order_month", *sketches)
+    )
+    return months.union(months.agg(*named(merged))).selectExpr(
+        "order_month",
+        "row_count",
+        "hll_sketch_estimate(orders) AS approx_orders",
+        "hll_sketch_estimate(atms) AS approx_atms",
     )
 
 

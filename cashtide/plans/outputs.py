@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 CLEAN = "clean_orders"
 ENRICHED = "enriched_orders"
+CLEAN_CSV = "clean_orders_csv"
+ENRICHED_CSV = "enriched_orders_csv"
 SNAPSHOTS = "snapshots"
 SNAPSHOT_JOBS = ("ingestion", "enrichment")
 

@@ -71,6 +71,11 @@ def top_forecast_atms(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.busiest_atms(forecasts.period_forecast(inputs.amounts(spark, data_dir), COMING_MONTH))
 
 
+def forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the seven baselines' unrounded forecast for every ATM and day of the coming week."""
+    return forecasts.forecast_days(inputs.amounts(spark, data_dir), COMING_WEEK, STANDARD_SUITE)
+
+
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What seven baselines forecast for each ATM's coming week."""
     return forecasts.compare_forecasts(inputs.amounts(spark, data_dir), COMING_WEEK)

@@ -93,6 +93,8 @@ BUSIEST_ATMS = f"""
            sum(prediction_whole)::BIGINT AS total_forecast
     FROM ({JANUARY_FORECAST}) GROUP BY atm_id QUALIFY total_rank <= 5"""
 
+WEEK_FORECASTS = f"SELECT atm_id, target_date, model, prediction FROM {_by_model(_from_new_year(7))}"
+
 FORECAST_COMPARISON = f"""
     SELECT *, row_number() OVER (
         PARTITION BY atm_id

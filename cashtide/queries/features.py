@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.operators import features
 from cashtide.operators.holidays import holidays_around
 from cashtide.plans import enrichment
-from cashtide.plans.outputs import CLEAN
+from cashtide.plans.outputs import CLEAN, ENRICHED_CSV
 from cashtide.queries import inputs
 from cashtide.schema import CONSUMPTION, ORDER_KEYS
 from cashtide.sources.store import Store, materialize
@@ -16,9 +16,13 @@ from cashtide.sources.tables import read_table
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched table: each clean order with all 40 features."""
-    store = Store.scratch(spark)
-    store.write(CLEAN, inputs.orders(spark, data_dir))
-    return enrichment.enrich(store)
+    return enrichment.enrich(_store_with_clean_orders(spark, data_dir))
+
+
+def scan_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table as it reads back from the CSV copy that is handed to other teams."""
+    store = _store_with_clean_orders(spark, data_dir)
+    return store.read_csv(ENRICHED_CSV, enrichment.enrich(store, csv_copy=True).schema)
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +73,11 @@ def insurance_fill_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keyed(with_ratio, ["total_soldes", "soldes_ratio_assurance"])
 
 
+def _store_with_clean_orders(spark: SparkSession, data_dir: str) -> Store:
+    store = Store.scratch(spark)
+    store.write(CLEAN, inputs.orders(spark, data_dir))
+    return store
+
+
 def _keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*ORDER_KEYS, *columns)

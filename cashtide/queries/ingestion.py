@@ -27,6 +27,12 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest(store, ingestion.load_workbooks(store, read_table(spark, data_dir, "order_workbooks")))
 
 
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all sound workbooks in the standard schema, typed but not cleaned."""
+    rows = workbooks.order_rows(workbooks.decode_workbooks(read_table(spark, data_dir, "order_workbooks")))
+    return rows.replace(workbooks.UNREADABLE_AMOUNT, None, ["amount"])
+
+
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each workbook, whether it can be ingested, and why not."""
     return workbooks.audit(workbooks.decode_workbooks(read_table(spark, data_dir, "order_workbooks"), with_rows=False))

@@ -10,6 +10,8 @@ from cashtide.schema import BALANCES, ORDER_KEYS, REQUIRED_COLUMNS
 from cashtide.sources.store import Store, materialize
 from cashtide.sources.tables import read_table
 
+_MODEL_COLUMNS = [*REQUIRED_COLUMNS, *BALANCES, *CARRIED]
+
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders, not yet computed. For queries that scan them once."""
@@ -31,12 +33,15 @@ def consumption_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.add_consumption(materialize(balances(spark, data_dir)))
 
 
+def model_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`model_history` as far as each order gives it alone, without the rolling features. Stored."""
+    with_state = features.add_state_features(orders(spark, data_dir))
+    return materialize(with_state.selectExpr(*(name for name in with_state.columns if name in _MODEL_COLUMNS)))
+
+
 def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the enriched table that the boosted models and planning read."""
-    wanted = [*REQUIRED_COLUMNS, *BALANCES, *CARRIED]
-    with_state = features.add_state_features(orders(spark, data_dir))
-    stored = materialize(with_state.selectExpr(*(name for name in with_state.columns if name in wanted)))
-    return features.add_rolling_features(stored).selectExpr(*wanted)
+    return features.add_rolling_features(model_orders(spark, data_dir)).selectExpr(*_MODEL_COLUMNS)
 
 
 def store_with(history: DataFrame) -> Store:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.operators import examples, statistics
-from cashtide.operators.features import add_consumption
+from cashtide.operators import examples, features, statistics
 from cashtide.operators.forecasts import distinct_requests
+from cashtide.operators.history import recent_orders
 from cashtide.operators.statistics import TargetStatistics
 from cashtide.queries import inputs
 from cashtide.schema import BALANCES, CONSUMPTION, REQUIRED_COLUMNS
@@ -15,7 +15,8 @@ from cashtide.sources.tables import read_table
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ATM and fleet statistics of the amount and of each denomination's consumption."""
     orders = materialize(inputs.orders(spark, data_dir).selectExpr(*REQUIRED_COLUMNS, *BALANCES))
-    return statistics.describe_targets(materialize(add_consumption(orders).drop(*BALANCES)), ["amount", *CONSUMPTION])
+    history = materialize(features.add_consumption(orders).drop(*BALANCES))
+    return statistics.describe_targets(history, ["amount", *CONSUMPTION])
 
 
 def constant_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,9 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 49 features of each request, from its ATM's last order or with defaults for an unknown ATM."""
-    history = materialize(inputs.model_history(spark, data_dir))
+    orders = inputs.model_orders(spark, data_dir)
+    # Only each ATM's last order needs its rolling features.
+    recent = features.with_rolling_features(recent_orders(orders, features.LOOKBACK + 1), ["atm_id"])
     requests = distinct_requests(read_table(spark, data_dir, "forecast_requests"), with_horizon=True)
-    rows = examples.scoring_examples(requests, examples.latest_bases(history, "amount"), TargetStatistics.of(history))
+    rows = examples.scoring_examples(requests, examples.latest_bases(recent, "amount"), TargetStatistics.of(orders))
     return rows.drop("order_count", "known_atm")

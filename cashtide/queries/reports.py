@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.operators import reports
 from cashtide.operators.history import latest_orders
 from cashtide.operators.medians import estimated_amount_medians
-from cashtide.plans import analysis
+from cashtide.plans import analysis, enrichment
 from cashtide.queries import inputs
+from cashtide.queries.features import enrich_orders
 
 
 def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,11 @@ def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_summary(inputs.amounts(spark, data_dir))
 
 
+def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, dates, ATMs, amounts and columns that enrichment delivers."""
+    return enrichment.summarize(enrich_orders(spark, data_dir))
+
+
 def fleet_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fleet's order amounts vary by weekday, as the fleet analysis job stores it."""
     return analysis.analyse_fleet(inputs.store_with(inputs.amounts(spark, data_dir)))

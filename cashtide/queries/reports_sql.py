@@ -11,6 +11,8 @@ ORDER_SUMMARY = f"""
            min(order_date) AS first_date, max(order_date) AS last_date
     FROM ({CLEAN_ORDERS})"""
 
+ENRICHED_SUMMARY = f"SELECT *, 74 AS column_count FROM ({ORDER_SUMMARY})"
+
 WEEKDAY_STATISTICS = f"""
     SELECT weekday, weekday_name, count(*) AS order_count, {rounded("avg(amount)")} AS mean_amount,
            {rounded("median(amount)")} AS median_amount, {rounded("sum(amount)")} AS total_amount,

@@ -81,6 +81,9 @@ class Store:
         """Replace only those partitions of a Parquet table for which ``table`` has rows."""
         writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.path(name))
+        # Spark leaves no success marker in this mode.
+        file_system, marker = self._locate(f"{self.path(name)}/_SUCCESS")
+        file_system.createNewFile(marker)
         return self.spark.read.schema(table.schema).parquet(self.path(name)).select(*table.columns)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
@@ -127,10 +130,13 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise CashtideError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cashtide-"))
-    return spark.sparkContext.getCheckpointDir()
+    """The session's shared folder. The context is told of it too, since MLlib cuts long lineages there."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise CashtideError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cashtide-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder

@@ -26,6 +26,7 @@ STATEMENTS = {
     ingestion.cleaning_report: ingestion_sql.CLEANING_COUNTS,
     ingestion.source_diagnostics: ingestion_sql.SOURCE_COVERAGE,
     features.enrich_orders: features_sql.ENRICHED_ORDERS,
+    features.scan_stage_csv: features_sql.ENRICHED_ORDERS,
     features.holiday_calendar: features_sql.HOLIDAYS,
     features.calendar_features: features_sql.CALENDAR_FEATURES,
     features.seasonal_features: features_sql.SEASONAL_FEATURES,
@@ -36,6 +37,7 @@ STATEMENTS = {
     features.raw_consumption: features_sql.RAW_CONSUMPTION,
     features.insurance_fill_ratio: features_sql.INSURANCE_FILL_RATIOS,
     reports.clean_summary: reports_sql.ORDER_SUMMARY,
+    reports.enrichment_summary: reports_sql.ENRICHED_SUMMARY,
     reports.fleet_analysis: reports_sql.WEEKDAY_STATISTICS,
     reports.atm_analysis: reports_sql.ATM_PATTERNS,
     reports.atm_weekday_stats: reports_sql.ATM_WEEKDAY_STATISTICS,
@@ -51,6 +53,7 @@ STATEMENTS = {
     baselines.forecast_period: baselines_sql.JANUARY_FORECAST,
     baselines.forecast_summary: baselines_sql.FORECAST_TOTALS,
     baselines.top_forecast_atms: baselines_sql.BUSIEST_ATMS,
+    baselines.forecast_range: baselines_sql.WEEK_FORECASTS,
     baselines.forecast_comparison: baselines_sql.FORECAST_COMPARISON,
     baselines.temporal_splits: baselines_sql.SPLITS,
     baselines.baseline_leaderboard: baselines_sql.LEADERBOARD,
