@@ -56,7 +56,7 @@ class PlanningRules:
 
 # Tree budget, learning rate and depth of the named training presets.
 PRESETS = {
-    "light": {"trees": 10, "learning_rate": 0.6, "depth": 3, "max_features": 12},
+    "light": {"trees": 10, "learning_rate": 0.6, "depth": 3, "max_cells": 16_384},
     "fast": {"trees": 1_500, "learning_rate": 0.05, "depth": 6},
     "default": {"trees": 4_000, "learning_rate": 0.03, "depth": 6},
     "deep": {"trees": 6_000, "learning_rate": 0.02, "depth": 8},
@@ -74,8 +74,8 @@ class BoostingSettings:
     max_horizon: int = 90
     row_fraction: float = 0.85
     feature_fraction: float = 0.85
-    # If set, the trees get only this many features: those that a pilot model finds most useful.
-    max_features: int | None = None
+    # If set, the examples are pooled on a grid of at most this many feature combinations before the trees are grown.
+    max_cells: int | None = None
     validation_share: float = 0.2
     loss: str = "absolute"
     seed: int = 42
@@ -93,7 +93,7 @@ class BoostingSettings:
         """These settings with the model size of a named preset."""
         if name not in PRESETS:
             raise ValueError(f"unknown preset {name!r}; choose from {', '.join(PRESETS)}")
-        return replace(self, **{"max_features": None, **PRESETS[name]})
+        return replace(self, **{"max_cells": None, **PRESETS[name]})
 
     def shortened(self, factor: float) -> "BoostingSettings":
         """A cheaper trial of these settings: ``factor`` times fewer trees, which take longer steps to make up."""

@@ -1,9 +1,10 @@
 """From SQL text to columns."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,8 @@ def with_columns(frame: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
     for layer in layers:
         frame = frame.withColumns({name: F.expr(expression) for name, expression in layer.items()})
     return frame
+
+
+def with_vector(frame: DataFrame, values: Iterable[str]) -> DataFrame:
+    """Add ``features``, the MLlib vector of some numeric expressions."""
+    return frame.withColumn("features", array_to_vector(F.expr(f"cast(array({', '.join(values)}) AS array<double>)")))

@@ -11,7 +11,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cashtide.functions.numbers import slope, snapped_to_zero
 from cashtide.functions.sql import literal, named, with_columns
@@ -20,6 +21,9 @@ from cashtide.operators.skew import lookup
 from cashtide.schema import HISTORY_ORDER
 from cashtide.sources.store import materialize
 
+# The days before a forecast day that count as about a week ago.
+LAST_WEEK = (4, 10)
+
 
 class Baseline(ABC):
     """A forecaster. Figures are SQL aggregates of ``value`` by name; equal names must mean equal figures."""
@@ -223,11 +227,11 @@ def fit(
     history: DataFrame,
     target: str = "amount",
     keys: Sequence[str] = ("atm_id",),
-    first_day: str | None = None,
+    first_day: Column | None = None,
 ) -> FittedBaselines:
     """Fit baselines to the ``target`` of every series. Nothing is computed until forecasts are asked for.
 
-    ``first_day`` is an optional SQL expression over the keys for the earliest day that will be forecast. It spares
+    ``first_day`` is an optional expression over the keys for the earliest day that will be forecast. It spares
     the seasonal baseline from preparing forecasts for all the days before.
     """
     everything = Ensemble(models)
@@ -240,9 +244,12 @@ def fit(
         by_series = recent if by_series is None else by_series.join(recent, list(keys))
     if figures := everything.last_week_figures():
         # Each order speaks for the seven days that look back on it, which makes the band lookup an equi-join.
-        relevant = values.filter(f"order_date >= date_sub({first_day}, 10)") if first_day else values
+        nearest, farthest = LAST_WEEK
+        relevant = values if first_day is None else values.filter(F.date_add("order_date", farthest) >= first_day)
         days = with_columns(
-            relevant, {"days_before": "explode(sequence(4, 10))"}, {"target_date": "order_date + days_before"}
+            relevant,
+            {"days_before": f"explode(sequence({nearest}, {farthest}))"},
+            {"target_date": "order_date + days_before"},
         )
         by_day = days.groupBy(*keys, "target_date").agg(*named(figures))
     return FittedBaselines(models, keys, by_series, by_day)

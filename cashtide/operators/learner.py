@@ -1,18 +1,19 @@
 """Training gradient-boosted trees on examples, with Spark MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.config import BoostingSettings
 from cashtide.errors import ShortHistoryError
-from cashtide.functions.sql import literal, named, with_columns
-from cashtide.operators.examples import FEATURES
+from cashtide.functions.sql import literal, named, with_columns, with_vector
+from cashtide.operators import pooling
+from cashtide.operators.examples import FEATURES, SHORT_TERM
 
 # Simple forecasts that the trees may start from; the one with the lowest error one order ahead is taken.
 ANCHORS = ("atm_median", "rolling_mean_10cmd", "last_amount")
@@ -33,7 +34,8 @@ SEASON = (
 
 # How many orders it takes for an ATM's own mean to weigh as much as the fleet's in the encoding of its identity.
 ENCODING_PRIOR_ORDERS = 10
-MIN_EXAMPLES_PER_LEAF = 20
+MIN_EXAMPLES = 50
+MIN_LEAF_SHARE = 0.001
 PILOT_EXAMPLES = 40_000
 
 
@@ -42,44 +44,58 @@ class Encoding:
     """The terms in which the trees see an example.
 
     ATMs differ in size far more than days do, and under absolute loss a tree moves a forecast by at most the learning
-    rate. So the trees learn a correction to an ``anchor`` forecast, relative to the ATM's size and in multiples of the
-    ``typical`` correction. Weighting by that size keeps the loss the absolute error in the target's own unit.
+    rate. So the trees learn a correction to an ``anchor`` forecast, in a unit that is the ATM's size times the
+    ``typical`` relative correction at that horizon; the last of those serves all longer horizons. Weighting by the
+    unit keeps the loss the plain absolute error.
+
+    With a ``grid``, the trees see only the features named there, each as the number of its edges that it exceeds.
     """
 
     fleet_mean: float
     anchor: str
-    typical: float = 1.0
-    features: Sequence[str] = tuple(FEATURES)
+    typical: Sequence[float] = (1.0,)
+    grid: Mapping[str, Sequence[float]] | None = None
+
+    @property
+    def features(self) -> list[str]:
+        """The features that the trees see."""
+        return list(self.grid or FEATURES)
 
     @property
     def correction(self) -> str:
         """The label."""
-        return f"(target - {self.anchor}) / {self._size} / {literal(self.typical)}"
+        return f"(target - {self.anchor}) / {self._unit}"
 
     @property
     def forecast(self) -> str:
         """The trees' ``correction`` turned back into a forecast, which is never negative."""
-        return f"greatest({self.anchor} + correction * {literal(self.typical)} * {self._size}, 0)"
+        return f"greatest({self.anchor} + correction * {self._unit}, 0)"
 
     def with_vectors(self, examples: DataFrame) -> DataFrame:
-        """Add the vector ``features``.
+        """Add the vector ``features`` that the trees take."""
+        return with_vector(examples, self._values().values())
+
+    def labelled(self, examples: DataFrame) -> DataFrame:
+        """The encoded features under their own names, with ``validates``, ``label`` and ``weight``."""
+        labels = {"label": self.correction, "weight": f"{self._unit} / {literal(self._fleet_size)}"}
+        return examples.select(*named(self._values()), "validates", *named(labels))
 
-        The ATM is a category with as many values as the fleet has machines, which no tree can split on directly. It is
-        encoded by its mean target, shrunk towards the fleet's.
-        """
+    def _values(self) -> dict[str, str]:
+        # The ATM is a category with as many values as the fleet has machines, which no tree can split on directly.
+        # It is encoded by its mean target, shrunk towards the fleet's.
         prior = literal(ENCODING_PRIOR_ORDERS * self.fleet_mean)
-        encoded = {
+        values = {
+            **{name: f"double({name})" for name in FEATURES},
             "atm_id": f"(order_count * atm_mean + {prior}) / (order_count + {ENCODING_PRIOR_ORDERS})",
             **{name: f"({name} - {self.anchor}) / {self._size}" for name in LEVELS},
             **{name: f"{name} / {self._size}" for name in (self.anchor, *SPREADS)},
         }
-        values = ", ".join(f"double({encoded.get(name, name)})" for name in self.features)
-        return examples.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-    def labelled(self, examples: DataFrame) -> DataFrame:
-        """Examples as a learner takes them: ``features``, ``validates``, ``label`` and ``weight``."""
-        labels = {"label": self.correction, "weight": f"{self._size} / {literal(self._fleet_size)}"}
-        return self.with_vectors(examples).select("features", "validates", *named(labels))
+        if self.grid is None:
+            return values
+        return {
+            name: " + ".join(f"int({values[name]} > {literal(edge)})" for edge in edges)
+            for name, edges in self.grid.items()
+        }
 
     @property
     def _fleet_size(self) -> float:
@@ -90,6 +106,11 @@ class Encoding:
         """The ATM's size, kept away from 0."""
         return f"(abs(atm_mean) + {literal(0.05 * self._fleet_size)})"
 
+    @property
+    def _unit(self) -> str:
+        typical = f"array({', '.join(map(literal, self.typical))})[least(horizon, {len(self.typical)}) - 1]"
+        return f"({self._size} * {typical})"
+
 
 def train(
     examples: DataFrame, held_out: DataFrame | None, fleet_mean: float, settings: BoostingSettings
@@ -99,78 +120,74 @@ def train(
     The ``held_out`` examples validate or, without any, those with the latest target dates. Returns the trees, their
     encoding, and all examples with the flag ``validates``.
     """
-    days = _profile_by_target_date(examples, fleet_mean)
-    if sum(day.examples for day in days) < 2:
-        raise ShortHistoryError("too few ATMs have several orders to learn from")
+    profile = _profile(examples, fleet_mean)
+    if (count := profile.examples.sum()) < MIN_EXAMPLES:
+        raise ShortHistoryError(f"training needs {MIN_EXAMPLES} pairs of orders, but there are {count}")
     if held_out is None:
-        examples = with_columns(examples, {"validates": _latest_share(days, settings.validation_share)})
+        examples = with_columns(examples, {"validates": _latest_share(profile, settings.validation_share)})
     else:
         examples = with_columns(examples, {"validates": "false"}).union(with_columns(held_out, {"validates": "true"}))
-    encoding = _best_encoding(days, fleet_mean)
-    if settings.max_features:
-        encoding = _with_most_useful_features(encoding, examples, days, settings)
+
+    encoding = _best_encoding(profile, fleet_mean)
+    if settings.max_cells:
+        encoding = _with_grid(encoding, examples, profile, settings)
+        rows = pooling.pool(encoding.labelled(examples), pooling.cell_count(encoding.grid))
+    else:
+        rows = encoding.labelled(examples)
     learner = GBTRegressor(
         maxIter=settings.trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
-        subsamplingRate=settings.row_fraction,
+        # A pool stands for many examples, so leaving one out would drop a whole kind of example.
+        subsamplingRate=1.0 if settings.max_cells else settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         lossType=settings.loss,
         seed=settings.seed,
-        minInstancesPerNode=MIN_EXAMPLES_PER_LEAF,
+        minWeightFractionPerNode=MIN_LEAF_SHARE,
         validationIndicatorCol="validates",
         validationTol=0.0,
         weightCol="weight",
         predictionCol="correction",
     )
-    return learner.fit(encoding.labelled(examples)), encoding, examples
+    return learner.fit(with_vector(rows, encoding.features)), encoding, examples
 
 
-def _profile_by_target_date(examples: DataFrame, fleet_mean: float) -> list[Row]:
-    """Per target date, latest first: the number of examples, and how far off each anchor is."""
+def _profile(examples: DataFrame, fleet_mean: float) -> pd.DataFrame:
+    """The number of examples and how far off each anchor is, in at most 15 rows per calendar day."""
     figures = {
         "examples": "count(*)",
-        **{f"error_{anchor}": f"sum(IF(horizon = 1, abs(target - {anchor}), 0))" for anchor in ANCHORS},
+        **{f"error_{anchor}": f"sum(abs(target - {anchor}))" for anchor in ANCHORS},
         **{f"correction_{anchor}": f"sum(abs({Encoding(fleet_mean, anchor).correction}))" for anchor in ANCHORS},
     }
-    return sorted(examples.groupBy("target_date").agg(*named(figures)).collect(), reverse=True)
+    groups = examples.groupBy("target_date", F.expr(f"least(horizon, {SHORT_TERM + 1}) AS horizon"))
+    return groups.agg(*named(figures)).toArrow().to_pandas()
 
 
-def _best_encoding(days: Sequence[Row], fleet_mean: float) -> Encoding:
-    anchor = min(ANCHORS, key=lambda name: sum(day[f"error_{name}"] for day in days))
-    typical = sum(day[f"correction_{anchor}"] for day in days) / sum(day.examples for day in days)
+def _best_encoding(profile: pd.DataFrame, fleet_mean: float) -> Encoding:
+    by_horizon = profile.groupby("horizon").sum(numeric_only=True)
+    anchor = min(ANCHORS, key=lambda name: by_horizon.loc[1, f"error_{name}"])
+    typical = by_horizon[f"correction_{anchor}"] / by_horizon.examples
     # Three digits do for a scale, and keep the order of summation out of the model.
-    return Encoding(fleet_mean, anchor, float(f"{typical:.3g}") or 1.0)
+    return Encoding(fleet_mean, anchor, [max(float(f"{value:.3g}"), 1e-6) for value in typical])
 
 
-def _latest_share(days: Sequence[Row], share: float) -> str:
+def _latest_share(profile: pd.DataFrame, share: float) -> str:
     """The condition for the latest ``share`` of the examples. The day on which the share runs out is split by hash."""
-    wanted = share * sum(day.examples for day in days)
-    for boundary in days:
-        if wanted <= boundary.examples:
-            break
-        wanted -= boundary.examples
-    day = literal(boundary.target_date)
-    drawn = f"pmod(xxhash64(order_id, horizon), {boundary.examples}) < {round(wanted)}"
-    return f"target_date > {day} OR target_date = {day} AND {drawn}"
-
-
-def _with_most_useful_features(
-    encoding: Encoding, examples: DataFrame, days: Sequence[Row], settings: BoostingSettings
-) -> Encoding:
-    """Narrow the features to those on which a small forest, grown on a sample, splits with the most gain.
-
-    Boosting then runs on every example, at a cost in proportion to the number of features. The ATM's identity always
-    stays. Less than a year of history has not seen the season it will forecast, so there the time of year goes.
+    per_day = profile.groupby("target_date").examples.sum().sort_index(ascending=False)
+    surplus = per_day.cumsum() - share * per_day.sum()
+    day = (surplus >= 0).idxmax()
+    drawn = f"pmod(xxhash64(order_id, horizon), {per_day[day]}) >= {round(surplus[day])}"
+    return f"target_date > {literal(day)} OR target_date = {literal(day)} AND {drawn}"
+
+
+def _with_grid(encoding: Encoding, examples: DataFrame, profile: pd.DataFrame, settings: BoostingSettings) -> Encoding:
+    """Choose the grid from a sample of the training examples; what is learned on it comes from all of them.
+
+    Less than a year of history has not seen the season that it will forecast, so there the time of year is left out.
     """
-    has_all_seasons = len({day.target_date.month for day in days}) == 12
+    has_all_seasons = len({day.month for day in profile.target_date}) == 12
     offered = [name for name in FEATURES if has_all_seasons or name not in SEASON]
-    stride = math.ceil(sum(day.examples for day in days) / PILOT_EXAMPLES)
-    sample = examples.filter(f"NOT validates AND pmod(xxhash64(order_id), {stride}) = 0")
-    # Like the absolute loss, the squashed label pays little heed to outliers.
-    labelled = with_columns(replace(encoding, features=offered).labelled(sample), {"label": "tanh(label)"})
-    pilot = RandomForestRegressor(
-        numTrees=10, maxDepth=4, minInstancesPerNode=MIN_EXAMPLES_PER_LEAF, weightCol="weight", seed=settings.seed
-    )
-    gain = {**dict(zip(offered, pilot.fit(labelled).featureImportances.toArray(), strict=True)), "atm_id": math.inf}
-    return replace(encoding, features=sorted(offered, key=gain.get, reverse=True)[: settings.max_features])
+    stride = math.ceil(profile.examples.sum() / PILOT_EXAMPLES)
+    sample = examples.filter(f"NOT validates AND pmod(xxhash64(horizon, order_id), {stride}) = 0")
+    grid = pooling.choose_grid(encoding.labelled(sample), offered, settings.max_cells, settings.seed)
+    return replace(encoding, grid=grid)

@@ -1,0 +1,76 @@
+"""Pooling labelled examples on a grid, so that the cost of boosting stops growing with their number.
+
+MLlib passes over its rows once per tree level. Trees cannot tell apart the examples within one cell of a feature grid,
+so those that also have about the same label can stand as one row that carries their summed weight. Every example still
+counts, and it takes a single aggregation to pool them.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from cashtide.functions.sql import named, with_columns, with_vector
+from cashtide.sources.store import materialize
+
+MAX_FEATURES = 16
+MAX_BINS = 16
+CELLS_PER_TASK = 4_096
+
+# Features that restate one another, with the number of values that they can take together.
+FAMILIES = {
+    ("target_weekday", "target_is_weekend", "target_weekday_sin", "target_weekday_cos"): 7,
+    ("target_month", "target_quarter", "target_month_sin", "target_month_cos"): 12,
+    ("target_day", "target_is_month_start", "target_is_month_end", "target_is_payday"): 31,
+    ("horizon", "horizon_log", "is_short_term"): 20,
+}
+
+
+def choose_grid(sample: DataFrame, features: Sequence[str], max_cells: int, seed: int) -> dict[str, list[float]]:
+    """Bin edges that make at most ``max_cells`` cells, the finer for a feature the more a small forest gains by it.
+
+    ``sample`` has the features, ``label`` and ``weight``. Features that get no edges are left out.
+    """
+    # Like the absolute loss, the squashed label pays little heed to outliers.
+    sample = materialize(sample.selectExpr(*features, "tanh(label) AS label", "weight"))
+    # A node that is offered few features often has to split on noise, which would then be given bins.
+    pilot = RandomForestRegressor(
+        numTrees=8, maxDepth=4, featureSubsetStrategy="0.7", minInstancesPerNode=20, weightCol="weight", seed=seed
+    )
+    forest = pilot.fit(with_vector(sample, features))
+    gains = dict(zip(features, forest.featureImportances.toArray(), strict=True))
+    useful = sorted(features, key=gains.get, reverse=True)[:MAX_FEATURES]
+    steps = ", ".join(str(step / MAX_BINS) for step in range(MAX_BINS + 1))
+    quantiles = sample.selectExpr(*(f"percentile_approx({name}, array({steps})) AS {name}" for name in useful)).first()
+
+    # Halving a feature's bins recovers about three quarters of the gain that they still hide.
+    refinements = [(name, 2**level) for name in useful for level in range(1, MAX_BINS.bit_length())]
+    grid = {}
+    for name, bins in sorted(refinements, key=lambda step: gains[step[0]] / step[1] ** 2, reverse=True):
+        *edges, _maximum = sorted(set(quantiles[name][MAX_BINS // bins :: MAX_BINS // bins]))
+        if edges and cell_count({**grid, name: edges}) <= max_cells:
+            grid[name] = edges
+    return grid or {useful[0]: [0.0]}
+
+
+def cell_count(grid: Mapping[str, Sequence[float]]) -> int:
+    """The most cells of a grid that examples can occupy."""
+    bins = {name: len(edges) + 1 for name, edges in grid.items()}
+    shared = [min(limit, math.prod(bins.pop(name, 1) for name in family)) for family, limit in FAMILIES.items()]
+    return math.prod([*shared, *bins.values()])
+
+
+def pool(rows: DataFrame, cells: int) -> DataFrame:
+    """One row for all rows that differ only in ``weight`` and, slightly, in ``label``.
+
+    Labels fall into 25 bands, which are narrow near 0. Single precision and a fixed order keep the way in which the
+    rows were partitioned out of the model.
+    """
+    keys = [*rows.drop("label", "weight").columns, "band"]
+    pools = (
+        with_columns(rows, {"band": "int(least(greatest(rint(2 * asinh(4 * label)), -12), 12))"})
+        .groupBy(*keys)
+        .agg(*named({"label": "float(sum(weight * label) / sum(weight))", "weight": "float(sum(weight))"}))
+    )
+    return materialize(pools.repartition(math.ceil(cells / CELLS_PER_TASK), *keys).sortWithinPartitions(*keys))

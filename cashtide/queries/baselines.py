@@ -121,6 +121,7 @@ def denomination_model_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _answer(spark: SparkSession, data_dir: str, models: Sequence[Baseline], answers: Mapping[str, str]) -> DataFrame:
-    requests = forecasts.distinct_requests(read_table(spark, data_dir, "forecast_requests"))
-    fitted = baselines.fit(models, inputs.amounts(spark, data_dir))
+    asked = read_table(spark, data_dir, "forecast_requests")
+    requests, first_day = forecasts.distinct_requests(asked), asked.selectExpr("min(target_date)").scalar()
+    fitted = baselines.fit(models, inputs.amounts(spark, data_dir), first_day=first_day)
     return fitted.with_figures(requests).select(*requests.columns, *named(answers))

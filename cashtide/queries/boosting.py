@@ -18,7 +18,10 @@ from cashtide.sources.tables import read_table, table_path
 
 LIGHT = BoostingSettings.preset("light")
 # The production presets at a 150th of their budgets (10, 27 and 40 trees), for the horizon that folds are scored at.
-PRESET_TRIALS = {name: BoostingSettings.preset(name, max_horizon=1).shortened(150) for name in PRODUCTION_PRESETS}
+PRESET_TRIALS = {
+    name: BoostingSettings.preset(name, max_horizon=1, max_cells=LIGHT.max_cells).shortened(150)
+    for name in PRODUCTION_PRESETS
+}
 
 
 def boosted_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 
 from cashtide.config import BoostingSettings
 from cashtide.errors import NotFittedError, SchemaError, ShortHistoryError
-from cashtide.operators import baselines, cassettes, evaluation
+from cashtide.functions.sql import with_columns
+from cashtide.operators import baselines, cassettes, evaluation, pooling
 from cashtide.operators.boosted_evaluation import overall_errors
 from cashtide.operators.boosting import BoostedForecaster, ConsumptionForecaster
 from cashtide.operators.examples import FEATURES
@@ -102,7 +103,7 @@ def test_a_path_ends_at_the_reach_of_the_model(spark, model):
 
 def test_separate_orders_can_validate_and_all_features_can_train(planted, split):
     train, test = split.sides(planted)
-    report = BoostedForecaster(replace(LIGHT, max_horizon=1, max_features=None)).fit(train, validation=test).report()
+    report = BoostedForecaster(replace(LIGHT, max_horizon=1, max_cells=None)).fit(train, validation=test).report()
     assert (report.n_examples, report.n_validation) == (20 * 198, 20 * 39)
     assert report.validation_mae < report.anchor_mae < report.flat_mae
 
@@ -113,6 +114,30 @@ def test_a_fifth_validates_even_if_all_orders_share_one_day(spark):
     assert 0.15 < report.n_validation / report.n_examples < 0.25
 
 
+def test_pools_keep_all_the_weight_and_their_number_is_bounded(spark):
+    rows = spark.range(200_000).selectExpr(
+        "hash(id) / 2e9 AS signal",
+        "hash(id, 1) / 2e9 AS noise",
+        "1D AS fixed",
+        "2 * signal AS label",
+        "1D + id % 3 AS weight",
+    )
+    grid = pooling.choose_grid(rows.filter("id < 5000"), ["noise", "fixed", "signal"], max_cells=32, seed=1)
+    assert {name: len(edges) + 1 for name, edges in grid.items()} == {"signal": 16, "noise": 2}
+    bins = [f"{' + '.join(f'int({name} > {edge})' for edge in edges)} AS {name}" for name, edges in grid.items()]
+    pools = pooling.pool(rows.selectExpr(*bins, "label", "weight"), 32)
+    totals = ["sum(weight)", "sum(weight * label)"]
+    assert pools.count() <= 32 * 25
+    assert tuple(pools.selectExpr(*totals).first()) == pytest.approx(tuple(rows.selectExpr(*totals).first()), abs=0.5)
+
+
+def test_test_orders_do_not_affect_the_model(spark, planted, split, model):
+    changed = materialize(with_columns(planted, {"amount": f"IF({split.is_test}, 7, amount)"}).repartition(3))
+    requests = planted.filter(split.is_test).selectExpr("atm_id", "order_date AS target_date")
+    refitted = BoostedForecaster(LIGHT).fit(changed.filter(split.is_training))
+    assert_same_rows(refitted.predict(requests), model.predict(requests))
+
+
 def test_misuse_is_an_error(spark, store):
     with pytest.raises(ValueError, match="unknown preset"):
         BoostingSettings.preset("quick")
