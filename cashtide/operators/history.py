@@ -22,7 +22,7 @@ SEGMENT_KEYS = ("atm_id", SEGMENT)
 
 BLOCKS_PER_SEGMENT = 8
 MIN_SAMPLES_PER_BLOCK = 16
-# Twice the marks that the largest number of slices calls for: a few megabytes.
+# Twice the marks that the largest number of slices calls for: 16 MB.
 MAX_BROADCAST_MARKS = 2 * MAX_SLICES * BLOCKS_PER_SEGMENT
 
 

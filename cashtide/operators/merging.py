@@ -45,11 +45,7 @@ def absent_fields(table: DataFrame) -> list[str]:
 
 
 def conform_to_export(table: DataFrame) -> DataFrame:
-    """Exactly the loaded columns, under their export names and in export order; absent ones are null."""
+    """Exactly the loaded columns, with the export's names, types and order; absent ones are null."""
     found = {STANDARD_NAMES.get(name): f"`{name}`" for name in table.columns}
-    return table.selectExpr(
-        *(
-            f"{found.get(field.name, f'cast(NULL AS {EXPORT_TYPES[field.export_name]})')} AS {field.export_name}"
-            for field in FIELDS
-        )
-    )
+    sources = {field.export_name: found.get(field.name, "NULL") for field in FIELDS}
+    return table.selectExpr(*(f"cast({sources[name]} AS {kind}) AS {name}" for name, kind in EXPORT_TYPES.items()))

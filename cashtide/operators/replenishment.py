@@ -22,6 +22,8 @@ from cashtide.schema import DENOMINATIONS, NOTES, per_denomination
 from cashtide.session import small_frame
 from cashtide.sources.tables import SCHEMAS
 
+_ALERTS = ("below_minimum", "at_risk", "authorized", "has_pending")
+
 
 @dataclass(frozen=True)
 class PlanDays:
@@ -115,7 +117,9 @@ def assess_risk(
     It is ``at_risk`` if a working cassette holds less than its consumption on the evening of loading. An exceptional
     delivery is ``authorized`` if it also ``has_round`` on the delivery day.
     """
-    orders = apply_carrier_limits(apply_minimum(top_ups(states, days, rules, inputs), rules), rules)
+    orders = apply_minimum(top_ups(states, days, rules, inputs), rules)
+    if inputs.atm_settings is not None:
+        orders = apply_carrier_limits(orders, rules)
     if inputs.delivery_rounds is None:
         orders = with_columns(orders, {"has_round": "true"})
     else:
@@ -154,12 +158,12 @@ def plan_orders(
     """
     dates = [name for name in states.columns if name == "plan_date"]
     chosen = choose_orders(assess_risk(states, days, rules, inputs))
+    wishes = chosen.selectExpr(
+        *dates, "atm_id", "agency_key", "insurance_amount", *NOTES, *per_denomination("out_of_service"), *_ALERTS
+    )
     if inputs.atm_settings is None:
-        insured = apply_insurance(chosen, "0", rules)
+        insured = apply_insurance(wishes, "0", rules)
     else:
-        per_note = [*NOTES, *per_denomination("out_of_service")]
-        alerts = ["below_minimum", "at_risk", "authorized", "has_pending"]
-        wishes = chosen.selectExpr(*dates, "atm_id", "agency_key", "insurance_amount", *per_note, *alerts)
         insured = share_insurance(wishes, rules, within=dates)
     per_cassette = ("notes_{c} AS predictif_{c}", "out_of_service_{c} AS k7hs_{c}")
     return insured.selectExpr(

@@ -13,7 +13,7 @@ from cashtide.sources.store import materialize
 SLICE_ROWS_OPTION = "spark.cashtide.sliceRows"
 DEFAULT_SLICE_ROWS = 40_000
 # Slices grow with the table so that it never has more large groups than this, which bounds what is broadcast.
-MAX_SLICES = 8_192
+MAX_SLICES = 32_768
 
 SLICES = "_slices"
 

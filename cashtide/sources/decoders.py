@@ -60,10 +60,10 @@ def decode_csv(content: bytes, columns: Sequence[str], required: Sequence[str])
 
 
 def decode_workbook(content: bytes, headers: Sequence[str], with_rows: bool) -> Iterator[dict]:
-    """One row with the file's ``status`` and counts; then, for a sound file, each ``sheet_row`` under ``headers``.
+    """One row with the file's counts and the headers that are ``missing``, then each ``sheet_row`` under ``headers``.
 
-    A file that turns out to be damaged must give no rows at all, so its sheet is checked to the end before any are
-    given. The format limits a sheet to about a million rows.
+    A damaged file gives a single empty row and nothing else, so the sheet is read to its end before any row is given.
+    The format limits a sheet to about a million rows.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -75,20 +75,14 @@ def decode_workbook(content: bytes, headers: Sequence[str], with_rows: bool) ->
                     continue
                 data_rows += 1
                 if with_rows:
-                    rows.append({"sheet_row": number, "cells": [cells.get(places.get(name)) for name in headers]})
+                    rows.append((number, [cells.get(places.get(name)) for name in headers]))
     except _DAMAGE:
-        yield {"status": "unreadable"}
+        yield {}
         return
-    missing = sum(name not in places for name in headers)
-    yield {
-        "status": "missing_columns" if missing else "ok" if data_rows else "empty",
-        "sheet_count": sheet_count,
-        "column_count": column_count,
-        "missing_count": missing,
-        "data_rows": data_rows,
-    }
-    if not missing:
-        yield from rows
+    missing = [name for name in headers if name not in places]
+    yield {"sheet_count": sheet_count, "column_count": column_count, "data_rows": data_rows, "missing": missing}
+    for number, cells in rows:
+        yield {"sheet_row": number, "cells": cells, "has_all_columns": not missing}
 
 
 def _first_sheet(archive: zipfile.ZipFile) -> tuple[int, Iterator[tuple[int, dict[int, Cell]]]]:

@@ -13,7 +13,7 @@ from cashtide.sources.decoders import decode_files
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name`` and binary ``content`` of each file in the folder that matches a glob pattern."""
+    """``file_name`` and binary ``content`` of each file that matches a glob pattern, in a folder or at a path."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 

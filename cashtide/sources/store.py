@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is null whatever the null marker is. With the default marker, a quoted empty text would be null too.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "mode": "FAILFAST"}
 
 _scoped_stores: ContextVar[list["Store"] | None] = ContextVar("scoped_stores", default=None)
 
@@ -88,7 +90,7 @@ class Store:
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored CSV table; raises :class:`MissingTableError` if it is absent or half written."""
-        return self.spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(self._complete(name))
+        return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self._complete(name))
 
     def write_csv(self, name: str, table: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table as CSV files with a header; without ``replace``, an existing one is an error."""

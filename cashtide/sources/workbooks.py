@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.errors import EmptySourceError
 from cashtide.functions.parsing import PLAIN_DECIMAL, matches, parse_date, parse_number
 from cashtide.functions.sql import literal, with_columns
 from cashtide.schema import FIELDS, LOADED_COLUMNS
@@ -22,14 +23,8 @@ EPOCH, FIRST_DAY, LAST_DAY = "1899-12-30", -693_593, 2_958_465
 # An amount that is present but no number. It is outside any limits, so that it invalidates its order.
 UNREADABLE_AMOUNT = -sys.float_info.max
 
-_AUDIT = {
-    "status": "string",
-    "sheet_count": "int",
-    "column_count": "int",
-    "missing_count": "int",
-    "data_rows": "bigint",
-}
-_DECODED = {**_AUDIT, "sheet_row": "int", "cells": "array<struct<kind: string, text: string>>"}
+_FILE_COLUMNS = "sheet_count int, column_count int, data_rows bigint, missing array<string>"
+_ROW_COLUMNS = "sheet_row int, cells array<struct<kind: string, text: string>>, has_all_columns boolean"
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,20 +35,39 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """Open each file once. :func:`audit` and :func:`order_rows` pick the result apart."""
     decode = partial(decode_workbook, headers=[field.header for field in FIELDS], with_rows=with_rows)
-    sheets = decode_each(files, decode, ", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
+    sheets = decode_each(files, decode, f"{_FILE_COLUMNS}, {_ROW_COLUMNS}")
     marked = with_columns(sheets, {"amount_kind": f"cells[{LOADED_COLUMNS.index('amount')}].kind"})
     amount = f"coalesce(amount, IF(amount_kind = 'text', {literal(UNREADABLE_AMOUNT)}, NULL))"
     return with_columns(with_loaded_columns(marked, "cells", _cell_value), {"amount": amount}).drop("amount_kind")
 
 
 def audit(decoded: DataFrame) -> DataFrame:
-    """One row per file. ``status`` is ``unreadable``, ``missing_columns``, ``empty`` or ``ok``."""
-    return decoded.filter("status IS NOT NULL").selectExpr("file_name", *_AUDIT)
+    """One row per file, with its ``status`` and, unless it is unreadable, its counts."""
+    status = """CASE
+        WHEN sheet_count IS NULL THEN 'unreadable'
+        WHEN array_size(missing) > 0 THEN 'missing_columns'
+        WHEN data_rows = 0 THEN 'empty'
+        ELSE 'ok'
+    END"""
+    counts = ["sheet_count", "column_count", "array_size(missing) AS missing_count", "data_rows"]
+    return decoded.filter("sheet_row IS NULL").selectExpr("file_name", f"{status} AS status", *counts)
 
 
 def order_rows(decoded: DataFrame) -> DataFrame:
     """The raw order rows of the sound files: the loaded columns and the row's :data:`POSITION`."""
-    return decoded.filter("status IS NULL").selectExpr(*LOADED_COLUMNS, *POSITION)
+    return decoded.filter("has_all_columns").selectExpr(*LOADED_COLUMNS, *POSITION)
+
+
+def partial_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of one half of a split export, with those loaded columns that any of its files has.
+
+    A merge would quietly lose what a damaged file holds, so here that is an error.
+    """
+    if (damaged := audit(decoded).filter("status = 'unreadable'").first()) is not None:
+        raise EmptySourceError(f"workbook {damaged.file_name} is unreadable")
+    found = [f"any(NOT array_contains(missing, {literal(field.header)})) AS {field.name}" for field in FIELDS]
+    present = decoded.selectExpr(*found).first()
+    return decoded.filter("sheet_row IS NOT NULL").selectExpr(*(name for name in LOADED_COLUMNS if present[name]))
 
 
 def _cell_value(cell: str, data_type: str) -> str:

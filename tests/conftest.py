@@ -1,5 +1,6 @@
 """The session, the data folders and a few settings that tests share."""
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 
@@ -44,6 +45,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def quiet_log(caplog) -> None:
+    """Undoes the command line's raising of the log level, which would make later jobs compute their reports."""
+    caplog.set_level(logging.WARNING, "cashtide")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -1,7 +1,10 @@
 """Every query with a fixed result gives what DuckDB computes from the SQL beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cashtide.operators.skew import SLICE_ROWS_OPTION
 from cashtide.queries import (
     baselines,
     baselines_sql,
@@ -85,18 +88,29 @@ STATEMENTS = {
     model_inputs.training_matrix: model_inputs_sql.TRAINING_EXAMPLES,
     model_inputs.scoring_features: model_inputs_sql.SCORING_EXAMPLES,
 }
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_the_sample_tables(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir), sql_result(small_dir, STATEMENTS[query]))
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The sample tables, and tables full of odd values and hot keys."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir):
+    """The selected queries' results as futures. On such small tables, running several at once is much faster."""
+    session = spark.newSession()
+    if data_dir == awkward_dir:
+        session.conf.set(SLICE_ROWS_OPTION, "50")
+    selected = [item.callspec.params["query"] for item in request.session.items if "query" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda q: q(session, data_dir).toArrow(), query) for query in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-@pytest.mark.usefixtures("tiny_slices")
-def test_with_odd_values_and_hot_keys_split(spark, awkward_dir, query):
-    assert_same_rows(query(spark, awkward_dir), sql_result(awkward_dir, STATEMENTS[query]))
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(results, data_dir, query):
+    assert_same_rows(results[query].result(), sql_result(data_dir, STATEMENTS[query]))
 
 
 def test_merged_export(spark, medium_dir):
