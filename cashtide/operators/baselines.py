@@ -10,6 +10,7 @@ Every baseline forecasts 0 for a series it has never seen.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cashtide.functions.numbers import slope, snapped_to_zero
 from cashtide.functions.sql import literal, named, with_columns
 from cashtide.operators.history import RECENCY, recent_orders
-from cashtide.operators.skew import lookup
+from cashtide.operators.skew import before_fan_out, lookup
 from cashtide.schema import HISTORY_ORDER
 from cashtide.sources.store import materialize
 
@@ -207,9 +208,12 @@ class FittedBaselines:
         """Requests, which have the keys and ``target_date``, with the figures that the forecasts are made from."""
         if self.by_series is not None:
             requests = lookup(requests, self.by_series, self.keys)
-        if self.by_day is not None:
-            requests = lookup(requests, self.by_day, [*self.keys, "target_date"])
-        return requests
+        return self._with_day_figures(requests)
+
+    def daily_figures(self, start: date, end: date) -> DataFrame:
+        """:meth:`with_figures` for every series that ``by_series`` has and every day of a range."""
+        days = {"target_date": f"explode(sequence({literal(start)}, {literal(end)}))"}
+        return self._with_day_figures(with_columns(before_fan_out(self.by_series, self.keys), days))
 
     def forecast(self, requests: DataFrame) -> DataFrame:
         """Requests with one forecast column per model, named after it."""
@@ -218,8 +222,16 @@ class FittedBaselines:
 
     def forecast_by_model(self, requests: DataFrame) -> DataFrame:
         """One row per request and ``model``, with its ``prediction``."""
-        names = [model.name for model in self.models]
-        return self.forecast(requests).unpivot(requests.columns, names, "model", "prediction")
+        return self.with_figures(requests).selectExpr(*requests.columns, row_per_model(self.models))
+
+    def _with_day_figures(self, requests: DataFrame) -> DataFrame:
+        return requests if self.by_day is None else lookup(requests, self.by_day, [*self.keys, "target_date"])
+
+
+def row_per_model(models: Sequence[Baseline]) -> str:
+    """Generator of one row per ``model`` with its ``prediction``, from a row that has their figures."""
+    forecasts = ", ".join(f"{literal(model.name)}, double({model.forecast()})" for model in models)
+    return f"stack({len(models)}, {forecasts}) AS (model, prediction)"
 
 
 def fit(

@@ -27,6 +27,7 @@ from cashtide.operators.examples import (
     training_examples,
 )
 from cashtide.operators.learner import Encoding, train
+from cashtide.operators.skew import before_fan_out
 from cashtide.operators.statistics import FleetFigures, TargetStatistics, target_constants
 from cashtide.schema import CONSUMPTION, DENOMINATIONS
 from cashtide.session import concurrently, small_frame
@@ -114,7 +115,7 @@ class BoostedForecaster:
         if days < 1:
             raise ValueError("a path needs at least one day")
         requests = with_columns(
-            atms.select("atm_id").distinct(),
+            before_fan_out(atms.select("atm_id").distinct(), ["atm_id"]),
             {"horizon": f"explode(sequence(1, {min(days, self.settings.max_horizon)}))"},
             {"target_date": f"date_add({literal(first_day)}, horizon - 1)"},
         )

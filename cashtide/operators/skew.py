@@ -73,3 +73,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     size, so Spark broadcasts it when it is small and splits the hot key's rows when it is not.
     """
     return rows.join(table.hint("rebalance"), list(keys), how)
+
+
+def before_fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows with unique keys over all cores, because each is about to become many.
+
+    Adaptive execution sizes tasks by what they read, so it would leave a small table and its large output to few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -12,7 +12,8 @@ from tests.builders import frame
 
 
 def test_text_survives_a_csv_round_trip(spark, store):
-    texts = [" a ", " ", "\t", 'é, "b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#a", "null", "", None]
+    spaces = ["", " ", " a ", "\t", "a\nb", "a\r\nb", "a\rb", "\r"]
+    texts = [*spaces, 'é, "b"', '"', '""', "a\\", '\\"', "#a", "null", None]
     others = {"x": 1 / 3, "day": date(2026, 1, 2)}
     rows = frame(spark, [{"text": text, "n": n, **others, "last": text} for n, text in enumerate(texts)])
     assert store.write_csv("texts", rows).orderBy("n").collect() == rows.collect()
