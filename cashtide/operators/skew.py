@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.sources.store import materialize
@@ -18,11 +18,6 @@ MAX_SLICES = 32_768
 SLICES = "_slices"
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size up to which a group is always left to one task."""
-    return int(spark.conf.get(SLICE_ROWS_OPTION, str(DEFAULT_SLICE_ROWS)))
-
-
 @dataclass(frozen=True)
 class LargeGroups:
     """The groups of a table that have more than ``slice_rows`` rows.
@@ -33,7 +28,6 @@ class LargeGroups:
 
     keys: list[str]
     slice_rows: int
-    largest_size: int
     table: DataFrame | None
 
     @classmethod
@@ -41,11 +35,12 @@ class LargeGroups:
         """Count the groups. This runs a job that scans the key columns, which must not be null."""
         sizes = rows.groupBy(*keys).count()
         total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-        slice_rows = max(min_slice_rows(rows.sparkSession), math.ceil(total / MAX_SLICES))
+        smallest_slice = int(rows.sparkSession.conf.get(SLICE_ROWS_OPTION, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = max(smallest_slice, math.ceil(total / MAX_SLICES))
         if largest <= slice_rows:
-            return cls(list(keys), slice_rows, largest, None)
+            return cls(list(keys), slice_rows, None)
         large = sizes.filter(f"count > {slice_rows}").selectExpr(*keys, f"ceil(count / {slice_rows}) AS {SLICES}")
-        return cls(list(keys), slice_rows, largest, materialize(large))
+        return cls(list(keys), slice_rows, materialize(large))
 
     def __bool__(self) -> bool:
         return self.table is not None

@@ -76,7 +76,7 @@ def test_insurance_of_single_orders(spark):
         assert (counts(row), row.cut_by_agency, row.cut_by_global, row.zeroed) == insured(order, order["committed_eur"])
 
 
-@pytest.mark.parametrize("slice_rows", [10, 300, 100_000], ids=["screened twice", "screened once", "not screened"])
+@pytest.mark.parametrize("slice_rows", [10, 300, 100_000], ids=["many slices", "few slices", "not split"])
 @pytest.mark.parametrize("rising_covers", [False, True])
 def test_shared_insurance_equals_serving_one_order_after_another(spark, configure, slice_rows, rising_covers):
     configure(SLICE_ROWS_OPTION, slice_rows)
@@ -93,6 +93,13 @@ def test_shared_insurance_equals_serving_one_order_after_another(spark, configur
         used[agency] += sum(pile(counts(row)))
 
 
+def test_a_large_agency_with_as_many_orders_served_as_the_cap_allows(spark):
+    notes = [f"{int(c == 5)}L AS notes_{c}" for c in DENOMINATIONS]
+    orders = spark.range(200_000).selectExpr("id AS atm_id", "'a' AS agency_key", "0D AS insurance_amount", *notes)
+    totals = share_insurance(orders).selectExpr("sum(notes_5)", "every(used_before = least(5 * atm_id, 300000))")
+    assert totals.first() == (60_000, True)
+
+
 def test_three_equal_orders_under_one_cover(spark):
     wish = {"agency_key": "a", "insurance_amount": 100_000.0, **five("notes", [0, 0, 0, 0, 600])}
     shared = share_insurance(frame(spark, [{"atm_id": atm, **wish} for atm in (3, 1, 2)]))
