@@ -11,7 +11,7 @@ from cashtide.functions.sql import with_columns
 from cashtide.operators.cleaning import candidate_rows, cast_and_fill, keep_valid_amounts
 from cashtide.schema import ARRIVAL
 from cashtide.sources.store import Store
-from cashtide.streaming.runner import start
+from cashtide.streaming.runner import first_sightings, start
 from cashtide.streaming.tables import AppendedTable
 
 LIVE_ORDERS = "live/clean_orders"
@@ -38,9 +38,11 @@ def ingest_stream(
 
     Spark's streaming deduplication tells which order ids are new, but keeps an arbitrary one of the copies within a
     batch. So it sees the ids only, which also keeps its state small, and the batch itself picks the first copy.
+
+    A view follows from the batch with which it is first passed, so pass the same views every time the stream resumes.
     """
     candidates = candidate_rows(exports, rules)
-    new_ids = candidates.select("order_id").dropDuplicates()
+    new_ids = first_sightings(candidates.select("order_id"), "order_id")
     table = AppendedTable(store, LIVE_ORDERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
-"""Reading arriving files and starting a restartable query."""
+"""Reading arriving files, recognising new keys, and starting a restartable query."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,20 @@ def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
 
 
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each key that the stream has never had before. Rows with the same key must be equal.
+
+    Streaming deduplication shuffles every row, so copies are first dropped within each Arrow batch. Otherwise one task
+    would have to look up every copy of a much repeated key.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
