@@ -62,6 +62,8 @@ PRESETS = {
     "deep": {"trees": 6_000, "learning_rate": 0.02, "depth": 8},
 }
 PRODUCTION_PRESETS = ("fast", "default", "deep")
+# What the batch steps train with unless told otherwise. It is affordable on a history of any size.
+STARTING_PRESET = "light"
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ class Settings:
     delivery_day: date | None = None
     cleaning: CleaningRules = field(default_factory=CleaningRules)
     planning: PlanningRules = field(default_factory=PlanningRules)
-    boosting: BoostingSettings = field(default_factory=lambda: BoostingSettings.preset("default"))
+    boosting: BoostingSettings = field(default_factory=lambda: BoostingSettings.preset(STARTING_PRESET))
 
     def __post_init__(self) -> None:
         if self.source not in SOURCE_KINDS:
@@ -156,5 +158,5 @@ def _planning(**values: Any) -> PlanningRules:
     return PlanningRules(**values)
 
 
-def _boosting(preset: str = "default", **overrides: Any) -> BoostingSettings:
+def _boosting(preset: str = STARTING_PRESET, **overrides: Any) -> BoostingSettings:
     return BoostingSettings.preset(preset, **overrides)
