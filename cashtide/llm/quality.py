@@ -1,10 +1,12 @@
-"""Quality filtering: two plain rules, then a band of usual perplexities for each language.
+"""Quality filtering: two plain rules, then bands of usual perplexities for each language.
 
 Text that the corpus's own language model finds far too surprising is noise. Text that it finds far too easy is
-boilerplate or spam. Where "usual" lies differs between languages, so each has its own band.
+boilerplate or spam. Perplexity is taken per byte and per word: decoration that is cheap to predict byte by byte still
+makes each word dearer. Where "usual" lies differs between languages, so each has its own bands.
 """
 
 from dataclasses import dataclass
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,13 @@ from cashtide.llm.kneser_ney import train_kneser_ney
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, with_text_columns
 from cashtide.llm.text import Texts, Words
+from cashtide.operators.skew import lookup
 from cashtide.schema import require_columns
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _REPEAT_WORDS = 3
-_STEPS_PER_DECADE = 2000
+_HISTOGRAM_STEP = 0.0005
 
 
 @dataclass(frozen=True)
@@ -31,56 +34,65 @@ class QualityRules:
     """What a document must meet.
 
     A band runs ``fence`` interquartile ranges beyond the quartiles of its language's log perplexity. It reaches at
-    least a factor of ``least_factor`` from the median, so that a mass of copies, or a language of just a few
-    documents, cannot shrink it to nothing.
+    least the given factor from the median, so that a mass of near copies, or a language of just a few documents,
+    cannot shrink it to nothing.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 3.0
-    least_factor: float = 1.15
+    least_byte_factor: float = 1.1
+    least_word_factor: float = 3.0
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: GramModel | None = None) -> DataFrame:
     """Measure every document and decide whether it is ``kept``. The model is trained on all of them unless given.
 
-    Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
-    an earlier one), ``n_repeat_words`` (words in a run of three that the text has twice), ``base_failed`` (too few or
-    too many repeated words), ``perplexity`` per byte, and the band ``min_perplexity`` to ``max_perplexity``.
+    Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that
+    equal an earlier one), ``n_repeat_words`` (words in a run of three that the text has twice), ``base_failed`` (too
+    few words or too many repeated ones), and ``byte_perplexity`` and ``word_perplexity``, each with its band's ends
+    under ``min_`` and ``max_``.
 
     Bands include their ends and come from all documents of the ``lang`` that pass the plain rules; exact copies count
     once and get the same verdict. Null is a language of its own. A null or empty text fails the plain rules.
     """
     require_columns(docs, ["lang"])
     corpus = Corpus.of(docs)
+    least_factors = {"byte": rules.least_byte_factor, "word": rules.least_word_factor}
 
     def build() -> DataFrame:
         # Wrapped in a struct, a null language joins like any other.
         texts = corpus.select(F.struct("lang").alias("lang"), F.octet_length("text").alias("n_bytes"), "text")
         measured = with_text_columns(texts, measure, ", ".join(f"{name} long" for name in MEASURES))
-        repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-        base_failed = ((F.col("n_words") < rules.min_words) | repetitive).alias("base_failed")
-        perplexity = F.expr("pow(10, -score / (coalesce(n_bytes, 0) + 1))").alias("perplexity")
-        scored = measured.join((model or train_kneser_ney(docs)).score(corpus), "key")
-        scored = stored(scored.select("key", "lang", *MEASURES, base_failed, perplexity))
-        judged = scored.join(_bands(scored.where("NOT base_failed"), rules), "lang", "left").drop("lang")
-        return judged.selectExpr("*", "NOT base_failed AND perplexity BETWEEN min_perplexity AND max_perplexity AS kept")
+        scored = measured.join((model or train_kneser_ney(docs)).score(corpus), "key").selectExpr(
+            "key",
+            "lang",
+            *MEASURES,
+            f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words base_failed",
+            "-score / (coalesce(n_bytes, 0) + 1) AS byte",
+            "-score / (n_words + 1) AS word",
+        )
+        judged = scored = stored(scored)
+        for unit, factor in least_factors.items():
+            judged = lookup(judged, _bands(scored.where("NOT base_failed"), unit, rules.fence, factor), ["lang"])
+        within = " AND ".join(f"{unit} BETWEEN min_{unit} AND max_{unit}" for unit in least_factors)
+        logarithms = [f"{end}{unit}" for unit in least_factors for end in ("", "min_", "max_")]
+        perplexities = [f"pow(10, {name}) AS {name}_perplexity" for name in logarithms]
+        return judged.selectExpr("key", *MEASURES, "base_failed", f"NOT base_failed AND {within} kept", *perplexities)
 
     return corpus.attach(stored_result(corpus.spark, build))
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles are read off a histogram, whose few thousand steps bound the work that one language gives a task."""
-    step = F.round(F.log10("perplexity") * _STEPS_PER_DECADE).alias("step")
-    histogram = scored.select("lang", "perplexity").distinct().groupBy("lang", step).count()
+def _bands(scored: DataFrame, unit: str, fence: float, least_factor: float) -> DataFrame:
+    """Each language's band for a column of log10 perplexities. Its quartiles are read off a histogram of all rows."""
+    rounded = F.exp(F.round(F.ln(unit) / _HISTOGRAM_STEP) * _HISTOGRAM_STEP).alias("value")
+    histogram = scored.select("lang", unit).distinct().groupBy("lang", rounded).count()
     language = Window.partitionBy("lang")
-    ranked = histogram.withColumn("rank", F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language))
-    low, median, high = (F.min(F.when(F.col("rank") >= q, F.col("step"))) / _STEPS_PER_DECADE for q in (0.25, 0.5, 0.75))
-    margin = rules.fence * (high - low)
-    return ranked.groupBy("lang").agg(
-        F.least(F.pow(10.0, low - margin), F.pow(10.0, median) / rules.least_factor).alias("min_perplexity"),
-        F.greatest(F.pow(10.0, high + margin), F.pow(10.0, median) * rules.least_factor).alias("max_perplexity"),
-    )
+    share = F.sum("count").over(language.orderBy("value")) / F.sum("count").over(language)
+    low, median, high = (F.min(F.when(F.col("share") >= q, F.col("value"))) for q in (0.25, 0.5, 0.75))
+    lowest = F.least(low - fence * (high - low), median - log10(least_factor)).alias(f"min_{unit}")
+    highest = F.greatest(high + fence * (high - low), median + log10(least_factor)).alias(f"max_{unit}")
+    return histogram.withColumn("share", share).groupBy("lang").agg(lowest, highest)
 
 
 def measure(column: pa.Array) -> Columns:

@@ -8,7 +8,7 @@ from cashtide.llm.mixing import cyclic_weights, mix_sources
 from cashtide.llm.near_dedup import near_duplicate_groups
 from cashtide.llm.neighbours import BitIndex
 from cashtide.llm.packing import cut_pieces, pack_pieces
-from cashtide.llm.quality import MEASURES, judge_quality
+from cashtide.llm.quality import judge_quality
 from cashtide.llm.substring_dedup import remove_repeated_windows
 from cashtide.llm.suffix_dedup import remove_repeated_bytes
 from cashtide.llm.token_counts import UnigramVocabulary, count_tokens
@@ -59,9 +59,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether it passes the plain rules and its language's perplexity band."""
-    judged = judge_quality(_documents(spark, data_dir, "lang"))
-    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+    """Each document's measures, and whether it passes the plain rules and its language's perplexity bands."""
+    return judge_quality(_documents(spark, data_dir, "lang")).drop("text", "lang")
 
 
 def ppm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
