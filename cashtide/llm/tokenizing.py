@@ -52,7 +52,7 @@ class Encoder:
         """The little-endian 32-bit ids of binary texts end to end, and the offsets of each text's."""
         memo, by_word = _load(self.definition)
         joined = Texts.of(texts, after=b"")
-        chunks, firsts = memo.apply(joined, _word_cuts(joined.data) if by_word else np.zeros(len(joined.data), bool))
+        chunks, firsts = memo.apply(joined, _word_cuts(joined) if by_word else np.zeros(len(joined.data), bool))
         offsets = chunks.offsets.to_numpy()[firsts]
         ids = np.insert(chunks.values.to_numpy(), offsets[1:], self.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
@@ -93,19 +93,20 @@ def _works_by_word(definition: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(texts: Texts) -> np.ndarray:
     """The bytes before which both word splitters always cut, whatever lies further left and right.
 
     These are the last white space before a word, the word itself unless that was a space, which belongs to it, and
     ASCII punctuation after an ASCII letter or digit.
     """
-    raw = data.tobytes()
+    raw = texts.data.tobytes()
 
     def among(members: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
 
     before_word = among(b" \t\n\r")[:-1] & ~among(bytes(range(ord(" ") + 1)) + _WIDE_SPACE_LEADS)[1:]
+    before_word[texts.offsets[1:] - 1] = False
     cuts = np.append(before_word, False)
-    cuts[1:] |= before_word & (data[:-1] != ord(" "))
+    cuts[1:] |= before_word & (texts.data[:-1] != ord(" "))
     cuts[1:] |= among((ascii_letters + digits).encode())[:-1] & among(punctuation.encode())[1:]
     return cuts
