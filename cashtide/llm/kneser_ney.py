@@ -16,16 +16,19 @@ from cashtide.llm.tables import stored
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 5) -> GramModel:
-    """The model of grams of up to ``order`` bytes over all the texts. Nothing is pruned.
+def train_kneser_ney(docs: DataFrame, order: int = 5, prune: bool = True) -> GramModel:
+    """The model of grams of up to ``order`` bytes over all the texts.
 
     Each entry has its discounted ``share`` of its context, and the ``backoff`` weight that the context leaves to the
-    next shorter one.
+    next shorter one. With ``prune``, a gram of three or more bytes with a count of one leaves its whole share to the
+    backoff. Otherwise the model knows every piece of noise by heart, and finds it quite likely when it is scored.
     """
     grams = Grams(order)
     counts = stored(_kneser_ney_counts(stored(grams.count(docs)), order))
     rare = counts.where("count <= 4").groupBy("length", "count").agg(F.count("*")).collect()
     by_length = [discounts({count: n for at, count, n in rare if at == length}) for length in range(1, order + 1)]
+    if prune:
+        by_length[2:] = [[1.0, *larger] for _, *larger in by_length[2:]]
     own, tier = F.get(F.lit(by_length), F.col("length") - 1), F.least("count", F.lit(3)).cast("int") - 1
     # A context has at most one row per byte. Summing whole numbers makes its weight the same in any row order.
     context = Window.partitionBy("length", F.shiftright("gram", 8))
@@ -33,7 +36,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 5) -> GramModel:
     backoff = sum(own[n] * F.count_if(tier == n).over(context) for n in range(3)) / total
     share = (F.col("count") - F.get(own, tier)) / total
     entries = counts.select("length", "gram", share.alias("share"), backoff.alias("backoff"))
-    return GramModel(stored(entries), grams, partial(HashedKneserNey, order=order))
+    return GramModel(stored(entries.where("share > 0")), grams, partial(HashedKneserNey, order=order))
 
 
 def _kneser_ney_counts(top: DataFrame, order: int) -> DataFrame:
