@@ -83,6 +83,11 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
+def bytes_of(records: np.ndarray) -> np.ndarray:
+    """A view of records as a matrix with a row of bytes each."""
+    return records.view(np.uint8).reshape(-1, records.itemsize)
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each item of a flat array as an Arrow column, without a copy."""
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]

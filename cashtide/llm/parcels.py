@@ -1,38 +1,55 @@
-"""Many small records in one compressed value, so that a shuffle moves a row per destination and not per record."""
+"""Many small records in one value, so that a shuffle moves a row per destination and not per record.
 
-from collections.abc import Iterator
+Large parcels are compressed one by one. Small ones are plain slices of one buffer, so the work per record stays bounded
+even when a corpus has so many destinations that each parcel holds a single record.
+"""
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from cashtide.llm.arrays import offsets_of, runs
+from cashtide.llm.arrays import binary_array, bytes_of, offsets_of, runs
 
+PARCEL = "struct<records: int, content: binary>"
+
+_COMPRESSED_FROM_BYTES = 2048
 # Narrow records hold numbers, which compress best byte plane by byte plane. Wider ones hold text.
 _WIDEST_NUMERIC = 32
 
 
-def pack(records: np.ndarray) -> bytes:
-    """The records of a one-dimensional array as one parcel."""
-    matrix = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize)
-    return zstandard.compress((matrix.T if records.itemsize <= _WIDEST_NUMERIC else matrix).tobytes(), 1)
-
-
-def unpack(parcel: bytes, kind: np.dtype) -> np.ndarray:
-    """The records of one parcel."""
-    flat, width = np.frombuffer(zstandard.decompress(parcel), np.uint8), np.dtype(kind).itemsize
-    return (flat.reshape(width, -1).T.ravel() if width <= _WIDEST_NUMERIC else flat).view(kind)
-
-
-def unpack_all(parcels: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of a column of parcels end to end, and the offsets of each parcel's. A null parcel has none."""
-    parts = [unpack(parcel, kind) if parcel else np.empty(0, kind) for parcel in parcels.to_pylist()]
-    flat = np.concatenate([np.empty(0, np.uint8), *(part.view(np.uint8) for part in parts)])
-    return flat.view(kind), offsets_of([len(part) for part in parts])
-
-
-def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each destination of a sorted array, with the run of records that go there."""
+def by_destination(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct destinations of a sorted array, and the offsets of the records that go to each."""
     names, sizes = runs(destinations)
-    offsets = offsets_of(sizes).tolist()
-    return zip(names.tolist(), map(slice, offsets, offsets[1:]))
+    return names.astype(np.int64), offsets_of(sizes)
+
+
+def pack(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column with one parcel for each run of records."""
+    matrix, sizes = bytes_of(np.ascontiguousarray(records)), np.diff(offsets)
+    large = sizes * records.itemsize >= _COMPRESSED_FROM_BYTES
+    compress = zstandard.ZstdCompressor(level=1).compress
+    compressed = [compress(_layout(matrix[offsets[n] : offsets[n + 1]]).tobytes()) for n in np.flatnonzero(large)]
+    plain = binary_array(matrix[np.repeat(~large, sizes)].ravel(), offsets_of(sizes[~large]) * records.itemsize)
+    contents = pa.concat_arrays([plain, pa.array(compressed, pa.binary())])
+    places = np.argsort(np.argsort(large, kind="stable"))
+    return pa.StructArray.from_arrays([sizes.astype(np.int32), contents.take(places)], ["records", "content"])
+
+
+def unpack(parcels: pa.ChunkedArray, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The records of a column of parcels end to end, and the offsets of each parcel's. Null parcels are left out."""
+    counts, contents = parcels.drop_null().combine_chunks().flatten()
+    sizes = counts.to_numpy().astype(np.int64)
+    offsets = offsets_of(sizes)
+    records = np.empty(offsets[-1], kind)
+    matrix, large = bytes_of(records), sizes * records.itemsize >= _COMPRESSED_FROM_BYTES
+    decompress = zstandard.ZstdDecompressor().decompress
+    for n in np.flatnonzero(large):
+        target = _layout(matrix[offsets[n] : offsets[n + 1]])
+        target[:] = np.frombuffer(decompress(contents[n].as_buffer()), np.uint8).reshape(target.shape)
+    plain = np.frombuffer(b"".join(contents.filter(~large).to_pylist()), np.uint8)
+    matrix[np.repeat(~large, sizes)] = plain.reshape(-1, records.itemsize)
+    return records, offsets
+
+
+def _layout(matrix: np.ndarray) -> np.ndarray:
+    return matrix.T if matrix.shape[1] <= _WIDEST_NUMERIC else matrix

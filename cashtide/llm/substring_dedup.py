@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cashtide.llm.arrays import covered, merge_spans, mix, run_heads, runs, sums_between
+from cashtide.llm.arrays import covered, merge_spans, mix, offsets_of, run_heads, runs, sums_between
 from cashtide.llm.blocks import BLOCK_BYTES, Blocks, SharedCounts
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.parcels import by_destination, pack, unpack_all
+from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
 from cashtide.llm.tasks import Columns, map_groups
 from cashtide.llm.text import Texts, Words, slices
 
@@ -47,9 +47,9 @@ def remove_repeated_windows(
     suspects = blocks.map_with(
         totals,
         lambda block, replies: _send_suspects(block, replies, window, sketch),
-        "block long, shard long, suspects binary, repeats binary",
+        f"block long, shard long, suspects {PARCEL}, repeats {PARCEL}",
     )
-    repeats = map_groups(suspects, "shard", _group_suspects, "block long, repeats binary")
+    repeats = map_groups(suspects, "shard", _group_suspects, f"block long, repeats {PARCEL}")
     return blocks.rewrite(repeats, lambda block, own: _cut(block, own, window), "n_words long, n_removed long")
 
 
@@ -117,34 +117,31 @@ def _windows(block: pa.Table, window: int, whole_fingerprint: bool = False) -> n
 
 
 def _send_suspects(block: pa.Table, replies: pa.Table, window: int, sketch: CountMin) -> Iterator[Columns]:
-    """For each shard: the block's first copy of each window estimated repeated, and the words where later ones start."""
+    """For each shard: the block's first copy of each window estimated repeated, and where its later copies start."""
     suspects = _windows(block, window, whole_fingerprint=True)
     suspects = suspects[sketch.estimates(suspects["high"], sketch.counters.totals(replies)) >= _REPEATED]
     suspects = suspects[np.lexsort((suspects["low"], suspects["high"]))]
     first = run_heads(suspects["high"], suspects["low"])
-    shards = dict(by_destination(_shard_of(suspects["high"], sketch.shards)))
-    yield (
-        [block["block"][0].as_py()] * len(shards),
-        list(shards),
-        [pack(suspects[run][first[run]]) for run in shards.values()],
-        [pack(np.sort(suspects["word"][run][~first[run]])) for run in shards.values()],
-    )
+    shards, offsets = by_destination(_shard_of(suspects["high"], sketch.shards))
+    among_firsts = offsets_of(first)[offsets]
+    parcels = pack(suspects[first], among_firsts), pack(suspects["word"][~first], offsets - among_firsts)
+    yield np.full(len(shards), block["block"][0].as_py()), shards, *parcels
 
 
 def _group_suspects(sent: pa.Table) -> Iterator[Columns]:
     """For each sending block: the words where a window starts that is not the earliest of its fingerprint."""
-    suspects, offsets = unpack_all(sent["suspects"], _SUSPECT)
-    known, known_offsets = unpack_all(sent["repeats"], "u4")
+    suspects, offsets = unpack(sent["suspects"], _SUSPECT)
+    known, known_offsets = unpack(sent["repeats"], "u4")
     order = np.lexsort((suspects["key"], suspects["low"], suspects["high"]))
-    later = np.empty(len(order), bool)
-    later[order] = ~run_heads(suspects["high"][order], suspects["low"][order])
-    senders = zip(map(slice, offsets, offsets[1:]), map(slice, known_offsets, known_offsets[1:]))
-    repeats = [np.concatenate([suspects["word"][own][later[own]], known[told]]) for own, told in senders]
-    yield sent["block"], [pack(np.sort(words)) for words in repeats]
+    later = order[~run_heads(suspects["high"][order], suspects["low"][order])]
+    senders = np.arange(len(sent) + 1) << 32
+    found = np.repeat(senders[:-1], np.diff(offsets))[later] | suspects["word"][later]
+    repeats = np.sort(np.concatenate([found, np.repeat(senders[:-1], np.diff(known_offsets)) | known]))
+    yield sent["block"], pack(repeats.astype(np.uint32), np.searchsorted(repeats, senders))
 
 
 def _cut(block: pa.Table, verdicts: pa.Table, window: int) -> Columns:
-    repeats = np.sort(unpack_all(verdicts["repeats"], "u4")[0]).astype(np.int64)
+    repeats = np.sort(unpack(verdicts["repeats"], "u4")[0]).astype(np.int64)
     kept, n_words, n_removed = [], [], []
     for _, before, words in _words_of(block):
         firsts = repeats[slice(*np.searchsorted(repeats, [before, before + len(words)]))] - before

@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.llm.arrays import binary_array, merge_spans, offsets_of
+from cashtide.llm.arrays import binary_array, bytes_of, merge_spans, offsets_of
 from cashtide.llm.blocks import Blocks
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.parcels import by_destination, pack, unpack_all
-from cashtide.llm.suffixes import SuffixLayout, bytes_of, common_prefixes, echoes, keys_of, multikey_quicksort
+from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
+from cashtide.llm.suffixes import SuffixLayout, common_prefixes, echoes, keys_of, multikey_quicksort
 from cashtide.llm.tables import stored
 from cashtide.llm.tasks import Columns, map_batches, map_groups, text_bytes
 from cashtide.llm.text import Texts, slices
@@ -52,15 +52,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
         sample_splitters(corpus, layout, min(corpus.parts(bucket_bytes), MAX_BUCKETS))
     )
     deal = partial(_deal, layout=layout, splitters=splitters)
-    dealt = map_batches(corpus.select(text_bytes()), deal, "bucket long, entries binary, spans binary")
+    dealt = map_batches(corpus.select(text_bytes()), deal, f"bucket long, entries {PARCEL}, spans {PARCEL}")
     findings = stored(map_groups(dealt, "bucket", partial(_search_bucket, layout=layout), _FINDINGS))
     splitters.destroy()
 
     place = F.row_number().over(Window.partitionBy("window").orderBy("key", "start"))
     across = findings.where("window IS NOT NULL").withColumn("place", place).where("place > 1").drop("place")
     spans = findings.where("window IS NULL").unionByName(across).drop("window")
-    blocks = Blocks.of(corpus)
-    return blocks.rewrite(blocks.address(spans), _cut, "n_bytes long, removed_spans array<struct<start long, end long>>")
+    blocks, added = Blocks.of(corpus), "n_bytes long, removed_spans array<struct<start long, end long>>"
+    return blocks.rewrite(blocks.address(spans), _cut, added)
 
 
 def sample_splitters(corpus: Corpus, layout: SuffixLayout, buckets: int) -> np.ndarray:
@@ -102,14 +102,15 @@ def _deal(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, splitters: Br
         entries = np.concatenate(parts).view(splitters.value.dtype).ravel()
         buckets = np.searchsorted(splitters.value, entries)
         order = np.argsort(buckets, kind="stable")
-        parcels = {bucket: pack(entries[order[run]]) for bucket, run in by_destination(buckets[order])}
-        yield list(parcels), list(parcels.values()), pa.nulls(len(parcels))
-        yield [keys[0] % (len(splitters.value) + 1)], [None], [pack(np.concatenate(settled))]
+        buckets, offsets = by_destination(buckets[order])
+        yield buckets, pack(entries[order], offsets), pa.nulls(len(buckets))
+        spans = np.concatenate(settled)
+        yield [keys[0] % (len(splitters.value) + 1)], [None], pack(spans, np.array([0, len(spans)]))
 
 
 def _search_bucket(dealt: pa.Table, layout: SuffixLayout) -> Iterator[Columns]:
-    yield _findings(unpack_all(dealt["spans"], _SPAN)[0])
-    entries = unpack_all(dealt["entries"], layout.entry)[0]
+    yield _findings(unpack(dealt["spans"], _SPAN)[0])
+    entries = unpack(dealt["entries"], layout.entry)[0]
     if not len(entries):
         return
     entries = entries.take(multikey_quicksort(bytes_of(entries)))

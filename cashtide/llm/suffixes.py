@@ -11,7 +11,7 @@ from functools import cached_property
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cashtide.llm.arrays import offsets_of, run_heads
+from cashtide.llm.arrays import bytes_of, offsets_of, run_heads
 from cashtide.llm.text import Texts
 
 _TOKEN = 8
@@ -56,9 +56,9 @@ class SuffixLayout:
         data = np.pad(texts.data[low : high + self.length], (behind, ahead))
         owners = texts.owners(anchors + low)
         entries = np.empty(len(anchors), self.entry)
-        entries["ahead"] = _first_bytes(sliding_window_view(data, ahead)[anchors + behind], lasts + self.length - anchors)
-        entries["behind"] = _first_bytes(sliding_window_view(data, behind)[anchors, ::-1], anchors - heads)
-        entries["nearest"], entries["farthest"] = anchors - lasts, anchors - heads
+        entries["nearest"], entries["farthest"] = nearest, farthest = anchors - lasts, anchors - heads
+        entries["ahead"] = _first_bytes(sliding_window_view(data, ahead)[anchors + behind], self.length - nearest)
+        entries["behind"] = _first_bytes(sliding_window_view(data, behind)[anchors, ::-1], farthest)
         entries["key"], entries["anchor"] = keys[owners].view(np.uint64) ^ _SIGN, anchors + low - texts.offsets[owners]
         return entries
 
@@ -83,11 +83,6 @@ def keys_of(entries: np.ndarray) -> np.ndarray:
     return (entries["key"] ^ _SIGN).view(np.int64)
 
 
-def bytes_of(entries: np.ndarray) -> np.ndarray:
-    """The entries as a matrix with a row of bytes each."""
-    return entries.view(np.uint8).reshape(-1, entries.itemsize)
-
-
 def echoes(entries: np.ndarray) -> np.ndarray:
     """Which entries equal the one before them in all but their place."""
     contents = bytes_of(entries).view(np.uint64)[:, :-2]
