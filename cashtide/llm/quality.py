@@ -33,14 +33,14 @@ _HISTOGRAM_STEP = 0.0005
 class QualityRules:
     """What a document must meet.
 
-    A band runs ``fence`` interquartile ranges beyond the quartiles of its language's log perplexity. It reaches at
-    least the given factor from the median, so that a mass of near copies, or a language of just a few documents,
-    cannot shrink it to nothing.
+    A band reaches ``fence`` median absolute deviations to either side of its language's median log perplexity, which
+    for 7 are Tukey's outer fences. It reaches at least the given factor, so that a mass of near copies, or a language
+    of just a few documents, cannot shrink it to nothing.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
+    fence: float = 7.0
     least_byte_factor: float = 1.1
     least_word_factor: float = 3.0
 
@@ -84,15 +84,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
 
 
 def _bands(scored: DataFrame, unit: str, fence: float, least_factor: float) -> DataFrame:
-    """Each language's band for a column of log10 perplexities. Its quartiles are read off a histogram of all rows."""
+    """Each language's band for a column of log10 perplexities. Its medians are read off a histogram of all rows."""
     rounded = F.exp(F.round(F.ln(unit) / _HISTOGRAM_STEP) * _HISTOGRAM_STEP).alias("value")
     histogram = scored.select("lang", unit).distinct().groupBy("lang", rounded).count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("value")) / F.sum("count").over(language)
-    low, median, high = (F.min(F.when(F.col("share") >= q, F.col("value"))) for q in (0.25, 0.5, 0.75))
-    lowest = F.least(low - fence * (high - low), median - log10(least_factor)).alias(f"min_{unit}")
-    highest = F.greatest(high + fence * (high - low), median + log10(least_factor)).alias(f"max_{unit}")
-    return histogram.withColumn("share", share).groupBy("lang").agg(lowest, highest)
+    median = F.percentile("value", 0.5, F.col("count")).over(Window.partitionBy("lang"))
+    deviation = F.percentile(F.abs(F.col("value") - F.col("median")), 0.5, F.col("count"))
+    reach = F.greatest(fence * deviation, F.lit(log10(least_factor)))
+    ends = (F.col("median") - reach).alias(f"min_{unit}"), (F.col("median") + reach).alias(f"max_{unit}")
+    return histogram.withColumn("median", median).groupBy("lang", "median").agg(*ends).drop("median")
 
 
 def measure(column: pa.Array) -> Columns:
