@@ -99,7 +99,7 @@ class PartialMatching:
 
 
 class KneserNey:
-    """Interpolated, with three discounts per level."""
+    """Interpolated, with three discounts per level. Long grams with a count of one are discounted to nothing."""
 
     def __init__(self, texts: list, length: int) -> None:
         self.length, self.followers, self.discounts = length, defaultdict(Counter), {}
@@ -114,6 +114,8 @@ class KneserNey:
                 found = [1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
                 if min(found) > 0:
                     self.discounts[size] = [0, *found]
+            if size > 2:
+                self.discounts[size][1] = 1
             level = Counter(gram[1:] for gram in level)
 
     def probability(self, gram: bytes) -> float:
