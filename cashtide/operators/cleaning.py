@@ -6,7 +6,7 @@ copy with an invalid amount removes its order, while a cancelled first copy lets
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cashtide.config import CleaningRules
@@ -91,6 +91,26 @@ def clean_orders(
     return cast_and_fill(keep_valid_amounts(first_copies, rules), keep)
 
 
+def counted_clean_orders(
+    raw: DataFrame, rules: CleaningRules, position: Sequence[str], keep: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Observation]:
+    """The sorted :func:`clean_orders`, which count their ``first_copies`` and ``clean_rows`` as they are written.
+
+    The counting comes after the sort, since the sort reads its input once more for a sample.
+    """
+    first_copies = cast_and_fill(keep_first_copies(candidate_rows(raw, rules), position), keep).orderBy(*order)
+    seen, counts = Observation(), {"first_copies": "count(*)", "clean_rows": f"count_if({_is_valid_amount(rules)})"}
+    return keep_valid_amounts(first_copies.observe(seen, *named(counts)), rules), seen
+
+
+def row_fault_counts(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """One row, without a shuffle of the rows: how many have each of :data:`ROW_FAULTS`, and the ``candidates`` left."""
+    orders = standardize(raw)
+    counts = {fault: f"count_if(fault = '{fault}')" for fault in ROW_FAULTS}
+    faults = orders.selectExpr(f"{_row_fault(orders, rules)} AS fault")
+    return faults.agg(*named({"raw_rows": "count(*)", **counts, "candidates": "count_if(fault IS NULL)"}))
+
+
 def cleaning_stages(raw: DataFrame, rules: CleaningRules) -> dict[str, DataFrame]:
     """The loaded columns as they stand after each stage that comes before the removal of repeats."""
     loaded = raw.select(*(name for name in raw.columns if name in STANDARD_NAMES))

@@ -13,7 +13,7 @@ from cashtide.functions import dates
 from cashtide.functions.numbers import snapped_to_zero
 from cashtide.functions.sql import with_columns
 from cashtide.operators.history import RECENCY, SEGMENT_KEYS, Segments, in_order, recent_orders, trailing
-from cashtide.operators.skew import lookup
+from cashtide.operators.skew import LargeGroups, lookup
 from cashtide.operators.statistics import SEASONAL_MEANS, TargetStatistics
 from cashtide.schema import CONSUMPTION, ORDER_KEYS
 
@@ -86,9 +86,9 @@ def horizons_up_to(max_horizon: int, horizons: Sequence[int] = HORIZONS) -> list
     return [horizon for horizon in horizons if horizon <= max_horizon]
 
 
-def base_rows(history: DataFrame, statistics: TargetStatistics) -> DataFrame:
+def base_rows(history: DataFrame, statistics: TargetStatistics, long_histories: LargeGroups | None = None) -> DataFrame:
     """What is known at each order of a stored history: the ATM's statistics, recent values and carried state."""
-    segments = Segments.of(_inputs(history, statistics.target), before=LAG_ORDERS - 1)
+    segments = Segments.of(_inputs(history, statistics.target), LAG_ORDERS - 1, 0, long_histories)
     bases = segments.own_rows(_with_lags(segments.rows, SEGMENT_KEYS)).join(statistics.per_atm, "atm_id", "left")
     complete = with_columns(bases, statistics.fallbacks(), {"prev_amount": "coalesce(prev_amount, atm_mean)"})
     return complete.selectExpr(*ORDER_KEYS, *ATM_STATISTICS, *LAGS, *CARRIED)
@@ -101,12 +101,17 @@ def order_pairs(history: DataFrame, horizons: Sequence[int] = HORIZONS, target:
     return _one_row_per_horizon(segments.own_rows(paired)).drop("value")
 
 
-def paired_bases(history: DataFrame, statistics: TargetStatistics, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def paired_bases(
+    history: DataFrame,
+    statistics: TargetStatistics,
+    horizons: Sequence[int] = HORIZONS,
+    long_histories: LargeGroups | None = None,
+) -> DataFrame:
     """Each order of a stored history as a base order that carries its later orders, for :func:`training_examples`.
 
     Windows, the join and any repartitioning belong here, before the rows multiply by the number of horizons.
     """
-    segments = Segments.of(_inputs(history, statistics.target), before=LAG_ORDERS - 1, after=max(horizons))
+    segments = Segments.of(_inputs(history, statistics.target), LAG_ORDERS - 1, max(horizons), long_histories)
     bases = segments.own_rows(_with_later_orders(_with_lags(segments.rows, SEGMENT_KEYS), horizons, _TARGET))
     return with_columns(bases.join(statistics.per_atm, "atm_id", "left"), statistics.fallbacks())
 

@@ -16,6 +16,7 @@ from cashtide.functions.notes import each_denomination
 from cashtide.functions.numbers import finite, rounded, slope
 from cashtide.functions.sql import named, with_columns
 from cashtide.operators.history import BORROWED, SEGMENT, SEGMENT_KEYS, Segments, in_order, previous
+from cashtide.operators.skew import LargeGroups
 from cashtide.schema import BALANCES, CONSUMPTION, DENOMINATIONS, SLOTS, per_denomination
 from cashtide.sources.store import materialize
 
@@ -139,9 +140,10 @@ def add_consumption(orders: DataFrame) -> DataFrame:
     return Segments.own_rows(with_consumption(Segments.of(orders, before=LOOKBACK).rows, SEGMENT_KEYS))
 
 
-def add_rolling_features(orders: DataFrame) -> DataFrame:
+def add_rolling_features(orders: DataFrame, long_histories: LargeGroups | None = None) -> DataFrame:
     """:func:`add_amount_signals` and :func:`add_consumption` in one shuffle."""
-    return Segments.own_rows(with_rolling_features(Segments.of(orders, before=LOOKBACK).rows, SEGMENT_KEYS))
+    segments = Segments.of(orders, before=LOOKBACK, long_histories=long_histories)
+    return Segments.own_rows(with_rolling_features(segments.rows, SEGMENT_KEYS))
 
 
 def add_raw_consumption(orders: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return recent_orders(orders, 1).drop(RECENCY)
 
 
+def count_long_histories(orders: DataFrame) -> LargeGroups:
+    """The ATMs that have too many orders for one task."""
+    return LargeGroups.of(orders, ["atm_id"])
+
+
 @dataclass(frozen=True)
 class Segments:
     """Order histories cut into overlapping segments of bounded length.
@@ -71,12 +76,16 @@ class Segments:
     cut_orders: DataFrame | None = None
 
     @classmethod
-    def of(cls, orders: DataFrame, before: int = 0, after: int = 0) -> "Segments":
+    def of(
+        cls, orders: DataFrame, before: int = 0, after: int = 0, long_histories: LargeGroups | None = None
+    ) -> "Segments":
         """Segments for windows that reach ``before`` orders back and ``after`` orders ahead.
 
-        The key columns of ``orders`` are scanned beforehand, so it should be a stored table.
+        The key columns of ``orders`` are scanned beforehand, so it should be a stored table. Its ``long_histories``
+        are counted unless they are passed.
         """
-        long_histories = LargeGroups.of(orders, ["atm_id"])
+        if long_histories is None:
+            long_histories = count_long_histories(orders)
         if not long_histories:
             return cls.uncut(orders)
         blocks = _with_blocks(orders, long_histories, max(before, after))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.sources.store import materialize
+from cashtide.session import small_frame
 
 # Session option: groups up to this many rows are never split.
 SLICE_ROWS_OPTION = "spark.cashtide.sliceRows"
@@ -23,7 +23,7 @@ class LargeGroups:
     """The groups of a table that have more than ``slice_rows`` rows.
 
     ``table`` has their keys and the number of slices each needs, or is None if there are none. As ``slice_rows`` is
-    at least one :data:`MAX_SLICES`-th of all rows, it has fewer than :data:`MAX_SLICES` rows and can be broadcast.
+    at least the mean size of the :data:`MAX_SLICES` largest groups, it has fewer rows than that and can be broadcast.
     """
 
     keys: list[str]
@@ -32,15 +32,15 @@ class LargeGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LargeGroups":
-        """Count the groups. This runs a job that scans the key columns, which must not be null."""
-        sizes = rows.groupBy(*keys).count()
-        total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-        smallest_slice = int(rows.sparkSession.conf.get(SLICE_ROWS_OPTION, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(smallest_slice, math.ceil(total / MAX_SLICES))
-        if largest <= slice_rows:
-            return cls(list(keys), slice_rows, None)
-        large = sizes.filter(f"count > {slice_rows}").selectExpr(*keys, f"ceil(count / {slice_rows}) AS {SLICES}")
-        return cls(list(keys), slice_rows, materialize(large))
+        """Count the groups. This runs one job that scans the key columns, which must not be null."""
+        spark = rows.sparkSession
+        smallest_slice = int(spark.conf.get(SLICE_ROWS_OPTION, str(DEFAULT_SLICE_ROWS)))
+        sizes = rows.groupBy(*keys).count().filter(f"count > {smallest_slice}")
+        largest = sizes.orderBy(F.desc("count")).take(MAX_SLICES)
+        slice_rows = max(smallest_slice, math.ceil(sum(size for *_, size in largest) / MAX_SLICES))
+        large = [(*key, math.ceil(size / slice_rows)) for *key, size in largest if size > slice_rows]
+        schema = sizes.withColumnRenamed("count", SLICES).schema.toDDL()
+        return cls(list(keys), slice_rows, small_frame(spark, large, schema) if large else None)
 
     def __bool__(self) -> bool:
         return self.table is not None

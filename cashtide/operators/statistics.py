@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.numbers import deviation
 from cashtide.functions.sql import literal, named, with_columns
+from cashtide.operators.history import count_long_histories
 from cashtide.operators.medians import with_exact_median, with_sorted_median
 from cashtide.operators.skew import LargeGroups, lookup
 from cashtide.session import concurrently
@@ -47,11 +48,15 @@ class FleetFigures(NamedTuple):
 
 @dataclass(frozen=True)
 class TargetStatistics:
-    """The statistics of one target: a table with a row per ATM, and the fleet's figures for ATMs that it lacks."""
+    """The statistics of one target: a table with a row per ATM, and the fleet's figures for ATMs that it lacks.
+
+    ``long_histories`` were counted on the way, and serve later work on the same history.
+    """
 
     target: str
     per_atm: DataFrame
     fleet: FleetFigures
+    long_histories: LargeGroups | None = None
 
     @classmethod
     def of(cls, history: DataFrame, target: str = "amount") -> "TargetStatistics":
@@ -61,14 +66,15 @@ class TargetStatistics:
     @classmethod
     def of_each(cls, history: DataFrame, targets: Sequence[str]) -> dict[str, "TargetStatistics"]:
         """Compute and store the statistics of several targets in the same scans."""
-        figures = _atm_figures(history, targets, {**_ATM_FIGURES, **_WEEKDAY_MEANS, **_MONTH_MEANS})
+        large = count_long_histories(history)
+        figures = _atm_figures(history, large, targets, {**_ATM_FIGURES, **_WEEKDAY_MEANS, **_MONTH_MEANS})
         per_atm = with_columns(figures, _SEASON_ARRAYS).drop(*_WEEKDAY_MEANS, *_MONTH_MEANS)
         stored, fleet_rows = concurrently(
             history.sparkSession, [partial(materialize, per_atm), _fleet_figures(history, targets).collect]
         )
         fleet = {target: FleetFigures(*values) for target, *values in fleet_rows}
         tables = {target: stored.filter(f"target = {literal(target)}").drop("target") for target in targets}
-        return {target: cls(target, tables[target], fleet.get(target, FleetFigures())) for target in targets}
+        return {target: cls(target, tables[target], fleet.get(target, FleetFigures()), large) for target in targets}
 
     def fallbacks(self) -> dict[str, str]:
         """The statistics that models use, with the fleet's in place of those that a left join did not find."""
@@ -84,7 +90,8 @@ class TargetStatistics:
 
 def describe_targets(history: DataFrame, targets: Sequence[str]) -> DataFrame:
     """One row per ATM and ``target`` of a stored history, with the ATM's statistics next to the fleet's."""
-    both = _atm_figures(history, targets, _ATM_FIGURES).join(F.broadcast(_fleet_figures(history, targets)), "target")
+    per_atm = _atm_figures(history, count_long_histories(history), targets, _ATM_FIGURES)
+    both = per_atm.join(F.broadcast(_fleet_figures(history, targets)), "target")
     return both.selectExpr(
         "atm_id",
         "target",
@@ -148,9 +155,10 @@ def _fleet_figures(history: DataFrame, targets: Sequence[str]) -> DataFrame:
     return figures.withColumnRenamed("median", "fleet_median")
 
 
-def _atm_figures(history: DataFrame, targets: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+def _atm_figures(
+    history: DataFrame, large: LargeGroups, targets: Sequence[str], figures: Mapping[str, str]
+) -> DataFrame:
     keys = ["atm_id", "target"]
-    large = LargeGroups.of(history, ["atm_id"])
     result = with_sorted_median(_values(large.other_rows(history), targets), keys, "value", figures)
     if large:
         result = result.unionByName(with_exact_median(_values(large.rows_of(history), targets), keys, "value", figures))

@@ -32,8 +32,8 @@ def seasonal_mean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the amount model knows at each order: ATM statistics, recent amounts and carried state."""
-    history = materialize(inputs.model_history(spark, data_dir))
-    return examples.base_rows(history, TargetStatistics.of(history))
+    history, amounts = _history_with_statistics(spark, data_dir)
+    return examples.base_rows(history, amounts, amounts.long_histories)
 
 
 def horizon_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def horizon_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 49 features and the target amount for every order and horizon."""
-    history = materialize(inputs.model_history(spark, data_dir))
-    return examples.training_examples(examples.paired_bases(history, TargetStatistics.of(history))).drop("order_count")
+    history, amounts = _history_with_statistics(spark, data_dir)
+    bases = examples.paired_bases(history, amounts, long_histories=amounts.long_histories)
+    return examples.training_examples(bases).drop("order_count")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,9 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = distinct_requests(read_table(spark, data_dir, "forecast_requests"), with_horizon=True)
     rows = examples.scoring_examples(requests, examples.latest_bases(recent, "amount"), TargetStatistics.of(orders))
     return rows.drop("order_count", "known_atm")
+
+
+def _history_with_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TargetStatistics]:
+    orders = inputs.model_orders(spark, data_dir)
+    amounts = TargetStatistics.of(orders)
+    return materialize(features.add_rolling_features(orders, amounts.long_histories)), amounts
