@@ -39,6 +39,8 @@ class PlanningRules:
     stuck_window: int = 15
     stuck_changes: int = 3
     stuck_tolerance: float = 1e-6
+    # Whether a separately given current balance is the last of the balances that are watched.
+    stuck_counts_current: bool = False
     minimum_order: int = 2_000
     carrier_max_value: int = 75_000
     carrier_notes_per_container: int = 2_600
@@ -54,9 +56,9 @@ class PlanningRules:
             raise ValueError(f"cassette settings need one value for each of {DENOMINATIONS}")
 
 
-# Tree budget, learning rate and depth of the named training presets.
+# Tree budget, learning rate and depth of the named training presets, and a patience to match a small budget.
 PRESETS = {
-    "light": {"trees": 10, "learning_rate": 0.6, "depth": 3, "max_cells": 16_384},
+    "light": {"trees": 10, "learning_rate": 0.6, "depth": 3, "patience": 5},
     "fast": {"trees": 1_500, "learning_rate": 0.05, "depth": 6},
     "default": {"trees": 4_000, "learning_rate": 0.03, "depth": 6},
     "deep": {"trees": 6_000, "learning_rate": 0.02, "depth": 8},
@@ -64,6 +66,7 @@ PRESETS = {
 PRODUCTION_PRESETS = ("fast", "default", "deep")
 # What the batch steps train with unless told otherwise. It is affordable on a history of any size.
 STARTING_PRESET = "light"
+MIN_TRIAL_TREES = 10
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,8 @@ class BoostingSettings:
     max_horizon: int = 90
     row_fraction: float = 0.85
     feature_fraction: float = 0.85
-    # If set, the examples are pooled on a grid of at most this many feature combinations before the trees are grown.
-    max_cells: int | None = None
+    # Training ends once this many rounds have followed the one that validated best.
+    patience: int = 100
     validation_share: float = 0.2
     loss: str = "absolute"
     seed: int = 42
@@ -85,6 +88,8 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if not 0 < self.validation_share < 1:
             raise ValueError("the validation share must lie between 0 and 1")
+        if min(self.trees, self.patience) < 1:
+            raise ValueError("the tree budget and the patience must be at least 1")
 
     @classmethod
     def preset(cls, name: str, **overrides: Any) -> "BoostingSettings":
@@ -95,12 +100,13 @@ class BoostingSettings:
         """These settings with the model size of a named preset."""
         if name not in PRESETS:
             raise ValueError(f"unknown preset {name!r}; choose from {', '.join(PRESETS)}")
-        return replace(self, **{"max_cells": None, **PRESETS[name]})
+        return replace(self, **{"patience": BoostingSettings.patience, **PRESETS[name]})
 
     def shortened(self, factor: float) -> "BoostingSettings":
         """A cheaper trial of these settings: ``factor`` times fewer trees, which take longer steps to make up."""
-        rate = min(1.0, self.learning_rate * factor**0.5)
-        return replace(self, trees=max(1, round(self.trees / factor)), learning_rate=rate)
+        trees = min(self.trees, max(MIN_TRIAL_TREES, round(self.trees / factor)))
+        rate = min(1.0, self.learning_rate * (self.trees / trees) ** 0.5)
+        return replace(self, trees=trees, learning_rate=rate, patience=min(self.patience, max(1, trees // 2)))
 
 
 @dataclass(frozen=True)
@@ -126,6 +132,7 @@ class Settings:
     atm_settings_path: str | None = None
     pending_orders_path: str | None = None
     delivery_rounds_path: str | None = None
+    current_balances_path: str | None = None
     keep_snapshots: bool = False
     csv_copies: bool = False
     folds: int = 3

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial, reduce
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cashtide.config import BoostingSettings
 from cashtide.errors import NotFittedError, SchemaError
-from cashtide.functions.metrics import mean_absolute_error
 from cashtide.functions.notes import each_denomination
 from cashtide.functions.sql import literal, named, with_columns
 from cashtide.operators.examples import (
@@ -26,38 +24,21 @@ from cashtide.operators.examples import (
     scoring_examples,
     training_examples,
 )
-from cashtide.operators.learner import Encoding, train
-from cashtide.operators.skew import before_fan_out
+from cashtide.operators.learner import Encoding, TrainingReport, best_rounds, train
+from cashtide.operators.skew import LargeGroups, before_fan_out
 from cashtide.operators.statistics import FleetFigures, TargetStatistics, target_constants
 from cashtide.schema import CONSUMPTION, DENOMINATIONS
 from cashtide.session import concurrently, small_frame
-from cashtide.sources.store import Store, materialize
+from cashtide.sources.store import Store, materialize, scratch_scope
 
 # The fewest and the most examples that a training task should have.
 EXAMPLES_PER_TASK = (50_000, 2_000_000)
 
 
-class TrainingReport(NamedTuple):
-    """The size of a training run, and mean absolute errors on its validation examples.
-
-    They are those of the model, of the simple forecast that its trees correct, of the ATM's mean, and of the mean
-    training target.
-    """
-
-    n_examples: int
-    n_validation: int
-    n_features: int
-    tree_budget: int
-    trees_kept: int
-    validation_mae: float
-    anchor_mae: float
-    atm_mean_mae: float
-    flat_mae: float
-
-
 class _Model(NamedTuple):
-    trees: GBTRegressionModel
+    trees: GBTRegressionModel | None
     encoding: Encoding
+    report: TrainingReport
     statistics: TargetStatistics
     bases: DataFrame
 
@@ -69,8 +50,6 @@ class BoostedForecaster:
         self.settings = settings
         self.target = target
         self._fitted: _Model | None = None
-        self._examples: DataFrame | None = None
-        self._report: TrainingReport | None = None
 
     @property
     def fleet(self) -> FleetFigures:
@@ -80,17 +59,18 @@ class BoostedForecaster:
     def fit(
         self, history: DataFrame, validation: DataFrame | None = None, statistics: TargetStatistics | None = None
     ) -> "BoostedForecaster":
-        """Train on a stored, enriched history. Trees are added until the validation error stops falling.
+        """Train on all pairs of orders of a stored, enriched history. Without any, the ATM's median is forecast.
 
         The examples of separate ``validation`` orders validate if given, and otherwise those with the latest target
         dates. ``statistics`` of the history can be passed if they are already known.
         """
         statistics = statistics or TargetStatistics.of(history, self.target)
         horizons = horizons_up_to(self.settings.max_horizon)
-        examples = _stored_examples(history, statistics, horizons)
-        held_out = None if validation is None else _stored_examples(validation, statistics, horizons)
-        trees, encoding, self._examples = train(examples, held_out, statistics.fleet.mean, self.settings)
-        self._fitted, self._report = _Model(trees, encoding, statistics, latest_bases(history, self.target)), None
+        with scratch_scope():
+            examples = _stored_examples(history, statistics, horizons, statistics.long_histories)
+            held_out = None if validation is None else _stored_examples(validation, statistics, horizons)
+            trained = train(examples, held_out, statistics.fleet.mean, self.settings)
+        self._fitted = _Model(*trained, statistics, latest_bases(history, self.target))
         return self
 
     def predict(self, requests: DataFrame, context: DataFrame | None = None) -> DataFrame:
@@ -131,50 +111,39 @@ class BoostedForecaster:
         return self._scored(examples).select("order_id", "atm_id", "horizon", "target_date", "target", "prediction")
 
     def report(self) -> TrainingReport:
-        """How training went. The first call on a freshly fitted model scores the validation examples."""
-        model = self._model
-        if self._report is None:
-            totals = self._examples.selectExpr("count(*)", "count_if(validates)", "avg(IF(validates, NULL, target))")
-            n_examples, n_validation, mean_target = totals.first()
-            rivals = ("prediction", model.encoding.anchor, "atm_mean", literal(mean_target))
-            scored = self._scored(self._examples.filter("validates"))
-            errors = scored.selectExpr(*(mean_absolute_error("target", rival) for rival in rivals)).first()
-            sizes = (n_examples, n_validation, len(FEATURES), self.settings.trees, model.trees.getNumTrees)
-            self._report = TrainingReport(*sizes, *errors)
-        return self._report
+        """How training went."""
+        return self._model.report
+
+    def rounds(self) -> DataFrame:
+        """One row per round of training: its validation error, the best round so far, and whether its tree is kept."""
+        report = self.report()
+        progress = enumerate(zip(report.round_maes, best_rounds(report.round_maes), strict=True), start=1)
+        rows = [(number, error, best, number <= report.trees_kept) for number, (error, best) in progress]
+        schema = "round_no int, validation_mae double, best_round int, kept boolean"
+        return small_frame(self._model.bases.sparkSession, rows, schema)
 
     def feature_importance(self) -> DataFrame:
-        """Each feature's share, in percent, of what the model gains over a flat forecast, with its rank.
+        """Each feature's share, in percent, of the impurity that the trees' splits remove, with its rank.
 
-        The gain comes in three steps. Knowing the ATM's size is credited to ``atm_mean``, the step from there to the
-        anchor forecast to the anchor, and the trees' gain to the features by how much their splits reduce impurity.
+        A model without a single split relies on its anchor alone.
         """
-        model, report = self._model, self.report()
-        steps = (report.flat_mae, report.atm_mean_mae, report.anchor_mae, report.validation_mae)
-        errors = [error or 0.0 for error in steps]
-        size_gain, anchor_gain, tree_gain = (before - after for before, after in pairwise(accumulate(errors, min)))
-        gains = {**dict.fromkeys(FEATURES, 0.0), "atm_mean": size_gain, model.encoding.anchor: anchor_gain}
-        for name, share in zip(model.encoding.features, model.trees.featureImportances.toArray(), strict=True):
-            gains[name] += tree_gain * float(share)
-        if not any(gains.values()):
-            gains["atm_mean"] = 1.0
-        importance = {name: 100 * gain / sum(gains.values()) for name, gain in gains.items()}
-        ranked = sorted(importance, key=lambda name: (-importance[name], name))
-        rows = [(name, importance[name], rank) for rank, name in enumerate(ranked, start=1)]
+        model = self._model
+        shares = model.trees.featureImportances.toArray().tolist() if model.trees else []
+        gains = dict(zip(FEATURES, shares, strict=True)) if any(shares) else {model.encoding.anchor: 1.0}
+        ranked = sorted(FEATURES, key=lambda name: (-gains.get(name, 0.0), name))
+        rows = [(name, 100 * gains.get(name, 0.0), rank) for rank, name in enumerate(ranked, start=1)]
         return small_frame(model.bases.sparkSession, rows, "feature string, importance double, importance_rank int")
 
     def save(self, store: Store, name: str) -> None:
         """Store the trees with all that forecasting needs: features, statistics, last orders and settings."""
         model = self._model
-        concurrently(
-            store.spark,
-            [
-                partial(model.trees.write().overwrite().save, store.path(f"{name}/trees")),
-                partial(store.write, f"{name}/statistics", model.statistics.per_atm),
-                partial(store.write, f"{name}/last_orders", model.bases),
-                self.report,
-            ],
-        )
+        writes = [
+            partial(store.write, f"{name}/statistics", model.statistics.per_atm),
+            partial(store.write, f"{name}/last_orders", model.bases),
+        ]
+        if model.trees:
+            writes.append(partial(model.trees.write().overwrite().save, store.path(f"{name}/trees")))
+        concurrently(store.spark, writes)
         description = {
             "target": self.target,
             "features": FEATURES,
@@ -192,14 +161,14 @@ class BoostedForecaster:
         if description["features"] != FEATURES:
             raise SchemaError(f"model {name!r} was trained on other features; train it again")
         forecaster = cls(BoostingSettings(**description["settings"]), description["target"])
-        fleet = FleetFigures(**description["fleet"])
+        fleet, report = FleetFigures(**description["fleet"]), TrainingReport(**description["training"])
         forecaster._fitted = _Model(
-            GBTRegressionModel.load(store.path(f"{name}/trees")),
+            GBTRegressionModel.load(store.path(f"{name}/trees")) if report.trees_kept else None,
             Encoding(**description["encoding"]),
+            report,
             TargetStatistics(forecaster.target, store.read(f"{name}/statistics"), fleet),
             store.read(f"{name}/last_orders"),
         )
-        forecaster._report = TrainingReport(**description["training"])
         return forecaster
 
     @property
@@ -210,6 +179,8 @@ class BoostedForecaster:
 
     def _scored(self, examples: DataFrame) -> DataFrame:
         trees, encoding = self._model.trees, self._model.encoding
+        if trees is None:
+            return with_columns(examples, {"correction": "0D"}, {"prediction": encoding.forecast})
         return with_columns(trees.transform(encoding.with_vectors(examples)), {"prediction": encoding.forecast})
 
 
@@ -268,7 +239,9 @@ class ConsumptionForecaster:
         return reduce(DataFrame.union, parts)
 
 
-def _stored_examples(history: DataFrame, statistics: TargetStatistics, horizons: Sequence[int]) -> DataFrame:
+def _stored_examples(
+    history: DataFrame, statistics: TargetStatistics, horizons: Sequence[int], long_histories: LargeGroups | None = None
+) -> DataFrame:
     """The examples of a history, read from stored base orders in even parts: one per core, if their size allows.
 
     The learner goes over the examples many times and aligns its residuals with them by position. Read from files, a
@@ -277,5 +250,5 @@ def _stored_examples(history: DataFrame, statistics: TargetStatistics, horizons:
     examples = history.count() * len(horizons)
     most, fewest = (math.ceil(examples / size) for size in EXAMPLES_PER_TASK)
     parts = max(1, fewest, min(most, history.sparkSession.sparkContext.defaultParallelism))
-    bases = paired_bases(history, statistics, horizons).repartition(parts, "order_id")
+    bases = paired_bases(history, statistics, horizons, long_histories).repartition(parts, "order_id")
     return training_examples(materialize(bases.sortWithinPartitions("atm_id", "order_id")))

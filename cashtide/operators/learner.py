@@ -1,18 +1,17 @@
 """Training gradient-boosted trees on examples, with Spark MLlib."""
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.config import BoostingSettings
-from cashtide.errors import ShortHistoryError
+from cashtide.functions.metrics import mean_absolute_error
 from cashtide.functions.sql import literal, named, with_columns, with_vector
-from cashtide.operators import pooling
 from cashtide.operators.examples import FEATURES, SHORT_TERM
 
 # Simple forecasts that the trees may start from; the one with the lowest error one order ahead is taken.
@@ -20,23 +19,12 @@ ANCHORS = ("atm_median", "rolling_mean_10cmd", "last_amount")
 # Features in the target's own unit. The trees see them per unit of ATM size, and the levels relative to the anchor.
 LEVELS = ("atm_median", "last_amount", "prev_amount", "rolling_mean_5cmd", "rolling_mean_10cmd")
 SPREADS = ("atm_std", "rolling_std_5cmd", "recent_trend")
-# Features that tell the time of year.
-SEASON = (
-    "target_month",
-    "target_quarter",
-    "target_day_of_year",
-    "target_month_sin",
-    "target_month_cos",
-    "target_day_of_year_sin",
-    "target_day_of_year_cos",
-    "atm_month_mean",
-)
 
 # How many orders it takes for an ATM's own mean to weigh as much as the fleet's in the encoding of its identity.
 ENCODING_PRIOR_ORDERS = 10
-MIN_EXAMPLES = 50
 MIN_LEAF_SHARE = 0.001
-PILOT_EXAMPLES = 40_000
+# The examples of one target date are dealt into lots, so that the validation share can end within a day.
+_LOT = "pmod(xxhash64(order_id, horizon), 40)"
 
 
 @dataclass(frozen=True)
@@ -47,19 +35,11 @@ class Encoding:
     rate. So the trees learn a correction to an ``anchor`` forecast, in a unit that is the ATM's size times the
     ``typical`` relative correction at that horizon; the last of those serves all longer horizons. Weighting by the
     unit keeps the loss the plain absolute error.
-
-    With a ``grid``, the trees see only the features named there, each as the number of its edges that it exceeds.
     """
 
     fleet_mean: float
     anchor: str
     typical: Sequence[float] = (1.0,)
-    grid: Mapping[str, Sequence[float]] | None = None
-
-    @property
-    def features(self) -> list[str]:
-        """The features that the trees see."""
-        return list(self.grid or FEATURES)
 
     @property
     def correction(self) -> str:
@@ -76,35 +56,30 @@ class Encoding:
         return with_vector(examples, self._values().values())
 
     def labelled(self, examples: DataFrame) -> DataFrame:
-        """The encoded features under their own names, with ``validates``, ``label`` and ``weight``."""
-        labels = {"label": self.correction, "weight": f"{self._unit} / {literal(self._fleet_size)}"}
-        return examples.select(*named(self._values()), "validates", *named(labels))
+        """Add ``features``, ``label`` and ``weight``."""
+        labels = {"label": self.correction, "weight": f"{self._unit} / {literal(self.fleet_size)}"}
+        return with_columns(self.with_vectors(examples), labels)
 
     def _values(self) -> dict[str, str]:
         # The ATM is a category with as many values as the fleet has machines, which no tree can split on directly.
         # It is encoded by its mean target, shrunk towards the fleet's.
         prior = literal(ENCODING_PRIOR_ORDERS * self.fleet_mean)
-        values = {
+        return {
             **{name: f"double({name})" for name in FEATURES},
             "atm_id": f"(order_count * atm_mean + {prior}) / (order_count + {ENCODING_PRIOR_ORDERS})",
             **{name: f"({name} - {self.anchor}) / {self._size}" for name in LEVELS},
             **{name: f"{name} / {self._size}" for name in (self.anchor, *SPREADS)},
         }
-        if self.grid is None:
-            return values
-        return {
-            name: " + ".join(f"int({values[name]} > {literal(edge)})" for edge in edges)
-            for name, edges in self.grid.items()
-        }
 
     @property
-    def _fleet_size(self) -> float:
+    def fleet_size(self) -> float:
+        """What a weight of 1 stands for, in the target's unit."""
         return abs(self.fleet_mean) or 1.0
 
     @property
     def _size(self) -> str:
         """The ATM's size, kept away from 0."""
-        return f"(abs(atm_mean) + {literal(0.05 * self._fleet_size)})"
+        return f"(abs(atm_mean) + {literal(0.05 * self.fleet_size)})"
 
     @property
     def _unit(self) -> str:
@@ -112,82 +87,133 @@ class Encoding:
         return f"({self._size} * {typical})"
 
 
+class TrainingReport(NamedTuple):
+    """The size of a training run, and mean absolute errors on its validation examples, if it had any.
+
+    ``round_maes`` has the error after each round until training ended. ``anchor_mae`` is that of the simple forecast
+    that the trees correct, and ``flat_mae`` that of the mean training target.
+    """
+
+    n_examples: int
+    n_validation: int
+    n_features: int
+    trees_kept: int
+    round_maes: Sequence[float]
+    anchor_mae: float | None = None
+    flat_mae: float | None = None
+
+    @property
+    def validation_mae(self) -> float | None:
+        """The error of the trees that were kept."""
+        return min(self.round_maes, default=None)
+
+
 def train(
     examples: DataFrame, held_out: DataFrame | None, fleet_mean: float, settings: BoostingSettings
-) -> tuple[GBTRegressionModel, Encoding, DataFrame]:
-    """Add trees until the validation error stops falling or the budget ends, and keep the best number of them.
+) -> tuple[GBTRegressionModel | None, Encoding, TrainingReport]:
+    """Add trees until the patience or the budget runs out, and keep them up to the round that validated best.
 
-    The ``held_out`` examples validate or, without any, those with the latest target dates. Returns the trees, their
-    encoding, and all examples with the flag ``validates``.
+    The ``held_out`` examples validate or, without any, those with the latest target dates. If none are left to
+    validate, the whole budget is kept. Without examples there are no trees, and the anchor is the forecast.
     """
-    profile = _profile(examples, fleet_mean)
-    if (count := profile.examples.sum()) < MIN_EXAMPLES:
-        raise ShortHistoryError(f"training needs {MIN_EXAMPLES} pairs of orders, but there are {count}")
+    by_horizon, by_lot = _profile(examples, fleet_mean)
+    if by_lot.empty:
+        return None, Encoding(fleet_mean, ANCHORS[0]), TrainingReport(0, 0, 0, 0, [])
     if held_out is None:
-        examples = with_columns(examples, {"validates": _latest_share(profile, settings.validation_share)})
+        validates, training = _latest_share(by_lot, settings.validation_share)
+        examples, held_out = examples.filter(f"NOT ({validates})"), examples.filter(validates)
     else:
-        examples = with_columns(examples, {"validates": "false"}).union(with_columns(held_out, {"validates": "true"}))
-
-    encoding = _best_encoding(profile, fleet_mean)
-    if settings.max_cells:
-        encoding = _with_grid(encoding, examples, profile, settings)
-        rows = pooling.pool(encoding.labelled(examples), pooling.cell_count(encoding.grid))
+        training = by_lot
+    encoding = _best_encoding(by_horizon, fleet_mean)
+    examples, held_out = encoding.labelled(examples), encoding.labelled(held_out)
+
+    n_training = int(training.examples.sum())
+    rivals = (encoding.anchor, literal(float(training.targets.sum()) / n_training))
+    figures = held_out.selectExpr("count(*)", "avg(weight)", *(mean_absolute_error("target", each) for each in rivals))
+    n_validation, mean_weight, *rival_maes = figures.first()
+    if n_validation:
+        trees, losses = _grow_patiently(examples, held_out, settings)
     else:
-        rows = encoding.labelled(examples)
-    learner = GBTRegressor(
-        maxIter=settings.trees,
+        trees, losses = _learner(settings, settings.trees).fit(examples), []
+    maes = [loss * mean_weight * encoding.fleet_size for loss in losses]
+    sizes = (n_training + n_validation, n_validation, trees.numFeatures, trees.getNumTrees)
+    return trees, encoding, TrainingReport(*sizes, maes, *rival_maes)
+
+
+def best_rounds(errors: Sequence[float]) -> list[int]:
+    """After each round, counted from 1: the round so far with the lowest error, the earliest on ties."""
+    return [number for _, number in accumulate(((error, n) for n, error in enumerate(errors, start=1)), min)]
+
+
+def last_round(errors: Sequence[float], patience: int) -> int | None:
+    """The round in which ``patience`` rounds have followed the best one, if that happens."""
+    return next((n for n, best in enumerate(best_rounds(errors), start=1) if n - best >= patience), None)
+
+
+def _grow_patiently(
+    examples: DataFrame, held_out: DataFrame, settings: BoostingSettings
+) -> tuple[GBTRegressionModel, list[float]]:
+    """The trees up to the best round, and the weighted validation loss of each round until the end.
+
+    MLlib gives up at the first tree that does not help and cannot resume a model. So it grows a fixed number of trees,
+    which is doubled for as long as the patience outlasts it.
+    """
+    rounds = min(settings.trees, 4 * settings.patience)
+    while True:
+        trees = _learner(settings, rounds).fit(examples)
+        losses = list(trees.evaluateEachIteration(held_out, "absolute"))
+        end = last_round(losses, settings.patience)
+        if end or rounds == settings.trees:
+            return _first_trees(examples.sparkSession, trees, best_rounds(losses[:end])[-1]), losses[:end]
+        rounds = min(settings.trees, 2 * rounds)
+
+
+def _learner(settings: BoostingSettings, rounds: int) -> GBTRegressor:
+    return GBTRegressor(
+        maxIter=rounds,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
-        # A pool stands for many examples, so leaving one out would drop a whole kind of example.
-        subsamplingRate=1.0 if settings.max_cells else settings.row_fraction,
+        subsamplingRate=settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         lossType=settings.loss,
         seed=settings.seed,
         minWeightFractionPerNode=MIN_LEAF_SHARE,
-        validationIndicatorCol="validates",
-        validationTol=0.0,
         weightCol="weight",
         predictionCol="correction",
     )
-    return learner.fit(with_vector(rows, encoding.features)), encoding, examples
 
 
-def _profile(examples: DataFrame, fleet_mean: float) -> pd.DataFrame:
-    """The number of examples and how far off each anchor is, in at most 15 rows per calendar day."""
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model of the first trees. MLlib offers the constructor for that on the JVM only."""
+    whole, make = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    cut = make(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures())
+    return GBTRegressionModel(cut).setPredictionCol(model.getPredictionCol())
+
+
+def _profile(examples: DataFrame, fleet_mean: float) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Sums over the examples in one pass: by horizon, and by lot of each calendar day."""
     figures = {
         "examples": "count(*)",
+        "targets": "sum(target)",
         **{f"error_{anchor}": f"sum(abs(target - {anchor}))" for anchor in ANCHORS},
         **{f"correction_{anchor}": f"sum(abs({Encoding(fleet_mean, anchor).correction}))" for anchor in ANCHORS},
     }
-    groups = examples.groupBy("target_date", F.expr(f"least(horizon, {SHORT_TERM + 1}) AS horizon"))
-    return groups.agg(*named(figures)).toArrow().to_pandas()
+    marked = with_columns(examples, {"reach": f"least(horizon, {SHORT_TERM + 1})", "lot": _LOT})
+    groups = marked.groupingSets([["reach"], ["target_date", "lot"]], "reach", "target_date", "lot")
+    sums = groups.agg(*named(figures)).toArrow().to_pandas()
+    return sums.dropna(subset="reach").sort_values("reach"), sums.dropna(subset="lot")
 
 
-def _best_encoding(profile: pd.DataFrame, fleet_mean: float) -> Encoding:
-    by_horizon = profile.groupby("horizon").sum(numeric_only=True)
-    anchor = min(ANCHORS, key=lambda name: by_horizon.loc[1, f"error_{name}"])
+def _best_encoding(by_horizon: pd.DataFrame, fleet_mean: float) -> Encoding:
+    anchor = min(ANCHORS, key=lambda name: by_horizon[f"error_{name}"].iloc[0])
     typical = by_horizon[f"correction_{anchor}"] / by_horizon.examples
     # Three digits do for a scale, and keep the order of summation out of the model.
     return Encoding(fleet_mean, anchor, [max(float(f"{value:.3g}"), 1e-6) for value in typical])
 
 
-def _latest_share(profile: pd.DataFrame, share: float) -> str:
-    """The condition for the latest ``share`` of the examples. The day on which the share runs out is split by hash."""
-    per_day = profile.groupby("target_date").examples.sum().sort_index(ascending=False)
-    surplus = per_day.cumsum() - share * per_day.sum()
-    day = (surplus >= 0).idxmax()
-    drawn = f"pmod(xxhash64(order_id, horizon), {per_day[day]}) >= {round(surplus[day])}"
-    return f"target_date > {literal(day)} OR target_date = {literal(day)} AND {drawn}"
-
-
-def _with_grid(encoding: Encoding, examples: DataFrame, profile: pd.DataFrame, settings: BoostingSettings) -> Encoding:
-    """Choose the grid from a sample of the training examples; what is learned on it comes from all of them.
-
-    Less than a year of history has not seen the season that it will forecast, so there the time of year is left out.
-    """
-    has_all_seasons = len({day.month for day in profile.target_date}) == 12
-    offered = [name for name in FEATURES if has_all_seasons or name not in SEASON]
-    stride = math.ceil(profile.examples.sum() / PILOT_EXAMPLES)
-    sample = examples.filter(f"NOT validates AND pmod(xxhash64(horizon, order_id), {stride}) = 0")
-    grid = pooling.choose_grid(encoding.labelled(sample), offered, settings.max_cells, settings.seed)
-    return replace(encoding, grid=grid)
+def _latest_share(by_lot: pd.DataFrame, share: float) -> tuple[str, pd.DataFrame]:
+    """The condition for the latest ``share`` of the examples, and the lots before them, of which there is always one."""
+    lots = by_lot.sort_values(["target_date", "lot"])
+    training = lots[lots.examples.cumsum() - lots.examples < (1 - share) * lots.examples.sum()]
+    day, lot = literal(training.target_date.iloc[-1]), int(training.lot.iloc[-1])
+    return f"target_date > {day} OR target_date = {day} AND {_LOT} > {lot}", training

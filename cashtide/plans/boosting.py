@@ -14,7 +14,7 @@ from cashtide.operators.examples import SHORT_TERM
 from cashtide.operators.features import add_raw_consumption
 from cashtide.operators.forecasts import distinct_requests
 from cashtide.operators.splits import TEST_SHARE, OrderDays
-from cashtide.plans.outputs import ENRICHED, report
+from cashtide.plans.outputs import ENRICHED, report, write_all
 from cashtide.schema import CONSUMPTION, require_columns
 from cashtide.session import concurrently
 from cashtide.sources.store import Store, materialize
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 AMOUNT_MODEL = "models/amount"
 BACKTEST_MODEL = "models/amount_backtest"
+HORIZON_ERRORS = "boosting/horizons"
+OVERALL_ERRORS = "boosting/overall"
+TOP_FEATURES = "boosting/top_features"
 
 
 def train_amount_model(
@@ -31,7 +34,8 @@ def train_amount_model(
     """Fit the amount model on all orders and store it."""
     model = BoostedForecaster(settings).fit(store.read(ENRICHED), validation)
     model.save(store, AMOUNT_MODEL)
-    log.info("amount model stored: %s", model.report())
+    run = model.report()
+    log.info("amount model stored as of its best round, %d, with an error of %s", run.trees_kept, run.validation_mae)
     return model
 
 
@@ -50,20 +54,23 @@ def train_consumption_models(history: DataFrame, settings: BoostingSettings) ->
 
 
 def backtest_amount_model(store: Store, settings: BoostingSettings, test_share: float = TEST_SHARE) -> DataFrame:
-    """Fit the amount model on the earlier dates, and store it together with its errors by horizon on the later ones."""
+    """Fit the amount model on the earlier dates, and return its errors by horizon on the later ones.
+
+    The model is stored, and so are those errors, the overall errors and the five most important features.
+    """
     history = store.read(ENRICHED)
     train, test = OrderDays.of(history).ratio(test_share).sides(history)
     model = BoostedForecaster(settings).fit(train)
-    errors, _ = concurrently(
-        store.spark,
-        [
-            lambda: store.write("boosting/horizons", boosted_evaluation.errors_by_horizon(model, test)),
-            partial(model.save, store, BACKTEST_MODEL),
-        ],
-    )
-    report("overall test errors", boosted_evaluation.overall_errors(model, test))
-    report("most important features", model.feature_importance().filter("importance_rank <= 5"))
-    return errors
+    results = {
+        HORIZON_ERRORS: boosted_evaluation.errors_by_horizon(model, test),
+        OVERALL_ERRORS: boosted_evaluation.overall_errors(model, test),
+        TOP_FEATURES: model.feature_importance().filter("importance_rank <= 5"),
+    }
+    writes = [partial(write_all, store, results), partial(model.save, store, BACKTEST_MODEL)]
+    stored, _ = concurrently(store.spark, writes)
+    report("overall test errors", stored[OVERALL_ERRORS])
+    report("most important features", stored[TOP_FEATURES].orderBy("importance_rank"))
+    return stored[HORIZON_ERRORS]
 
 
 def cross_validate_amount_model(store: Store, settings: BoostingSettings, folds: int = 3) -> DataFrame:

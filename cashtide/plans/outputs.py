@@ -24,10 +24,9 @@ REPORT_LINES = 50
 
 
 def report(title: str, summary: DataFrame) -> None:
-    """Write a summary of a few rows to the log. It is not computed unless the log takes information."""
-    if log.isEnabledFor(logging.INFO):
-        for row in summary.take(REPORT_LINES):
-            log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    """Write a summary of a few rows to the log."""
+    for row in summary.take(REPORT_LINES):
+        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
 
 
 def write_all(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

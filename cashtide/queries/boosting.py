@@ -1,8 +1,10 @@
 """Training, backtesting and forecasting with the boosted models. Each query trains its own, with the light preset."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtide.config import PRODUCTION_PRESETS, BoostingSettings, Settings
 from cashtide.operators.boosted_evaluation import held_out_forecasts
@@ -17,21 +19,35 @@ from cashtide.sources.store import Store, materialize
 from cashtide.sources.tables import read_table, table_path
 
 LIGHT = BoostingSettings.preset("light")
-# The production presets at a 150th of their budgets (10, 27 and 40 trees), for the horizon that folds are scored at.
-PRESET_TRIALS = {
-    name: BoostingSettings.preset(name, max_horizon=1, max_cells=LIGHT.max_cells).shortened(150)
-    for name in PRODUCTION_PRESETS
-}
+# The production presets with 10, 13 and 20 trees.
+PRESET_TRIALS = {name: BoostingSettings.preset(name).shortened(300) for name in PRODUCTION_PRESETS}
+# Enough trees for the patience to have a say.
+PATIENT = replace(LIGHT, trees=20)
 
 
 def boosted_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the training of the stored amount model: its size, the trees kept and its validation error."""
-    report = boosting.train_amount_model(_store(spark, data_dir), LIGHT).report()
+    run = boosting.train_amount_model(_store(spark, data_dir), LIGHT).report()
+    sizes = (run.n_examples, run.n_validation, run.n_features, LIGHT.trees, run.trees_kept)
     schema = (
         "n_examples bigint, n_validation bigint, n_features int, tree_budget int, trees_kept int, "
-        "validation_mae double, anchor_mae double, atm_mean_mae double, flat_mae double"
+        "validation_mae double, flat_mae double"
+    )
+    return small_frame(spark, [(*sizes, run.validation_mae, run.flat_mae)], schema)
+
+
+def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation error of the stored amount model after each round, until the patience or the budget ran out."""
+    model = boosting.train_amount_model(_store(spark, data_dir), PATIENT)
+    run = model.report()
+    return model.rounds().select(
+        "*",
+        F.lit(PATIENT.patience).alias("patience"),
+        F.lit(PATIENT.trees).alias("tree_budget"),
+        F.lit(run.n_examples).cast("bigint").alias("n_examples"),
+        F.lit(run.n_validation).cast("bigint").alias("n_validation"),
+        F.lit(run.flat_mae).cast("double").alias("flat_mae"),
     )
-    return small_frame(spark, [report], schema).drop("anchor_mae", "atm_mean_mae")
 
 
 def boosted_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

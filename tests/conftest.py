@@ -47,7 +47,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(autouse=True)
 def quiet_log(caplog) -> None:
-    """Undoes the command line's raising of the log level, which would make later jobs compute their reports."""
+    """Undoes the command line's raising of the log level."""
     caplog.set_level(logging.WARNING, "cashtide")
 
 

@@ -7,15 +7,15 @@ from functools import partial
 import pytest
 
 from cashtide.config import BoostingSettings
-from cashtide.errors import NotFittedError, SchemaError, ShortHistoryError
+from cashtide.errors import NotFittedError, SchemaError
 from cashtide.functions.sql import with_columns
-from cashtide.operators import baselines, cassettes, evaluation, pooling
+from cashtide.operators import baselines, cassettes, evaluation, learner
 from cashtide.operators.boosted_evaluation import overall_errors
 from cashtide.operators.boosting import BoostedForecaster, ConsumptionForecaster
 from cashtide.operators.examples import FEATURES
 from cashtide.operators.replenishment import PlanDays, PlanningInputs, plan_orders
 from cashtide.operators.splits import OrderDays
-from cashtide.plans.boosting import backtest_consumption_models, benchmark_consumption_models
+from cashtide.plans import boosting as jobs
 from cashtide.plans.outputs import ENRICHED
 from cashtide.queries import baselines_sql, boosting, features_sql, inputs, model_inputs_sql, planning, reports_sql
 from cashtide.queries.boosting import LIGHT
@@ -33,6 +33,7 @@ QUERIES = [
     boosting.boosted_dmq_table,
     boosting.boosted_cross_validation,
     boosting.boosted_training,
+    boosting.boosted_early_stopping,
     boosting.boosted_backtest,
     boosting.boosted_request_forecasts,
     boosting.boosted_batch_forecasts,
@@ -101,9 +102,9 @@ def test_a_path_ends_at_the_reach_of_the_model(spark, model):
     assert sorted(path.select("horizon", "target_date").collect()) == [(n + 1, day(200 + n)) for n in range(90)]
 
 
-def test_separate_orders_can_validate_and_all_features_can_train(planted, split):
+def test_separate_orders_can_validate(planted, split):
     train, test = split.sides(planted)
-    report = BoostedForecaster(replace(LIGHT, max_horizon=1, max_cells=None)).fit(train, validation=test).report()
+    report = BoostedForecaster(replace(LIGHT, max_horizon=1)).fit(train, validation=test).report()
     assert (report.n_examples, report.n_validation) == (20 * 198, 20 * 39)
     assert report.validation_mae < report.anchor_mae < report.flat_mae
 
@@ -114,21 +115,67 @@ def test_a_fifth_validates_even_if_all_orders_share_one_day(spark):
     assert 0.15 < report.n_validation / report.n_examples < 0.25
 
 
-def test_pools_keep_all_the_weight_and_their_number_is_bounded(spark):
-    rows = spark.range(200_000).selectExpr(
-        "hash(id) / 2e9 AS signal",
-        "hash(id, 1) / 2e9 AS noise",
-        "1D AS fixed",
-        "2 * signal AS label",
-        "1D + id % 3 AS weight",
+@pytest.mark.parametrize(
+    ("signal", "atms", "feature"),
+    [
+        ("month(order_date) % 2 = 0", 600, "atm_month_mean"),
+        ("weekday(order_date) IN (1, 3, 5)", 20, "atm_weekday_mean"),
+        ("lag(evenement_en_cours) OVER (PARTITION BY atm_id ORDER BY order_id) = 1", 20, "evenement_en_cours"),
+    ],
+    ids=["seasonal", "weekly", "carried"],
+)
+def test_the_ranking_follows_a_signal_wherever_it_is_planted_in_under_a_year(planted, signal, atms, feature):
+    orders = with_columns(
+        planted,
+        {"atm_id": f"pmod(xxhash64(order_id), {atms})", "evenement_en_cours": "pmod(hash(order_id, 7), 2)"},
+        {"amount": f"IF({signal}, 2000D, 1000D) + pmod(hash(order_id), 50)"},
     )
-    grid = pooling.choose_grid(rows.filter("id < 5000"), ["noise", "fixed", "signal"], max_cells=32, seed=1)
-    assert {name: len(edges) + 1 for name, edges in grid.items()} == {"signal": 16, "noise": 2}
-    bins = [f"{' + '.join(f'int({name} > {edge})' for edge in edges)} AS {name}" for name, edges in grid.items()]
-    pools = pooling.pool(rows.selectExpr(*bins, "label", "weight"), 32)
-    totals = ["sum(weight)", "sum(weight * label)"]
-    assert pools.count() <= 32 * 25
-    assert tuple(pools.selectExpr(*totals).first()) == pytest.approx(tuple(rows.selectExpr(*totals).first()), abs=0.5)
+    fitted = BoostedForecaster(replace(LIGHT, max_horizon=1, trees=3, feature_fraction=1)).fit(materialize(orders))
+    first = fitted.feature_importance().filter("importance_rank = 1").first()
+    assert first.feature == feature and first.importance > 30
+    assert fitted.report().validation_mae < fitted.report().anchor_mae / 3
+
+
+def test_patience_counts_from_the_earliest_best_round():
+    errors = [5, 4, 4, 6, 3, 3, 7, 8, 1]
+    assert learner.best_rounds(errors) == [1, 2, 2, 2, 5, 5, 5, 5, 9]
+    assert [learner.last_round(errors, patience) for patience in (1, 2, 3, 4)] == [3, 4, 8, None]
+
+
+def test_training_on_noise_stops_when_the_patience_ends_and_stores_the_best_trees(planted, split, store):
+    noise = materialize(with_columns(planted, {"amount": "1000D + pmod(hash(order_id), 500)"}))
+    train, test = split.sides(noise)
+    fitted = BoostedForecaster(replace(LIGHT, max_horizon=1, trees=200, patience=2)).fit(train, validation=test)
+    fitted.save(store, "model")
+    report = fitted.report()
+    assert len(report.round_maes) == report.trees_kept + 2 < 200
+    pairs = BoostedForecaster.load(store, "model").predict_pairs(test, [1])
+    assert pairs.selectExpr("avg(abs(target - prediction))").first()[0] == pytest.approx(report.validation_mae)
+
+
+def test_a_tiny_history_gives_all_three_folds(spark, store):
+    orders = spark.range(3 * 8).selectExpr(
+        "id AS order_id", "id % 3 AS atm_id", "DATE '2026-01-01' + int(id div 3) AS order_date", "100D * atm_id amount"
+    )
+    store.write(ENRICHED, orders)
+    scores = jobs.cross_validate_amount_model(store, replace(LIGHT, trees=2)).orderBy("fold").collect()
+    assert [(row.fold, row.n_train, row.mae < row.flat_mae) for row in scores] == [(n, 6 * n, True) for n in (1, 2, 3)]
+
+
+def test_without_any_pair_of_orders_the_median_is_forecast(spark, store):
+    BoostedForecaster(LIGHT).fit(history(spark, amount=[5])).save(store, "model")
+    loaded = BoostedForecaster.load(store, "model")
+    requests = frame(spark, [{"atm_id": atm, "target_date": day(3)} for atm in (1, 99)])
+    assert column(loaded.predict(requests), "prediction", by="atm_id") == [5, 5]
+    assert loaded.feature_importance().first() == ("atm_median", 100, 1)
+
+
+def test_the_backtest_stores_its_overall_errors_and_top_features(planted, store):
+    store.write(ENRICHED, planted)
+    jobs.backtest_amount_model(store, replace(LIGHT, max_horizon=1, trees=2))
+    (overall,) = store.read(jobs.OVERALL_ERRORS).collect()
+    assert overall.n_samples == 20 * 40 and overall.mae < overall.flat_mae
+    assert column(store.read(jobs.TOP_FEATURES), "importance_rank", by="importance_rank") == [1, 2, 3, 4, 5]
 
 
 def test_test_orders_do_not_affect_the_model(spark, planted, split, model):
@@ -147,8 +194,8 @@ def test_misuse_is_an_error(spark, store):
         BoostedForecaster().save(store, "model")
     with pytest.raises(NotFittedError):
         ConsumptionForecaster().predict(spark.range(1))
-    with pytest.raises(ShortHistoryError):
-        BoostedForecaster(LIGHT).fit(history(spark, amount=[5]))
+    with pytest.raises(ValueError, match="patience"):
+        BoostingSettings(patience=0)
 
 
 def test_constant_and_absent_targets_get_no_model(spark):
@@ -161,8 +208,8 @@ def test_constant_and_absent_targets_get_no_model(spark):
 def test_absent_consumption_stops_the_backtest_and_is_rebuilt_for_the_benchmark(spark, store):
     store.write(ENRICHED, history(spark, soldes_5=range(10)))
     with pytest.raises(SchemaError, match="dmq_5"):
-        backtest_consumption_models(store, LIGHT)
-    assert benchmark_consumption_models(store, LIGHT).select("boosted_mae", "passed").collect() == [(0, True)] * 6
+        jobs.backtest_consumption_models(store, LIGHT)
+    assert jobs.benchmark_consumption_models(store, LIGHT).select("boosted_mae", "passed").collect() == [(0, True)] * 6
 
 
 def test_training_uses_every_pair_and_beats_a_flat_forecast(results, expected):
@@ -172,6 +219,14 @@ def test_training_uses_every_pair_and_beats_a_flat_forecast(results, expected):
     assert 1 <= report.trees_kept <= report.tree_budget and report.validation_mae < report.flat_mae
 
 
+def test_rounds_go_on_until_the_patience_or_the_budget_ends(results):
+    rounds = results[boosting.boosted_early_stopping].sort_values("round_no")
+    last = rounds.iloc[-1]
+    assert rounds.round_no.tolist() == list(range(1, min(last.best_round + last.patience, last.tree_budget) + 1))
+    assert last.best_round == rounds.validation_mae.argmin() + 1 == rounds.kept.sum()
+    assert rounds.validation_mae.min() < last.flat_mae
+
+
 def test_backtest_by_horizon(results, expected):
     scores = results[boosting.boosted_backtest].set_index("horizon")
     sizes = expected(baselines_sql.SPLIT_ORDERS).query("split_name == 'ratio' and tests").groupby("atm_id").size()
@@ -190,6 +245,7 @@ def test_cross_validation_uses_the_folds_of_the_baselines(results, expected):
 
 def test_the_preset_with_the_lowest_error_is_chosen(results):
     ranking = results[boosting.boosted_preset_selection]
+    assert {(trial.max_horizon, trial.trees >= 10) for trial in boosting.PRESET_TRIALS.values()} == {(90, True)}
     assert sorted(ranking.preset) == ["deep", "default", "fast"]
     assert ranking[ranking.chosen].mean_mae.tolist() == [ranking.mean_mae.min()]
 
