@@ -32,10 +32,14 @@ def parse_number(text: str, data_type: str) -> str:
 
 
 def parse(text: str, data_type: str) -> str:
-    """Text as a value of one of the order table's types."""
-    if data_type == "string":
-        return text
-    return parse_date(text) if data_type == "date" else parse_number(text, data_type)
+    """Text as a value of a type. Booleans are ``true`` or ``false`` in any case."""
+    if data_type == "date":
+        return parse_date(text)
+    if data_type == "boolean":
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if data_type in ("double", "bigint", "int"):
+        return parse_number(text, data_type)
+    return text if data_type == "string" else f"try_cast({text} AS {data_type})"
 
 
 def is_word(text: str, word: str) -> str:

@@ -1,7 +1,7 @@
 """From SQL text to columns."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -32,6 +32,26 @@ def with_columns(frame: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
     return frame
 
 
+def select_converted(
+    frame: DataFrame, keep: Sequence[str], columns: Mapping[str, tuple[str, str]], convert: Callable[[str, str], str]
+) -> DataFrame:
+    """The ``keep`` columns, then for each name with its ``(source, data_type)`` the SQL that ``convert`` makes of them.
+
+    It is applied to all sources of a type at once, because dozens of copies of it would make one generated method too
+    long for the JVM to compile.
+    """
+    sources: dict[str, list[str]] = {}
+    picks = []
+    for name, (source, kind) in columns.items():
+        sources.setdefault(kind, []).append(source)
+        picks.append(f"`_{kind}`[{len(sources[kind]) - 1}] AS `{name}`")
+    by_type = [
+        f"transform(array({', '.join(members)}), entry -> {convert('entry', kind)}) AS `_{kind}`"
+        for kind, members in sources.items()
+    ]
+    return frame.selectExpr(*keep, *by_type).selectExpr(*keep, *picks)
+
+
 def with_vector(frame: DataFrame, values: Iterable[str]) -> DataFrame:
     """Add ``features``, the MLlib vector of some numeric expressions."""
     return frame.withColumn("features", array_to_vector(F.expr(f"cast(array({', '.join(values)}) AS array<double>)")))

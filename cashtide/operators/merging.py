@@ -6,10 +6,12 @@ from cashtide.errors import JoinKeyError
 from cashtide.schema import FIELDS, STANDARD_NAMES
 from cashtide.sources.tables import EXPORT_TYPES
 
+ORDER_KEY_WORDS = ("commande", "id")
+
 
 def looks_like_order_key(column: str) -> bool:
     """Whether a column's name suggests that it identifies the order."""
-    return "commande" in column.lower() and "id" in column.lower()
+    return all(word in column.lower() for word in ORDER_KEY_WORDS)
 
 
 def join_key(headers: DataFrame, details: DataFrame, given: str | None = None) -> str:

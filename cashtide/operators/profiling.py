@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.functions.sql import literal, named
-from cashtide.operators.merging import looks_like_order_key
+from cashtide.functions.sql import literal, named, with_columns
+from cashtide.operators.merging import ORDER_KEY_WORDS, looks_like_order_key
+from cashtide.schema import FIELDS
 
 # As in the source database, a row with a null cancel flag is not live.
 LIVE = "dc_annule != 1"
@@ -12,6 +13,8 @@ LIVE = "dc_annule != 1"
 # 2^14 registers estimate a distinct count with a standard error under one percent.
 SKETCH_BITS = 14
 
+_SHEET = ["file_name", "sheet_no", "sheet_name"]
+
 
 def source_coverage(export: DataFrame) -> DataFrame:
     """One row: the number, time range and distinct ATMs of an export's live rows."""
@@ -71,3 +74,46 @@ def profile_columns(table: DataFrame) -> DataFrame:
             f"{f'distinct_{number}' if is_candidate else 'bigint(NULL)'} AS distinct_count)"
         )
     return table.agg(*named(figures)).select("*", *distinct_counts).selectExpr(f"inline(array({', '.join(rows)}))")
+
+
+def profile_sheets(cells: DataFrame) -> DataFrame:
+    """One row per column of each sheet, up to the last that has a value, from a table of the non-empty cells.
+
+    Row 1 names the columns. Blank rows above the sheet's last value count as rows, and their cells as missing.
+    """
+    column = [*_SHEET, "column_no"]
+    figures = {
+        "column_name": "max(IF(sheet_row = 1 AND kind = 'text', text, NULL))",
+        "data_type": "array_join(sort_array(collect_set(IF(sheet_row > 1, kind, NULL))), ', ')",
+        "filled": "count_if(sheet_row > 1)",
+        "last_row": "max(sheet_row)",
+    }
+    is_candidate = " AND ".join(f"contains(lower(column_name), {literal(word)})" for word in ORDER_KEY_WORDS)
+    used = with_columns(cells.groupBy(*column).agg(*named(figures)), {"is_key_candidate": is_candidate})
+    extents = used.groupBy(*_SHEET).agg(*named({"row_count": "max(last_row) - 1L", "width": "max(column_no)"}))
+    # A number is the same however it is spelt. Decimals keep long ids apart, which doubles would not.
+    number = "struct(try_cast(text AS decimal(38, 0)) AS whole, try_cast(text AS double) AS near)"
+    value = f"struct(kind, IF(kind = 'number', NULL, text), IF(kind = 'number', {number}, NULL))"
+    keys = cells.filter("sheet_row > 1").join(used.filter("is_key_candidate"), column, "left_semi")
+    distinct = keys.groupBy(*column).agg(*named({"distinct_count": f"count(DISTINCT {value})"}))
+    every_column = with_columns(extents, {"column_no": "explode(sequence(1, width))"})
+    return (
+        every_column.join(used, column, "left")
+        .join(distinct, column, "left")
+        .selectExpr(
+            *column,
+            "column_name",
+            f"(column_name IN ({', '.join(literal(field.header) for field in FIELDS)})) IS TRUE AS is_loaded",
+            "IF(filled > 0, data_type, 'empty') AS data_type",
+            "row_count",
+            "row_count - coalesce(filled, 0) AS null_count",
+            "is_key_candidate IS TRUE AS is_key_candidate",
+            "IF(is_key_candidate, coalesce(distinct_count, 0), NULL) AS distinct_count",
+        )
+    )
+
+
+def preview_sheets(cells: DataFrame, rows: int = 3) -> DataFrame:
+    """Each sheet's header and first ``rows`` rows, with their ``cells`` by column number."""
+    by_column = "map_from_entries(sort_array(collect_list(struct(column_no, text))))"
+    return cells.filter(f"sheet_row <= {rows + 1}").groupBy(*_SHEET, "sheet_row").agg(*named({"cells": by_column}))

@@ -38,6 +38,11 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.audit(workbooks.decode_workbooks(read_table(spark, data_dir, "order_workbooks"), with_rows=False))
 
 
+def workbook_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every sheet of the workbooks, which shows extra or misspelt headers, gaps and possible keys."""
+    return ingestion.profile_workbooks(Store.scratch(spark), read_table(spark, data_dir, "order_workbooks"))
+
+
 def reload_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the hand-over CSV files in the standard schema, typed but not cleaned."""
     return ingestion.load_csv_files(Store.scratch(spark), read_table(spark, data_dir, "order_csv_files")).rows

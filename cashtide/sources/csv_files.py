@@ -1,7 +1,7 @@
 """Orders from hand-over CSV files. The input is a table of ``file_name`` and ``content``, one row per file.
 
 Spark's CSV reader takes one header for all files, whereas these files differ in their columns and their order. For
-large CSV tables with a single layout, use :meth:`cashtide.sources.store.Store.read_csv`.
+large CSV tables with a few layouts, use :mod:`cashtide.sources.csv_tables`.
 """
 
 from functools import partial

@@ -6,10 +6,12 @@ This module is sent to the executors by value, so it must not import the rest of
 import csv
 import io
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -27,7 +29,12 @@ CELL_KINDS = {"n": "number", "b": "boolean", "s": "text", "str": "text", "inline
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _DAMAGE = (*_ARCHIVE_ERRORS, ElementTree.ParseError, LookupError, ValueError)
 
+# The CSV reader would end a record at a carriage return that no line feed follows. A lone surrogate, which decoded text
+# never holds, stands in for it meanwhile.
+_LONE_RETURN, _HIDDEN_RETURN = re.compile("\r(?!\n)"), "\udc0d"
+
 Cell = tuple[str, str]
+SheetRows = Iterator[tuple[int, dict[int, Cell]]]
 
 
 def decode_files(
@@ -47,8 +54,9 @@ def decode_files(
 def decode_csv(content: bytes, columns: Sequence[str], required: Sequence[str]) -> Iterator[dict]:
     """Each record's ``record_no`` and its ``fields`` in the order of ``columns``, or one row of ``missing`` columns."""
     csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
-    records = filter(None, csv.reader(text))
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="\n")
+    lines = (_LONE_RETURN.sub(_HIDDEN_RETURN, line) for line in text)
+    records = ([field.replace(_HIDDEN_RETURN, "\r") for field in record] for record in csv.reader(lines) if record)
     header = next(records, [])
     if missing := [name for name in required if name not in header]:
         yield {"missing": missing}
@@ -67,9 +75,9 @@ def decode_workbook(content: bytes, headers: Sequence[str], with_rows: bool) ->
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet_count, sheet = _first_sheet(archive)
+            names, read_sheet = _open_sheets(archive)
             places, column_count, data_rows, rows = {}, 0, 0, []
-            for number, cells in sheet:
+            for number, cells in read_sheet(0):
                 if number == 1:
                     places, column_count = {text: place for place, (_, text) in reversed(cells.items())}, len(cells)
                     continue
@@ -80,20 +88,39 @@ def decode_workbook(content: bytes, headers: Sequence[str], with_rows: bool) ->
         yield {}
         return
     missing = [name for name in headers if name not in places]
-    yield {"sheet_count": sheet_count, "column_count": column_count, "data_rows": data_rows, "missing": missing}
+    yield {"sheet_count": len(names), "column_count": column_count, "data_rows": data_rows, "missing": missing}
     for number, cells in rows:
         yield {"sheet_row": number, "cells": cells, "has_all_columns": not missing}
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[int, Iterator[tuple[int, dict[int, Cell]]]]:
-    """The number of sheets, and the rows of the first in tab order, wherever the archive keeps it."""
+def decode_cells(content: bytes) -> Iterator[dict]:
+    """The ``cells`` of each row of each sheet, or one empty row for a file that :func:`decode_workbook` cannot read.
+
+    A later sheet that is damaged gives nothing.
+    """
+    try:
+        names, read_sheet = _open_sheets(zipfile.ZipFile(io.BytesIO(content)))
+        first = list(read_sheet(0))
+    except _DAMAGE:
+        yield {}
+        return
+    for index, name in enumerate(names):
+        with suppress(*_DAMAGE):
+            for number, cells in list(read_sheet(index)) if index else first:
+                listed = [(place, *cell) for place, cell in cells.items()]
+                yield {"sheet_no": index + 1, "sheet_name": name, "sheet_row": number, "cells": listed}
+
+
+def _open_sheets(archive: zipfile.ZipFile) -> tuple[list[str], Callable[[int], SheetRows]]:
+    """The sheets' names in tab order, and a reader of the sheet at a place in it, wherever the archive keeps that."""
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
-    sheets = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
-    link = {key.rpartition("}")[2]: value for key, value in sheets[0].items()}["id"]
+    tabs = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
+    sheets = [{key.rpartition("}")[2]: value for key, value in tab.items()} for tab in tabs]
     strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
     shared = [_rich_text(item) for item in strings]
-    return len(sheets), _rows(_elements(archive, parts[link], "row"), shared)
+    names = [sheet.get("name", "") for sheet in sheets]
+    return names, lambda index: _rows(_elements(archive, parts[sheets[index]["id"]], "row"), shared)
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cashtide.functions.sql import with_columns
+from cashtide.functions.sql import select_converted
 from cashtide.schema import FIELDS
 from cashtide.sources.decoders import decode_files
 
@@ -35,11 +35,7 @@ def decode_each(files: DataFrame, decode: Callable[[bytes], Iterable[dict]], sch
 def with_loaded_columns(decoded: DataFrame, values: str, convert: Callable[[str, str], str]) -> DataFrame:
     """Replace the array ``values``, which has one entry per loaded column, by those columns.
 
-    ``convert(entry, data_type)`` gives the SQL that types an entry. It is applied to all entries of a type at once,
-    because 34 copies of it would make one generated method too long for the JVM to compile.
+    ``convert(entry, data_type)`` gives the SQL that types an entry.
     """
-    places = {kind: [n for n, field in enumerate(FIELDS) if field.type == kind] for _, _, kind in FIELDS}
-    entries = {kind: ", ".join(f"{values}[{n}]" for n in members) for kind, members in places.items()}
-    by_type = {f"_{kind}": f"transform(array({entries[kind]}), entry -> {convert('entry', kind)})" for kind in places}
-    loaded = [f"_{kind}[{places[kind].index(n)}] AS {name}" for n, (name, _, kind) in enumerate(FIELDS)]
-    return with_columns(decoded, by_type).selectExpr(*decoded.drop(values).columns, *loaded)
+    loaded = {field.name: (f"{values}[{place}]", field.type) for place, field in enumerate(FIELDS)}
+    return select_converted(decoded, decoded.drop(values).columns, loaded, convert)

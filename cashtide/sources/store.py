@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -11,22 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cashtide.errors import CashtideError, MissingTableError
+from cashtide.sources.csv_tables import CSV_OPTIONS, CSV_READ_OPTIONS, read_csv_by_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Standard CSV with ISO dates, in which text keeps its white space, quotes and line breaks.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# An empty field is null whatever the null marker is. With the default marker, a quoted empty text would be null too.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "mode": "FAILFAST"}
-
 _scoped_stores: ContextVar[list["Store"] | None] = ContextVar("scoped_stores", default=None)
 
 
@@ -47,7 +35,7 @@ class Store:
         It lasts until the end of the surrounding :func:`scratch_scope`, or else of the application.
         """
         store = cls(spark, f"{_checkpoint_folder(spark).rstrip('/')}/cashtide-{uuid.uuid4().hex}")
-        file_system, folder = store._locate(store.root)
+        file_system, folder = store.locate(store.root)
         file_system.mkdirs(folder)
         file_system.deleteOnExit(folder)
         if (scope := _scoped_stores.get()) is not None:
@@ -62,12 +50,12 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether a table was written to the end."""
-        file_system, marker = self._locate(f"{self.path(name)}/_SUCCESS")
+        file_system, marker = self.locate(f"{self.path(name)}/_SUCCESS")
         return file_system.exists(marker)
 
     def tables_in(self, folder: str) -> list[str]:
         """The names of the completely written tables directly inside ``folder``, sorted."""
-        file_system, markers = self._locate(f"{self.path(folder)}/*/_SUCCESS")
+        file_system, markers = self.locate(f"{self.path(folder)}/*/_SUCCESS")
         return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(markers) or [])
 
     def read(self, name: str) -> DataFrame:
@@ -84,25 +72,49 @@ class Store:
         writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.path(name))
         # Spark leaves no success marker in this mode.
-        file_system, marker = self._locate(f"{self.path(name)}/_SUCCESS")
+        file_system, marker = self.locate(f"{self.path(name)}/_SUCCESS")
         file_system.createNewFile(marker)
         return self.spark.read.schema(table.schema).parquet(self.path(name)).select(*table.columns)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """A stored CSV table; raises :class:`MissingTableError` if it is absent or half written."""
-        return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self._complete(name))
+        """A stored CSV table, by column name; raises :class:`MissingTableError` if it is absent or half written."""
+        return read_csv_by_name(self.spark, self._complete(name), schema)
 
     def write_csv(self, name: str, table: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table as CSV files with a header; without ``replace``, an existing one is an error."""
         table.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(self.path(name))
-        return self.read_csv(name, table.schema)
+        return self.spark.read.schema(table.schema).options(**CSV_READ_OPTIONS, mode="FAILFAST").csv(self.path(name))
+
+    def write_note(self, name: str, text: str) -> None:
+        """Store a short text, which appears whole or not at all. A note that is already there stays as it is."""
+        file_system, note = self.locate(self.path(name))
+        if file_system.exists(note):
+            return
+        _, draft = self.locate(f"{note.getParent().toString()}/_{note.getName()}")
+        with closing(file_system.create(draft, True)) as stream:
+            stream.write(text.encode())
+        if not file_system.rename(draft, note):
+            raise CashtideError(f"cannot write {self.path(name)}")
+
+    def read_note(self, name: str) -> str | None:
+        """A stored text, if it exists."""
+        file_system, note = self.locate(self.path(name))
+        if not file_system.exists(note):
+            return None
+        with closing(file_system.open(note)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def notes_in(self, folder: str) -> list[str]:
+        """The names of the notes in a folder."""
+        file_system, notes = self.locate(f"{self.path(folder)}/[^_]*")
+        return [status.getPath().getName() for status in file_system.globStatus(notes) or []]
 
     def _complete(self, name: str) -> str:
         if not self.exists(name):
             raise MissingTableError(f"table {name!r} is not in {self.root}; run the step that writes it first")
         return self.path(name)
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
         """The Hadoop file system that holds ``path``, and the path in its terms."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
@@ -127,8 +139,9 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scoped_stores.reset(token)
         for store in made:
-            file_system, folder = store._locate(store.root)
+            file_system, folder = store.locate(store.root)
             file_system.delete(folder, True)
+            file_system.cancelDeleteOnExit(folder)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -139,6 +152,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise CashtideError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cashtide-")
+        file_system, made = Store(spark, folder).locate(folder)
+        file_system.deleteOnExit(made)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -1,6 +1,6 @@
 """Orders from spreadsheet exports. The input is a table of ``file_name`` and ``content``, one row per workbook.
 
-Only the first sheet in tab order is read; its first row holds the ordering system's headers, in any order.
+Orders are on the first sheet in tab order; its first row holds the ordering system's headers, in any order.
 """
 
 import sys
@@ -12,7 +12,7 @@ from cashtide.errors import EmptySourceError
 from cashtide.functions.parsing import PLAIN_DECIMAL, matches, parse_date, parse_number
 from cashtide.functions.sql import literal, with_columns
 from cashtide.schema import FIELDS, LOADED_COLUMNS
-from cashtide.sources.decoders import decode_workbook
+from cashtide.sources.decoders import decode_cells, decode_workbook
 from cashtide.sources.files import decode_each, read_files, with_loaded_columns
 
 # Where a row stands among all rows of all files.
@@ -41,6 +41,13 @@ def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     return with_columns(with_loaded_columns(marked, "cells", _cell_value), {"amount": amount}).drop("amount_kind")
 
 
+def all_cells(files: DataFrame) -> DataFrame:
+    """The non-empty cells of all sheets, untyped. An unreadable file gives one row without a ``sheet_no``."""
+    cell = "struct<column_no: int, kind: string, text: string>"
+    schema = f"sheet_no int, sheet_name string, sheet_row int, cells array<{cell}>"
+    return decode_each(files, decode_cells, schema).selectExpr("* EXCEPT (cells)", "inline_outer(cells)")
+
+
 def audit(decoded: DataFrame) -> DataFrame:
     """One row per file, with its ``status`` and, unless it is unreadable, its counts."""
     status = """CASE
