@@ -8,11 +8,6 @@ def each_denomination(**templates: str) -> dict[str, str]:
     return {f"{name}_{c}": template.format(c=c) for name, template in templates.items() for c in DENOMINATIONS}
 
 
-def summed(template: str) -> str:
-    """The sum of a template over the denominations."""
-    return f"({' + '.join(template.format(c=c) for c in DENOMINATIONS)})"
-
-
 def any_denomination(template: str) -> str:
     """Whether a condition holds for at least one denomination."""
     return f"({' OR '.join(f'({template.format(c=c)})' for c in DENOMINATIONS)})"
@@ -24,13 +19,18 @@ def row_per_denomination(**templates: str) -> str:
     return f"inline(array({', '.join(f'struct({fields.format(c=c)})' for c in DENOMINATIONS)}))"
 
 
-ORDER_VALUE = summed("notes_{c} * {c}")
-NOTE_COUNT = summed("notes_{c}")
+# In sums, a count stops at a size that is beyond every limit but cannot overflow.
+_COUNTED = "least({notes}, 10000000000000000)"
+
+
+def weight_of(weight: str = "{c}", notes: str = "notes_{c}", above: int = 0) -> str:
+    """The weight of an order's notes above a denomination. A note weighs its value, or 1 if notes are counted."""
+    term = f"{_COUNTED.format(notes=notes)} * {weight}"
+    return f"({' + '.join([term.format(c=c) for c in DENOMINATIONS if c > above] or ['0'])})"
 
 
-def larger_notes(denomination: int, notes: str = "notes_{c}", weight: str = "{c}") -> str:
-    """The weight of an order's notes above ``denomination``. A note weighs its value, or 1 if notes are counted."""
-    return f"({' + '.join([f'{notes} * {weight}'.format(c=c) for c in DENOMINATIONS if c > denomination] or ['0'])})"
+ORDER_VALUE = weight_of("{c}")
+NOTE_COUNT = weight_of("1")
 
 
 def trimmed(limit: str, notes: str = "notes_{c}", weight: str = "{c}") -> dict[int, str]:
@@ -41,7 +41,7 @@ def trimmed(limit: str, notes: str = "notes_{c}", weight: str = "{c}") -> dict[i
     """
 
     def kept(c: int) -> str:
-        room = f"greatest(({limit}) - {larger_notes(c, notes, weight)}, 0)"
+        room = f"greatest(({limit}) - {weight_of(weight, notes, above=c)}, 0)"
         return f"least({notes.format(c=c)}, {room} div {weight.format(c=c)})"
 
     return {c: kept(c) for c in DENOMINATIONS}

@@ -6,7 +6,7 @@ The operators take and return ``notes_<c>`` as non-negative counts, and add a fl
 from pyspark.sql import DataFrame
 
 from cashtide.config import PlanningRules
-from cashtide.functions.notes import NOTE_COUNT, ORDER_VALUE, each_denomination, summed, trimmed
+from cashtide.functions.notes import NOTE_COUNT, ORDER_VALUE, each_denomination, trimmed, weight_of
 from cashtide.functions.numbers import non_negative
 from cashtide.functions.parsing import is_word
 from cashtide.functions.sql import named, with_columns
@@ -73,7 +73,7 @@ def with_totals(orders: DataFrame) -> DataFrame:
 
 
 def _trim(orders: DataFrame, limit: str, weight: str, flag: str, where: str) -> DataFrame:
-    excess = {"_limit": limit, flag: f"{where} AND {summed('notes_{c} * ' + weight)} > {limit}"}
+    excess = {"_limit": limit, flag: f"{where} AND {weight_of(weight)} > {limit}"}
     kept = {f"notes_{c}": f"IF({flag}, {notes}, notes_{c})" for c, notes in trimmed("_limit", weight=weight).items()}
     return with_columns(orders, excess, kept).drop("_limit")
 

@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 
 from cashtide.config import PlanningRules
-from cashtide.operators import limits
-from cashtide.operators.allocation import share_insurance
-from cashtide.operators.skew import SLICE_ROWS_OPTION
+from cashtide.operators import allocation, limits
+from cashtide.operators.allocation import Queue, share_insurance
+from cashtide.operators.skew import SLICE_ROWS_OPTION, LargeGroups
 from cashtide.schema import DENOMINATIONS
+from cashtide.sources.store import materialize
 from tests.builders import column, counts, five, frame
 
 SMALL = PlanningRules(minimum_order=200, carrier_max_value=1_500, carrier_notes_per_container=20, global_cap=6_000)
@@ -93,11 +94,32 @@ def test_shared_insurance_equals_serving_one_order_after_another(spark, configur
         used[agency] += sum(pile(counts(row)))
 
 
-def test_a_large_agency_with_as_many_orders_served_as_the_cap_allows(spark):
+def test_a_large_agency_with_as_many_orders_served_as_the_cap_allows(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(allocation, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     notes = [f"{int(c == 5)}L AS notes_{c}" for c in DENOMINATIONS]
     orders = spark.range(200_000).selectExpr("id AS atm_id", "'a' AS agency_key", "0D AS insurance_amount", *notes)
     totals = share_insurance(orders).selectExpr("sum(notes_5)", "every(used_before = least(5 * atm_id, 300000))")
     assert totals.first() == (60_000, True)
+    *_, sliced, walked = stored
+    assert sliced.groupBy("_slice").count().selectExpr("max(count)").first()[0] <= 40_000
+    assert walked.isEmpty()
+
+
+def test_running_sums_carry_across_the_slices_of_a_large_pool(spark, tiny_slices):
+    rows = spark.range(300).selectExpr("IF(id % 3 = 0, id, -1) AS pool", "-id AS _turn", "1L AS one")
+    queue = Queue(LargeGroups.of(rows, ["pool"]))
+    summed = queue.with_earlier(queue.sliced(rows), "earlier", "sum", "one")
+    assert column(summed.filter("pool = -1"), "earlier", by="_turn") == [None, *range(1, 200)]
+    assert summed.groupBy("pool", "_slice").count().selectExpr("max(count)").first()[0] <= 50
+
+
+def test_counts_too_large_to_multiply_are_cut_like_any_other(spark):
+    terms = {"insurance_amount": 0.0, "committed_eur": 0.0, "capped_delivery": True, "nb_conteneurs": 1}
+    orders = frame(spark, [{"atm_id": atm, "agency_key": "a", **five("notes", 2**62), **terms} for atm in (1, 2)])
+    assert counts(limits.apply_insurance(orders, "committed_eur").first()) == (0, 0, 0, 0, 3_000)
+    assert counts(limits.apply_carrier_limits(limits.apply_minimum(orders)).first()) == (0, 0, 0, 0, 750)
+    assert column(share_insurance(orders), "notes_100", by="atm_id") == [3_000, 0]
 
 
 def test_three_equal_orders_under_one_cover(spark):

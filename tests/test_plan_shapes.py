@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cashtide.operators import baselines, features, merging
-from cashtide.queries import inputs, planning, reports
+from cashtide.config import CleaningRules
+from cashtide.operators import allocation, baselines, cleaning, features, merging
+from cashtide.operators.skew import LargeGroups
+from cashtide.plans import ingestion
+from cashtide.queries import inputs, model_inputs, planning, reports
 from cashtide.sources.store import materialize
+from cashtide.sources.tables import read_table
 from tests.compare import physical_plan
 
 
@@ -49,8 +53,28 @@ def test_enrichment_takes_one_shuffle_and_one_sort(spark, small_dir):
     assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
 
 
-def test_planning_stays_in_the_jvm_and_joins_only_on_keys(spark, small_dir):
-    assert not re.search("Python|Cartesian|NestedLoop", physical_plan(planning.stockout_risk(spark, small_dir)))
+def test_planning_stays_in_the_jvm_and_joins_only_on_keys(spark, small_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(allocation, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    plans = "".join(map(physical_plan, [planning.agency_note_demand(spark, small_dir), *steps]))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
+    assert re.search(r"WindowGroupLimit \[_agency.* Partial", plans)
+
+
+def test_the_training_matrix_counts_long_histories_once(spark, small_dir, monkeypatch):
+    counted, count = [], LargeGroups.of
+    monkeypatch.setattr(LargeGroups, "of", lambda rows, keys: counted.append(keys) or count(rows, keys))
+    model_inputs.training_matrix(spark, small_dir)
+    assert counted == [["atm_id"]]
+
+
+def test_ingestion_counts_what_it_drops_without_a_second_shuffle(spark, small_dir, store, caplog):
+    raw = read_table(spark, small_dir, "cash_orders")
+    assert "hashpartitioning" not in physical_plan(cleaning.row_fault_counts(raw, CleaningRules()))
+    with caplog.at_level("INFO", "cashtide"):
+        ingestion.ingest(store, ingestion.RawOrders(raw))
+        assert ingestion.ingest(store, ingestion.RawOrders(raw.filter("dc_annule = 1"))).isEmpty()
+    assert caplog.messages[0] == f"cleaning: {cleaning.cleaning_counts(raw).first().asDict()}"
 
 
 @pytest.mark.usefixtures("large_tables")
