@@ -10,9 +10,9 @@ from cashtide.config import CleaningRules
 from cashtide.functions.sql import with_columns
 from cashtide.operators.cleaning import candidate_rows, cast_and_fill, keep_valid_amounts
 from cashtide.schema import ARRIVAL
-from cashtide.sources.store import Store
-from cashtide.streaming.runner import first_sightings, start
-from cashtide.streaming.tables import AppendedTable
+from cashtide.sources.store import Store, scratch_scope
+from cashtide.streaming.runner import start
+from cashtide.streaming.tables import BATCH, AppendedTable
 
 LIVE_ORDERS = "live/clean_orders"
 
@@ -20,8 +20,11 @@ LIVE_ORDERS = "live/clean_orders"
 class View(Protocol):
     """A stored result that follows the clean orders."""
 
+    def last_batch(self, before: int) -> int | None:
+        """The latest batch before the given one that the view has taken in, if any."""
+
     def update(self, batch_id: int, orders: DataFrame) -> None:
-        """Take in the new clean orders of a batch. Must give the same result when called again for that batch."""
+        """Take in the clean orders since its last batch. Must give the same result when called again for that batch."""
 
     def read(self) -> DataFrame:
         """The current result."""
@@ -39,17 +42,20 @@ def ingest_stream(
     Spark's streaming deduplication tells which order ids are new, but keeps an arbitrary one of the copies within a
     batch. So it sees the ids only, which also keeps its state small, and the batch itself picks the first copy.
 
-    A view follows from the batch with which it is first passed, so pass the same views every time the stream resumes.
+    A view that is new, or was left out for a while, catches up from the clean table with its next batch.
     """
     candidates = candidate_rows(exports, rules)
-    new_ids = first_sightings(candidates.select("order_id"), "order_id")
+    new_ids = candidates.select("order_id").dropDuplicates()
     table = AppendedTable(store, LIVE_ORDERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = keep_valid_amounts(_first_copies_of_new_ids(batch), rules)
         orders = table.append(batch_id, cast_and_fill(valid, keep=["exported_at"]))
         for view in views:
-            view.update(batch_id, orders)
+            last = view.last_batch(before=batch_id)
+            due = range(0 if last is None else last + 1, batch_id + 1)
+            with scratch_scope():
+                view.update(batch_id, orders if len(due) == 1 else table.read_batches(due).drop(BATCH))
 
     return start(candidates.unionByName(new_ids, allowMissingColumns=True), store, "orders", handle, every)
 

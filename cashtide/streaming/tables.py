@@ -4,17 +4,23 @@ Each batch has a folder of its own and is computed from earlier batches only. So
 failure replaces its first attempt with the same rows, and nothing is lost or counted twice.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cashtide.errors import MissingTableError
-from cashtide.functions.sql import with_columns
-from cashtide.sources.store import Store
+from cashtide.session import small_frame
+from cashtide.sources.store import Store, materialize
 
 BATCH = "batch"
-BATCHES_PER_FULL_COPY = 16
+BUCKET = "bucket"
+# Session option: into how many buckets a new keyed table is divided. A table keeps the number that it started with.
+BUCKETS_OPTION = "spark.cashtide.stateBuckets"
+DEFAULT_BUCKETS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -28,10 +34,9 @@ class AppendedTable:
         """Store the rows of a batch, and return them as stored."""
         return self.store.write(f"{self.name}/{BATCH}={batch_id}", rows)
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The completely written batches, rising."""
-        found = sorted(int(folder.partition("=")[2]) for folder in self.store.tables_in(self.name))
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+        return sorted(int(folder.partition("=")[2]) for folder in self.store.tables_in(self.name))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their ``batch``."""
@@ -40,48 +45,106 @@ class AppendedTable:
         folder = self.store.path(self.name)
         return self.store.spark.read.option("basePath", folder).parquet(*(f"{folder}/{BATCH}={n}" for n in batches))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        return self.read_batches(self.batches(before)).drop(BATCH)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_batches(self.batches()).drop(BATCH)
+
+
+class Manifest(NamedTuple):
+    """A keyed table as of one batch: its schema, and for each bucket the batch that last wrote it, if any did."""
+
+    schema: str
+    versions: list[int | None]
 
 
 class KeyedTable:
-    """A table in which each batch replaces the rows of the keys it touches. A key has a bounded number of rows.
+    """A table in which each batch replaces the rows of the keys it touches.
 
-    A batch writes only its changes. Every so often a full copy is written too, so a reader never has to go through
-    more than :data:`BATCHES_PER_FULL_COPY` sets of changes.
+    Rows are dealt into buckets by a hash of the first key column. A batch reads and rewrites only the buckets that it
+    touches, and then writes a manifest. Versions that this object wrote are deleted once no retry can need them.
     """
 
-    def __init__(self, store: Store, name: str, key: str):
-        self._changes = AppendedTable(store, f"{name}/changes")
-        self._copies = AppendedTable(store, f"{name}/full")
-        self._key = key
+    def __init__(self, store: Store, name: str, *keys: str):
+        self._store, self._name, self._keys = store, name, list(keys)
+        self._own_versions: set[tuple[int, int]] = set()
+        self._own_manifests: set[int] = set()
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace the keys of ``rows``, and return those rows as stored."""
-        changed = self._changes.append(batch_id, rows)
-        if (batch_id + 1) % BATCHES_PER_FULL_COPY == 0:
-            self._copies.append(batch_id, self._latest(copies_before=batch_id, changes_before=batch_id + 1))
-        return changed
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The latest batch that the table has taken in, if any, or the latest before the given one."""
+        if before and self._store.read_note(self._manifest_name(before - 1)) is not None:
+            return before - 1
+        found = (int(name) for name in self._store.notes_in(f"{self._name}/manifests"))
+        return max((batch_id for batch_id in found if before is None or batch_id < before), default=None)
+
+    def stored_rows(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        """The rows that the keys of the arrived rows had before this batch."""
+        manifest = self._manifest_before(batch_id, arrived)
+        buckets = self._read(manifest, self._touched(manifest, arrived))
+        return buckets.join(arrived.select(*self._keys).distinct(), self._keys, "left_semi")
 
     def with_stored_rows(self, batch_id: int, arrived: DataFrame) -> DataFrame:
-        """The arrived rows, together with the rows that their keys had before this batch."""
-        if not self._changes.batches(batch_id):
-            return arrived
-        touched = arrived.select(self._key).distinct()
-        return arrived.unionByName(self._latest(batch_id, batch_id).join(touched, self._key, "left_semi"))
+        """The arrived rows, together with their :meth:`stored_rows`."""
+        return arrived.unionByName(self.stored_rows(batch_id, arrived)) if batch_id else arrived
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Insert or replace the keys of ``rows``, and return those rows as a scratch table."""
+        changed, before = materialize(rows), self._manifest_before(batch_id, rows)
+        if touched := self._touched(before, changed):
+            unchanged = self._read(before, touched).join(changed, self._keys, "left_anti")
+            bucketed = changed.unionByName(unchanged).withColumn(BUCKET, self._bucket(before))
+            folder = self._store.path(f"{self._name}/{BATCH}={batch_id}")
+            bucketed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        versions = [batch_id if bucket in touched else version for bucket, version in enumerate(before.versions)]
+        self._store.write_note(self._manifest_name(batch_id), json.dumps(Manifest(before.schema, versions)))
+        self._prune(batch_id, before)
+        self._own_versions |= {(bucket, batch_id) for bucket in touched}
+        self._own_manifests.add(batch_id)
+        return changed
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._latest()
-
-    def _latest(self, copies_before: int | None = None, changes_before: int | None = None) -> DataFrame:
-        last_copy = self._copies.batches(copies_before)[-1:]
-        changes = [n for n in self._changes.batches(changes_before) if not last_copy or n > last_copy[0]]
-        if last_copy and not changes:
-            return self._copies.read_batches(last_copy).drop(BATCH)
-        versions = self._changes.read_batches(changes)
-        if last_copy:
-            versions = versions.unionByName(self._copies.read_batches(last_copy))
-        aged = with_columns(versions, {"_age": f"rank() OVER (PARTITION BY {self._key} ORDER BY {BATCH} DESC)"})
-        return aged.filter("_age = 1").drop("_age", BATCH)
+        """The current rows. They stay readable while the next batch is written, but not after the one that follows."""
+        if (last := self.last_batch()) is None:
+            raise MissingTableError(f"no batch has been written to {self._store.path(self._name)}")
+        manifest = self._manifest(last)
+        return self._read(manifest, range(len(manifest.versions)))
+
+    def _prune(self, batch_id: int, committed: Manifest) -> None:
+        """Spark starts a batch only once the one before is committed, so no retry goes back beyond that."""
+        superseded = {own for own in self._own_versions if own[1] < (committed.versions[own[0]] or 0)}
+        outdated = {number for number in self._own_manifests if number < batch_id - 1}
+        self._own_versions -= superseded
+        self._own_manifests -= outdated
+        emptied = {version for _, version in superseded} - {version for _, version in self._own_versions}
+        names = [self._bucket_name(*own) for own in superseded] + [f"{self._name}/{BATCH}={n}" for n in emptied]
+        for name in [*names, *map(self._manifest_name, outdated)]:
+            file_system, path = self._store.locate(self._store.path(name))
+            file_system.delete(path, True)
+
+    def _read(self, manifest: Manifest, buckets: Collection[int]) -> DataFrame:
+        written = [(bucket, version) for bucket in buckets if (version := manifest.versions[bucket]) is not None]
+        paths = [self._store.path(self._bucket_name(*version)) for version in written]
+        spark = self._store.spark
+        return spark.read.schema(manifest.schema).parquet(*paths) if paths else small_frame(spark, [], manifest.schema)
+
+    def _touched(self, manifest: Manifest, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket(manifest)).distinct().collect()}
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(len(manifest.versions)))
+
+    def _manifest_before(self, batch_id: int, rows: DataFrame) -> Manifest:
+        """The table before a batch. A new table is empty and has the columns of ``rows``."""
+        if (last := self.last_batch(batch_id)) is not None:
+            return self._manifest(last)
+        spark = self._store.spark
+        buckets = spark.conf.get(BUCKETS_OPTION, str(DEFAULT_BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism))
+        return Manifest(", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), [None] * int(buckets))
+
+    def _manifest(self, batch_id: int) -> Manifest:
+        return Manifest(*json.loads(self._store.read_note(self._manifest_name(batch_id))))
+
+    def _manifest_name(self, batch_id: int) -> str:
+        return f"{self._name}/manifests/{batch_id}"
+
+    def _bucket_name(self, bucket: int, version: int) -> str:
+        return f"{self._name}/{BATCH}={version}/{BUCKET}={bucket}"

@@ -1,10 +1,9 @@
-"""Results that follow the order stream. Each batch rewrites only the ATMs or days that it touches.
+"""Results that follow the order stream. Each batch rewrites only the buckets of the ATMs or days that it touches.
 
 Late orders take their place in the history by date, however late they are; no day is ever closed.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cashtide.config import PlanningRules
 from cashtide.functions.notes import each_denomination, row_per_denomination
@@ -14,14 +13,27 @@ from cashtide.operators.history import RECENCY, latest_orders, recent_orders
 from cashtide.operators.replenishment import PlanDays, plan_orders
 from cashtide.schema import BALANCES, ORDER_KEYS
 from cashtide.sources.store import Store
-from cashtide.streaming.tables import AppendedTable, KeyedTable
+from cashtide.streaming.tables import KeyedTable
 
 
-class LatestStates:
+class KeyedView:
+    """A view whose result is a keyed table, which it writes last in each batch."""
+
+    def __init__(self, table: KeyedTable):
+        self._table = table
+
+    def last_batch(self, before: int) -> int | None:
+        return self._table.last_batch(before)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class LatestStates(KeyedView):
     """Each ATM's last order and balances, with the number and total amount of all its orders."""
 
     def __init__(self, store: Store):
-        self._table = KeyedTable(store, "live/latest_states", "atm_id")
+        super().__init__(KeyedTable(store, "live/latest_states", "atm_id"))
 
     def update(self, batch_id: int, orders: DataFrame) -> None:
         last_order = ["atm_id", "order_id", "order_date", "amount", *BALANCES]
@@ -31,16 +43,13 @@ class LatestStates:
         states = latest_orders(known.drop(*totals)).join(known.groupBy("atm_id").agg(*named(totals)), "atm_id")
         self._table.upsert(batch_id, states)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
-class DailyTotals:
+class DailyTotals(KeyedView):
     """The orders, distinct ATMs and amounts of each order day, and how many were exported over a day late."""
 
     def __init__(self, store: Store):
-        self._table = KeyedTable(store, "live/daily_totals", "order_date")
-        self._atm_days = AppendedTable(store, "live/atm_days")
+        super().__init__(KeyedTable(store, "live/daily_totals", "order_date"))
+        self._atm_days = KeyedTable(store, "live/atm_days", "order_date", "atm_id")
 
     def update(self, batch_id: int, orders: DataFrame) -> None:
         order_counts = orders.selectExpr(
@@ -59,39 +68,36 @@ class DailyTotals:
         return totals.select("order_date", "order_count", "atm_count", "total_amount", "mean_amount", "late_count")
 
     def _new_atm_days(self, batch_id: int, orders: DataFrame) -> DataFrame:
-        """The pairs of day and ATM that no earlier batch had. Files are sorted by day, so other days are skipped."""
+        """The pairs of day and ATM that no earlier batch had."""
         pairs = orders.select("order_date", "atm_id").distinct()
-        if self._atm_days.batches(before=batch_id):
-            days = [day for (day,) in orders.select("order_date").distinct().collect()]
-            seen = self._atm_days.read(before=batch_id).filter(F.col("order_date").isin(days))
-            pairs = pairs.join(seen, pairs.columns, "left_anti")
-        return self._atm_days.append(batch_id, pairs.sortWithinPartitions("order_date"))
+        seen = self._atm_days.stored_rows(batch_id, pairs)
+        return self._atm_days.upsert(batch_id, pairs.join(seen, pairs.columns, "left_anti"))
 
 
-class StuckAlerts:
+class StuckAlerts(KeyedView):
     """The open alerts: one row per ATM and denomination whose balance has stopped moving."""
 
     def __init__(self, store: Store, rules: PlanningRules = PlanningRules()):
+        super().__init__(KeyedTable(store, "live/stuck_alerts/flags", "atm_id"))
         self._recent = KeyedTable(store, "live/stuck_alerts/recent_orders", "atm_id")
-        self._flags = KeyedTable(store, "live/stuck_alerts/flags", "atm_id")
         self._rules = rules
 
     def update(self, batch_id: int, orders: DataFrame) -> None:
         known = self._recent.with_stored_rows(batch_id, orders.select(*ORDER_KEYS, *BALANCES))
         recent = self._recent.upsert(batch_id, recent_orders(known, self._rules.stuck_changes + 1).drop(RECENCY))
-        self._flags.upsert(batch_id, cassettes.stuck_flags(recent, self._rules))
+        self._table.upsert(batch_id, cassettes.stuck_flags(recent, self._rules))
 
     def read(self) -> DataFrame:
-        flags = self._flags.read().selectExpr("*", row_per_denomination(last_balance="soldes_{c}", stuck="stuck_{c}"))
+        flags = self._table.read().selectExpr("*", row_per_denomination(last_balance="soldes_{c}", stuck="stuck_{c}"))
         return flags.filter("stuck").select("atm_id", "denomination", "last_balance", "last_order_date")
 
 
-class Decisions:
+class Decisions(KeyedView):
     """The decision table from order history alone. Per ATM it keeps only the orders that can still affect a plan."""
 
     def __init__(self, store: Store, rules: PlanningRules = PlanningRules()):
+        super().__init__(KeyedTable(store, "live/decisions/plan", "atm_id"))
         self._recent = KeyedTable(store, "live/decisions/recent_orders", "atm_id")
-        self._table = KeyedTable(store, "live/decisions/plan", "atm_id")
         self._rules = rules
 
     def update(self, batch_id: int, orders: DataFrame) -> None:
@@ -104,6 +110,3 @@ class Decisions:
         recent = self._recent.upsert(batch_id, kept.join(stocked, "atm_id"))
         states = cassettes.last_states(cassettes.recent_consumption(recent, rules), rules, cassettes.STOCKED)
         self._table.upsert(batch_id, plan_orders(states, PlanDays.of(orders, rules), rules))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
