@@ -14,7 +14,7 @@ All but ``stocked_<c>`` come from a fixed number of latest orders, however long
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.config import PlanningRules
 from cashtide.functions.notes import each_denomination
@@ -23,10 +23,12 @@ from cashtide.functions.sql import literal, named, with_columns
 from cashtide.operators.features import LOOKBACK, with_consumption
 from cashtide.operators.history import RECENCY, SEGMENT_KEYS, Segments, in_order, recent_orders, trailing
 from cashtide.schema import BALANCES, CONSUMPTION, DENOMINATIONS, per_denomination
+from cashtide.session import small_frame
 
 STOCKED = per_denomination("stocked")
 
 _ATM = ("atm_id",)
+_STUCK = per_denomination("stuck")
 _MEASURES = [name for prefix in ("soldes", "stuck", "dmq_total", "dmq_divisor") for name in per_denomination(prefix)]
 
 
@@ -88,7 +90,7 @@ def recent_consumption(orders: DataFrame, rules: PlanningRules = PlanningRules()
 def stuck_flags(history: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
     """``last_order_date``, ``soldes_<c>`` and ``stuck_<c>`` of each ATM. The source's own fault flags are ignored."""
     flagged = _with_stuck_flags(recent_orders(history, rules.stuck_changes + 1), rules).filter(f"{RECENCY} = 1")
-    return flagged.selectExpr("atm_id", "order_date AS last_order_date", *BALANCES, *per_denomination("stuck"))
+    return flagged.selectExpr("atm_id", "order_date AS last_order_date", *BALANCES, *_STUCK)
 
 
 def last_states(recent: DataFrame, rules: PlanningRules = PlanningRules(), keep: Sequence[str] = ()) -> DataFrame:
@@ -126,19 +128,37 @@ def with_given_consumption(states: DataFrame, consumption: DataFrame) -> DataFra
     return with_columns(given, fractions).drop(*CONSUMPTION)
 
 
-def with_given_balances(states: DataFrame, balances: DataFrame) -> DataFrame:
-    """States for the ATMs of a table of ``atm_id`` and ``soldes_<c>`` that is more recent than the history.
+def no_history(spark: SparkSession) -> DataFrame:
+    """A history without orders."""
+    return small_frame(spark, [], "order_id bigint, atm_id bigint, order_date date")
 
-    Nothing shows that the cassettes of an ATM without history work, so they count as stuck.
+
+def states_from_balances(balances: DataFrame, history: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
+    """States for the ATMs of a table of current balances. The enriched history tells consumption and stuck cassettes.
+
+    Nothing shows that the cassettes of an ATM without history work, so they count as stuck. With
+    ``rules.stuck_counts_current``, the current balance counts as one more order for the others.
     """
-    given = balances.select("atm_id", *BALANCES).join(states.drop(*BALANCES), "atm_id", "left")
+    balances = usable_balances(balances)
+    states = current_states(history, rules)
+    if rules.stuck_counts_current:
+        latest = with_columns(balances, {"order_id": "0L", "order_date": literal(date.max)})
+        reported = [name for name in latest.columns if name in history.columns]
+        flags = stuck_flags(history.select(*reported).union(latest.select(*reported)), rules).select("atm_id", *_STUCK)
+        states = states.drop(*_STUCK).join(flags, "atm_id")
     defaults = each_denomination(
         stuck="coalesce(stuck_{c}, true)",
         stocked="(stocked_{c} OR soldes_{c} > 0) IS TRUE",
         dmq_total="coalesce(dmq_total_{c}, 0)",
         dmq_divisor="coalesce(dmq_divisor_{c}, 1)",
     )
-    return with_columns(given, each_denomination(soldes=finite("soldes_{c}", "0D")), defaults)
+    return with_columns(balances.join(states.drop(*BALANCES), "atm_id", "left"), defaults)
+
+
+def usable_balances(balances: DataFrame) -> DataFrame:
+    """``atm_id`` and ``soldes_<c>``, with 0 where absent or not finite. Of several rows the lowest balances count."""
+    lowest = each_denomination(soldes=f"min({finite('double(soldes_{c})', '0D')})")
+    return _with_zeros_for(balances, BALANCES).filter("atm_id IS NOT NULL").groupBy("atm_id").agg(*named(lowest))
 
 
 def _with_stuck_flags(recent: DataFrame, rules: PlanningRules) -> DataFrame:

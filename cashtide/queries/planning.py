@@ -29,13 +29,13 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's plan with the ATMs' settings, pending orders, delivery rounds and each agency's shared insurance."""
     store = inputs.store_with(inputs.consumption_history(spark, data_dir))
-    return plan(store, inputs=_planning_inputs(spark, data_dir))
+    return plan(store, inputs=planning_inputs(spark, data_dir))
 
 
 def learned_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured plan made with boosted consumption forecasts, next to those forecasts."""
     store = inputs.store_with(inputs.model_history(spark, data_dir))
-    decisions = plan(store, Settings(consumption="learned", boosting=LIGHT), _planning_inputs(spark, data_dir))
+    decisions = plan(store, Settings(consumption="learned", boosting=LIGHT), planning_inputs(spark, data_dir))
     return decisions.join(store.read(LEARNED_CONSUMPTION).select("atm_id", *CONSUMPTION), "atm_id")
 
 
@@ -51,7 +51,7 @@ def plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_note_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes of each denomination that the cash centre must prepare for each agency under the configured plan."""
-    given = _planning_inputs(spark, data_dir)
+    given = planning_inputs(spark, data_dir)
     decisions = replenishment.plan_orders(*_states_today(spark, data_dir), inputs=given)
     return replenishment.notes_by_agency(decisions, given.atm_settings)
 
@@ -89,21 +89,21 @@ def pending_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_up_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cassette's projected balance at loading time and the notes that would fill it, before any limit."""
-    top_ups = replenishment.top_ups(*_states_today(spark, data_dir), inputs=_planning_inputs(spark, data_dir))
+    top_ups = replenishment.top_ups(*_states_today(spark, data_dir), inputs=planning_inputs(spark, data_dir))
     columns = {name: f"{name}_{{c}}" for name in ("capacity", "out_of_service", "balance_at_loading", "notes")}
     return top_ups.selectExpr("atm_id", row_per_denomination(**columns, value_eur="notes_{c} * {c}"))
 
 
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ATMs could run empty in spite of their order, and whether an exceptional delivery is possible."""
-    assessed = replenishment.assess_risk(*_states_today(spark, data_dir), inputs=_planning_inputs(spark, data_dir))
+    assessed = replenishment.assess_risk(*_states_today(spark, data_dir), inputs=planning_inputs(spark, data_dir))
     flags = ["at_risk", "has_round", "authorized"]
     return assessed.selectExpr("atm_id", *NOTES, "below_minimum", *per_denomination("evening"), *flags)
 
 
 def order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ATM asks for a top-up, a swap or an exceptional delivery, and for what, before insurance."""
-    assessed = replenishment.assess_risk(*_states_today(spark, data_dir), inputs=_planning_inputs(spark, data_dir))
+    assessed = replenishment.assess_risk(*_states_today(spark, data_dir), inputs=planning_inputs(spark, data_dir))
     chosen = limits.with_totals(replenishment.choose_orders(assessed))
     return chosen.select("atm_id", "kind", *NOTES, "note_count", "value_eur")
 
@@ -128,7 +128,8 @@ def agency_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.with_totals(shared).selectExpr(*keys, "used_before", *NOTES, "value_eur", *_INSURANCE_FLAGS)
 
 
-def _planning_inputs(spark: SparkSession, data_dir: str) -> PlanningInputs:
+def planning_inputs(spark: SparkSession, data_dir: str) -> PlanningInputs:
+    """The settings, pending orders and delivery rounds of a data folder."""
     names = ("atm_settings", "pending_orders", "delivery_rounds")
     return PlanningInputs(**{name: read_table(spark, data_dir, name) for name in names})
 

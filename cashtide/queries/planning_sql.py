@@ -118,19 +118,28 @@ STUCK_CASSETTES = f"SELECT atm_id, denomination, last_balance, stuck FROM ({_CAS
 
 CURRENT_CONSUMPTION = f"SELECT atm_id, denomination, hundredths / scale AS dmq, mean_drop FROM ({_CASSETTES})"
 
-ATM_CONFIGURATION = f"""
-    SELECT a.atm_id, s.atm_id IS NULL AS inferred,
-           {each("if(inferred, stocked_<c>::INT, greatest(nb_cassettes_<c>, 0)) AS nb_cassettes_<c>")}, {_TERMS}
-    FROM (SELECT atm_id, {each("max(soldes_<c>) > 0 AS stocked_<c>")} FROM ({CLEAN_ORDERS}) GROUP BY atm_id) a
-    LEFT JOIN atm_settings s ON s.atm_id = a.atm_id"""
 
-PENDING_INFLOW = f"""
-    SELECT atm_id, {each("coalesce(sum(pending_<c>) FILTER (due AND isfinite(pending_<c>)), 0) AS inflow_<c>")},
-           count(*) FILTER (due) AS due_count, count(due) > 0 AS has_pending
-    FROM (SELECT DISTINCT atm_id FROM ({CLEAN_ORDERS}))
-    LEFT JOIN (SELECT *, (loading_date - {_ORDER_DAY} BETWEEN 1 AND 3) IS TRUE AS due FROM pending_orders)
-    USING (atm_id)
-    GROUP BY atm_id"""
+def _configuration(balances: str) -> str:
+    return f"""
+        SELECT a.atm_id, s.atm_id IS NULL AS inferred,
+               {each("if(inferred, stocked_<c>::INT, greatest(nb_cassettes_<c>, 0)) AS nb_cassettes_<c>")}, {_TERMS}
+        FROM (SELECT atm_id, {each("max(soldes_<c>) > 0 AS stocked_<c>")} FROM ({balances}) GROUP BY atm_id) a
+        LEFT JOIN atm_settings s ON s.atm_id = a.atm_id"""
+
+
+def _inflow(atms: str, order_day: str) -> str:
+    return f"""
+        SELECT atm_id, {each("coalesce(sum(pending_<c>) FILTER (due AND isfinite(pending_<c>)), 0) AS inflow_<c>")},
+               count(*) FILTER (due) AS due_count, count(due) > 0 AS has_pending
+        FROM (SELECT DISTINCT atm_id FROM ({atms}))
+        LEFT JOIN (SELECT *, (loading_date - {order_day} BETWEEN 1 AND 3) IS TRUE AS due FROM pending_orders)
+        USING (atm_id)
+        GROUP BY atm_id"""
+
+
+ATM_CONFIGURATION = _configuration(CLEAN_ORDERS)
+
+PENDING_INFLOW = _inflow(CLEAN_ORDERS, _ORDER_DAY)
 
 
 def _top_up(cassettes: str) -> str:
@@ -190,16 +199,34 @@ PLAN_TOTALS = f"""
            coalesce(sum(montant_total), 0)::BIGINT AS total_eur
     FROM decisions"""
 
-_TOP_UPS = _top_up(f"""
-    SELECT *, CASE denomination {each("WHEN <c> THEN nb_cassettes_<c>", " ")} END AS cassettes,
-              CASE denomination {each("WHEN <c> THEN inflow_<c>", " ")} END AS inflow
-    FROM ({_CASSETTES}) JOIN ({ATM_CONFIGURATION}) USING (atm_id) JOIN ({PENDING_INFLOW}) USING (atm_id)""")
 
-_ASSESSED = _assess(
-    _TOP_UPS,
-    f"""SELECT *, atm_id IN (SELECT atm_id FROM delivery_rounds WHERE round_date = {_ORDER_DAY} + 3) AS has_round
-    FROM ({ATM_CONFIGURATION}) JOIN ({PENDING_INFLOW}) USING (atm_id)""",
-)
+def _configured(cassettes: str, configuration: str, inflow: str, order_day: str) -> tuple[str, str]:
+    """The top-ups under the ATMs' settings, and their assessment."""
+    top_ups = _top_up(f"""
+        SELECT *, CASE denomination {each("WHEN <c> THEN nb_cassettes_<c>", " ")} END AS cassettes,
+                  CASE denomination {each("WHEN <c> THEN inflow_<c>", " ")} END AS inflow
+        FROM ({cassettes}) JOIN ({configuration}) USING (atm_id) JOIN ({inflow}) USING (atm_id)""")
+    terms = f"""
+        SELECT *, atm_id IN (SELECT atm_id FROM delivery_rounds WHERE round_date = {order_day} + 3) AS has_round
+        FROM ({configuration}) JOIN ({inflow}) USING (atm_id)"""
+    return top_ups, _assess(top_ups, terms)
+
+
+def plan_from_balances(balances: str, order_day: str) -> str:
+    """The configured plan for a relation with one row of finite ``soldes_<c>`` per ``atm_id``."""
+    cassettes = f"""
+        SELECT {order_day} AS plan_date, atm_id, denomination, balance AS last_balance, coalesce(stuck, true) AS stuck,
+               coalesce(hundredths, 0) AS hundredths, coalesce(scale, 1) AS scale
+        FROM (
+            SELECT atm_id, unnest([{each("<c>")}]) AS denomination, unnest([{each("soldes_<c>")}]) AS balance
+            FROM ({balances})
+        ) LEFT JOIN ({_CASSETTES}) USING (atm_id, denomination)"""
+    configuration = _configuration(f"FROM ({balances}) UNION ALL BY NAME FROM ({CLEAN_ORDERS})")
+    _, assessed = _configured(cassettes, configuration, _inflow(balances, order_day), order_day)
+    return f"SELECT {_DECISION} FROM ({_share(_choose(assessed), 'agency_key', 'atm_id')})"
+
+
+_TOP_UPS, _ASSESSED = _configured(_CASSETTES, ATM_CONFIGURATION, PENDING_INFLOW, _ORDER_DAY)
 
 TOP_UPS = f"""
     SELECT atm_id, denomination, capacity, out_of_service, balance_at_loading, notes, notes * denomination AS value_eur

@@ -111,12 +111,36 @@ def test_capacities_factors_and_consumption_are_parameters(spark):
 
 def test_fresher_balances_replace_those_of_the_history(spark):
     balances = frame(spark, [{"atm_id": atm, **five("soldes", 2_012.5)} for atm in (1, 2)])
-    states = cassettes.with_given_balances(cassettes.current_states(falling_history(spark)), balances)
+    states = cassettes.states_from_balances(balances, falling_history(spark))
     known, unknown = plan_orders(states, DAYS).orderBy("atm_id").collect()
     assert counts(known, "predictif") == (500,) * 5
     assert counts(unknown, "k7hs") == (True,) * 5
 
 
+def test_the_current_balance_can_count_in_judging_stuck_cassettes(spark):
+    orders = history(spark, soldes_5=[7, 7, 7], soldes_10=[7, 7, 7]).union(
+        history(spark, atm_id=2, soldes_5=[7, 7, 7, 7], soldes_10=[7, 7, 7, 7])
+    )
+    balances = frame(spark, [{"atm_id": atm, "soldes_5": 7.0, "soldes_10": 6.0} for atm in (1, 2, 3)])
+
+    def stuck(counts_current: bool) -> list:
+        states = cassettes.states_from_balances(balances, orders, PlanningRules(stuck_counts_current=counts_current))
+        return states.orderBy("atm_id").select("stuck_5", "stuck_10").collect()
+
+    assert stuck(False) == [(False, False), (True, True), (True, True)]
+    assert stuck(True) == [(True, False), (True, False), (True, True)]
+
+
+def test_the_job_plans_from_a_balance_table_without_any_history(spark, store):
+    rows = [{"atm_id": atm, "soldes_5": balance} for atm, balance in [(4, 9.0), (4, float("nan")), (None, 1.0)]]
+    balances = store.write("balances", frame(spark, rows))
+    (decision,) = replenishment.plan(store, Settings(current_balances_path=store.path("balances"))).collect()
+    assert (decision.atm_id, decision.montant_total, decision.alerte_commande_supprimee) == (4, 0, True)
+    assert counts(decision, "k7hs") == (True,) * 5
+    nothing = replenishment.plan(store, balances=balances.limit(0))
+    assert nothing.isEmpty() and len(nothing.columns) == 17
+
+
 def test_an_empty_history_gives_an_empty_decision_table(spark, store):
     store.write(ENRICHED, features.add_consumption(falling_history(spark)).limit(0))
     decisions = replenishment.plan(store, inputs=settings(spark))
