@@ -73,7 +73,8 @@ class HashedKneserNey:
             return np.full(len(grams), 1 / ALPHABET)
         shorter, places = np.unique(last_bytes(grams, length - 1), return_inverse=True)
         lower = self._probabilities(shorter, length - 1)[places]
-        return _look_up(self._shares[length - 1], grams, 0) + _look_up(self._backoffs[length - 1], grams >> 8, 1) * lower
+        backoff = _look_up(self._backoffs[length - 1], grams >> 8, default=1)
+        return _look_up(self._shares[length - 1], grams, default=0) + backoff * lower
 
 
 def _by_hash(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

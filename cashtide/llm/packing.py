@@ -42,10 +42,10 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8192) -> DataFrame:
-    """Add to each row a ``sequence_id`` and the ``offset`` there, so that no sequence's ``length`` sum exceeds capacity.
+    """Add to each row a ``sequence_id`` and the ``offset`` there, so that no sequence exceeds ``capacity``.
 
     Offsets are gapless from 0. Sequence ids are unique but not consecutive. Pieces of equal length are placed in the
-    order in which they were read. A length that is null or not between 1 and ``capacity`` is an error.
+    order in which they were read. A ``length`` that is null or not between 1 and ``capacity`` is an error.
     """
     require_columns(pieces, ["length"])
     pieces = pieces.drop("sequence_id", "offset")

@@ -65,7 +65,7 @@ def map_cogroups(
 def with_text_columns(
     docs: DataFrame, function: Callable[[pa.Array], Columns], schema: str, size: int = CACHE_BYTES
 ) -> DataFrame:
-    """Add the columns that a function derives from runs of about ``size`` bytes of text. Only the text leaves the JVM."""
+    """Add the columns that a function derives from runs of about ``size`` bytes of text. Only text leaves the JVM."""
     struct, arrow = _prepare(docs, schema)
 
     def derive(texts: pa.Array) -> pa.Array:

@@ -69,7 +69,7 @@ def _load(definition: str) -> tuple[ChunkMemo, bool]:
 
     def encode(chunks: list[str]) -> list[list[int]]:
         batches = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        return [found.ids for batch in batches for found in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        return [each.ids for batch in batches for each in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
     return ChunkMemo(encode, pa.list_(pa.uint32())), _works_by_word(json.loads(definition))
 

@@ -14,6 +14,8 @@ from cashtide.llm.tables import stored, stored_result, with_sum_before
 from cashtide.llm.text import Texts, Words
 from tests.llm import brute_force
 
+SIMILAR_WORDS = ["a", "a\0", "b" * 8, "b" * 9, "b" * 8 + "a" * 8, "a" * 8 + "b" * 8]
+
 
 @pytest.mark.parametrize("kind", ["u1", "u4", "u8, u1", "S208"])
 @pytest.mark.parametrize("sizes", [[], [0], [1] * 50, [3, 5_000, 0, 9, 10, 2_048, 1]])
@@ -24,7 +26,7 @@ def test_small_and_large_parcels_come_back_in_order(kind, sizes):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a", "a\0", "b" * 8, "b" * 9, "b" * 8 + "a" * 8, "a" * 8 + "b" * 8])), st.integers(1, 7))
+@given(st.lists(st.sampled_from(SIMILAR_WORDS)), st.integers(1, 7))
 def test_windows_hash_alike_exactly_if_their_words_are_equal(words, width):
     hashes = window_hashes(Words.of(Texts.of(pa.array([" ".join(words)], pa.binary()))).hashes(), width).tolist()
     windows = brute_force.windows(tuple(words), width)

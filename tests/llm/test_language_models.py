@@ -31,7 +31,8 @@ def assert_baseline(rows, texts) -> None:
     counts = Counter(token for row, own in zip(rows, tokens, strict=True) if not row.held_out for token in own)
     whole = counts.total() + len(counts) + 1
     for row, own in zip(rows, tokens):
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), counts.total())
+        known = sum(token in counts for token in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), known, counts.total())
         assert row.base_score == pytest.approx(sum(log10((counts[token] + 1) / whole) for token in own), rel=1e-10)
 
 
