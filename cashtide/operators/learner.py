@@ -212,7 +212,7 @@ def _best_encoding(by_horizon: pd.DataFrame, fleet_mean: float) -> Encoding:
 
 
 def _latest_share(by_lot: pd.DataFrame, share: float) -> tuple[str, pd.DataFrame]:
-    """The condition for the latest ``share`` of the examples, and the lots before them, of which there is always one."""
+    """The condition for the latest ``share`` of the examples, and the lots before them: at least one."""
     lots = by_lot.sort_values(["target_date", "lot"])
     training = lots[lots.examples.cumsum() - lots.examples < (1 - share) * lots.examples.sum()]
     day, lot = literal(training.target_date.iloc[-1]), int(training.lot.iloc[-1])

@@ -85,16 +85,17 @@ class Store:
         table.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(self.path(name))
         return self.spark.read.schema(table.schema).options(**CSV_READ_OPTIONS, mode="FAILFAST").csv(self.path(name))
 
-    def write_note(self, name: str, text: str) -> None:
-        """Store a short text, which appears whole or not at all. A note that is already there stays as it is."""
+    def write_note(self, name: str, text: str) -> bool:
+        """Store a short text, whole or not at all, unless the note exists already. Tells whether it was written."""
         file_system, note = self.locate(self.path(name))
         if file_system.exists(note):
-            return
+            return False
         _, draft = self.locate(f"{note.getParent().toString()}/_{note.getName()}")
         with closing(file_system.create(draft, True)) as stream:
             stream.write(text.encode())
         if not file_system.rename(draft, note):
             raise CashtideError(f"cannot write {self.path(name)}")
+        return True
 
     def read_note(self, name: str) -> str | None:
         """A stored text, if it exists."""

@@ -95,10 +95,10 @@ class KeyedTable:
             folder = self._store.path(f"{self._name}/{BATCH}={batch_id}")
             bucketed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
         versions = [batch_id if bucket in touched else version for bucket, version in enumerate(before.versions)]
-        self._store.write_note(self._manifest_name(batch_id), json.dumps(Manifest(before.schema, versions)))
+        if self._store.write_note(self._manifest_name(batch_id), json.dumps(Manifest(before.schema, versions))):
+            self._own_manifests.add(batch_id)
         self._prune(batch_id, before)
         self._own_versions |= {(bucket, batch_id) for bucket in touched}
-        self._own_manifests.add(batch_id)
         return changed
 
     def read(self) -> DataFrame:

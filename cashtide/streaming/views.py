@@ -6,6 +6,7 @@ Late orders take their place in the history by date, however late they are; no d
 from pyspark.sql import DataFrame
 
 from cashtide.config import PlanningRules
+from cashtide.errors import CashtideError
 from cashtide.functions.notes import each_denomination, row_per_denomination
 from cashtide.functions.sql import named, with_columns
 from cashtide.operators import cassettes
@@ -17,13 +18,16 @@ from cashtide.streaming.tables import KeyedTable
 
 
 class KeyedView:
-    """A view whose result is a keyed table, which it writes last in each batch."""
+    """A view whose result is a keyed table, and which may keep what it needs to know in others."""
 
-    def __init__(self, table: KeyedTable):
-        self._table = table
+    def __init__(self, table: KeyedTable, *others: KeyedTable):
+        self._table, self._others = table, others
 
     def last_batch(self, before: int) -> int | None:
-        return self._table.last_batch(before)
+        last = self._table.last_batch(before)
+        if any(other.last_batch(before) != last for other in self._others):
+            raise CashtideError(f"{type(self).__name__} was left out after it had half written a batch; rebuild it")
+        return last
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -48,8 +52,8 @@ class DailyTotals(KeyedView):
     """The orders, distinct ATMs and amounts of each order day, and how many were exported over a day late."""
 
     def __init__(self, store: Store):
-        super().__init__(KeyedTable(store, "live/daily_totals", "order_date"))
         self._atm_days = KeyedTable(store, "live/atm_days", "order_date", "atm_id")
+        super().__init__(KeyedTable(store, "live/daily_totals", "order_date"), self._atm_days)
 
     def update(self, batch_id: int, orders: DataFrame) -> None:
         order_counts = orders.selectExpr(
@@ -78,8 +82,8 @@ class StuckAlerts(KeyedView):
     """The open alerts: one row per ATM and denomination whose balance has stopped moving."""
 
     def __init__(self, store: Store, rules: PlanningRules = PlanningRules()):
-        super().__init__(KeyedTable(store, "live/stuck_alerts/flags", "atm_id"))
         self._recent = KeyedTable(store, "live/stuck_alerts/recent_orders", "atm_id")
+        super().__init__(KeyedTable(store, "live/stuck_alerts/flags", "atm_id"), self._recent)
         self._rules = rules
 
     def update(self, batch_id: int, orders: DataFrame) -> None:
@@ -96,8 +100,8 @@ class Decisions(KeyedView):
     """The decision table from order history alone. Per ATM it keeps only the orders that can still affect a plan."""
 
     def __init__(self, store: Store, rules: PlanningRules = PlanningRules()):
-        super().__init__(KeyedTable(store, "live/decisions/plan", "atm_id"))
         self._recent = KeyedTable(store, "live/decisions/recent_orders", "atm_id")
+        super().__init__(KeyedTable(store, "live/decisions/plan", "atm_id"), self._recent)
         self._rules = rules
 
     def update(self, batch_id: int, orders: DataFrame) -> None:

@@ -82,16 +82,16 @@ def test_lags_give_way_to_the_statistics_beyond_the_short_term(spark):
         (21, log(22), 0, 33, 17, 17, 17, 17, sqrt(93.5), 0, 2),
     ]
     # The targets fall on Tuesday 24 February and Tuesday 10 March.
-    calendar = ["target_weekday", "target_month", "target_day", "target_month_cos", "atm_month_mean", "atm_weekday_mean"]
-    assert values(from_twelfth, *calendar) == [(1, 2, 24, 0.5, 21.5, 19), (1, 3, 10, 0, 31, 19)]
+    calendar = ["target_weekday", "target_month", "target_day", "target_month_cos", *statistics.SEASONAL_MEANS]
+    assert values(from_twelfth, *calendar) == [(1, 2, 24, 0.5, 19, 21.5), (1, 3, 10, 0, 19, 31)]
 
 
 def test_requests_take_their_horizon_from_the_last_order_and_unknown_atms_from_the_fleet(spark, orders, amounts):
     asked = [(1, 31, None), (1, 0, None), (1, 31, 0), (1, 31, 15), (1, 365, None), (2, 31, 500), (99, 31, None)]
     rows = [{"n": n, "atm_id": atm, "target_date": day(on), "horizon": own} for n, (atm, on, own) in enumerate(asked)]
     found = examples.scoring_examples(frame(spark, rows), examples.latest_bases(orders, "amount"), amounts).orderBy("n")
-    columns = ["horizon", "prev_amount", "rolling_std_5cmd", "days_since_last", "atm_median", "dmq_5", "target_is_payday"]
-    assert values(found, *columns) == [
+    lags = ["prev_amount", "rolling_std_5cmd", "days_since_last"]
+    assert values(found, "horizon", *lags, "atm_median", "dmq_5", "target_is_payday") == [
         (3, 60, ATM_STD, 26, 25, 4, 1),
         (1, 60, ATM_STD, 26, 25, 4, 1),
         (3, 60, ATM_STD, 26, 25, 4, 1),
