@@ -37,7 +37,7 @@ def _odd_rows() -> list[tuple]:
         (1, " \t\n\x0b\x0c\r ", "xx", "b"),
         (2, "One", "xx", "é"),
         (3, "oNE", None, "Z"),
-        (4, "\x00" * 250 + " \x1c\x85   É 😀 é İΣ <|endoftext|> <s> ▁ it's", "yy", "b"),
+        (4, "\x00" * 250 + " \x1c\x85\u00a0\u2003 É 😀 e\u0301 İΣ <|endoftext|> <s> ▁ it's", "yy", "b"),
         (5, story, "xx", "a"),
         (5, story, "xx", "a"),
         (5, prose(4, 70), "xx", "b"),

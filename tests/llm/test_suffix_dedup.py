@@ -73,7 +73,7 @@ def test_a_passage_that_all_documents_hold_is_spread_over_the_buckets(spark):
 def test_a_match_needs_the_whole_length_and_may_end_inside_a_character(spark):
     shared = "".join(map(chr, range(28, 127)))
     rows = by_id(remove_repeated_bytes(documents(spark, [shared + "é", shared + "x", shared + "è", shared, "é"])))
-    assert [row.text for row in rows[1:]] == [shared + "x", "�", shared, "é"]
+    assert [row.text for row in rows[1:]] == [shared + "x", "\ufffd", shared, "é"]
 
 
 def test_an_empty_table(spark):

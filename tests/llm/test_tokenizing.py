@@ -14,7 +14,8 @@ from cashtide.llm.text import Texts
 from cashtide.llm.tokenizing import Encoder
 from tests.llm.tokens import encoder, library_ids
 
-_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　﻿'.,<=7sAΣİé̸́😀\0", "  ", "'ll", "the", "<|endoftext|>"]
+_SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000\ufeff"
+_PARTS = [*_SPACES, *"'.,<=7sAΣİé\u0301\u0338😀\0", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
