@@ -50,10 +50,14 @@ class Corpus:
         return self.rows.select(F.col(self.key_name).alias("key"), *columns)
 
     def attach(self, results: DataFrame) -> DataFrame:
-        """The input's columns, followed by those of a table that has one row per ``key``."""
+        """The input's columns, followed by those of a table that has one row per ``key``.
+
+        That table grows with the corpus, so it is never broadcast. It is the narrow side, so it is hashed, and the
+        texts stream past it without being sorted.
+        """
         results = results.withColumnRenamed("key", self.key_name)
         rows = self.rows.drop(*results.drop(self.key_name).columns)
-        return rows.join(results, self.key_name).drop(self.key_name)
+        return rows.join(results.hint("shuffle_hash"), self.key_name).drop(self.key_name)
 
     def parts(self, size: int) -> int:
         """Into how many parts of at most ``size`` bytes to cut the text. A small corpus still uses all cores."""
