@@ -78,9 +78,9 @@ def _families(signed: DataFrame, threshold: float, minhash: MinHash, tile_rows:
 
 def _confirmed(corpus: Corpus, families: DataFrame, threshold: float, shingle: int, tile_rows: int) -> DataFrame:
     weight = F.greatest(F.lit(1 / tile_rows), F.length("payload") / _TILE_BYTES)
-    members = corpus.select(text_bytes().alias("payload")).join(families, "key").withColumn("weight", weight)
+    members = corpus.select(text_bytes().alias("payload")).join(families.hint("shuffle_hash"), "key")
     matcher = partial(_similar_sets, shingle=shingle, threshold=Fraction(threshold).limit_denominator(1_000_000))
-    return connect_groups(stored(members), matcher)
+    return connect_groups(stored(members.withColumn("weight", weight)), matcher)
 
 
 def _close_sketches(payloads: list[bytes], minhash: MinHash, least: float) -> Callable:
