@@ -31,13 +31,13 @@ from cashtide.llm.text import Texts, slices
 MAX_BUCKETS = 1 << 18
 _SAMPLES_PER_BUCKET = 32
 _STRETCH_BYTES = 1 << 16
-_DEALT_BYTES = 6 << 20
+_DEALT_BYTES = 5 << 20
 _SPAN = np.dtype([("key", "i8"), ("start", "i8"), ("end", "i8")])
 # A row without a window is a span to remove. One with a window is a question for the neighbouring buckets.
 _FINDINGS = "key long, start long, end long, window binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int = 5 << 20) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int = 3 << 20) -> DataFrame:
     """Remove each byte in a string of ``length`` UTF-8 bytes that also starts earlier, in this or an earlier document.
 
     Strings are judged on the input and never cross documents. Gives every row with its shortened ``text``, the exact
@@ -91,21 +91,31 @@ def _sample(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, rate: float
 
 
 def _deal(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, splitters: Broadcast) -> Iterator[Columns]:
-    """Send each suffix to its bucket. In periodic text an entry repeats the one before it, and is settled here."""
     for texts, keys in _texts_of(batches):
-        parts, settled = [], []
-        for start in range(0, texts.offsets[-1], _STRETCH_BYTES):
-            entries = layout.entries(texts, keys, start, start + _STRETCH_BYTES)
-            repeated = echoes(entries)
-            parts.append(bytes_of(entries)[~repeated])
-            settled.append(_chained(_whole_spans(entries[repeated], layout)))
-        entries = np.concatenate(parts).view(splitters.value.dtype).ravel()
-        buckets = np.searchsorted(splitters.value, entries)
-        order = np.argsort(buckets, kind="stable")
-        buckets, offsets = by_destination(buckets[order])
-        yield buckets, pack(entries[order], offsets), pa.nulls(len(buckets))
-        spans = np.concatenate(settled)
-        yield [keys[0] % (len(splitters.value) + 1)], [None], pack(spans, np.array([0, len(spans)]))
+        yield from _address(*_entries_and_echoes(texts, keys, layout), splitters.value)
+
+
+def _entries_and_echoes(texts: Texts, keys: np.ndarray, layout: SuffixLayout) -> tuple[np.ndarray, np.ndarray]:
+    """In periodic text an entry repeats the one before it. Those need no sorting, and come back as spans to remove."""
+    parts, spans = [], []
+    for start in range(0, texts.offsets[-1], _STRETCH_BYTES):
+        entries = layout.entries(texts, keys, start, start + _STRETCH_BYTES)
+        repeated = echoes(entries)
+        parts.append(bytes_of(entries)[~repeated])
+        spans.append(_chained(_whole_spans(entries[repeated], layout)))
+    return np.concatenate(parts), np.concatenate(spans)
+
+
+def _address(entries: np.ndarray, spans: np.ndarray, splitters: np.ndarray) -> list[Columns]:
+    """Each suffix goes to the bucket between its two splitters. The spans only pass through, so any bucket will do."""
+    entries = entries.view(splitters.dtype).ravel()
+    buckets = np.searchsorted(splitters, entries)
+    order = np.argsort(buckets, kind="stable")
+    buckets, offsets = by_destination(buckets[order])
+    rows = [(buckets, pack(entries[order], offsets), pa.nulls(len(buckets)))]
+    if len(spans):
+        rows.append(([spans["key"][0] % (len(splitters) + 1)], [None], pack(spans, np.array([0, len(spans)]))))
+    return rows
 
 
 def _search_bucket(dealt: pa.Table, layout: SuffixLayout) -> Iterator[Columns]:
