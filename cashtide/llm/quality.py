@@ -10,7 +10,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import covered, find, mix, runs, sums_between
@@ -27,6 +27,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _REPEAT_WORDS = 3
 _HISTOGRAM_STEP = 0.0005
+_QUANTILES = 201
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
 
 
 def _bands(scored: DataFrame, unit: str, fence: float, least_factor: float) -> DataFrame:
-    """Each language's band for a column of log10 perplexities. Its medians are read off a histogram of all rows."""
-    rounded = F.exp(F.round(F.ln(unit) / _HISTOGRAM_STEP) * _HISTOGRAM_STEP).alias("value")
-    histogram = scored.select("lang", unit).distinct().groupBy("lang", rounded).count()
-    median = F.percentile("value", 0.5, F.col("count")).over(Window.partitionBy("lang"))
-    deviation = F.percentile(F.abs(F.col("value") - F.col("median")), 0.5, F.col("count"))
+    """Each language's band for a column of log10 perplexities, from evenly spaced quantiles of all rows.
+
+    The values are rounded, so what a task passes on is a histogram of bounded size.
+    """
+    rounded, middle = F.exp(F.round(F.ln(unit) / _HISTOGRAM_STEP) * _HISTOGRAM_STEP), _QUANTILES // 2
+    quantiles = F.percentile(rounded, [(n + 0.5) / _QUANTILES for n in range(_QUANTILES)]).alias("quantiles")
+    median = F.col("quantiles")[middle]
+    deviation = F.sort_array(F.transform("quantiles", lambda value: F.abs(value - median)))[middle]
     reach = F.greatest(fence * deviation, F.lit(log10(least_factor)))
-    ends = (F.col("median") - reach).alias(f"min_{unit}"), (F.col("median") + reach).alias(f"max_{unit}")
-    return histogram.withColumn("median", median).groupBy("lang", "median").agg(*ends).drop("median")
+    languages = scored.select("lang", unit).distinct().groupBy("lang").agg(quantiles)
+    return languages.select("lang", (median - reach).alias(f"min_{unit}"), (median + reach).alias(f"max_{unit}"))
 
 
 def measure(column: pa.Array) -> Columns:
