@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.llm.arrays import binary_array, bytes_of, merge_spans, offsets_of
+from cashtide.llm.arrays import binary_array, bytes_of, merge_spans, offsets_of, run_heads
 from cashtide.llm.blocks import Blocks
 from cashtide.llm.corpus import Corpus
 from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
@@ -51,7 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
     splitters = corpus.spark.sparkContext.broadcast(
         sample_splitters(corpus, layout, min(corpus.parts(bucket_bytes), MAX_BUCKETS))
     )
-    deal = partial(_deal, layout=layout, splitters=splitters)
+    deal = partial(deal_suffixes, layout=layout, splitters=splitters)
     dealt = map_batches(corpus.select(text_bytes()), deal, f"bucket long, entries {PARCEL}, spans {PARCEL}")
     findings = stored(map_groups(dealt, "bucket", partial(_search_bucket, layout=layout), _FINDINGS))
     splitters.destroy()
@@ -90,7 +90,12 @@ def _sample(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, rate: float
         yield ([entry.tobytes() for entries in stretches for entry in entries[~echoes(entries)]],)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, splitters: Broadcast) -> Iterator[Columns]:
+def deal_suffixes(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, splitters: Broadcast) -> Iterator[Columns]:
+    """Parcels of entries and of spans for each bucket.
+
+    What a document sends, and where, does not depend on its neighbours: a task that is run again after the loss of an
+    executor may get its rows in another order, when some buckets have already read its first output.
+    """
     for texts, keys in _texts_of(batches):
         yield from _address(*_entries_and_echoes(texts, keys, layout), splitters.value)
 
@@ -100,22 +105,24 @@ def _entries_and_echoes(texts: Texts, keys: np.ndarray, layout: SuffixLayout) ->
     parts, spans = [], []
     for start in range(0, texts.offsets[-1], _STRETCH_BYTES):
         entries = layout.entries(texts, keys, start, start + _STRETCH_BYTES)
-        repeated = echoes(entries)
+        repeated = echoes(entries) & ~run_heads(entries["key"])
         parts.append(bytes_of(entries)[~repeated])
         spans.append(_chained(_whole_spans(entries[repeated], layout)))
     return np.concatenate(parts), np.concatenate(spans)
 
 
 def _address(entries: np.ndarray, spans: np.ndarray, splitters: np.ndarray) -> list[Columns]:
-    """Each suffix goes to the bucket between its two splitters. The spans only pass through, so any bucket will do."""
+    """Each suffix goes to the bucket between its two splitters. Spans only pass through, and go by their document."""
     entries = entries.view(splitters.dtype).ravel()
-    buckets = np.searchsorted(splitters, entries)
+    buckets, sorted_there = _parcels(entries, np.searchsorted(splitters, entries))
+    relays, passing = _parcels(spans, spans["key"] % (len(splitters) + 1))
+    return [(buckets, sorted_there, pa.nulls(len(buckets))), (relays, pa.nulls(len(relays)), passing)]
+
+
+def _parcels(records: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     order = np.argsort(buckets, kind="stable")
     buckets, offsets = by_destination(buckets[order])
-    rows = [(buckets, pack(entries[order], offsets), pa.nulls(len(buckets)))]
-    if len(spans):
-        rows.append(([spans["key"][0] % (len(splitters) + 1)], [None], pack(spans, np.array([0, len(spans)]))))
-    return rows
+    return buckets, pack(records[order], offsets)
 
 
 def _search_bucket(dealt: pa.Table, layout: SuffixLayout) -> Iterator[Columns]:

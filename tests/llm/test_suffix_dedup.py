@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from cashtide.llm import queries
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.suffix_dedup import remove_repeated_bytes, sample_splitters
+from cashtide.llm.suffix_dedup import deal_suffixes, remove_repeated_bytes, sample_splitters
 from cashtide.llm.suffixes import SuffixLayout, multikey_quicksort
 from cashtide.llm.text import Texts
 from tests.llm import brute_force
@@ -76,6 +77,29 @@ def test_a_match_needs_the_whole_length_and_may_end_inside_a_character(spark):
     assert [row.text for row in rows[1:]] == [shared + "x", "\ufffd", shared, "é"]
 
 
+def test_the_smallest_id_keeps_a_string_even_if_its_copies_are_read_just_before_it(spark):
+    texts = [prose(0, 60, "abcdefgh")[:100]] * 3
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id", ascending=False)
+    assert_exact(by_id(remove_repeated_bytes(docs)), texts, 100)
+
+
+def test_a_task_that_is_run_again_on_reordered_rows_sends_each_bucket_the_same(spark):
+    texts = [f"{prose(n, 30)} {'ab ' * (100 + n)}" for n in range(40)]
+    layout = SuffixLayout(100)
+    splitters = spark.sparkContext.broadcast(sample_splitters(Corpus.of(documents(spark, texts)), layout, 8))
+    batch = pa.record_batch({"key": range(len(texts)), "text": pa.array(texts, pa.binary())})
+
+    def sent(rows: pa.RecordBatch) -> Counter:
+        counts = Counter()
+        for buckets, *kinds in deal_suffixes(iter([rows]), layout, splitters):
+            for kind, parcels in enumerate(kinds):
+                for bucket, parcel in zip(buckets, pa.array(parcels).to_pylist()):
+                    counts[bucket, kind] += parcel["records"] if parcel else 0
+        return counts
+
+    assert sent(batch) == sent(batch[::-1])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 
