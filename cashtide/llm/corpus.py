@@ -1,5 +1,6 @@
 """A table of documents with its size and a unique key that puts them in order."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -35,9 +36,9 @@ class Corpus:
         if n_ids == n_documents:
             return cls(docs.withColumn(key, F.col("doc_id").cast("long")), key, n_documents, n_bytes or 0)
         others = F.to_json(F.struct(*(column_named(name) for name in docs.drop("text").columns)))
-        order = [F.asc_nulls_last("doc_id"), F.md5("text"), F.md5(others), key]
+        order = [F.asc_nulls_last("doc_id"), F.md5("text"), F.md5(others)]
         # The first numbering only lets the sort split a large group of identical rows.
-        ordered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(*order)
+        ordered = numbered_within_partitions(docs, order, key).orderBy(*order, key)
         return cls(stored(ordered.withColumn(key, F.monotonically_increasing_id())), key, n_documents, n_bytes or 0)
 
     @property
@@ -66,6 +67,11 @@ class Corpus:
         return max(1, busy, ceil(weight / size))
 
 
+def numbered_within_partitions(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add a unique number to each row that a retried task repeats, in whatever order its rows arrive."""
+    return rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

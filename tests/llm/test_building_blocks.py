@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import offsets_of, window_hashes
+from cashtide.llm.corpus import numbered_within_partitions
 from cashtide.llm.parcels import pack, unpack
 from cashtide.llm.tables import stored, stored_result, with_sum_before
 from cashtide.llm.text import Texts, Words
@@ -39,6 +40,12 @@ def test_sums_carry_across_partitions(spark, configure):
     assert sorted(summed.collect()) == [(n, sum(range(n + 1, 100))) for n in range(100)]
 
 
+def test_rows_get_the_same_numbers_in_whatever_order_they_arrive(spark):
+    for arriving in (spark.range(0, 50, 1, 1), spark.range(49, -1, -1, 1)):
+        numbered = numbered_within_partitions(arriving, [F.col("id")], "n").orderBy("id", "n")
+        assert numbered.collect() == [(n, n) for n in range(50)]
+
+
 def test_only_the_result_of_a_build_stays(spark):
     steps = []
     result = stored_result(spark, lambda: steps.append(stored(spark.range(3))) or steps[0])
