@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -26,6 +28,8 @@ _LOCAL_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "ByteLevel", "a
 _SQUEEZED_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The Latin and Cyrillic letters. The steps above treat each of them the same, whichever others stand beside it.
+_PLAIN_LETTERS = [letter for letter in map(chr, [*range(0x250), *range(0x400, 0x500)]) if letter.isalpha()]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -66,12 +70,37 @@ def _load(definition: str) -> tuple[ChunkMemo, bool]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    by_word = _works_by_word(json.loads(definition))
+    encode = _word_encoder(tokenizer) if by_word else partial(_encode_chunks, tokenizer)
+    return ChunkMemo(encode, pa.list_(pa.uint32())), by_word
+
+
+def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[list[int]]:
+    batches = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
+    return [each.ids for batch in batches for each in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Like :func:`_encode_chunks`, but a word of plain letters goes straight to the tokenizer's model.
+
+    Normalising and splitting a word cost three times as much as merging it. Such a word is never split, so the
+    tokenizer is asked only once how it spells each letter.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = "".join(letter for letter in _PLAIN_LETTERS if len(pieces(f" {letter}{letter}")) == 1)
+    spellings = {ord(character): "".join(pieces(character)) for character in f" {letters}"}
+    is_plain, merge = re.compile(f" ?[{letters}]+" if letters else "").fullmatch, tokenizer.model.tokenize
 
     def encode(chunks: list[str]) -> list[list[int]]:
-        batches = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        return [each.ids for batch in batches for each in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        ids = [[token.id for token in merge(word.translate(spellings))] if is_plain(word) else None for word in chunks]
+        others = iter(_encode_chunks(tokenizer, [chunk for chunk, own in zip(chunks, ids) if own is None]))
+        return [next(others) if own is None else own for own in ids]
 
-    return ChunkMemo(encode, pa.list_(pa.uint32())), _works_by_word(json.loads(definition))
+    return encode
 
 
 def _works_by_word(definition: dict) -> bool:

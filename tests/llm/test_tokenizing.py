@@ -27,6 +27,13 @@ def test_cuts_never_change_the_ids(name, texts):
     assert [own.tobytes() for own in np.split(ids, offsets[1:-1])] == library_ids(encoder(name), texts)
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
+def test_each_latin_greek_and_cyrillic_character_at_each_place_in_a_word(name):
+    texts = [f"{c} {c}{c}\n{c}he T{c}e th{c} {c}'s" for c in map(chr, range(0x530))]
+    ids, offsets = encoder(name).encode(pa.array(texts, pa.binary()))
+    assert [own.tobytes() for own in np.split(ids, offsets[1:-1])] == library_ids(encoder(name), texts)
+
+
 def test_a_definition_that_is_not_known_to_work_by_word_gets_whole_texts():
     definition = json.loads(encoder(PACKING_TOKENIZER).definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
