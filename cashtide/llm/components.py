@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cashtide.llm.tables import stored
 from cashtide.llm.tasks import Columns, map_batches, map_groups
+from cashtide.operators.skew import lookup
 
 LINKS_PER_TASK = 500_000
 _LINKS = "key long, component long"
@@ -35,9 +36,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         ends = links.selectExpr("stack(2, key, 1, 0, component, 0, 1) AS (key, leaf, centre)")
         if not ends.groupBy("key").agg((F.sum("leaf") + F.max("centre")).alias("roles")).where("roles > 1").count():
             return links
-        onward = links.groupBy("key").agg(F.min("component")).toDF("component", "onward")
-        skipped = links.join(onward, "component", "left")
-        links = stored(skipped.select("key", F.coalesce("onward", "component").alias("component")))
+        links = stored(skip_ahead(links))
+
+
+def skip_ahead(links: DataFrame) -> DataFrame:
+    """Point each link at the smallest key that its target is linked to, if there is one."""
+    onward = links.groupBy("key").agg(F.min("component")).toDF("component", "onward")
+    return lookup(links, onward, ["component"]).select("key", F.coalesce("onward", "component").alias("component"))
 
 
 def connect_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
@@ -57,7 +62,7 @@ def connect_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     if large.isEmpty():
         return components
     crowded = with_components(members.join(large, "group", "left_semi"), components)
-    return connected_components(components.unionByName(_links_in_cells(_stray_cells(stored(crowded)), matcher)))
+    return connected_components(components.unionByName(_links_in_cells(stray_cells(stored(crowded)), matcher)))
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def _tile(tiles: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64("key", F.lit(seed)), tiles)
 
 
-def _stray_cells(members: DataFrame) -> DataFrame:
+def stray_cells(members: DataFrame) -> DataFrame:
     """Pair each tile of a group's strays with itself and with each other tile. Members go by their component's key."""
     weights = members.groupBy("group", "component").agg(F.sum(F.col("weight").cast("decimal(28, 12)")).alias("weight"))
     plans = weights.groupBy("group").agg(
@@ -80,8 +85,8 @@ def _stray_cells(members: DataFrame) -> DataFrame:
     strays, mains, is_main = F.col("stray_tiles"), F.col("main_tiles"), F.col("component") == F.col("main")
     own = F.when(is_main, strays + _tile(mains, 0)).otherwise(_tile(strays, 0))
     partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
-    paired = members.join(plans.where(strays > 0), "group").withColumns({"own": own, "other": F.explode(partners)})
-    return paired.select(
+    planned = lookup(members, plans.where(strays > 0), ["group"], "inner")
+    return planned.withColumns({"own": own, "other": F.explode(partners)}).select(
         F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
         F.col("component").alias("key"),

@@ -22,6 +22,7 @@ from cashtide.llm.corpus import Corpus
 from cashtide.llm.minhash import MinHash, shingle_sets
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, text_bytes, with_text_columns
+from cashtide.operators.skew import lookup
 
 _TILE_BYTES = 2 << 20
 _SIGNATURE = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
@@ -66,11 +67,15 @@ def _sign(texts: pa.Array, shingle: int, minhash: MinHash) -> Columns:
     )
 
 
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """Each ``key`` once for every band that it shares, with that ``group`` and the ``count`` of its members."""
+    banded = signed.select("key", F.explode("bands").alias("group"))
+    return lookup(banded, banded.groupBy("group").count().where("count > 1"), ["group"], "inner")
+
+
 def _families(signed: DataFrame, threshold: float, minhash: MinHash, tile_rows: int) -> DataFrame:
     """``key`` and ``group`` of the documents that share a band and a close sketch with another."""
-    banded = signed.select("key", F.explode("bands").alias("group"))
-    shared = banded.groupBy("group").count().where("count > 1")
-    members = banded.join(shared, "group", "left_semi").join(signed.selectExpr("key", "sketch AS payload"), "key")
+    members = shared_bands(signed).join(signed.selectExpr("key", "sketch AS payload"), "key")
     matcher = partial(_close_sketches, minhash=minhash, least=minhash.lowest_estimate(threshold))
     leaves = connect_groups(stored(members.withColumn("weight", F.lit(1 / tile_rows))), matcher)
     return leaves.union(leaves.select("component", "component").distinct()).toDF("key", "group")

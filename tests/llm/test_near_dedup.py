@@ -7,11 +7,11 @@ import pytest
 
 from cashtide.llm import queries, queries_sql
 from cashtide.llm.arrays import mix
-from cashtide.llm.components import connected_components
+from cashtide.llm.components import connected_components, skip_ahead, stray_cells
 from cashtide.llm.minhash import MinHash
-from cashtide.llm.near_dedup import near_duplicate_groups
+from cashtide.llm.near_dedup import near_duplicate_groups, shared_bands
 from cashtide.session import small_frame
-from tests.compare import assert_same_rows, sql_result
+from tests.compare import assert_same_rows, physical_plan, sql_result
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, in_order, odd_documents, prose
 
@@ -42,6 +42,25 @@ def test_components_that_span_many_tasks(spark):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+@pytest.mark.parametrize(
+    ("step", "columns"),
+    [
+        (shared_bands, ["array(hot) AS bands"]),
+        (skip_ahead, ["hot AS component"]),
+        (stray_cells, ["hot AS group", "key AS component", "1e-6 AS weight", "binary('') AS payload"]),
+    ],
+)
+def test_a_group_with_a_third_of_all_rows_is_joined_in_several_tasks(spark, configure, step, columns):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("xxhash64(id) AS key", "IF(id % 3 = 0, 0, id div 3) AS hot")
+    result = step(rows.selectExpr("key", *columns))
+    assert len({row.key for row in result.collect()}) == 30_000 and "skew=true" in physical_plan(result)
+
+
 def test_odd_rows(spark):
     rows = in_order(near_duplicate_groups(odd_documents(spark, "kept", "component_id", "fingerprint", "payload")))
     assert_exact(rows, ODD_TEXTS, "0.8")
