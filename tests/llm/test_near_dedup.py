@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from cashtide.llm import queries, queries_sql
 from cashtide.llm.arrays import mix
 from cashtide.llm.components import connected_components, skip_ahead, stray_cells
+from cashtide.llm.corpus import Corpus
 from cashtide.llm.minhash import MinHash
-from cashtide.llm.near_dedup import near_duplicate_groups, shared_bands
+from cashtide.llm.near_dedup import near_duplicate_groups, shared_bands, thin_crowds
 from cashtide.session import small_frame
 from tests.compare import assert_same_rows, physical_plan, sql_result
 from tests.llm import brute_force
@@ -80,6 +82,33 @@ def test_groups_of_many_tiles_lose_no_link(spark):
     assert on == whole != just_below
 
 
+def on_one_template(own_words: list[int]) -> list[str]:
+    """Texts that have 80 shingles in common, and one more for each word of their own."""
+    return [" ".join([*map(str, range(84)), *(f"{n}/{k}" for k in range(own))]) for n, own in enumerate(own_words)]
+
+
+@pytest.mark.parametrize(
+    ("own_words", "crowd", "staying"),
+    [
+        ([0, 20, 21, 50], 3, [0, 1]),
+        ([10, 10, 11, 50], 3, [0, 1]),
+        ([11, 11, 11, 50], 3, []),
+        ([11, 11, 11, 50], 4, [0, 1, 2, 3]),
+    ],
+)
+def test_only_members_that_may_reach_the_threshold_stay_in_a_crowd(spark, own_words, crowd, staying):
+    corpus = Corpus.of(documents(spark, on_one_template(own_words)))
+    members = [(key, 7, len(own_words), 80 + own) for key, own in enumerate(own_words)]
+    candidates = small_frame(spark, members, "key long, group long, count long, n_shingles long")
+    assert sorted(row.key for row in thin_crowds(corpus, candidates, Fraction(4, 5), 5, crowd).collect()) == staying
+
+
+def test_a_crowd_on_one_template_loses_no_link(spark):
+    texts = on_one_template([5, 15, 16, *range(17, 60), *[22] * 40])
+    texts += [f"{text} again" for text in texts[::9]]
+    assert_exact(by_id(near_duplicate_groups(documents(spark, texts), tile_rows=2)), texts, "0.8")
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
