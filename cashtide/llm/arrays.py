@@ -61,6 +61,13 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[heads], np.diff(heads, append=len(ordered))
 
 
+def sums_by(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct names, and the sum of each one's whole-number values."""
+    order = np.argsort(names, kind="stable")
+    heads = np.flatnonzero(run_heads(names[order]))
+    return names[order[heads]], np.add.reduceat(values[order], heads, dtype=np.int64)
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values a sorted array holds, and the places of those."""
     places = np.searchsorted(ordered, wanted)

@@ -1,16 +1,14 @@
-"""Several passes over the same blocks of documents, with corpus-wide counts exchanged in between."""
+"""Several passes over the same blocks of documents, with mail delivered to them in between."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.llm.corpus import Corpus, column_named
-from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
 from cashtide.llm.tasks import Columns, map_cogroups, map_groups, text_bytes
 
 BLOCK_BYTES = 6 << 20
@@ -64,49 +62,5 @@ class Blocks:
         return edited.select(*((text if n == "text" else F.col("rest")[n]).alias(n) for n in carried), *added.names)
 
 
-@dataclass(frozen=True)
-class SharedCounts:
-    """Counters that all blocks add to and then read back, held in shards of ``shard_cells`` consecutive cells.
-
-    A block sends each cell once, however often it counted it, and no task ever holds more than one shard.
-    ``total(cells, counts)`` gives each entry of a shard the sum over its cell; cells count from the shard's start.
-    """
-
-    shard_cells: int
-    count_type: str
-    total: Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-    def exchange(self, blocks: Blocks, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Merge each block's sorted distinct cells and their counts, and address the totals back to it."""
-        schema = f"block long, shard long, parcel {PARCEL}"
-        sent = blocks.map(lambda block: self._send(block["block"][0].as_py(), *tally(block)), schema)
-        return map_groups(sent, "shard", self._merge, schema)
-
-    def totals(self, replies: pa.Table) -> np.ndarray:
-        """The corpus-wide count of each cell that a block sent, in the order in which it sent them."""
-        return unpack(replies.sort_by("shard")["parcel"], self.count_type)[0]
-
-    @property
-    def _entry(self) -> np.dtype:
-        return np.dtype([("gap", np.min_scalar_type(self.shard_cells)), ("count", self.count_type)])
-
-    def _send(self, block: int, cells: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
-        """Each cell travels as its gap from the one before, which is small and compresses well."""
-        shards, places = np.divmod(cells, np.uint64(self.shard_cells))
-        shards, offsets = by_destination(shards)
-        entries = np.empty(len(cells), self._entry)
-        entries["gap"], entries["count"] = np.diff(places, prepend=np.uint64(0)), counts
-        entries["gap"][offsets[:-1]] = places[offsets[:-1]]
-        yield np.full(len(shards), block), shards, pack(entries, offsets)
-
-    def _merge(self, sent: pa.Table) -> Iterable[Columns]:
-        entries, offsets = unpack(sent["parcel"], self._entry)
-        gaps, firsts = entries["gap"], offsets[:-1]
-        # The running sum may wrap around; the differences within a parcel are right all the same.
-        cells = np.cumsum(gaps, dtype=gaps.dtype)
-        cells -= np.repeat(cells[firsts] - gaps[firsts], np.diff(offsets))
-        yield sent["block"], sent["shard"], pack(self.total(cells, entries["count"]).astype(self.count_type), offsets)
-
-
 def _with_block(rows: DataFrame, count: int) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count)))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.llm.arrays import run_heads, runs
+from cashtide.llm.arrays import runs, sums_by
 from cashtide.llm.blocks import Blocks
 from cashtide.llm.corpus import Corpus
 from cashtide.llm.tasks import Columns, map_batches, map_cogroups, text_bytes
@@ -150,7 +150,4 @@ def _shard(shards: int) -> Column:
 
 
 def _combine(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    grams, counts = (np.concatenate(column) for column in zip(*tallies))
-    order = np.argsort(grams, kind="stable")
-    heads = np.flatnonzero(run_heads(grams[order]))
-    return grams[order[heads]], np.add.reduceat(counts[order], heads)
+    return sums_by(*(np.concatenate(column) for column in zip(*tallies)))

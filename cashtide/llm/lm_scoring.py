@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.llm.blocks import BLOCK_BYTES, Blocks, SharedCounts
+from cashtide.llm.blocks import BLOCK_BYTES, Blocks
 from cashtide.llm.corpus import Corpus
 from cashtide.llm.ppm import train_ppm
+from cashtide.llm.shared_counts import SharedCounts
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns
 from cashtide.llm.text import Texts, Words, slices
@@ -50,7 +51,7 @@ def _baseline(corpus: Corpus, block_bytes: int) -> DataFrame:
     """The vocabulary stays in shards. Each block sends its distinct words there and is told their training counts."""
     blocks = Blocks.of(corpus, block_bytes)
     shards = max(2, ceil(blocks.count / _BLOCKS_PER_SHARD))
-    vocabulary = SharedCounts(-(-(1 << 64) // shards), "i8", _total_per_word)
+    vocabulary = SharedCounts(shards, -(-(1 << 64) // shards), "i8", _total_per_word)
     sums = blocks.map_with(
         vocabulary.exchange(blocks, _count_training_words),
         lambda block, replies: _sum_per_document(block, vocabulary.totals(replies)),

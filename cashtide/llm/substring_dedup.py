@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cashtide.llm.arrays import covered, merge_spans, mix, offsets_of, run_heads, runs, sums_between
-from cashtide.llm.blocks import BLOCK_BYTES, Blocks, SharedCounts
+from cashtide.llm.blocks import BLOCK_BYTES, Blocks
 from cashtide.llm.corpus import Corpus
 from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
+from cashtide.llm.shared_counts import SharedCounts
 from cashtide.llm.tasks import Columns, map_groups
 from cashtide.llm.text import Texts, Words, slices
 
@@ -64,7 +65,7 @@ class CountMin:
     @property
     def counters(self) -> SharedCounts:
         """The exchange that merges the blocks' sketches."""
-        return SharedCounts(self.depth * self.width, "u1", self._add_up)
+        return SharedCounts(self.shards, self.depth * self.width, "u1", self._add_up)
 
     def tally(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sketch of some items in sparse form: the cells that are not zero, and their counts."""
