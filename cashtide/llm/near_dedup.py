@@ -1,14 +1,15 @@
 """Groups of near-duplicate documents, by banded MinHash with odd sketches.
 
 1. Documents with the same shingle set are represented by the first of them.
-2. Representatives that share a band are candidates. Where a common passage gathers a crowd in one band, those leave it
-   that have too much text of their own to be linked with any other.
-3. Odd sketches, 128 bytes each, rule out the pairs of candidates that are clearly below the threshold, and the rest
-   connect them into families.
-4. Only the members of a family have their text fetched, once, and links are confirmed there on the full sets.
+2. Representatives that share a band are candidates. Their odd sketches, 128 bytes each, rule out the pairs that are
+   clearly below the threshold, and the rest connect them into families.
+3. The members of a family have their text fetched, and links are confirmed there on the full sets.
+
+A common passage can gather a crowd in one band or family. Those who have too much text of their own to be linked with
+any other member leave it before anything is compared.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from cashtide.llm.arrays import binary_array, find, runs
 from cashtide.llm.components import connect_groups, with_components
 from cashtide.llm.corpus import Corpus
+from cashtide.llm.crowds import Crowds
 from cashtide.llm.minhash import MinHash, shingle_sets
 from cashtide.llm.tables import stored, stored_result
-from cashtide.llm.tasks import Columns, map_batches, text_bytes, with_text_columns
-from cashtide.llm.text import slices
+from cashtide.llm.tasks import Columns, text_bytes, with_text_columns
 from cashtide.operators.skew import lookup
 
 _TILE_BYTES = 2 << 20
@@ -51,10 +52,10 @@ def near_duplicate_groups(
         sign = partial(_sign, shingle=shingle, minhash=minhash)
         signed = stored(with_text_columns(corpus.select("doc_id", "text"), sign, _SIGNATURE).drop("text"))
         firsts = stored(signed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("key").alias("key")))
-        candidates = shared_bands(signed.join(firsts, "key", "left_semi"))
-        candidates = stored(candidates.join(signed.select("key", "n_shingles", "sketch"), "key"))
-        candidates = thin_crowds(corpus, candidates, exact, shingle, _CROWD_TILES * tile_rows)
-        components = _confirmed(corpus, _families(candidates, threshold, minhash, tile_rows), exact, shingle, tile_rows)
+        crowds = Crowds(corpus, signed.select("key", "n_shingles"), shingle, exact, _CROWD_TILES * tile_rows)
+        candidates = crowds.thin(stored(shared_bands(signed.join(firsts, "key", "left_semi"))))
+        families = _families(candidates.join(signed.select("key", "sketch"), "key"), threshold, minhash, tile_rows)
+        components = _confirmed(corpus, crowds.thin(families), exact, shingle, tile_rows)
         labelled = signed.join(with_components(firsts, components).drop("key"), "fingerprint", "left")
         labelled = labelled.select("key", "n_shingles", F.coalesce("component", "key").alias("component"))
         named = labelled.join(signed.select("key", "doc_id").toDF("component", "component_id"), "component")
@@ -75,47 +76,16 @@ def _sign(texts: pa.Array, shingle: int, minhash: MinHash) -> Columns:
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """Each ``key`` once for every band that it shares, with that ``group`` and the ``count`` of its members."""
+    """Each ``key`` once for every band that it shares with another, with that band as its ``group``."""
     banded = signed.select("key", F.explode("bands").alias("group"))
-    return lookup(banded, banded.groupBy("group").count().where("count > 1"), ["group"], "inner")
-
-
-def thin_crowds(corpus: Corpus, candidates: DataFrame, threshold: Fraction, shingle: int, crowd: int) -> DataFrame:
-    """Take out of each group of over ``crowd`` stored candidates the members that provably have no link in it.
-
-    A shingle that just one document of the crowds holds is in none of their intersections. So a member shares at most
-    its other shingles, and its union with a partner has all of its shingles and those that only the partner holds.
-    """
-    in_crowd = F.col("count") > crowd
-    crowded = candidates.where(in_crowd)
-    if crowded.isEmpty():
-        return candidates
-    texts = corpus.select(text_bytes()).join(crowded.select("key").distinct().hint("shuffle_hash"), "key")
-    held = map_batches(texts, partial(_holders, shingle=shingle), "shingle long, key long, holders long")
-    holders = held.groupBy("shingle").agg(F.min("key").alias("key"), F.sum("holders").alias("holders"))
-    own = holders.where("holders = 1").groupBy("key").agg(F.count("*").alias("own"))
-    crowded = stored(crowded.join(own, "key", "left").fillna(0, ["own"]))
-    bounded = lookup(crowded, crowded.groupBy("group").agg(F.min("own").alias("fewest")), ["group"])
-    most_shared, least_union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
-    hopeful = bounded.where(threshold.denominator * most_shared >= threshold.numerator * least_union)
-    return candidates.where(~in_crowd).unionByName(stored(hopeful.drop("own", "fewest")))
-
-
-def _holders(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[Columns]:
-    """For each tile of texts: its distinct shingles, each with one document that holds it and the number that do."""
-    for batch in batches:
-        for run in slices(batch["text"], _TILE_BYTES):
-            sets = shingle_sets(batch["text"][run], shingle)
-            keys = np.repeat(batch["key"][run].to_numpy(), [len(shingles) for shingles in sets])
-            shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            yield shingles.view(np.int64), keys[firsts], holders
+    return lookup(banded, banded.groupBy("group").count().where("count > 1"), ["group"], "left_semi")
 
 
 def _families(candidates: DataFrame, threshold: float, minhash: MinHash, tile_rows: int) -> DataFrame:
     """``key`` and ``group`` of the documents that share a band and a close sketch with another."""
     members = candidates.selectExpr("group", "key", "sketch AS payload").withColumn("weight", F.lit(1 / tile_rows))
     matcher = partial(_close_sketches, minhash=minhash, least=minhash.lowest_estimate(threshold))
-    leaves = connect_groups(members, matcher)
+    leaves = connect_groups(stored(members), matcher)
     return leaves.union(leaves.select("component", "component").distinct()).toDF("key", "group")
 
 

@@ -10,8 +10,9 @@ from cashtide.llm import queries, queries_sql
 from cashtide.llm.arrays import mix
 from cashtide.llm.components import connected_components, skip_ahead, stray_cells
 from cashtide.llm.corpus import Corpus
+from cashtide.llm.crowds import Crowds
 from cashtide.llm.minhash import MinHash
-from cashtide.llm.near_dedup import near_duplicate_groups, shared_bands, thin_crowds
+from cashtide.llm.near_dedup import near_duplicate_groups, shared_bands
 from cashtide.session import small_frame
 from tests.compare import assert_same_rows, physical_plan, sql_result
 from tests.llm import brute_force
@@ -88,7 +89,7 @@ def on_one_template(own_words: list[int]) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    ("own_words", "crowd", "staying"),
+    ("own_words", "limit", "staying"),
     [
         ([0, 20, 21, 50], 3, [0, 1]),
         ([10, 10, 11, 50], 3, [0, 1]),
@@ -96,11 +97,11 @@ def on_one_template(own_words: list[int]) -> list[str]:
         ([11, 11, 11, 50], 4, [0, 1, 2, 3]),
     ],
 )
-def test_only_members_that_may_reach_the_threshold_stay_in_a_crowd(spark, own_words, crowd, staying):
+def test_only_members_that_may_reach_the_threshold_stay_in_a_crowd(spark, own_words, limit, staying):
     corpus = Corpus.of(documents(spark, on_one_template(own_words)))
-    members = [(key, 7, len(own_words), 80 + own) for key, own in enumerate(own_words)]
-    candidates = small_frame(spark, members, "key long, group long, count long, n_shingles long")
-    assert sorted(row.key for row in thin_crowds(corpus, candidates, Fraction(4, 5), 5, crowd).collect()) == staying
+    sizes = small_frame(spark, enumerate(80 + own for own in own_words), "key long, n_shingles long")
+    thinned = Crowds(corpus, sizes, 5, Fraction(4, 5), limit).thin(sizes.selectExpr("key", "7L AS group"))
+    assert sorted(row.key for row in thinned.collect()) == staying
 
 
 def test_a_crowd_on_one_template_loses_no_link(spark):
