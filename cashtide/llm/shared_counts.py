@@ -14,9 +14,10 @@ from cashtide.llm.blocks import Blocks
 from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
 from cashtide.llm.tasks import Columns, map_cogroups, map_groups
 
-# Session option: up to so many shards, each block sends to them directly.
+# Session option: up to so many shards, each block sends to them directly. Relays double the cells that are shuffled,
+# which pays once a parcel would hold no more than a few dozen.
 DIRECT_SHARDS_OPTION = "spark.cashtide.directShards"
-DEFAULT_DIRECT_SHARDS = 16_384
+DEFAULT_DIRECT_SHARDS = 65_536
 _MAIL = f"block long, shard long, parcel {PARCEL}"
 
 # Gives the sorted distinct cells that a block counts, and the counts.
