@@ -12,7 +12,7 @@ from cashtide.llm.arrays import binary_array, bytes_of, offsets_of, runs
 
 PARCEL = "struct<records: int, content: binary>"
 
-_COMPRESSED_FROM_BYTES = 2048
+_COMPRESSED_FROM_BYTES = 256
 # Narrow records hold numbers, which compress best byte plane by byte plane. Wider ones hold text.
 _WIDEST_NUMERIC = 32
 

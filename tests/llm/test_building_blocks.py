@@ -19,7 +19,7 @@ SIMILAR_WORDS = ["a", "a\0", "b" * 8, "b" * 9, "b" * 8 + "a" * 8, "a" * 8 + "b"
 
 
 @pytest.mark.parametrize("kind", ["u1", "u4", "u8, u1", "S208"])
-@pytest.mark.parametrize("sizes", [[], [0], [1] * 50, [3, 5_000, 0, 9, 10, 2_048, 1]])
+@pytest.mark.parametrize("sizes", [[], [0], [1] * 50, [3, 5_000, 0, 9, 10, 2_048, 1, 255, 256]])
 def test_small_and_large_parcels_come_back_in_order(kind, sizes):
     records = np.frombuffer(np.random.default_rng(0).bytes(sum(sizes) * np.dtype(kind).itemsize), kind)
     found, offsets = unpack(pa.chunked_array([pack(records, offsets_of(sizes))]), kind)
