@@ -3,19 +3,23 @@
 Text that the corpus's own language model finds far too surprising is noise. Text that it finds far too easy is
 boilerplate or spam. Perplexity is taken per byte and per word: decoration that is cheap to predict byte by byte still
 makes each word dearer. Where "usual" lies differs between languages, so each has its own bands.
+
+A family of near copies counts once in the model and in the bands, so its size does not change what is usual. Its size
+tells only against the family itself, which is boilerplate if a model of all rows finds it too easy.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import covered, find, mix, runs, sums_between
 from cashtide.llm.byte_grams import GramModel
 from cashtide.llm.corpus import Corpus
+from cashtide.llm.families import mark_families
 from cashtide.llm.kneser_ney import train_kneser_ney
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, with_text_columns
@@ -35,8 +39,8 @@ class QualityRules:
     """What a document must meet.
 
     A band reaches ``fence`` median absolute deviations to either side of its language's median log perplexity, which
-    for 7 are Tukey's outer fences. It reaches at least the given factor, so that a mass of near copies, or a language
-    of just a few documents, cannot shrink it to nothing.
+    for 7 are Tukey's outer fences. It reaches at least the given factor, so that a language of just a few documents
+    cannot shrink it to nothing.
     """
 
     min_words: int = 50
@@ -47,15 +51,18 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: GramModel | None = None) -> DataFrame:
-    """Measure every document and decide whether it is ``kept``. The model is trained on all of them unless given.
+    """Measure every document and decide whether it is ``kept``. The model is trained on the corpus unless given.
 
     Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that
     equal an earlier one), ``n_repeat_words`` (words in a run of three that the text has twice), ``base_failed`` (too
     few words or too many repeated ones), and ``byte_perplexity`` and ``word_perplexity``, each with its band's ends
     under ``min_`` and ``max_``.
 
-    Bands include their ends and come from all documents of the ``lang`` that pass the plain rules; exact copies count
-    once and get the same verdict. Null is a language of its own. A null or empty text fails the plain rules.
+    Bands include their ends and come from all documents of the ``lang`` that pass the plain rules. A language's exact
+    and near copies count once there and in training, but each is scored and judged; exact copies get the same verdict.
+    Unless a model is given, documents with copies are also scored by a model of all rows. Those that it puts below a
+    band are boilerplate, and show its perplexities. Null is a language of its own. A null or empty text fails the
+    plain rules.
     """
     require_columns(docs, ["lang"])
     corpus = Corpus.of(docs)
@@ -65,17 +72,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
         # Wrapped in a struct, a null language joins like any other.
         texts = corpus.select(F.struct("lang").alias("lang"), F.octet_length("text").alias("n_bytes"), "text")
         measured = with_text_columns(texts, measure, ", ".join(f"{name} long" for name in MEASURES))
-        scored = measured.join((model or train_kneser_ney(docs)).score(corpus), "key").selectExpr(
-            "key",
-            "lang",
-            *MEASURES,
-            f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words base_failed",
-            "-score / (coalesce(n_bytes, 0) + 1) AS byte",
-            "-score / (n_words + 1) AS word",
-        )
-        judged = scored = stored(scored)
+        failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
+        marked = mark_families(measured.withColumn("base_failed", failed), ["lang", "base_failed"])
+        judged = scored = stored(_with_scores(marked, corpus, model)).withColumns(_log_perplexities(F.col("score")))
+        usual = scored.where("representative AND NOT base_failed")
         for unit, factor in least_factors.items():
-            judged = lookup(judged, _bands(scored.where("NOT base_failed"), unit, rules.fence, factor), ["lang"])
+            judged = lookup(judged, _bands(usual, unit, rules.fence, factor), ["lang"])
+        copied = _log_perplexities(F.col("copied_score"))
+        boilerplate = (copied["byte"] < F.col("min_byte")) | (copied["word"] < F.col("min_word"))
+        score = F.when(boilerplate, F.col("copied_score")).otherwise(F.col("score"))
+        judged = judged.withColumns(_log_perplexities(score))
         within = " AND ".join(f"{unit} BETWEEN min_{unit} AND max_{unit}" for unit in least_factors)
         logarithms = [f"{end}{unit}" for unit in least_factors for end in ("", "min_", "max_")]
         perplexities = [f"pow(10, {name}) AS {name}_perplexity" for name in logarithms]
@@ -84,6 +90,24 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     return corpus.attach(stored_result(corpus.spark, build))
 
 
+def _with_scores(marked: DataFrame, corpus: Corpus, model: GramModel | None) -> DataFrame:
+    """Add each document's ``score`` and, if it has copies, its ``copied_score`` under a model that counts them all."""
+
+    def only(flag: str) -> Corpus:
+        keys = marked.where(flag).select(F.col("key").alias(corpus.key_name))
+        return replace(corpus, rows=corpus.rows.join(keys.hint("shuffle_hash"), corpus.key_name, "left_semi"))
+
+    scored = marked.join((model or train_kneser_ney(only("representative").rows)).score(corpus), "key")
+    if model or marked.where("has_copies").isEmpty():
+        return scored.withColumn("copied_score", F.lit(None).cast("double"))
+    copied = stored(train_kneser_ney(corpus.rows).score(only("has_copies")))
+    return scored.join(copied.toDF("key", "copied_score").hint("shuffle_hash"), "key", "left")
+
+
+def _log_perplexities(score: Column) -> dict[str, Column]:
+    return {"byte": -score / (F.coalesce("n_bytes", F.lit(0)) + 1), "word": -score / (F.col("n_words") + 1)}
+
+
 def _bands(scored: DataFrame, unit: str, fence: float, least_factor: float) -> DataFrame:
     """Each language's band for a column of log10 perplexities, from evenly spaced quantiles of all rows.
 
@@ -94,7 +118,7 @@ def _bands(scored: DataFrame, unit: str, fence: float, least_factor: float) -> D
     median = F.col("quantiles")[middle]
     deviation = F.sort_array(F.transform("quantiles", lambda value: F.abs(value - median)))[middle]
     reach = F.greatest(fence * deviation, F.lit(log10(least_factor)))
-    languages = scored.select("lang", unit).distinct().groupBy("lang").agg(quantiles)
+    languages = scored.groupBy("lang").agg(quantiles)
     return languages.select("lang", (median - reach).alias(f"min_{unit}"), (median + reach).alias(f"max_{unit}"))
 
 
