@@ -1,7 +1,10 @@
 """Intermediate tables in the shared checkpoint folder, and sums along a distributed order."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from cashtide.session import small_frame
 from cashtide.sources.store import Store, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_switching, _running_writes, _own_settings = Lock(), Counter(), {}
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -30,15 +34,28 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     path = Store.scratch(spark).path("table")
     with scratch_scope():
         rows = build()
-        before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with _freeing_shuffles(spark):
             rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this only as a session option. Of overlapping writes, the last to end gives it back."""
+    with _switching:
+        _own_settings.setdefault(spark, spark.conf.get(_FREE_SHUFFLES))
+        _running_writes[spark] += 1
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                spark.conf.set(_FREE_SHUFFLES, _own_settings.pop(spark))
+
+
 def with_sum_before(rows: DataFrame, order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
     """Add the sum of a whole-number ``value`` over all earlier rows. Only one total per partition is collected."""
     placed = stored(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
