@@ -10,14 +10,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import runs, sums_by
 from cashtide.llm.blocks import Blocks
 from cashtide.llm.corpus import Corpus
+from cashtide.llm.tables import stored
 from cashtide.llm.tasks import Columns, map_batches, map_cogroups, text_bytes
 from cashtide.llm.text import Texts, slices
+from cashtide.llm.workers import broadcast
 
 ALPHABET = 256
 START, END = b"\xfe", b"\xff"
@@ -107,24 +110,24 @@ class GramModel:
     load: Callable[[pa.Table], Scorer]
 
     def score(self, corpus: Corpus, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
-        """``key`` and ``score``, the log10 probability of each text and its end, however the model is laid out."""
-        shards = ceil(self.entries.count() / shard_entries)
+        """A stored table of ``key`` and ``score``, the log10 probability of each text and its end, in any layout."""
+        shards, grams = ceil(self.entries.count() / shard_entries), self.grams
         if shards > 1:
-            return self._score_in_shards(corpus, shards)
-        scorer, grams = corpus.spark.sparkContext.broadcast(self.load(self.entries.toArrow())), self.grams
-        return map_batches(
-            corpus.select(text_bytes()),
-            lambda batches: ((batch["key"], grams.add_up(batch["text"], scorer.value)) for batch in batches),
-            "key long, score double",
-        )
-
-    def _score_in_shards(self, corpus: Corpus, shards: int) -> DataFrame:
+            with broadcast(corpus.spark, self.entries.where("length <= 2").toArrow()) as short:
+                return stored(self._score_in_shards(corpus, shards, short))
+        with broadcast(corpus.spark, self.load(self.entries.toArrow())) as scorer:
+
+            def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+                return ((batch["key"], grams.add_up(batch["text"], scorer.value)) for batch in batches)
+
+            return stored(map_batches(corpus.select(text_bytes()), add_up, "key long, score double"))
+
+    def _score_in_shards(self, corpus: Corpus, shards: int, short: Broadcast) -> DataFrame:
         """Blocks of documents ask for their distinct grams, and the shard of each gram's context scores it once.
 
-        Contexts that end in the same two bytes share a shard. The at most 65,792 shorter entries go to all of them.
+        Contexts that end in the same two bytes share a shard. The at most 65,792 ``short`` entries go to all.
         """
         grams, load, blocks = self.grams, self.load, Blocks.of(corpus)
-        short = corpus.spark.sparkContext.broadcast(self.entries.where("length <= 2").toArrow())
 
         def ask(block: pa.Table) -> Iterator[Columns]:
             wanted, _ = _combine(list(grams.tallies(block["text"])))

@@ -3,9 +3,7 @@
 The functions give their output as columns, in the order of the declared schema, and these helpers type them.
 """
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cashtide.llm.tables import unused_name
 from cashtide.llm.text import CACHE_BYTES, slices
+from cashtide.llm.workers import begin_task, ship_package
 
 Columns = Sequence
 
@@ -29,7 +28,13 @@ def map_batches(
 ) -> DataFrame:
     """Apply a function to the stream of batches of each partition."""
     struct, arrow = _prepare(rows, schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in function(batches)), struct)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task()
+        for columns in function(batches):
+            yield _batch(columns, arrow)
+
+    return rows.mapInArrow(apply, struct)
 
 
 def map_groups(
@@ -39,6 +44,7 @@ def map_groups(
     struct, arrow = _prepare(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task()
         for columns in function(pa.Table.from_batches(batches)):
             yield _batch(columns, arrow)
 
@@ -56,6 +62,7 @@ def map_cogroups(
     struct, arrow = _prepare(left, schema)
 
     def apply(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        begin_task()
         return pa.Table.from_batches([_batch(columns, arrow) for columns in function(ours, theirs)], arrow)
 
     # Fresh column identities let one side derive from the other.
@@ -69,6 +76,7 @@ def with_text_columns(
     struct, arrow = _prepare(docs, schema)
 
     def derive(texts: pa.Array) -> pa.Array:
+        begin_task()
         return pa.concat_arrays([_batch(function(texts[run]), arrow).to_struct_array() for run in slices(texts, size)])
 
     # Unless told that it may not, Spark copies the call into every later filter and so makes it twice.
@@ -88,9 +96,7 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, pa.Schema]:
-    """The schema for Spark and for Arrow. Workers that see this machine's files are also told where the package is."""
-    environment = rows.sparkSession.sparkContext.environment
-    known = filter(None, environment.get("PYTHONPATH", "").split(os.pathsep))
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).resolve().parents[2])]))
+    """The schema for Spark and for Arrow, once the workers are able to import the function."""
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)

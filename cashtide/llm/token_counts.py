@@ -7,7 +7,6 @@ tie goes to the longer last piece, and a character that is no piece scores 10 be
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,6 +20,7 @@ from cashtide.llm.arrays import sums_between
 from cashtide.llm.memo import MEMO_BATCH_BYTES, ChunkMemo
 from cashtide.llm.tasks import with_text_columns
 from cashtide.llm.text import Texts
+from cashtide.llm.workers import kept_for_stage
 
 _UNKNOWN_PENALTY = 10.0
 _SPACE_MARK = "▁"
@@ -117,6 +117,6 @@ class PieceCounter:
         return sorted([*found, *unknown], key=itemgetter(0))
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _counter(vocabulary: UnigramVocabulary) -> PieceCounter:
     return PieceCounter(vocabulary)

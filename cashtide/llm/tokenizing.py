@@ -5,7 +5,7 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cashtide.llm.memo import ChunkMemo
 from cashtide.llm.text import Texts
+from cashtide.llm.workers import kept_for_stage
 
 _CHUNKS_AT_ONCE = 2048
 
@@ -62,7 +63,7 @@ class Encoder:
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _load(definition: str) -> tuple[ChunkMemo, bool]:
     """A worker's tokenizer behind its memo, and whether texts may be cut into words for it."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -1,5 +1,10 @@
 """The helpers that the corpus operators share."""
 
+import sys
+import weakref
+from functools import partial
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +13,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cashtide.llm import workers
 from cashtide.llm.arrays import offsets_of, window_hashes
 from cashtide.llm.corpus import numbered_within_partitions
 from cashtide.llm.parcels import pack, unpack
 from cashtide.llm.tables import stored, stored_result, with_sum_before
+from cashtide.llm.tasks import map_batches
 from cashtide.llm.text import Texts, Words
+from cashtide.session import concurrently
 from tests.llm import brute_force
 
 SIMILAR_WORDS = ["a", "a\0", "b" * 8, "b" * 9, "b" * 8 + "a" * 8, "a" * 8 + "b" * 8]
@@ -52,3 +60,30 @@ def test_only_the_result_of_a_build_stays(spark):
     assert result.count() == 3
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         spark.read.parquet(*steps[0].inputFiles())
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark, configure):
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    configure(option, "false")
+    concurrently(spark, [partial(stored, spark.range(10**n)) for n in range(6)])
+    assert spark.conf.get(option) == "false"
+
+
+def test_a_worker_keeps_a_loaded_model_for_one_stage_only(monkeypatch):
+    load = workers.kept_for_stage(lambda name: np.zeros(1))
+
+    def run_task(stage: int) -> None:
+        monkeypatch.setattr(workers.TaskContext, "get", lambda: SimpleNamespace(stageId=lambda: stage))
+        workers.begin_task()
+
+    run_task(1)
+    model = weakref.ref(load("model"))
+    run_task(1)
+    assert load("model") is model()
+    run_task(2)
+    assert model() is None
+
+
+def test_workers_are_given_the_package_as_an_archive(spark):
+    paths = map_batches(spark.range(0, 1, 1, 1), lambda batches: ([sys.path] for _ in batches), "path string")
+    assert any(path.endswith("cashtide-modules.zip") for (path,) in paths.collect())
