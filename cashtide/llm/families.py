@@ -11,49 +11,47 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import binary_array
 from cashtide.llm.minhash import MinHash, shingle_sets
 from cashtide.llm.tables import stored, stored_result
-from cashtide.llm.tasks import Columns, map_batches, with_text_columns
+from cashtide.llm.tasks import Columns, map_batches
 from cashtide.operators.skew import lookup
 
+SIGNATURE = "digest long, bands array<long>, sketch binary"
 _SHINGLE_WORDS = 3
 _MINHASH = MinHash(bands=24, rows=3)
 # The Jaccard similarity of equally long texts that have half of their shingles in common.
 _LEAST_SIMILARITY = 1 / 3
 
 
-def mark_families(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The rows as a stored table, with ``representative`` and ``has_copies`` in place of ``text``.
+def sign(texts: pa.Array) -> Columns:
+    """The ``SIGNATURE`` of each binary text, for the caller to take in the same pass as its other measures."""
+    samples, rows = _MINHASH.samples(shingle_sets(texts, _SHINGLE_WORDS)), np.arange(len(texts) + 1)
+    return (
+        np.array([xxhash.xxh3_64_intdigest(text or b"") for text in texts.to_pylist()], np.uint64).view(np.int64),
+        pa.ListArray.from_arrays(rows * _MINHASH.bands, _MINHASH.band_keys(samples).ravel()),
+        binary_array(_MINHASH.odd_sketches(samples).ravel(), rows * (_MINHASH.sketch_bits // 64)),
+    )
+
 
-    ``key`` must be unique. Families do not reach across the groups that the columns ``within`` form, so each group has
-    a representative. Of exact copies, only the one with the smallest key can be one.
+def representatives(signed: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The stored ``key`` of each representative, from a stored table with a unique ``key`` and the ``SIGNATURE``.
+
+    Families do not reach across the groups that the columns ``within`` form, so each group has a representative. Of
+    exact copies, only the one with the smallest key can be one.
     """
+    signed = signed.withColumn("digest", F.xxhash64(*within, "digest"))
 
     def build() -> DataFrame:
-        digested = rows.withColumn("digest", F.xxhash64(*within, "text"))
-        signed = stored(with_text_columns(digested, _sign, "bands array<long>, sketch binary").drop("text"))
-        firsts = stored(signed.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("n_equal")))
+        firsts = stored(signed.groupBy("digest").agg(F.min("key").alias("key")))
         links = _links(signed.join(firsts.hint("shuffle_hash"), "key", "left_semi"), within)
-        ends = links.selectExpr("stack(2, digest, true, leader, false) AS (digest, follows)")
-        roles = firsts.join(ends.groupBy("digest").agg(F.max("follows").alias("follows")), "digest", "left").selectExpr(
-            "digest", "if(follows, NULL, key) AS chosen", "n_equal > 1 OR follows IS NOT NULL AS has_copies"
-        )
-        marked = lookup(signed, roles, ["digest"]).withColumn("representative", F.expr("key <=> chosen"))
-        return marked.drop("digest", "bands", "sketch", "chosen")
+        return firsts.join(links, "digest", "left_anti").select("key")
 
-    return stored_result(rows.sparkSession, build)
-
-
-def _sign(texts: pa.Array) -> Columns:
-    samples, rows = _MINHASH.samples(shingle_sets(texts, _SHINGLE_WORDS)), np.arange(len(texts) + 1)
-    return (
-        pa.ListArray.from_arrays(rows * _MINHASH.bands, _MINHASH.band_keys(samples).ravel()),
-        binary_array(_MINHASH.odd_sketches(samples).ravel(), rows * (_MINHASH.sketch_bits // 64)),
-    )
+    return stored_result(signed.sparkSession, build)
 
 
 def _links(distinct: DataFrame, within: Sequence[str]) -> DataFrame:

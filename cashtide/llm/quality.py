@@ -4,11 +4,12 @@ Text that the corpus's own language model finds far too surprising is noise. Tex
 boilerplate or spam. Perplexity is taken per byte and per word: decoration that is cheap to predict byte by byte still
 makes each word dearer. Where "usual" lies differs between languages, so each has its own bands.
 
-A family of near copies counts once in the model and in the bands, so its size does not change what is usual. Its size
-tells only against the family itself, which is boilerplate if a model of all rows finds it too easy.
+A family of near copies counts once in the model and in the bands. So its size changes neither what is usual nor the
+verdict on its own text, and removing copies is left to deduplication.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from math import log10
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cashtide.llm.arrays import covered, find, mix, runs, sums_between
 from cashtide.llm.byte_grams import GramModel
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.families import mark_families
+from cashtide.llm.families import SIGNATURE, representatives, sign
 from cashtide.llm.kneser_ney import train_kneser_ney
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, with_text_columns
@@ -59,29 +60,23 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     under ``min_`` and ``max_``.
 
     Bands include their ends and come from all documents of the ``lang`` that pass the plain rules. A language's exact
-    and near copies count once there and in training, but each is scored and judged; exact copies get the same verdict.
-    Unless a model is given, documents with copies are also scored by a model of all rows. Those that it puts below a
-    band are boilerplate, and show its perplexities. Null is a language of its own. A null or empty text fails the
-    plain rules.
+    and near copies count once there and in training, but each is scored and judged; exact copies and repeated rows get
+    the same verdict. Null is a language of its own. A null or empty text fails the plain rules. A very long text is
+    judged whole, by one task with memory in proportion to it.
     """
     require_columns(docs, ["lang"])
     corpus = Corpus.of(docs)
     least_factors = {"byte": rules.least_byte_factor, "word": rules.least_word_factor}
 
     def build() -> DataFrame:
-        # Wrapped in a struct, a null language joins like any other.
-        texts = corpus.select(F.struct("lang").alias("lang"), F.octet_length("text").alias("n_bytes"), "text")
-        measured = with_text_columns(texts, measure, ", ".join(f"{name} long" for name in MEASURES))
-        failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-        marked = mark_families(measured.withColumn("base_failed", failed), ["lang", "base_failed"])
-        judged = scored = stored(_with_scores(marked, corpus, model)).withColumns(_log_perplexities(F.col("score")))
-        usual = scored.where("representative AND NOT base_failed")
-        for unit, factor in least_factors.items():
-            judged = lookup(judged, _bands(usual, unit, rules.fence, factor), ["lang"])
-        copied = _log_perplexities(F.col("copied_score"))
-        boilerplate = (copied["byte"] < F.col("min_byte")) | (copied["word"] < F.col("min_word"))
-        score = F.when(boilerplate, F.col("copied_score")).otherwise(F.col("score"))
-        judged = judged.withColumns(_log_perplexities(score))
+        measured = stored(measure_documents(corpus, rules))
+        counted = representatives(measured, ["lang", "base_failed"])
+        training = corpus.select("text").join(counted.hint("shuffle_hash"), "key", "left_semi")
+        scores = (model or train_kneser_ney(training)).score(corpus)
+        logs = ["-score / (n_bytes + 1) AS byte", "-score / (n_words + 1) AS word"]
+        judged = stored(measured.join(scores, "key").selectExpr("key", "lang", *MEASURES, "base_failed", *logs))
+        usual = judged.where("NOT base_failed").join(counted, "key", "left_semi")
+        judged = lookup(judged, _bands(usual, rules.fence, least_factors), ["lang"])
         within = " AND ".join(f"{unit} BETWEEN min_{unit} AND max_{unit}" for unit in least_factors)
         logarithms = [f"{end}{unit}" for unit in least_factors for end in ("", "min_", "max_")]
         perplexities = [f"pow(10, {name}) AS {name}_perplexity" for name in logarithms]
@@ -90,36 +85,34 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     return corpus.attach(stored_result(corpus.spark, build))
 
 
-def _with_scores(marked: DataFrame, corpus: Corpus, model: GramModel | None) -> DataFrame:
-    """Add each document's ``score`` and, if it has copies, its ``copied_score`` under a model that counts them all."""
+def measure_documents(corpus: Corpus, rules: QualityRules) -> DataFrame:
+    """Each ``key`` with its measures and its family signature. They share one call, so a task needs one worker."""
+    # Wrapped in a struct, a null language joins like any other.
+    texts = corpus.select(F.struct("lang").alias("lang"), F.expr("coalesce(octet_length(text), 0) AS n_bytes"), "text")
+    schema = ", ".join([*(f"{name} long" for name in MEASURES), SIGNATURE])
+    measured = with_text_columns(texts, lambda column: (*measure(column), *sign(column)), schema).drop("text")
+    failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    return measured.withColumn("base_failed", F.expr(failed))
 
-    def only(flag: str) -> Corpus:
-        keys = marked.where(flag).select(F.col("key").alias(corpus.key_name))
-        return replace(corpus, rows=corpus.rows.join(keys.hint("shuffle_hash"), corpus.key_name, "left_semi"))
 
-    scored = marked.join((model or train_kneser_ney(only("representative").rows)).score(corpus), "key")
-    if model or marked.where("has_copies").isEmpty():
-        return scored.withColumn("copied_score", F.lit(None).cast("double"))
-    copied = stored(train_kneser_ney(corpus.rows).score(only("has_copies")))
-    return scored.join(copied.toDF("key", "copied_score").hint("shuffle_hash"), "key", "left")
+def _bands(scored: DataFrame, fence: float, least_factors: Mapping[str, float]) -> DataFrame:
+    """Each language's band for each named column of log10 perplexities, from evenly spaced quantiles of all rows.
 
+    The values are rounded, so what a task passes on is a histogram of bounded size.
+    """
+    shares, middle = [(n + 0.5) / _QUANTILES for n in range(_QUANTILES)], _QUANTILES // 2
 
-def _log_perplexities(score: Column) -> dict[str, Column]:
-    return {"byte": -score / (F.coalesce("n_bytes", F.lit(0)) + 1), "word": -score / (F.col("n_words") + 1)}
-
+    def quantiles(unit: str) -> Column:
+        return F.percentile(F.exp(F.round(F.ln(unit) / _HISTOGRAM_STEP) * _HISTOGRAM_STEP), shares).alias(unit)
 
-def _bands(scored: DataFrame, unit: str, fence: float, least_factor: float) -> DataFrame:
-    """Each language's band for a column of log10 perplexities, from evenly spaced quantiles of all rows.
+    def ends(unit: str) -> list[Column]:
+        median = F.col(unit)[middle]
+        deviation = F.sort_array(F.transform(unit, lambda value: F.abs(value - median)))[middle]
+        reach = F.greatest(fence * deviation, F.lit(log10(least_factors[unit])))
+        return [(median - reach).alias(f"min_{unit}"), (median + reach).alias(f"max_{unit}")]
 
-    The values are rounded, so what a task passes on is a histogram of bounded size.
-    """
-    rounded, middle = F.exp(F.round(F.ln(unit) / _HISTOGRAM_STEP) * _HISTOGRAM_STEP), _QUANTILES // 2
-    quantiles = F.percentile(rounded, [(n + 0.5) / _QUANTILES for n in range(_QUANTILES)]).alias("quantiles")
-    median = F.col("quantiles")[middle]
-    deviation = F.sort_array(F.transform("quantiles", lambda value: F.abs(value - median)))[middle]
-    reach = F.greatest(fence * deviation, F.lit(log10(least_factor)))
-    languages = scored.groupBy("lang").agg(quantiles)
-    return languages.select("lang", (median - reach).alias(f"min_{unit}"), (median + reach).alias(f"max_{unit}"))
+    languages = scored.groupBy("lang").agg(*map(quantiles, least_factors))
+    return languages.select("lang", *(end for unit in least_factors for end in ends(unit)))
 
 
 def measure(column: pa.Array) -> Columns:

@@ -4,7 +4,8 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
-from math import log10
+from math import exp, log, log10
+from statistics import median
 
 START, END = b"\xfe", b"\xff"
 
@@ -130,3 +131,13 @@ class KneserNey:
 
 def log_probability(model: PartialMatching | KneserNey, text: str | None) -> float:
     return sum(count * log10(model.probability(gram)) for gram, count in Counter(grams(text, model.length)).items())
+
+
+def band(logs: list[float], fence: float, least_factor: float) -> tuple[float, float]:
+    """The median and its fences, over 201 evenly spaced quantiles of the values rounded to 0.05%."""
+    ordered = sorted(exp(round(log(value) / 0.0005) * 0.0005) for value in logs)
+    places = (divmod((n + 0.5) / 201 * (len(ordered) - 1), 1) for n in range(201))
+    quantiles = [ordered[int(below)] * (1 - part) + ordered[int(below) + (part > 0)] * part for below, part in places]
+    middle = median(quantiles)
+    reach = max(fence * median(abs(value - middle) for value in quantiles), log10(least_factor))
+    return middle - reach, middle + reach

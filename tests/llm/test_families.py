@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from cashtide.llm.families import mark_families
+from cashtide.llm.families import SIGNATURE, representatives, sign
+from cashtide.llm.tables import stored
+from cashtide.llm.tasks import with_text_columns
 from cashtide.session import small_frame
 from tests.llm.corpora import edited, prose
 
@@ -20,7 +22,5 @@ def test_each_family_has_one_representative_in_each_language(spark):
     members = [(family, *row) for family, rows in enumerate(families) for row in rows]
     numbered = [(key, *row) for key, row in enumerate(members)]
     docs = small_frame(spark, numbered, "key long, family int, lang string, text string")
-    rows = mark_families(docs, ["lang"]).collect()
-    assert sorted(row.key for row in rows) == list(range(len(members)))
-    assert Counter(row.family for row in rows if row.representative) == Counter(range(len(families)))
-    assert all(row.has_copies == (len(families[row.family]) > 1) for row in rows)
+    chosen = representatives(stored(with_text_columns(docs, sign, SIGNATURE)), ["lang"]).collect()
+    assert Counter(members[key][0] for (key,) in chosen) == Counter(range(len(families)))

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cashtide.llm.tables import stored
 from cashtide.session import small_frame
 from tests.llm import brute_force
-from tests.llm.corpora import documents, edited, odd_documents, prose
+from tests.llm.corpora import by_id, documents, edited, odd_documents, prose
 
 
 def outputs(spark, docs) -> list[list]:
@@ -36,6 +38,14 @@ def test_planted_cases_go_and_clean_documents_stay(spark):
     assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize("copies", [20, 5_000])
+def test_a_good_document_keeps_exactly_one_of_its_many_copies(spark, copies):
+    clean = [prose(n, 200) for n in range(40)]
+    good = stored(corpus_pipeline.filter_quality(spark, documents(spark, clean + clean[7:8] * copies), ""))
+    assert good.count() == len(clean) + copies
+    assert [row.text for row in by_id(corpus_pipeline.drop_near_duplicates(spark, good, ""))] == clean
+
+
 def test_odd_rows_keep_columns_that_are_named_like_results(spark):
     *_, mixed, packed = outputs(spark, odd_documents(spark, "kept", "n_words", "copies", "copy"))
     assert {(row.kept, row.n_words, row.copies, row.copy) for row in mixed} == {("extra",) * 4}
