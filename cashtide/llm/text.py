@@ -86,6 +86,15 @@ class Words:
     def of(cls, texts: Texts) -> "Words":
         """The words of texts that each end in white space."""
         in_word = (texts.data != ord(" ")) & (texts.data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+        return cls._marked(texts, in_word)
+
+    @classmethod
+    def made_of(cls, texts: Texts, belongs: bytes) -> "Words":
+        """The runs of those bytes for which a table of 256 flags is set. White space must not be among them."""
+        return cls._marked(texts, np.frombuffer(texts.data.tobytes().translate(belongs), bool))
+
+    @classmethod
+    def _marked(cls, texts: Texts, in_word: np.ndarray) -> "Words":
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
         return cls(texts, starts, ends, np.searchsorted(starts, texts.offsets))
 
@@ -102,6 +111,11 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.texts)), self.counts)
 
+    def encoded(self) -> pa.DictionaryArray:
+        """The words as ``indices`` into a ``dictionary`` of their distinct spellings."""
+        letters = self.texts.data[covered(len(self.texts.data), self.starts, self.ends)]
+        return binary_array(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
+
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
         return self.texts.hashes(self.starts, self.ends, seed)
