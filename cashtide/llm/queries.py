@@ -1,13 +1,16 @@
 """Ready-made reports: each operator over a whole table of a folder, with texts and ids reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.llm.decontamination import BenchmarkIndex, find_contamination
+from cashtide.llm.divergence import TermCounts
 from cashtide.llm.lm_scoring import score_documents
 from cashtide.llm.mixing import cyclic_weights, mix_sources
 from cashtide.llm.near_dedup import near_duplicate_groups
 from cashtide.llm.neighbours import BitIndex
 from cashtide.llm.packing import cut_pieces, pack_pieces
+from cashtide.llm.periodic_runs import RunRule, find_periodic_runs
 from cashtide.llm.quality import judge_quality
 from cashtide.llm.substring_dedup import remove_repeated_windows
 from cashtide.llm.suffix_dedup import remove_repeated_bytes
@@ -28,6 +31,11 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_as_exported(spark, data_dir, "documents").select("doc_id", "text", *columns)
 
 
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words with one space between them."""
+    return F.sha2(F.coalesce(F.trim(F.regexp_replace(F.col(text).cast("string"), r"\s+", " ")), F.lit("")), 256)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later copy of a 100-byte string is removed."""
     return remove_repeated_bytes(_documents(spark, data_dir), length=100).selectExpr(
@@ -46,9 +54,8 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later copy of a run of 20 words is removed."""
-    words = F.trim(F.regexp_replace(F.col("kept_bytes").cast("string"), r"\s+", " "))
     shortened = remove_repeated_windows(_documents(spark, data_dir), window=20)
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return shortened.select("doc_id", "n_words", "n_removed", _words_digest("kept_bytes").alias("kept_sha256"))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +99,38 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest among all embeddings for each one whose id is a multiple of 100."""
     vectors = read_as_exported(spark, data_dir, "embeddings")
     return BitIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the 50 terms that it overuses most."""
+    counts = TermCounts.of(_documents(spark, data_dir, "lang", "source"), min_documents=30, smoothing=5)
+    pairs = counts.distances().select("lang", "source", F.lit("pair"), "other", "distance", "rank")
+    terms = counts.overused_terms(top=50).select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a run of ten that a benchmark item has too, and which items occur."""
+    index = BenchmarkIndex.build(read_as_exported(spark, data_dir, "benchmark"), window=10)
+    return find_contamination(_documents(spark, data_dir), index).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "cast(size(item_ids) AS long) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of four or more periods: their number, the strongest, and what is left without them."""
+    found = find_periodic_runs(docs.select("doc_id", "text"), RunRule(min_repeats=4, min_words=6))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest_run.*",
+        F.expr("1000 * strongest_run.length div strongest_run.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest("collapsed").alias("collapsed_sha256"),
+    )

@@ -38,3 +38,55 @@ WORDS_OUTSIDE_REPEATS = f"""
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
     FROM (SELECT doc_id FROM documents) LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+_TERM = r"'[^\x00-\x40\x5B-\x60\x7B-\x7F]+'"
+_PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+
+SOURCE_DIVERGENCES = f"""
+    WITH docs AS MATERIALIZED (
+        SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+               regexp_extract_all({_LOWERED}, {_TERM}) AS terms
+        FROM documents
+    ), uses AS MATERIALIZED (
+        SELECT doc_id, lang, source, unnest(terms) AS term FROM docs
+    ), sources AS (
+        SELECT DISTINCT lang, source FROM docs
+    ), vocabulary AS (
+        SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+        FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 30
+    ), shares AS MATERIALIZED (
+        SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+        FROM (
+            SELECT lang, source, term, q, count(doc_id) AS n
+            FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+        )
+    ), findings AS (
+        SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(x.p - y.p)), 0) AS value
+        FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+        LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+        LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+        GROUP BY ALL
+        UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+    )
+    SELECT lang, source, part, item, value::BIGINT AS value,
+           row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+    FROM findings QUALIFY part = 'pair' OR rank <= 50"""
+
+BENCHMARK_OVERLAPS = f"""
+    WITH docs AS MATERIALIZED (
+        SELECT doc_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM documents
+    ), grams AS MATERIALIZED (
+        SELECT item_id::VARCHAR AS item, least(len(words), 10) AS width,
+               unnest([words[n:n + 9] FOR n IN range(1, greatest(len(words) - 9, 1) + 1)]) AS gram
+        FROM (SELECT item_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM benchmark)
+        WHERE len(words) > 0
+    ), windows AS (
+        SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
+               unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS gram
+        FROM docs, (SELECT DISTINCT width FROM grams)
+    ), hits AS (
+        SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM windows JOIN grams USING (gram)
+    )
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""

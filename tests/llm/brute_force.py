@@ -7,6 +7,8 @@ from itertools import combinations
 from math import exp, log, log10
 from statistics import median
 
+import numpy as np
+
 START, END = b"\xfe", b"\xff"
 
 
@@ -141,3 +143,51 @@ def band(logs: list[float], fence: float, least_factor: float) -> tuple[float, f
     middle = median(quantiles)
     reach = max(fence * median(abs(value - middle) for value in quantiles), log10(least_factor))
     return middle - reach, middle + reach
+
+
+def periodic_runs(items, min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of each maximal periodic stretch, by trying every period."""
+    numbers, found = np.unique(np.array(items, object), return_inverse=True)[1], {}
+    for period in range(1, len(items) // min_repeats + 1):
+        least = max(min_words, min_repeats * period) - period
+        for run in re.finditer(b"(?<!\x01)\x01{%d,}" % least, (numbers[period:] == numbers[:-period]).tobytes()):
+            found.setdefault((run.start(), len(run[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(items, runs) -> list:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [item for place, item in enumerate(items) if place not in dropped]
+
+
+def plain_words(text: str | None) -> tuple[str, ...]:
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text)))
+
+
+def contamination(text: str | None, items: list[tuple], width: int) -> tuple[list[bool], list[str]]:
+    """Which words lie in a window of an item, and the ids of those items."""
+    tokens = plain_words(text)
+    marks, ids = [False] * len(tokens), set()
+    for item_id, item in ((item_id, plain_words(item)) for item_id, item in items if plain_words(item)):
+        size = min(width, len(item))
+        grams = set(windows(item, size))
+        for start in (start for start, window in enumerate(windows(tokens, size)) if window in grams):
+            marks[start : start + size] = [True] * size
+            ids.add(item_id)
+    return marks, sorted(map(str, ids - {None}))
+
+
+def term_shares(rows: list[tuple], min_documents: int, smoothing: int) -> dict[tuple, dict[str, tuple[int, int]]]:
+    """Count and share of every kept term, for each language and source, and for each language with source None."""
+    counts, holders = defaultdict(Counter), Counter()
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered(text))
+        holders.update((lang or "", term) for term in set(terms))
+        for group in (source or "", None):
+            counts[lang or "", group].update(terms)
+    shares = {}
+    for (lang, source), own in counts.items():
+        kept = [term for (its_lang, term), n in holders.items() if its_lang == lang and n >= min_documents]
+        whole = sum(own[term] + smoothing for term in kept)
+        shares[lang, source] = {term: (own[term], 1 + 10**9 * (own[term] + smoothing) // whole) for term in kept}
+    return shares
