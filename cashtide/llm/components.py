@@ -2,25 +2,39 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
-from math import ceil
-from operator import itemgetter
+from math import ceil, inf
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.llm.arrays import enumerate_ragged, offsets_of, runs
 from cashtide.llm.tables import stored
 from cashtide.llm.tasks import Columns, map_batches, map_groups
 from cashtide.operators.skew import lookup
 
 LINKS_PER_TASK = 500_000
 _LINKS = "key long, component long"
-_ROWS_PER_BATCH = 10_000
+_SMALL_CELL = 8
 
-# Given the payloads of some members, a test that tells which of the ``others`` member ``i`` is linked with.
-Matcher = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+
+class Matcher(Protocol):
+    """Tells from their payloads whether members are linked."""
+
+    def pairs(self, payloads: pa.ChunkedArray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Which of many unrelated pairs of members are."""
+
+    def within(self, payloads: pa.ChunkedArray) -> Callable[[int, np.ndarray], np.ndarray]:
+        """For the members of one large cell: a test of which of some others a member is linked with."""
+
+
+class Connections(NamedTuple):
+    """The ``components`` found so far, and the ``key`` of each member of a group that is ``unsettled``, if any."""
+
+    components: DataFrame
+    unsettled: DataFrame | None = None
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -45,14 +59,15 @@ def skip_ahead(links: DataFrame) -> DataFrame:
     return lookup(links, onward, ["component"]).select("key", F.coalesce("onward", "component").alias("component"))
 
 
-def connect_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
+def connect_groups(members: DataFrame, matcher: Matcher, most_stray_tiles: float = inf) -> Connections:
     """The :func:`connected_components` of all matching pairs that share a group, without listing the pairs.
 
     ``members`` is a stored table of ``group``, ``key``, binary ``payload`` and ``weight``: the share of a tile that
     the member takes up. A task holds two tiles at most, and skips the pairs that it has already connected.
 
     A group of several tiles is cut up in two random ways, which joins a mass of similar members at a cost in proportion
-    to its size. Those that then remain outside the group's heaviest component are compared with all the others.
+    to its size. Those that then remain outside the group's heaviest component are compared with all the others,
+    unless they fill over ``most_stray_tiles``. Such a group is left unsettled, for the caller to break up.
     """
     large = stored(members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("tiles")).where("tiles > 1"))
     cuts = [F.xxhash64("group", F.lit(cut), _tile(F.col("tiles"), cut)) for cut in (1, 2)]
@@ -60,9 +75,39 @@ def connect_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     tiled = members.join(large, "group", "left").select(cell.alias("cell"), F.lit(0).alias("side"), "key", "payload")
     components = connected_components(_links_in_cells(tiled, matcher))
     if large.isEmpty():
-        return components
-    crowded = with_components(members.join(large, "group", "left_semi"), components)
-    return connected_components(components.unionByName(_links_in_cells(stray_cells(stored(crowded)), matcher)))
+        return Connections(components)
+    labelled, unsettled = stored(with_components(members.join(large, "group", "left_semi"), components)), None
+    crowds = stored(_stray_plans(labelled).where(F.col("stray_tiles") > most_stray_tiles).select("group"))
+    if not crowds.isEmpty():
+        unsettled = labelled.select("key", "group").join(crowds, "group", "left_semi").select("key")
+        labelled = labelled.join(crowds, "group", "left_anti")
+    links = components.unionByName(_links_in_cells(stray_cells(labelled), matcher))
+    return Connections(connected_components(links), unsettled)
+
+
+def distinct_groups(members: DataFrame) -> DataFrame:
+    """Of a table of ``key`` and ``group``: the groups with several members, and just one of those with the same."""
+    membership = {"size": F.count("*"), "first": F.min("key"), "digest": F.bit_xor(F.xxhash64("key"))}
+    groups = members.groupBy("group").agg(*(value.alias(name) for name, value in membership.items())).where("size > 1")
+    chosen = groups.groupBy(*membership).agg(F.min("group").alias("group")).select("group")
+    return lookup(members, chosen, ["group"], "left_semi")
+
+
+def as_groups(components: DataFrame) -> DataFrame:
+    """Each component as a ``group`` with the ``key`` of all its members."""
+    return components.union(components.select("component", "component").distinct()).toDF("key", "group")
+
+
+def merged_groups(members: DataFrame) -> DataFrame:
+    """A table of ``key`` and ``group`` in which all groups that overlapped have become one."""
+    led = lookup(members, members.groupBy("group").agg(F.min("key").alias("component")), ["group"], "inner")
+    return as_groups(connected_components(led.where("component < key").select("key", "component").distinct()))
+
+
+def divided_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Of a table of ``key`` and ``group``: the groups that do not yet lie within one component."""
+    spans = with_components(members, components).groupBy("group").agg(F.expr("min(component) < max(component) AS open"))
+    return lookup(members, spans.where("open"), ["group"], "left_semi")
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -74,18 +119,22 @@ def _tile(tiles: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64("key", F.lit(seed)), tiles)
 
 
-def stray_cells(members: DataFrame) -> DataFrame:
-    """Pair each tile of a group's strays with itself and with each other tile. Members go by their component's key."""
+def _stray_plans(members: DataFrame) -> DataFrame:
+    """Each group's heaviest component, ``main``, and how many tiles it and the other members fill."""
     weights = members.groupBy("group", "component").agg(F.sum(F.col("weight").cast("decimal(28, 12)")).alias("weight"))
-    plans = weights.groupBy("group").agg(
+    return weights.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.max("weight")).cast("long").alias("main_tiles"),
         F.ceil(F.sum("weight") - F.max("weight")).cast("long").alias("stray_tiles"),
     )
+
+
+def stray_cells(members: DataFrame) -> DataFrame:
+    """Pair each tile of a group's strays with itself and with each other tile. Members go by their component's key."""
     strays, mains, is_main = F.col("stray_tiles"), F.col("main_tiles"), F.col("component") == F.col("main")
     own = F.when(is_main, strays + _tile(mains, 0)).otherwise(_tile(strays, 0))
     partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + mains) - 1)
-    planned = lookup(members, plans.where(strays > 0), ["group"], "inner")
+    planned = lookup(members, _stray_plans(members).where(strays > 0), ["group"], "inner")
     return planned.withColumns({"own": own, "other": F.explode(partners)}).select(
         F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
@@ -101,17 +150,37 @@ def _links_in_cells(cells: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _span_cells(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[Columns]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    links = set()
-    for _, cell in groupby(rows, itemgetter(0)):
-        _, sides, keys, payloads = zip(*cell)
-        labels = _label_cell(np.array(keys), sides.count(-1), sides.count(0), matcher(list(payloads)))
-        links.update(link for link in zip(keys, labels.tolist()) if link[0] != link[1])
-        if len(links) >= _ROWS_PER_BATCH:
-            yield list(zip(*links))
-            links.clear()
-    if links:
-        yield list(zip(*links))
+    """Most cells have just a few members, so the pairs of all those are tested in one call."""
+    for rows in _whole_cells(batches):
+        keys, sides, sizes = rows["key"].to_numpy(), rows["side"].to_numpy(), runs(rows["cell"].to_numpy())[1]
+        small = sizes <= _SMALL_CELL
+        cells, places = enumerate_ragged(sizes[small])
+        ours, steps = enumerate_ragged(sizes[small][cells] - places - 1)
+        if len(ours):
+            members, theirs = np.flatnonzero(np.repeat(small, sizes)), ours + steps + 1
+            linked = matcher.pairs(rows["payload"].take(members), ours, theirs)
+            yield _downwards(keys[members[ours[linked]]], keys[members[theirs[linked]]])
+        bounds = offsets_of(sizes)
+        for cell in map(slice, bounds[:-1][~small], bounds[1:][~small]):
+            n_left, n_free = (np.count_nonzero(sides[cell] == side) for side in (-1, 0))
+            labels = _label_cell(keys[cell].copy(), n_left, n_free, matcher.within(rows["payload"][cell]))
+            yield _downwards(keys[cell], labels)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same sorted rows, cut only where a new cell begins."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        last_cell = int(np.searchsorted(rows["cell"].to_numpy(), rows["cell"][-1].as_py()))
+        yield rows[:last_cell]
+        held = rows[last_cell:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _downwards(ours: np.ndarray, theirs: np.ndarray) -> Columns:
+    return np.maximum(ours, theirs)[ours != theirs], np.minimum(ours, theirs)[ours != theirs]
 
 
 def _label_cell(labels: np.ndarray, n_left: int, n_free: int, matches: Callable) -> np.ndarray:

@@ -1,18 +1,24 @@
-"""An exact bound that spares large groups of documents on one template from being compared pair by pair."""
+"""Exact prefix and position filters (PPJoin: Xiao et al., 2008) that break a crowd of documents into small groups.
+
+Pages on one template share most bands and have close sketches, so MinHash leaves them in one crowd although few are
+linked. Here each document's shingles are ordered from the rarest on. Two linked sets meet in a first common shingle,
+and all that comes before it is in just one of them. So it must come early in both, which a template's shingles do not.
+"""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashtide.llm.arrays import offsets_of, runs
+from cashtide.llm.components import distinct_groups
 from cashtide.llm.corpus import Corpus
 from cashtide.llm.minhash import shingle_sets
-from cashtide.llm.tables import stored
+from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, map_batches, text_bytes
 from cashtide.llm.text import slices
 from cashtide.operators.skew import lookup
@@ -20,50 +26,45 @@ from cashtide.operators.skew import lookup
 _COUNTED_BYTES = 2 << 20
 
 
-@dataclass(frozen=True)
-class Crowds:
-    """Groups of over ``limit`` documents, in which links at a Jaccard similarity of ``threshold`` are sought.
+def prefix_groups(corpus: Corpus, crowd: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+    """A stored table of ``key`` and ``group`` in which any two members of the crowd that are linked share a group.
 
-    ``sizes`` has each ``key`` with ``n_shingles``, the number of its distinct runs of ``shingle`` words.
+    ``crowd`` has each ``key`` once, with ``n_shingles``, the number of its distinct runs of ``shingle`` words.
     """
 
-    corpus: Corpus
-    sizes: DataFrame
-    shingle: int
-    threshold: Fraction
-    limit: int
+    def build() -> DataFrame:
+        early = stored(_early_shingles(corpus, crowd, shingle, threshold))
+        # Of two linked members, the one with the earlier position is within its own slack as well.
+        cores = early.where("position <= slack").groupBy("group")
+        reach = cores.agg(F.min("position").alias("earliest"), F.max("slack").alias("most_slack"))
+        hopeful = lookup(early, reach, ["group"], "inner").where("earliest <= slack AND position <= most_slack")
+        return distinct_groups(stored(hopeful.select("key", "group")))
+
+    return stored_result(corpus.spark, build)
 
-    def thin(self, members: DataFrame) -> DataFrame:
-        """A stored table of ``key`` and ``group``, without the members of a crowd that provably have no link in it.
 
-        A shingle that just one document of the crowds holds is in none of their intersections. So a member shares at
-        most its other shingles, while its union with a partner has all of its own and those only the partner holds.
-        """
-        crowds = members.groupBy("group").count().where(F.col("count") > self.limit)
-        if crowds.isEmpty():
-            return members
-        crowds = stored(crowds)
-        crowded = members.join(crowds, "group", "left_semi")
-        own = self._unshared(crowded.select("key").distinct())
-        crowded = stored(crowded.join(self.sizes, "key").join(own, "key", "left").fillna(0, ["unshared"]))
-        bounded = lookup(crowded, crowded.groupBy("group").agg(F.min("unshared").alias("fewest")), ["group"])
-        most_shared, least_union = F.expr("n_shingles - unshared"), F.expr("n_shingles + fewest")
-        hopeful = bounded.where(self.threshold.denominator * most_shared >= self.threshold.numerator * least_union)
-        return stored(members.join(crowds, "group", "left_anti").unionByName(hopeful.select("key", "group")))
+def _early_shingles(corpus: Corpus, crowd: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+    """Each shingle, as ``group``, that can be the first that a document shares with a partner, and its ``position``.
 
-    def _unshared(self, keys: DataFrame) -> DataFrame:
-        """For those of the documents that have any: how many shingles none of the others holds."""
-        texts = self.corpus.select(text_bytes()).join(keys.hint("shuffle_hash"), "key")
-        held = map_batches(texts, partial(_holders, shingle=self.shingle), "shingle long, key long, holders long")
-        holders = held.groupBy("shingle").agg(F.min("key").alias("key"), F.sum("holders").alias("holders"))
-        return holders.where("holders = 1").groupBy("key").agg(F.count("*").alias("unshared"))
+    The two then share at most the rest of the document, and their union has all of it and the partner's earlier
+    shingles. ``slack`` is how many of those the threshold leaves room for.
+    """
+    texts = corpus.select(text_bytes()).join(crowd.hint("shuffle_hash"), "key", "left_semi")
+    held = stored(map_batches(texts, partial(_holders, shingle=shingle), "group long, keys array<long>"))
+    shared = held.groupBy("group").agg(F.sum(F.size("keys")).alias("holders")).where("holders > 1")
+    uses = lookup(held, shared, ["group"], "inner").select("group", "holders", F.explode("keys").alias("key"))
+    rest = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "group")).cast("long")
+    slack = f"rest * {threshold.denominator} div {threshold.numerator} - n_shingles AS slack"
+    placed = uses.withColumn("rest", rest).join(crowd, "key")
+    return placed.selectExpr("key", "group", "n_shingles - rest AS position", slack).where("slack >= 0")
 
 
 def _holders(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[Columns]:
-    """For each run of texts: its distinct shingles, each with one document that holds it and the number that do."""
+    """For each run of texts: its distinct shingles, each with the documents that hold it."""
     for batch in batches:
         for run in slices(batch["text"], _COUNTED_BYTES):
             sets = shingle_sets(batch["text"][run], shingle)
             keys = np.repeat(batch["key"][run].to_numpy(), [len(shingles) for shingles in sets])
-            shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            yield shingles.view(np.int64), keys[firsts], holders
+            order = np.argsort(hashes := np.concatenate(sets), kind="stable")
+            shingles, holders = runs(hashes[order])
+            yield shingles.view(np.int64), pa.ListArray.from_arrays(offsets_of(holders), keys[order])

@@ -5,13 +5,15 @@
    clearly below the threshold, and the rest connect them into families.
 3. The members of a family have their text fetched, and links are confirmed there on the full sets.
 
-A common passage can gather a crowd in one band or family. Those who have too much text of their own to be linked with
-any other member leave it before anything is compared.
+A common passage can gather a crowd in one band or family, most of whom are not linked. A crowd is not compared pair by
+pair, but broken up by exact filters on its rarest shingles.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import binary_array, find, runs
-from cashtide.llm.components import connect_groups, with_components
+from cashtide.llm.components import (
+    Connections,
+    as_groups,
+    connect_groups,
+    connected_components,
+    distinct_groups,
+    divided_groups,
+    merged_groups,
+    with_components,
+)
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.crowds import Crowds
+from cashtide.llm.crowds import prefix_groups
 from cashtide.llm.minhash import MinHash, shingle_sets
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, text_bytes, with_text_columns
-from cashtide.operators.skew import lookup
 
 _TILE_BYTES = 2 << 20
-# Beyond so many tiles, counting a group's shingles costs less than comparing its members with each other.
+# Beyond so many tiles of strays, counting a group's shingles costs less than comparing its members with each other.
 _CROWD_TILES = 4
 _SIGNATURE = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
 
@@ -42,20 +52,22 @@ def near_duplicate_groups(
     Gives every row with ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to) and ``kept``,
     which holds for exactly one row of each component: the first in the order of :class:`Corpus`, also where rows or ids
     repeat or ids are null. A document without words is linked with nothing. A pair exactly on the threshold is linked.
-    Groups of candidates are compared in tiles of ``tile_rows``, which has no effect on the result.
+    Groups of candidates are compared in tiles of ``tile_rows``, which has no effect on the result. A very long text is
+    compared whole, by tasks with memory in proportion to it.
     """
     if not 0 < threshold <= 1 or shingle < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle positive")
-    corpus, exact = Corpus.of(docs), Fraction(threshold).limit_denominator(1_000_000)
+    corpus, exact = Corpus.of(docs), _SimilarSets(shingle, Fraction(threshold).limit_denominator(1_000_000))
 
     def build() -> DataFrame:
         sign = partial(_sign, shingle=shingle, minhash=minhash)
         signed = stored(with_text_columns(corpus.select("doc_id", "text"), sign, _SIGNATURE).drop("text"))
         firsts = stored(signed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("key").alias("key")))
-        crowds = Crowds(corpus, signed.select("key", "n_shingles"), shingle, exact, _CROWD_TILES * tile_rows)
-        candidates = crowds.thin(stored(shared_bands(signed.join(firsts, "key", "left_semi"))))
-        families = _families(candidates.join(signed.select("key", "sketch"), "key"), threshold, minhash, tile_rows)
-        components = _confirmed(corpus, crowds.thin(families), exact, shingle, tile_rows)
+        candidates = shared_bands(signed.join(firsts, "key", "left_semi")).join(signed.select("key", "sketch"), "key")
+        sketched = candidates.selectExpr("group", "key", "sketch AS payload").withColumn("weight", F.lit(1 / tile_rows))
+        screen = _CloseSketches(minhash, minhash.lowest_estimate(threshold))
+        families = connect_groups(stored(sketched), screen, _CROWD_TILES)
+        components = _confirmed(corpus, families, signed.select("key", "n_shingles"), exact, tile_rows)
         labelled = signed.join(with_components(firsts, components).drop("key"), "fingerprint", "left")
         labelled = labelled.select("key", "n_shingles", F.coalesce("component", "key").alias("component"))
         named = labelled.join(signed.select("key", "doc_id").toDF("component", "component_id"), "component")
@@ -76,46 +88,80 @@ def _sign(texts: pa.Array, shingle: int, minhash: MinHash) -> Columns:
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """Each ``key`` once for every band that it shares with another, with that band as its ``group``."""
-    banded = signed.select("key", F.explode("bands").alias("group"))
-    return lookup(banded, banded.groupBy("group").count().where("count > 1"), ["group"], "left_semi")
+    """``key`` and ``group`` of the documents that share a band. Bands with the very same members make one group."""
+    return distinct_groups(signed.select("key", F.explode("bands").alias("group")))
 
 
-def _families(candidates: DataFrame, threshold: float, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """``key`` and ``group`` of the documents that share a band and a close sketch with another."""
-    members = candidates.selectExpr("group", "key", "sketch AS payload").withColumn("weight", F.lit(1 / tile_rows))
-    matcher = partial(_close_sketches, minhash=minhash, least=minhash.lowest_estimate(threshold))
-    leaves = connect_groups(stored(members), matcher)
-    return leaves.union(leaves.select("component", "component").distinct()).toDF("key", "group")
-
-
-def _confirmed(corpus: Corpus, families: DataFrame, threshold: Fraction, shingle: int, tile_rows: int) -> DataFrame:
-    weight = F.greatest(F.lit(1 / tile_rows), F.length("payload") / _TILE_BYTES)
-    members = corpus.select(text_bytes().alias("payload")).join(families.hint("shuffle_hash"), "key")
-    matcher = partial(_similar_sets, shingle=shingle, threshold=threshold)
-    return connect_groups(stored(members.withColumn("weight", weight)), matcher)
-
-
-def _close_sketches(payloads: list[bytes], minhash: MinHash, least: float) -> Callable:
-    sketches = np.frombuffer(b"".join(payloads), np.uint64).reshape(len(payloads), -1)
-    return lambda member, others: minhash.similarity(sketches[member], sketches[others]) >= least
-
-
-def _similar_sets(texts: list[bytes], shingle: int, threshold: Fraction) -> Callable:
-    """Compares full sets exactly, as bitmaps over the shingles that at least two of the texts hold."""
-    sets = shingle_sets(pa.array(texts, pa.binary()), shingle)
-    sizes = np.array([len(shingles) for shingles in sets])
-    shingles, holders = runs(np.sort(np.concatenate(sets)))
-    common = shingles[holders > 1]
-    bitmaps = np.empty((len(sets), len(common) // 64 + 1), np.uint64)
-    for bitmap, own in zip(bitmaps, sets):
-        bits = np.zeros(64 * len(bitmap), bool)
-        bits[find(common, own)[1]] = True
-        bitmap[:] = np.packbits(bits).view(np.uint64)
-
-    def matches(member: int, others: np.ndarray) -> np.ndarray:
-        used = np.flatnonzero(bitmaps[member])
-        both = np.bitwise_count(bitmaps[others[:, None], used] & bitmaps[member, used]).sum(axis=1, dtype=np.int64)
-        return threshold.denominator * both >= threshold.numerator * (sizes[member] + sizes[others] - both)
-
-    return matches
+def _confirmed(
+    corpus: Corpus, families: Connections, sizes: DataFrame, exact: "_SimilarSets", tile_rows: int
+) -> DataFrame:
+    """The components that the full sets give. ``sizes`` has each ``key`` with its ``n_shingles``."""
+
+    def confirm(groups: DataFrame, most_stray_tiles: float = _CROWD_TILES) -> Connections:
+        weight = F.greatest(F.lit(1 / tile_rows), F.length("payload") / _TILE_BYTES)
+        members = corpus.select(text_bytes().alias("payload")).join(groups.hint("shuffle_hash"), "key")
+        return connect_groups(stored(members.withColumn("weight", weight)), exact, most_stray_tiles)
+
+    components, unsettled = confirm(as_groups(families.components))
+    if not (crowds := [keys for keys in (families.unsettled, unsettled) if keys is not None]):
+        return components
+    crowd = stored(sizes.join(reduce(DataFrame.union, crowds), "key", "left_semi"))
+    groups = prefix_groups(corpus, crowd, exact.shingle, exact.threshold)
+    # Near copies meet in many of these groups. Merging those first spares their texts from being sent to each.
+    kin, unsettled = confirm(merged_groups(groups))
+    components = connected_components(components.union(kin))
+    if unsettled is None:
+        return components
+    rest, _ = confirm(divided_groups(groups.join(unsettled, "key", "left_semi"), components), inf)
+    return connected_components(components.union(rest))
+
+
+@dataclass(frozen=True)
+class _CloseSketches:
+    """Links the odd sketches whose estimated similarity is ``least`` or more."""
+
+    minhash: MinHash
+    least: float
+
+    def pairs(self, sketches: pa.ChunkedArray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return self.within(sketches)(ours, theirs)
+
+    def within(self, sketches: pa.ChunkedArray) -> Callable:
+        bits = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+        return lambda member, others: self.minhash.similarity(bits[member], bits[others]) >= self.least
+
+
+@dataclass(frozen=True)
+class _SimilarSets:
+    """Links the texts whose full sets of shingles reach the threshold."""
+
+    shingle: int
+    threshold: Fraction
+
+    def pairs(self, texts: pa.ChunkedArray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        sets = shingle_sets(texts, self.shingle)
+        sizes = np.array([len(shingles) for shingles in sets])
+        both = np.array([len(find(sets[a], sets[b])[1]) for a, b in zip(ours, theirs)])
+        return self._reached(both, sizes[ours] + sizes[theirs])
+
+    def within(self, texts: pa.ChunkedArray) -> Callable:
+        """The sets become bitmaps over the shingles that at least two of the texts hold."""
+        sets = shingle_sets(texts, self.shingle)
+        sizes = np.array([len(shingles) for shingles in sets])
+        shingles, holders = runs(np.sort(np.concatenate(sets)))
+        common = shingles[holders > 1]
+        bitmaps = np.empty((len(sets), len(common) // 64 + 1), np.uint64)
+        for bitmap, own in zip(bitmaps, sets):
+            bits = np.zeros(64 * len(bitmap), bool)
+            bits[find(common, own)[1]] = True
+            bitmap[:] = np.packbits(bits).view(np.uint64)
+
+        def matches(member: int, others: np.ndarray) -> np.ndarray:
+            used = np.flatnonzero(bitmaps[member])
+            both = np.bitwise_count(bitmaps[others[:, None], used] & bitmaps[member, used]).sum(axis=1, dtype=np.int64)
+            return self._reached(both, sizes[member] + sizes[others])
+
+        return matches
+
+    def _reached(self, both: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        return self.threshold.denominator * both >= self.threshold.numerator * (summed_sizes - both)

@@ -6,17 +6,17 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from cashtide.llm import queries, queries_sql
+from cashtide.llm import components, queries, queries_sql
 from cashtide.llm.arrays import mix
 from cashtide.llm.components import connected_components, skip_ahead, stray_cells
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.crowds import Crowds
+from cashtide.llm.crowds import prefix_groups
 from cashtide.llm.minhash import MinHash
 from cashtide.llm.near_dedup import near_duplicate_groups, shared_bands
 from cashtide.session import small_frame
 from tests.compare import assert_same_rows, physical_plan, sql_result
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, in_order, odd_documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, in_order, odd_documents, prose, sample_rows
 
 
 def assert_exact(rows, texts, threshold: str) -> None:
@@ -89,19 +89,35 @@ def on_one_template(own_words: list[int]) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    ("own_words", "limit", "staying"),
-    [
-        ([0, 20, 21, 50], 3, [0, 1]),
-        ([10, 10, 11, 50], 3, [0, 1]),
-        ([11, 11, 11, 50], 3, []),
-        ([11, 11, 11, 50], 4, [0, 1, 2, 3]),
-    ],
+    ("own_words", "staying"), [([0, 20, 21, 50], [0, 1]), ([10, 10, 11, 50], [0, 1]), ([11, 11, 11, 50], [])]
 )
-def test_only_members_that_may_reach_the_threshold_stay_in_a_crowd(spark, own_words, limit, staying):
+def test_only_members_that_may_reach_the_threshold_stay_in_a_crowd(spark, own_words, staying):
     corpus = Corpus.of(documents(spark, on_one_template(own_words)))
     sizes = small_frame(spark, enumerate(80 + own for own in own_words), "key long, n_shingles long")
-    thinned = Crowds(corpus, sizes, 5, Fraction(4, 5), limit).thin(sizes.selectExpr("key", "7L AS group"))
-    assert sorted(row.key for row in thinned.collect()) == staying
+    assert sorted(row.key for row in prefix_groups(corpus, sizes, 5, Fraction(4, 5)).collect()) == staying
+
+
+def test_twice_the_pages_of_a_site_that_was_crawled_twice_send_twice_the_rows(spark, monkeypatch):
+    sent, compare = {}, components._links_in_cells
+
+    def counting(cells, matcher):
+        sent[pages] = sent.get(pages, 0) + cells.count()
+        return compare(cells, matcher)
+
+    monkeypatch.setattr(components, "_links_in_cells", counting)
+    for pages in (400, 800):
+        texts = [twin for page in on_one_template([14] * pages) for twin in (page, f"{page} again")]
+        rows = by_id(near_duplicate_groups(documents(spark, texts), tile_rows=16))
+        assert [row.component_id for row in rows] == [n - n % 2 for n in range(len(texts))]
+    assert sent[800] < 2.2 * sent[400]
+
+
+def test_pages_that_are_all_assembled_from_common_passages_lose_no_link(spark):
+    rng, passages = random.Random(3), [prose(n, 9) for n in range(12)]
+    texts = [" ".join([prose(99, 70), *rng.sample(passages, 3)]) for _ in range(120)]
+    rows = by_id(near_duplicate_groups(documents(spark, texts), tile_rows=4))
+    assert_exact(rows, texts, "0.8")
+    assert 20 < sum(row.kept for row in rows) < 100
 
 
 def test_a_crowd_on_one_template_loses_no_link(spark):
@@ -117,3 +133,8 @@ def test_an_empty_table(spark):
 def test_the_report_equals_its_sql(spark, small_dir):
     expected = sql_result(small_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
     assert_same_rows(queries.minhash_near_dedup(spark, small_dir), expected)
+
+
+def test_the_report_on_the_sample_documents(spark, medium_dir):
+    texts = [row["text"] for row in sample_rows(medium_dir)]
+    assert_exact(by_id(queries.minhash_near_dedup(spark, medium_dir)), texts, "0.85")
