@@ -2,10 +2,11 @@
 
 A vector is centred and rotated at random, and the sign of each coordinate is kept. With two scalars, its distance from
 the centre and how well the signs align with it, those bits give an unbiased estimate of any inner product and a bound
-on its error. Only the vectors that may be among the nearest within that bound have their exact distance computed.
+on its error. Queries meet only the codes. The original vectors are fetched by id, first for each query's best
+estimates, which give it a distance to beat, and then for whatever may beat that within the error bound.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -15,40 +16,59 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.llm.arrays import binary_array, enumerate_ragged
+from cashtide.llm.arrays import binary_array
 from cashtide.llm.tables import stored
 from cashtide.llm.tasks import Columns, map_batches, map_cogroups
 from cashtide.schema import require_columns
 
+# A shorter vector is padded with zeros before it is rotated. Each fourfold in bits halves the error.
+LEAST_BITS = 256
 _BLOCK_COMPONENTS = 1 << 19
 _VALUES_AT_ONCE = 1 << 20
-_CODES = "vec_id long, embedding array<double>, dimension int, code binary, radius double, alignment double"
+_PROBES_PER_NEIGHBOUR = 4
+_CODES = "vec_id long, dimension int, digest long, code binary, radius double, alignment double"
+_SIGNS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
+
+# Given some queries, their estimated squared distances and the errors: the rows and columns of the pairs to pass on.
+Choice = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """The ``codes`` of all usable vectors, and the ``centres``: the mean and number of the vectors of each dimension.
+    """The usable ``vectors``, their ``codes``, and the ``centres``: the mean and number of those of each dimension.
 
     A row takes no part if its id is null, or its vector is null or zero or has a null or non-finite component. Rows
     that share an id count once, with the smallest vector. Vectors are compared only with those of the same length.
     """
 
+    vectors: DataFrame
     codes: DataFrame
     centres: DataFrame
     seed: int
+    least_bits: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, seed: int = 0) -> "BitIndex":
+    def build(cls, vectors: DataFrame, seed: int = 0, least_bits: int = LEAST_BITS) -> "BitIndex":
         """Index every row of a table with ``vec_id`` and ``embedding``. Other columns are ignored."""
         usable = stored(_usable(vectors))
         components = usable.select("dimension", F.posexplode("embedding"))
         means = components.groupBy("dimension", "pos").agg(F.avg("col").alias("mean"), F.count("*").alias("rows"))
         centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
         centres = stored(means.groupBy("dimension").agg(centre.alias("centre"), F.max("rows").alias("rows")))
-        codes = map_batches(usable.join(centres, "dimension"), partial(_encode, seed=seed), _CODES)
-        return cls(stored(codes), centres, seed)
+        centred = usable.join(centres, "dimension").withColumn("digest", F.xxhash64("embedding"))
+        codes = map_batches(centred, partial(_encode, seed=seed, least_bits=least_bits), _CODES)
+        return cls(usable, stored(codes), centres, seed, least_bits)
+
+    def search(self, queries: DataFrame, k: int = 10, **options) -> DataFrame:
+        """``query_id``, ``rank``, ``vec_id`` and the exact Euclidean distance, ``score``, of each query's nearest.
+
+        Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. The ``options`` are those
+        of :meth:`reranked`.
+        """
+        nearest = _lowest(self.reranked(queries, k, **options), "score", k)
+        return nearest.select("query_id", "rank", "vec_id", "score").distinct()
 
-    def search(
+    def reranked(
         self,
         queries: DataFrame,
         k: int = 10,
@@ -56,58 +76,83 @@ class BitIndex:
         confidence: float = 2.5,
         block_components: int = _BLOCK_COMPONENTS,
     ) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and the exact Euclidean distance, ``score``, of each query's nearest.
+        """``query_id``, ``vec_id`` and ``score`` for every exact distance that the search for the ``k`` nearest takes.
 
-        Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. With ``skip_own`` the
-        row with the query's id is no candidate. ``confidence`` is the error bound in standard deviations. Each block
-        of queries meets each block of the index; a block holds about ``block_components`` numbers.
+        With ``skip_own`` the row with the query's id is no candidate. ``confidence`` is the error bound in standard
+        deviations. Each block of queries meets each block of codes; a block takes up ``block_components`` doubles.
         """
         if k < 1:
             raise ValueError("k must be positive")
         queries = stored(_usable(queries))
+        code_doubles = F.greatest("dimension", F.lit(self.least_bits)) / 64 + 3
         grids = self.centres.join(queries.groupBy("dimension").count(), "dimension").withColumns(
             {
-                "index_blocks": F.ceil(F.col("rows") * F.col("dimension") / block_components),
+                "index_blocks": F.ceil(F.col("rows") * code_doubles / block_components),
                 "query_blocks": F.ceil(F.col("count") * F.col("dimension") / block_components),
             }
         )
-        asked = _in_cells(queries.join(grids, "dimension"), "query_blocks", "index_blocks")
-        indexed = _in_cells(self.codes.join(grids.drop("centre"), "dimension"), "index_blocks", "query_blocks")
-        search = partial(_search_cell, k=k, skip_own=skip_own, confidence=confidence, seed=self.seed)
-        found = map_cogroups(asked, indexed, "cell", search, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def quantize(offsets: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Equal vectors tie for every query, so only the first few of them can be anyone's neighbours.
+        copy = F.row_number().over(Window.partitionBy("digest", "code").orderBy("vec_id"))
+        codes = self.codes.withColumn("copy", copy).where(F.col("copy") <= k + skip_own)
+        codes = stored(codes.join(grids.drop("centre"), "dimension"))
+        indexed = _in_cells(codes, "index_blocks", "query_blocks", "code", "radius", "alignment")
+
+        def estimated(asked: DataFrame, choose: Choice, *carried: str) -> DataFrame:
+            placed = asked.join(grids, "dimension")
+            cells = _in_cells(placed, "query_blocks", "index_blocks", "embedding", "centre", *carried)
+            estimate = partial(_estimate_cell, choose=choose, seed=self.seed)
+            pairs = map_cogroups(cells, indexed, "cell", estimate, "query_id long, vec_id long, estimate double")
+            return pairs.where("query_id != vec_id") if skip_own else pairs
+
+        probes = _PROBES_PER_NEIGHBOUR * k
+        best = _lowest(estimated(queries, partial(_best, count=probes + skip_own)), "estimate", probes)
+        probed = stored(self._measured(best, queries))
+        bounds = _lowest(probed, "score", k).groupBy("query_id").agg(F.max("score")).toDF("vec_id", "to_beat")
+        hopeful = estimated(queries.join(bounds, "vec_id"), partial(_within_bound, confidence=confidence), "to_beat")
+        return probed.union(self._measured(hopeful, queries))
+
+    def _measured(self, pairs: DataFrame, queries: DataFrame) -> DataFrame:
+        asked = queries.selectExpr("vec_id AS query_id", "embedding AS query")
+        squares = "zip_with(query, embedding, (a, b) -> (a - b) * (a - b))"
+        score = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS score"
+        return pairs.join(self.vectors, "vec_id").join(asked, "query_id").selectExpr("query_id", "vec_id", score)
+
+
+def quantize(offsets: np.ndarray, seed: int, least_bits: int = LEAST_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of centred vectors: the packed signs after rotation, the length, and the cosine between vector and signs."""
-    rotated, radii = offsets @ _rotation(offsets.shape[1], seed), np.linalg.norm(offsets, axis=1)
-    along_signs = np.abs(rotated).sum(axis=1) / np.sqrt(offsets.shape[1])
-    alignments = np.divide(along_signs, radii, out=np.ones(len(radii)), where=radii > 0)
+    bits = -(-max(offsets.shape[1], least_bits) // 8) * 8
+    rotated, radii = offsets @ _rotation(offsets.shape[1], bits, seed), np.linalg.norm(offsets, axis=1)
+    alignments = np.divide(np.abs(rotated).sum(axis=1) / np.sqrt(bits), radii, out=np.ones(len(radii)), where=radii > 0)
     return np.packbits(rotated > 0, axis=1), radii, np.minimum(alignments, 1)
 
 
 class Estimator:
-    """Squared distances from centred queries to quantised vectors, and their standard errors."""
+    """Squared distances from centred queries to quantised vectors, and their standard errors.
+
+    The codes stay packed: each of their bytes picks a query's signed sum of eight coordinates from a table of 256.
+    """
 
     def __init__(self, codes: np.ndarray, radii: np.ndarray, alignments: np.ndarray, dimension: int, seed: int) -> None:
-        self._rotation, self._radii = _rotation(dimension, seed), radii
-        self._signs = np.unpackbits(codes, axis=1, count=dimension).T * 2.0 - 1
-        self._scales = radii / alignments / np.sqrt(dimension)
-        self._spreads = radii * np.sqrt((1 - alignments**2) / max(dimension - 1, 1)) / alignments
+        bits = 8 * codes.shape[1]
+        self._rotation, self._bytes, self._radii = _rotation(dimension, bits, seed), codes.T.copy(), radii
+        self._scales = radii / alignments / np.sqrt(bits)
+        self._spreads = radii * np.sqrt((1 - alignments**2) / (bits - 1)) / alignments
 
     def __call__(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         radii = np.linalg.norm(offsets, axis=1, keepdims=True)
-        products = offsets @ self._rotation @ self._signs * self._scales
+        directions = (offsets / np.where(radii > 0, radii, 1) @ self._rotation).astype(np.float32)
+        sums = np.zeros((len(self._radii), len(offsets)), np.float32)
+        for coordinates, code_bytes in zip(directions.T.reshape(-1, 8, len(offsets)), self._bytes):
+            sums += (_SIGNS_OF_BYTE @ coordinates).take(code_bytes, axis=0)
         squares = radii**2 + self._radii**2
-        # The last term covers rounding where the bits describe a vector exactly.
-        return squares - 2 * products, 2 * radii * self._spreads + 1e-12 * squares
+        # The last term covers the rounding of the tables.
+        return squares - 2 * radii * self._scales * sums.T, 2 * radii * self._spreads + 1e-6 * squares
 
 
 @lru_cache(maxsize=4)
-def _rotation(dimension: int, seed: int) -> np.ndarray:
-    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimension, dimension)))
-    return basis * np.sign(np.diag(triangle))
+def _rotation(dimension: int, bits: int, seed: int) -> np.ndarray:
+    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimension)))
+    return (basis * np.sign(np.diag(triangle))).T
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -119,54 +164,51 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return single.withColumn("dimension", F.size("embedding"))
 
 
-def _in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+def _lowest(pairs: DataFrame, measure: str, count: int) -> DataFrame:
+    """Each query's ``count`` vectors with the lowest measure, with their ``rank``. A repeated pair takes one place."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(measure, "vec_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _in_cells(rows: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
     """Put each row in one block of its own side, and repeat it in that block's ``cell`` with each of the other's."""
     places: dict[str, Column] = {own: F.pmod(F.xxhash64("vec_id"), F.col(own)), other: F.col("partner")}
+    cell = F.concat_ws("/", "dimension", places["query_blocks"], places["index_blocks"]).alias("cell")
     paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-    return paired.withColumn("cell", F.concat_ws("/", "dimension", places["query_blocks"], places["index_blocks"]))
+    return paired.select(cell, "vec_id", *columns)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[Columns]:
+def _encode(batches: Iterator[pa.RecordBatch], seed: int, least_bits: int) -> Iterator[Columns]:
     for batch in batches:
         for dimension in batch["dimension"].unique():
             rows = batch.filter(pc.equal(batch["dimension"], dimension))
-            codes, radii, alignments = quantize(_matrix(rows["embedding"]) - _matrix(rows["centre"]), seed)
+            codes, radii, alignments = quantize(_matrix(rows["embedding"]) - _matrix(rows["centre"]), seed, least_bits)
             packed = binary_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-            yield rows["vec_id"], rows["embedding"], rows["dimension"], packed, radii, alignments
+            yield rows["vec_id"], rows["dimension"], rows["digest"], packed, radii, alignments
 
 
-def _search_cell(
-    asked: pa.Table, indexed: pa.Table, k: int, skip_own: bool, confidence: float, seed: int
-) -> Iterator[Columns]:
-    """The best estimates give each query an exact distance to beat; whatever may beat it is then measured too."""
+def _estimate_cell(asked: pa.Table, indexed: pa.Table, choose: Choice, seed: int) -> Iterator[Columns]:
     if not len(asked) or not len(indexed):
         return
-    ids, vectors = indexed["vec_id"].to_numpy(), _matrix(indexed["embedding"])
+    ids, radii, alignments = (indexed[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
     codes = np.frombuffer(b"".join(indexed["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    estimate = Estimator(codes, indexed["radius"].to_numpy(), indexed["alignment"].to_numpy(), vectors.shape[1], seed)
-    needed, probed = min(k + skip_own, len(ids)), min(4 * k, len(ids))
+    estimate = Estimator(codes, radii, alignments, len(asked["embedding"][0]), seed)
     for batch in asked.to_batches(max(1, _VALUES_AT_ONCE // len(ids))):
-        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
-        squares, errors = estimate(queries - _matrix(batch["centre"]))
-        best = np.argpartition(squares, probed - 1, axis=1)[:, :probed]
-        probes = _distances(queries, np.repeat(np.arange(len(queries)), probed), vectors, best.ravel())
-        to_beat = np.sort(probes.reshape(-1, probed), axis=1)[:, needed - 1 : needed]
-        hopeful = squares - confidence * errors <= to_beat**2
-        np.put_along_axis(hopeful, best, True, axis=1)
-        rows, columns = np.nonzero(hopeful & (query_ids[:, None] != ids) if skip_own else hopeful)
-        scores = _distances(queries, rows, vectors, columns)
-        nearest = np.lexsort((ids[columns], scores, rows))[enumerate_ragged(np.bincount(rows))[1] < k]
-        yield query_ids[rows[nearest]], ids[columns[nearest]], scores[nearest]
-
-
-def _distances(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The exact distance of each pair of a query and a vector."""
-    distances, step = np.empty(len(rows)), max(1, _VALUES_AT_ONCE // vectors.shape[1])
-    for start in range(0, len(rows), step):
-        run = slice(start, start + step)
-        distances[run] = np.linalg.norm(queries[rows[run]] - vectors[columns[run]], axis=1)
-    return distances
+        squares, errors = estimate(_matrix(batch["embedding"]) - _matrix(batch["centre"]))
+        rows, columns = choose(batch, squares, errors)
+        yield batch["vec_id"].take(rows), ids[columns], squares[rows, columns]
+
+
+def _best(asked: pa.RecordBatch, squares: np.ndarray, errors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    count = min(count, squares.shape[1])
+    return np.repeat(np.arange(len(asked)), count), np.argpartition(squares, count - 1, axis=1)[:, :count].ravel()
+
+
+def _within_bound(
+    asked: pa.RecordBatch, squares: np.ndarray, errors: np.ndarray, confidence: float
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.nonzero(squares - confidence * errors <= asked["to_beat"].to_numpy()[:, None] ** 2)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from cashtide.llm import queries
+from cashtide.llm import neighbours, queries
 from cashtide.llm.neighbours import BitIndex, Estimator, quantize
 from cashtide.session import small_frame
 from tests.llm.corpora import sample_rows
@@ -47,6 +47,17 @@ def test_recall_over_many_blocks_of_clustered_vectors_with_a_mass_of_copies(spar
     assert recall(rows, vectors, range(0, 1_500, 5)) > 0.98
 
 
+def test_queries_meet_only_codes_and_few_vectors_are_reranked(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(6_000, 64)).tolist()))
+    table, sent, estimate = small_frame(spark, vectors.items(), SCHEMA), set(), neighbours.map_cogroups
+    monkeypatch.setattr(neighbours, "map_cogroups", lambda *args: sent.update(args[1].columns) or estimate(*args))
+    measured = BitIndex.build(table).reranked(table.where("vec_id % 100 = 0")).collect()
+    assert sent == {"cell", "vec_id", "code", "radius", "alignment"}
+    assert len(measured) < 0.05 * 60 * len(vectors)
+    nearest = exact(vectors, range(0, len(vectors), 100))
+    assert len({row[:2] for row in measured} & set(nearest)) > 0.98 * len(nearest)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [
