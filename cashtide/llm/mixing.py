@@ -4,15 +4,19 @@ A source that is to give 1.4 times its words gives every document once, and a se
 those chances drawn independently, the total would stray from the target. Instead, documents duel in pairs: they move
 chance between them, at random and keeping their expected words, until one is settled at 0 or 1. The other goes on to
 the next duel, up a binary tree whose lower levels run side by side in many tasks.
+
+The chance that is left at the root tends to be a long document's, and rounding it would miss the target widely. So a
+source's shortest documents wait there as a reserve, which takes up the difference.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.llm.arrays import mix, run_heads
@@ -24,7 +28,9 @@ from cashtide.schema import require_columns
 from cashtide.session import small_frame
 
 _SUBTREES_PER_TASK = 64
-_CHANCES = "key long, stratum long, size long, chance double"
+# Spark applies a rank limit of up to this size before the shuffle too.
+RESERVE_DOCUMENTS = 1000
+_CHANCES = "key long, stratum long, size long, chance double, leaf long, waiting boolean"
 
 
 def mix_sources(
@@ -41,9 +47,10 @@ def mix_sources(
     No source gives over ``max_copies`` times its words, and the excess is shared among the others by weight.
 
     Gives every row with ``size`` (its words), ``source_size``, its source's ``target``, ``copies`` and ``taken``
-    (copies times size). A source's taken words miss the target by at most half of one document. A document without
-    words is not taken, and repeated rows are drawn separately. The draw depends on ``seed`` and on the documents' keys,
-    not on ``fan_in``, which is how many duellists one step of the distributed tree reduces to one.
+    (copies times size). A source's taken words miss the target by at most half of one document, and that is one of its
+    shortest unless a longer one outweighs all the shorter ones in the reserve. A document without words is not taken,
+    repeated rows are drawn separately, and a very long text costs its task memory in proportion to it. The draw depends
+    on ``seed`` and the documents' keys, not on ``fan_in``: how many duellists one step of the tree reduces to one.
     """
     require_columns(docs, ["source"])
     if budget < 0 or max_copies < 1 or fan_in < 2:
@@ -57,7 +64,7 @@ def mix_sources(
         sized = stored(sized.select("key", F.struct(F.col("source").cast("string")).alias("source"), "size"))
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         planned = sized.join(_targets(sized, weights, budget, max_copies), "source")
-        chances = planned.select("key", "stratum", "size", (rate - F.floor(rate)).alias("chance"))
+        chances = planned.select("key", "stratum", "size", (rate - F.floor(rate)).alias("chance"), "longest")
         extras = _round(chances.where("chance > 0 AND size > 0"), corpus.n_documents, seed, fan_in)
         copies = F.when(F.col("size") > 0, F.floor(rate) + F.coalesce("extra", F.lit(0))).otherwise(0)
         drawn = planned.join(extras, "key", "left").withColumn("copies", copies)
@@ -85,8 +92,8 @@ def _count_words(texts: pa.Array) -> Columns:
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Each source's size and target, and a number for it. Sources are wrapped in a struct so that null joins too."""
     named = weights.groupBy(F.struct(F.col("source").cast("string")).alias("source")).agg(F.max("weight").alias("w"))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("key").alias("stratum"))
-    sources = stored(sources.join(named, "source", "left"))
+    figures = F.sum("size").alias("source_size"), F.max("size").alias("longest"), F.min("key").alias("stratum")
+    sources = stored(sized.groupBy("source").agg(*figures).join(named, "source", "left"))
     weight = F.greatest(F.nanvl(F.col("w").cast("double"), F.lit(0.0)), F.lit(0.0))
     limit = F.col("source_size") * max_copies
 
@@ -102,26 +109,38 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_copies: in
 
 
 def _round(chances: DataFrame, count: int, seed: int, fan_in: int) -> DataFrame:
-    """Each ``key`` with its chance rounded to an ``extra`` of 0 or 1. A stratum's last chance goes to the nearer."""
+    """Each of at most ``count`` keys with its chance rounded to an ``extra`` of 0 or 1."""
     step, outcomes = int(log2(fan_in)), []
     chances = chances.withColumn("leaf", F.xxhash64("key", F.lit(seed)))
+    reserve = stored(_reserve(chances))
+    chances = chances.drop("longest").join(reserve, "key", "left_anti").withColumn("waiting", F.lit(False))
     for depth in [*range(ceil(log2(max(count, 1))) - step, 0, -step), 0]:
+        if not depth:
+            chances, count = chances.unionByName(reserve.withColumn("waiting", F.lit(True))), count + reserve.count()
         subtree = F.shiftrightunsigned("leaf", 64 - depth) if depth else F.lit(0)
         tasks = max(1, ceil(count / (fan_in * _SUBTREES_PER_TASK)))
         dealt = chances.withColumn("task", F.pmod(F.xxhash64("stratum", subtree), F.lit(tasks)))
-        duelled = stored(map_groups(dealt, "task", partial(_duel_up_to, depth=depth), f"{_CHANCES}, leaf long"))
-        undecided = (F.col("chance") > 0) & (F.col("chance") < 1) & F.lit(depth > 0)
-        outcomes.append(duelled.where(~undecided))
-        chances = duelled.where(undecided)
-        count = chances.count()
-    return reduce(DataFrame.union, outcomes).select("key", (F.col("chance") >= 0.5).cast("int").alias("extra"))
+        duelled = stored(map_groups(dealt, "task", partial(_duel_up_to, depth=depth), _CHANCES))
+        outcomes.append(duelled.where("chance IN (0, 1)"))
+        chances = duelled.where("chance NOT IN (0, 1)")
+        count = chances.count() if depth else 0
+    return reduce(DataFrame.union, outcomes).select("key", F.col("chance").cast("int").alias("extra"))
+
+
+def _reserve(chances: DataFrame) -> DataFrame:
+    """Each stratum's shortest documents, as many as match its ``longest`` in words, up to ``RESERVE_DOCUMENTS``."""
+    rising = Window.partitionBy("stratum").orderBy("size", "leaf")
+    shortest = chances.withColumn("place", F.row_number().over(rising)).where(F.col("place") <= RESERVE_DOCUMENTS)
+    needed = shortest.withColumn("words", F.sum("size").over(rising)).where("words - size < longest")
+    return needed.drop("place", "words", "longest")
 
 
 def _duel_up_to(rows: pa.Table, depth: int) -> Iterator[Columns]:
-    """Leave one fractional chance in each subtree at ``depth``. The bits of ``leaf`` are a document's path."""
-    key, stratum, size, chance, leaf = (rows[name].to_numpy() for name in ("key", "stratum", "size", "chance", "leaf"))
+    """Leave one fractional chance in each subtree at ``depth``, or none at the root. ``leaf`` is a document's path."""
+    key, stratum, size, chance, leaf, waiting = (column.to_numpy() for column in rows.drop_columns("task"))
     chance, path = chance.copy(), leaf.view(np.uint64)
     alive = np.lexsort((path, stratum))
+    alive = alive[~waiting[alive]]
     for height in range(64 - depth):
         seconds = np.flatnonzero(~run_heads(stratum[alive], path[alive] >> height >> 1))
         if len(seconds):
@@ -129,7 +148,27 @@ def _duel_up_to(rows: pa.Table, depth: int) -> Iterator[Columns]:
             luck = mix(mix(path[a]) + path[b]) / 2.0**64
             chance[a], chance[b] = duel(chance[a], size[a], chance[b], size[b], luck)
             alive = alive[(chance[alive] > 0) & (chance[alive] < 1)]
-    yield key, stratum, size, chance, leaf
+    if not depth:
+        last = np.append(alive, np.flatnonzero(waiting))
+        last = last[np.lexsort((leaf[last], size[last], stratum[last]))[::-1]]
+        for start, stop in pairwise([*np.flatnonzero(run_heads(stratum[last])), len(last)]):
+            own = last[start:stop]
+            chance[own] = settle_longest_first(chance[own], size[own], mix(path[own]) / 2.0**64)
+    yield key, stratum, size, np.minimum(chance, 1), leaf, waiting
+
+
+def settle_longest_first(chances: np.ndarray, sizes: np.ndarray, lucks: np.ndarray) -> list[bool]:
+    """Let each of some ever shorter documents duel with all the later ones as one pool, which share one chance.
+
+    If only one outcome of that duel would settle the document, it gets that, and if neither would, the nearer.
+    """
+    pool, taken = int(sizes.sum()), []
+    words = chances[0] * sizes[0] + chances[-1] * (pool - sizes[0])
+    for size, luck in zip(sizes.tolist(), lucks.tolist()):
+        chance, pool = words / pool if taken else chances[0], pool - size
+        taken.append(luck < chance if size <= words <= pool else size - words <= words - pool)
+        words -= size * taken[-1]
+    return taken
 
 
 def duel(

@@ -191,3 +191,41 @@ def term_shares(rows: list[tuple], min_documents: int, smoothing: int) -> dict[t
         whole = sum(own[term] + smoothing for term in kept)
         shares[lang, source] = {term: (own[term], 1 + 10**9 * (own[term] + smoothing) // whole) for term in kept}
     return shares
+
+
+def _scrambled(value: int) -> int:
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def pivotal_extras(sizes: dict[int, int], chance: float) -> set[int]:
+    """Which of a source's documents, named by their signed leaves, are taken once more: the whole tree in recursion."""
+    rising = sorted(sizes, key=lambda leaf: (sizes[leaf], leaf))
+    reserve = [leaf for n, leaf in enumerate(rising) if sum(map(sizes.get, rising[:n])) < max(sizes.values())]
+    chances = dict.fromkeys(sizes, chance)
+
+    def undecided(leaves: list[int], bit: int) -> list[int]:
+        if len(leaves) > 1:
+            halves = ([leaf for leaf in leaves if leaf >> bit & 1 == side] for side in (0, 1))
+            leaves = [leaf for half in halves for leaf in undecided(half, bit - 1)]
+        if len(leaves) == 2:
+            a, b = leaves
+            total = chances[a] * sizes[a] + chances[b] * sizes[b]
+            most, least = min(total, sizes[a]), max(total - sizes[b], 0)
+            a_first = _scrambled(_scrambled(a) + b) / 2**64 * (most - least) < chances[a] * sizes[a] - least
+            first, second = (a, b) if a_first else (b, a)
+            chances[first], chances[second] = min(total / sizes[first], 1), max(total - sizes[first], 0) / sizes[second]
+        return [leaf for leaf in leaves if 0 < chances[leaf] < 1]
+
+    queue = undecided(rising[len(reserve) :], 63) + reserve[::-1]
+    while queue:
+        total = sum(chances[leaf] * sizes[leaf] for leaf in queue)
+        leaf, *queue = queue
+        pool = sum(map(sizes.get, queue))
+        miss_if_taken, miss_if_left = max(sizes[leaf] - total, 0), max(total - pool, 0)
+        is_free = miss_if_taken == miss_if_left == 0
+        chances[leaf] = _scrambled(leaf) / 2**64 < chances[leaf] if is_free else miss_if_taken <= miss_if_left
+        chances |= {other: (total - chances[leaf] * sizes[leaf]) / pool for other in queue}
+    return {leaf for leaf in sizes if chances[leaf] >= 1}

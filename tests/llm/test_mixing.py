@@ -58,6 +58,13 @@ def test_the_draw_is_the_same_for_any_tree_and_partitioning(spark):
         assert np.mean(copies) == pytest.approx(flat[0].target / flat[0].source_size, abs=0.06)
 
 
+def test_a_few_long_documents_do_not_pull_a_source_off_its_target(spark):
+    sizes = {f"s{n}": [9_000, 4_000 + n, *range(10 + n, 400, 7)] for n in range(12)}
+    rows = mix_sources(sized(spark, sizes), {source: 7 + n for n, source in enumerate(sizes)}).collect()
+    for source, target in assert_near_targets(rows).items():
+        assert abs(sum(row.taken for row in rows if row.source == source) - target) <= min(sizes[source]) / 2
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "size", "target", "copies", "weight", "chance")
     weights = cyclic_weights(docs, [1, 2, 3])
@@ -78,3 +85,13 @@ def test_the_report_on_the_sample_documents(spark, small_dir):
     targets = assert_near_targets(rows)
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     assert targets["src1"] == pytest.approx(2 * targets["src0"])
+
+
+def test_the_report_equals_a_draw_in_plain_python_and_is_within_two_percent(spark, medium_dir):
+    rows = queries.source_mixing(spark, medium_dir).selectExpr("*", "xxhash64(doc_id, 0) AS leaf").collect()
+    for source, target in assert_near_targets(rows).items():
+        members = [row for row in rows if row.source == source and row.size]
+        whole, chance = divmod(target / members[0].source_size, 1)
+        extras = brute_force.pivotal_extras({row.leaf: row.size for row in members}, chance)
+        assert [row.copies for row in members] == [whole + (row.leaf in extras) for row in members]
+        assert sum(row.taken for row in members) == pytest.approx(target, rel=0.02)
