@@ -7,6 +7,7 @@ tie goes to the longer last piece, and a character that is no piece scores 10 be
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from fractions import Fraction
 from operator import itemgetter
 from pathlib import Path
 
@@ -56,19 +57,25 @@ class UnigramVocabulary:
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens``, the length of each text's best segmentation: 0 for a null or empty text.
 
-    Rows are counted independently and nothing is shuffled, so repeated rows and null ids need no care.
+    Rows are counted independently and nothing is shuffled, so repeated rows and null ids need no care. A very long
+    text is counted whole, by one task with memory in proportion to it.
     """
     return with_text_columns(docs, lambda texts: [_counter(vocabulary).count(texts)], "n_tokens long", MEMO_BATCH_BYTES)
 
 
 class PieceCounter:
-    """The search itself. Texts are cut where no piece can reach across, and each distinct chunk is searched once."""
+    """The search itself. Texts are cut where no piece can reach across, and each distinct chunk is searched once.
+
+    That is right only while scores add up without rounding. Once they are rounded, the score so far can decide a later
+    tie, so a text that is too long for exact sums is searched in one piece.
+    """
 
     def __init__(self, vocabulary: UnigramVocabulary) -> None:
         self._byte_fallback = vocabulary.byte_fallback
         self._normalizer = vocabulary.normalizer and SentencePieceProcessor(model_proto=vocabulary.normalizer)
         self._characters = {piece for piece, _ in vocabulary.pieces if len(piece) == 1}
         self._unknown_score = min(score for _, score in vocabulary.pieces) - _UNKNOWN_PENALTY
+        self._exact_steps = _exact_steps([self._unknown_score, *(score for _, score in vocabulary.pieces)])
         self._memo = ChunkMemo(lambda chunks: [self._search(chunk) for chunk in chunks], pa.int32())
         self._automaton = ahocorasick.Automaton()
         # Whether to cut between two bytes: never inside a character, a piece or a run of unknowns that counts one.
@@ -90,7 +97,10 @@ class PieceCounter:
             texts = pa.array([text.replace(_SPACE_MARK, " ").encode() for text in normal], pa.binary())
         joined = Texts.of(texts, after=b"")
         pairs = np.ndarray(len(joined.data) - 1, ">u2", joined.data, strides=(1,))
-        counts, offsets = self._memo.apply(joined, np.append(True, self._separable.ravel()[pairs]))
+        cuts = np.append(True, self._separable.ravel()[pairs])
+        for text in np.flatnonzero(np.diff(joined.offsets) > self._exact_steps):
+            cuts[joined.offsets[text] : joined.offsets[text + 1]] = False
+        counts, offsets = self._memo.apply(joined, cuts)
         return sums_between(counts.to_numpy(), offsets)
 
     def _search(self, chunk: str) -> int:
@@ -117,6 +127,12 @@ class PieceCounter:
         return sorted([*found, *unknown], key=itemgetter(0))
 
 
+def _exact_steps(scores: list[float]) -> int:
+    """How many of these scores add up exactly in double precision, whichever they are."""
+    grains_per_unit = max(score.as_integer_ratio()[1] for score in scores)
+    return 2**53 // max(1, Fraction(max(map(abs, scores))) * grains_per_unit)
+
+
 @kept_for_stage
 def _counter(vocabulary: UnigramVocabulary) -> PieceCounter:
     return PieceCounter(vocabulary)

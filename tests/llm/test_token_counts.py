@@ -27,9 +27,11 @@ def vocabulary():
     return UnigramVocabulary.from_sentencepiece(tokenizer_path(queries.COUNTING_VOCABULARY))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, database=None, max_examples=900)
 @given(
-    st.dictionaries(st.text("abé ", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1),
+    st.sampled_from([[-1.0, -2.0, -3.0], [-0.1, -0.2, -0.3, -0.7, -0.8], [-0.5, -1.0, -(2.0**50)]]).flatmap(
+        lambda scores: st.dictionaries(st.text("abé ", min_size=1, max_size=4), st.sampled_from(scores), min_size=1)
+    ),
     st.booleans(),
     st.lists(st.text("aabbé c😀", max_size=20), min_size=1, max_size=5),
 )
@@ -43,6 +45,13 @@ def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_pieces():
     assert PieceCounter(UnigramVocabulary(tuple(pieces.items()))).count(pa.array([b"abcd"])).tolist() == [3]
 
 
+def test_the_rounded_score_so_far_decides_ties_as_in_the_library():
+    rounding = UnigramVocabulary((("a", -0.1), ("b", -0.7), ("ab", -0.8), (" ", -1.3)))
+    texts = ["ab " * n for n in range(60)]
+    counts = PieceCounter(rounding).count(pa.array(texts, pa.binary())).tolist()
+    assert counts == library_counts(rounding, texts) and counts[20] == 45
+
+
 def test_odd_rows(spark, vocabulary):
     rows = in_order(count_tokens(odd_documents(spark, "n_tokens"), vocabulary))
     assert [row.n_tokens for row in rows] == library_counts(vocabulary, ODD_TEXTS)
