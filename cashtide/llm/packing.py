@@ -12,19 +12,25 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cashtide.llm.arrays import binary_array, enumerate_ragged
+from cashtide.llm.arrays import binary_array, enumerate_ragged, runs
+from cashtide.llm.corpus import column_named
 from cashtide.llm.memo import MEMO_BATCH_BYTES
-from cashtide.llm.tables import stored, unused_name
+from cashtide.llm.tables import stored, unused_name, with_sum_before
 from cashtide.llm.tasks import Columns, map_batches, map_groups, text_bytes
 from cashtide.llm.text import slices
 from cashtide.llm.tokenizing import Encoder
+from cashtide.operators.skew import lookup
 from cashtide.schema import require_columns
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PLACES = "copy long, sequence_id long, offset long"
+# Up to so many identical pieces meet in a pool and are numbered there. More are numbered first, and then dealt apart.
+_COPIES_IN_ONE_POOL = 16
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFrame:
@@ -32,7 +38,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
 
     Gives each piece's ``doc_id``, ``start`` in its document, ``length``, the document's ``doc_tokens``, and its ``ids``
     as little-endian 32-bit integers. A null or empty text is one piece: the end id. Repeated rows each give their own
-    pieces, a null id stays null, and other columns are ignored.
+    pieces, a null id stays null, and other columns are ignored. A very long text costs memory in proportion to it.
     """
     require_columns(docs, ["doc_id", "text"])
     if capacity < 1:
@@ -44,25 +50,48 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataF
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8192) -> DataFrame:
     """Add to each row a ``sequence_id`` and the ``offset`` there, so that no sequence exceeds ``capacity``.
 
-    Offsets are gapless from 0. Sequence ids are unique but not consecutive. Pieces of equal length are placed in the
-    order in which they were read. A ``length`` that is null or not between 1 and ``capacity`` is an error.
+    Offsets are gapless from 0. Sequence ids are unique but not consecutive. Identical rows, such as the pieces of a
+    document that a mix repeats, are numbered from 0 in ``copy``. Pieces of equal length are placed by ``doc_id``,
+    ``copy`` and ``start``, as far as they have those, so the places do not depend on how the rows are partitioned or
+    ordered. A ``length`` that is null or not between 1 and ``capacity`` is an error.
     """
     require_columns(pieces, ["length"])
-    pieces = pieces.drop("sequence_id", "offset")
-    place, pool = unused_name(pieces, "place"), unused_name(pieces, "pool")
-    placed = stored(pieces.withColumn(place, F.monotonically_increasing_id()))
-    count, fitting = placed.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    pieces = pieces.drop("copy", "sequence_id", "offset")
+    digest, place, pool = (unused_name(pieces, name) for name in ("digest", "place", "pool"))
+    # Spark does not hash maps.
+    contents = [F.to_json(column_named(name)) if "map<" in kind else column_named(name) for name, kind in pieces.dtypes]
+    placed = stored(pieces.withColumns({digest: F.xxhash64(*contents), place: F.monotonically_increasing_id()}))
+    fits = F.col("length").between(1, capacity)
+    kinds = placed.groupBy(digest).agg(F.count("*").alias("n"), F.count_if(fits).alias("fit"))
+    count, fitting, most = kinds.agg(F.sum("n"), F.sum("fit"), F.max("n")).fillna(0).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length between 1 and {capacity}")
     pools = max(1, ceil(count / pool_pieces))
+    order = [(name, "ascending") for name in ("doc_id", "copy", "start", digest) if name in (*placed.columns, "copy")]
+
+    if most > _COPIES_IN_ONE_POOL:
+        crowded = lookup(placed.select(digest, place), kinds.where(f"n > {_COPIES_IN_ONE_POOL}"), [digest], "left_semi")
+        numbered = placed.join(_copy_numbers(crowded).toDF(place, "copy"), place, "left")
+    else:
+        numbered = placed.withColumn("copy", F.lit(None).cast("long"))
+    dealt = numbered.drop(place).withColumn(pool, F.pmod(F.xxhash64(digest, "copy"), F.lit(pools)))
 
     def pack_pool(rows: pa.Table) -> Iterator[Columns]:
-        rows = rows.sort_by(place)
+        by_digest = np.argsort(digests := rows[digest].to_numpy())
+        among_equals = enumerate_ragged(runs(digests[by_digest])[1])[1][np.argsort(by_digest)]
+        rows = rows.drop_columns("copy").append_column("copy", pc.coalesce(rows["copy"], among_equals)).sort_by(order)
         sequences, offsets = minimum_bin_slack(rows["length"].to_numpy(), capacity)
-        yield *rows.drop_columns([place, pool]).columns, sequences * pools + rows[pool][0].as_py(), offsets
+        yield *rows.drop_columns([digest, pool]).columns, sequences * pools + rows[pool][0].as_py(), offsets
+
+    schema = StructType([*placed.drop(digest, place).schema, *StructType.fromDDL(_PLACES)])
+    return map_groups(dealt, pool, pack_pool, schema)
+
 
-    schema = StructType([*placed.drop(place).schema]).add("sequence_id", "long").add("offset", "long")
-    return map_groups(placed.withColumn(pool, F.pmod(F.xxhash64(place), F.lit(pools))), pool, pack_pool, schema)
+def _copy_numbers(crowded: DataFrame) -> DataFrame:
+    """For rows of a digest and a place: each place with its number within the digest, counted in many tasks."""
+    lined_up = stored(with_sum_before(crowded.toDF("digest", "place"), ["digest", "place"], F.lit(1), "number"))
+    firsts = lined_up.groupBy("digest").agg(F.min("number").alias("first"))
+    return stored(lookup(lined_up, firsts, ["digest"]).selectExpr("place", "number - first AS copy"))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -60,6 +60,16 @@ def test_odd_rows_in_several_pools(spark, byte_pairs):
     )
 
 
+def test_places_are_the_same_under_any_partitioning_and_copies_are_told_apart(spark):
+    # A third of the pieces are copies of one, and the others come twice.
+    pieces = spark.range(3_000).selectExpr("IF(id % 3 = 0, -1, id div 3) doc_id", "0 start", "9 + doc_id % 40 length")
+    first, second = (sorted(pack_pieces(pieces.repartition(n), 64, pool_pieces=300).collect()) for n in (3, 4))
+    assert first == second
+    assert [row.copy for row in first] == [*range(1_000), *[0, 1] * 1_000]
+    assert max(Counter(row.sequence_id % 10 for row in first).values()) < 400
+    filled([(row.sequence_id, row.offset, row.length) for row in first], 64)
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, byte_pairs):
     pieces = cut_pieces(documents(spark, [" a" * 6, " a" * 5, " a" * 3, None]), byte_pairs, 8)
     rows = assemble_sequences(pack_pieces(pieces, 8), 8, pad_id=300).orderBy("sequence_id").collect()

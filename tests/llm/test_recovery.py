@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from threading import Event
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from cashtide.llm import queries
@@ -37,11 +37,6 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
     assert any(stage.currentAttemptId for stage in stages if stage), "no stage had to be run again"
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pipeline's pieces without their places, which pieces of equal length may swap."""
-    return corpus_pipeline.run(spark, data_dir).select("doc_id", "start", "length", "ids_crc32")
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -49,7 +44,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         queries.ppm_scoring,
         queries.range_coded_tokens,
         queries.nearest_neighbours,
-        packed_pieces,
+        queries.source_divergence,
+        corpus_pipeline.run,
     ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, small_dir, configure, query):
