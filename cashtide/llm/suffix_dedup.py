@@ -2,6 +2,7 @@
 
 1. A sample of the suffixes gives splitters, which cut the sorted order into buckets of even size. A suffix's place in
    the corpus is the last part of its sort key, so even a passage that every document holds is spread over buckets.
+   Where the splitters are too many to broadcast, some of them cut out regions, and each region is dealt by its own.
 2. Each bucket sorts its suffixes by multikey quicksort and reads the repeats off the neighbours' common prefixes.
 3. A window whose run of equal suffixes touches the bucket's edge may go on next door. Each bucket hands in its earliest
    copy of those, and they are compared across the boundaries.
@@ -10,15 +11,19 @@ Bytes are compared, never hashes, so the result is exact.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtide.llm.arrays import binary_array, bytes_of, merge_spans, offsets_of, run_heads
+from cashtide.llm.arrays import binary_array, bytes_of, merge_spans, mix, offsets_of, run_heads
 from cashtide.llm.blocks import Blocks
 from cashtide.llm.corpus import Corpus
 from cashtide.llm.parcels import PARCEL, by_destination, pack, unpack
@@ -26,35 +31,35 @@ from cashtide.llm.suffixes import SuffixLayout, common_prefixes, echoes, keys_of
 from cashtide.llm.tables import stored
 from cashtide.llm.tasks import Columns, map_batches, map_groups, text_bytes
 from cashtide.llm.text import Texts, slices
+from cashtide.llm.workers import broadcast
 
-# Bounds the broadcast splitters at about 55 MB. A corpus that would need more buckets gets larger ones.
-MAX_BUCKETS = 1 << 18
+# Bounds the broadcast splitters at about 14 MB.
+MAX_SPLITTERS = 1 << 16
 _SAMPLES_PER_BUCKET = 32
 _STRETCH_BYTES = 1 << 16
 _DEALT_BYTES = 5 << 20
 _SPAN = np.dtype([("key", "i8"), ("start", "i8"), ("end", "i8")])
+_DEALT = f"bucket long, entries {PARCEL}, spans {PARCEL}"
 # A row without a window is a span to remove. One with a window is a question for the neighbouring buckets.
 _FINDINGS = "key long, start long, end long, window binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int = 3 << 20) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 100, bucket_bytes: int = 3 << 20, max_splitters: int = MAX_SPLITTERS
+) -> DataFrame:
     """Remove each byte in a string of ``length`` UTF-8 bytes that also starts earlier, in this or an earlier document.
 
     Strings are judged on the input and never cross documents. Gives every row with its shortened ``text``, the exact
     ``kept_bytes``, ``n_bytes`` (before) and ``removed_spans``, the maximal half-open runs of removed bytes. Null, empty
     and short texts are unchanged. Of repeated rows the first keeps its bytes, in the order of :class:`Corpus`.
-    One task sorts the suffixes of about ``bucket_bytes`` of text.
+    One task sorts the suffixes of about ``bucket_bytes`` of text, however large the corpus. A very long text costs the
+    tasks that read and cut it memory in proportion to it.
     """
     if length < 16:
         raise ValueError("length must be at least 16")
     corpus, layout = Corpus.of(docs), SuffixLayout(length)
-    splitters = corpus.spark.sparkContext.broadcast(
-        sample_splitters(corpus, layout, min(corpus.parts(bucket_bytes), MAX_BUCKETS))
-    )
-    deal = partial(deal_suffixes, layout=layout, splitters=splitters)
-    dealt = map_batches(corpus.select(text_bytes()), deal, f"bucket long, entries {PARCEL}, spans {PARCEL}")
-    findings = stored(map_groups(dealt, "bucket", partial(_search_bucket, layout=layout), _FINDINGS))
-    splitters.destroy()
+    with bucketed_suffixes(corpus, layout, corpus.parts(bucket_bytes), max_splitters) as dealt:
+        findings = stored(map_groups(dealt, "bucket", partial(_search_bucket, layout=layout), _FINDINGS))
 
     place = F.row_number().over(Window.partitionBy("window").orderBy("key", "start"))
     across = findings.where("window IS NOT NULL").withColumn("place", place).where("place > 1").drop("place")
@@ -63,16 +68,65 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
     return blocks.rewrite(blocks.address(spans), _cut, added)
 
 
+@contextmanager
+def bucketed_suffixes(corpus: Corpus, layout: SuffixLayout, buckets: int, max_splitters: int) -> Iterator[DataFrame]:
+    """The parcels for about ``buckets`` ranges of the sorted order, which can be read until the block ends."""
+    in_regions = buckets > max_splitters
+    if in_regions:
+        finest = stored(_spaced_suffixes(corpus, layout, buckets))
+        splitters = _as_sorted(_every(finest, ceil(max(1, finest.count()) / max_splitters)).toArrow()["entry"], layout)
+    else:
+        splitters = sample_splitters(corpus, layout, buckets)
+    with broadcast(corpus.spark, splitters) as shared:
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for entries in (batch["entry"].sort() for batch in batches):
+                yield np.searchsorted(shared.value, _as_sorted(entries, layout)), entries
+
+        deal = partial(deal_suffixes, layout=layout, splitters=shared)
+        dealt = map_batches(corpus.select(text_bytes()), deal, _DEALT)
+        if in_regions:
+            own_splitters = map_batches(finest, locate, "bucket long, entry binary")
+            regions = dealt.unionByName(own_splitters, allowMissingColumns=True).repartition("bucket")
+            splitters_first = regions.sortWithinPartitions("bucket", F.isnull("entry"))
+            dealt = map_batches(splitters_first, partial(_deal_regions, layout=layout), _DEALT)
+        yield dealt
+
+
 def sample_splitters(corpus: Corpus, layout: SuffixLayout, buckets: int) -> np.ndarray:
-    """About ``buckets`` evenly spaced suffixes, sorted, as byte strings. Spark sorts the sample that they come from."""
-    chosen = []
-    if buckets > 1 and corpus.n_bytes:
-        draw = partial(_sample, layout=layout, rate=min(1, _SAMPLES_PER_BUCKET * buckets / corpus.n_bytes))
-        sample = stored(map_batches(corpus.select(text_bytes()), draw, "entry binary"))
-        placed = sample.orderBy("entry").withColumn("place", F.monotonically_increasing_id())
-        spaced = placed.where(F.col("place") % _SAMPLES_PER_BUCKET == _SAMPLES_PER_BUCKET // 2)
-        chosen = [row.entry for row in spaced.collect()]
-    return np.sort(np.frombuffer(b"".join(chosen), f"S{layout.entry.itemsize}"))
+    """About ``buckets`` evenly spaced suffixes, sorted, as byte strings."""
+    chosen = _spaced_suffixes(corpus, layout, buckets).toArrow()["entry"] if buckets > 1 else pa.nulls(0)
+    return _as_sorted(chosen, layout)
+
+
+def _spaced_suffixes(corpus: Corpus, layout: SuffixLayout, buckets: int) -> DataFrame:
+    draw = partial(_sample, layout=layout, rate=min(1, _SAMPLES_PER_BUCKET * buckets / max(1, corpus.n_bytes)))
+    return _every(stored(map_batches(corpus.select(text_bytes()), draw, "entry binary")), _SAMPLES_PER_BUCKET)
+
+
+def _every(sample: DataFrame, step: int) -> DataFrame:
+    """One in ``step`` of a table's entries, in the order into which Spark sorts them."""
+    placed = sample.orderBy("entry").withColumn("place", F.monotonically_increasing_id())
+    return placed.where(F.col("place") % step == step // 2).select("entry")
+
+
+def _as_sorted(entries: pa.Array | pa.ChunkedArray, layout: SuffixLayout) -> np.ndarray:
+    return np.sort(np.frombuffer(b"".join(entries.drop_null().to_pylist()), f"S{layout.entry.itemsize}"))
+
+
+def _deal_regions(batches: Iterator[pa.RecordBatch], layout: SuffixLayout) -> Iterator[Columns]:
+    """Deal each region's parcels on to its buckets, a few megabytes at a time. Its splitters arrive ahead of them."""
+    region = splitters = None
+    for batch in batches:
+        regions, sizes = batch["bucket"].to_numpy(), pc.struct_field(batch["entries"], "records").fill_null(0)
+        portions = offsets_of(sizes.to_numpy())[:-1] * layout.entry.itemsize // _DEALT_BYTES
+        for start, stop in pairwise([*np.flatnonzero(run_heads(regions, portions)), len(batch)]):
+            rows = pa.table(batch[start:stop])
+            arrived = _as_sorted(rows["entry"], layout)
+            region, splitters = regions[start], np.union1d(splitters if regions[start] == region else arrived, arrived)
+            entries, spans = unpack(rows["entries"], layout.entry)[0], unpack(rows["spans"], _SPAN)[0]
+            for buckets, *parcels in _address(bytes_of(entries), spans, splitters, level=1):
+                yield region << 32 | buckets, *parcels
 
 
 def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, np.ndarray]]:
@@ -111,11 +165,11 @@ def _entries_and_echoes(texts: Texts, keys: np.ndarray, layout: SuffixLayout) ->
     return np.concatenate(parts), np.concatenate(spans)
 
 
-def _address(entries: np.ndarray, spans: np.ndarray, splitters: np.ndarray) -> list[Columns]:
+def _address(entries: np.ndarray, spans: np.ndarray, splitters: np.ndarray, level: int = 0) -> list[Columns]:
     """Each suffix goes to the bucket between its two splitters. Spans only pass through, and go by their document."""
     entries = entries.view(splitters.dtype).ravel()
     buckets, sorted_there = _parcels(entries, np.searchsorted(splitters, entries))
-    relays, passing = _parcels(spans, spans["key"] % (len(splitters) + 1))
+    relays, passing = _parcels(spans, mix(spans["key"].astype(np.uint64) + level) % (len(splitters) + 1))
     return [(buckets, sorted_there, pa.nulls(len(buckets))), (relays, pa.nulls(len(relays)), passing)]
 
 

@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cashtide.llm import queries
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.suffix_dedup import deal_suffixes, remove_repeated_bytes, sample_splitters
+from cashtide.llm.suffix_dedup import bucketed_suffixes, deal_suffixes, remove_repeated_bytes, sample_splitters
 from cashtide.llm.suffixes import SuffixLayout, multikey_quicksort
 from cashtide.llm.text import Texts
 from tests.llm import brute_force
@@ -71,6 +72,16 @@ def test_a_passage_that_all_documents_hold_is_spread_over_the_buckets(spark):
     assert_exact(by_id(remove_repeated_bytes(docs, bucket_bytes=20_000)), texts, 100)
 
 
+def test_buckets_keep_their_size_when_only_a_few_splitters_may_be_broadcast(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    texts = [f"{prose(n, 30)} {prose(n % 5, 25)} {'ab ' * 90 * (n % 9 == 0)}" for n in range(1_000)]
+    docs = documents(spark, texts)
+    with bucketed_suffixes(Corpus.of(docs), SuffixLayout(100), buckets=60, max_splitters=3) as dealt:
+        sizes = [size or 0 for _, size in dealt.groupBy("bucket").agg(F.sum("entries.records")).collect()]
+    assert len(sizes) > 30 and max(sizes) < 4 * sum(sizes) / 60
+    assert_exact(by_id(remove_repeated_bytes(docs, bucket_bytes=8_000, max_splitters=3)), texts, 100)
+
+
 def test_a_match_needs_the_whole_length_and_may_end_inside_a_character(spark):
     shared = "".join(map(chr, range(28, 127)))
     rows = by_id(remove_repeated_bytes(documents(spark, [shared + "é", shared + "x", shared + "è", shared, "é"])))
