@@ -33,7 +33,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4, block_byt
     words. Words are told apart by a 64-bit hash.
 
     A null or empty text is just its end. Repeated rows each count in training. Without training rows, every byte has a
-    probability of 1/256 and the baseline scores 0.
+    probability of 1/256 and the baseline scores 0. A very long text costs its task memory in proportion to it.
     """
     corpus = Corpus.of(docs)
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")

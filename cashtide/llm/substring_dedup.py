@@ -35,6 +35,7 @@ def remove_repeated_windows(
     Runs are judged on the input. Gives every row with its shortened ``text``, also as ``kept_bytes``, and with
     ``n_words`` (before) and ``n_removed``. A word goes with the white space after it; all else stays as it was. Null,
     empty and short texts are unchanged. Of repeated rows the first keeps its words, in the order of :class:`Corpus`.
+    A very long text is searched whole, by tasks with memory in proportion to it.
 
     The sketch has ``depth`` rows of ``cells_per_byte`` counters for each byte of text. They set how many unique
     windows reach the exact step (about 2% of prose by default) and have no effect on the result.

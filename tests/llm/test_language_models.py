@@ -1,5 +1,6 @@
 """The two byte models against their textbook definitions, and scoring with its word baseline."""
 
+import zlib
 from collections import Counter
 from math import log10
 
@@ -76,5 +77,11 @@ def test_an_empty_table(spark):
 
 def test_the_model_compresses_held_out_sample_documents(spark, small_dir):
     rows = by_id(queries.ppm_scoring(spark, small_dir))
-    assert_baseline(rows, [row["text"] for row in sample_rows(small_dir)])
+    docs = sample_rows(small_dir)
+    held_out = [zlib.crc32(str(doc["doc_id"]).encode()) % 7 == 2 for doc in docs]
+    assert [row.held_out for row in rows] == held_out
+    texts = [brute_force.lowered(doc["text"]) for doc in docs]
+    assert_baseline(rows, texts)
+    plain = brute_force.PartialMatching(brute_force.unmarked(texts, held_out), 4)
+    assert [row.score for row in rows] == pytest.approx([brute_force.log_probability(plain, text) for text in texts])
     assert 1 < np.median([row.bits_per_byte for row in rows if row.held_out]) < 3

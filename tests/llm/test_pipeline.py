@@ -1,14 +1,17 @@
 """Each stage's decisions take effect, and the stages fit together."""
 
 from collections import Counter
+from itertools import compress
 
 import pytest
 
 import corpus_pipeline
+from cashtide.llm.queries import PACKING_TOKENIZER
 from cashtide.llm.tables import stored
 from cashtide.session import small_frame
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents, edited, odd_documents, prose
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edited, odd_documents, prose
+from tests.llm.tokens import encoder, library_ids
 
 
 def outputs(spark, docs) -> list[list]:
@@ -47,11 +50,36 @@ def test_a_good_document_keeps_exactly_one_of_its_many_copies(spark, copies):
 
 
 def test_odd_rows_keep_columns_that_are_named_like_results(spark):
-    *_, mixed, packed = outputs(spark, odd_documents(spark, "kept", "n_words", "copies", "copy"))
+    good, _, cut, mixed, packed = outputs(spark, odd_documents(spark, "kept", "n_words", "copies", "copy"))
+    measures = [brute_force.measures(row.text) for row in good]
+    assert all(n_words >= max(50, 2 * n_repeat_words) for n_words, *_, n_repeat_words in measures)
+    assert Counter(row.doc_id for row in good if row.text == prose(2, 150)) == {5: 2, None: 1}
+    assert [row.text for row in good if row.lang is None] == [prose(8, 80)]
+    assert [row.doc_id for row in cut if row.text == prose(2, 150)] == [5]
     assert {(row.kept, row.n_words, row.copies, row.copy) for row in mixed} == {("extra",) * 4}
     assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:3]])
+def test_which_odd_rows_each_removal_of_duplicates_keeps(spark, stage):
+    if stage is corpus_pipeline.drop_near_duplicates:
+        stays = [root == n for n, root in enumerate(brute_force.near_duplicate_roots(ODD_TEXTS, "0.8"))]
+    else:
+        marks = brute_force.repeated_places([tuple(brute_force.words(text)) for text in ODD_TEXTS], 20)
+        stays = [not own or not all(own) for own in marks]
+    kept = stage(spark, odd_documents(spark), "").select("n").collect()
+    assert sorted(kept) == [row[:1] for row in compress(ODD_ROWS, stays)] and not all(stays)
+
+
+def test_a_text_of_several_megabytes_is_processed_to_its_end(spark):
+    short, long = [prose(n, 200) for n in range(30)], prose(99, 600_000)
+    good, distinct, cut, mixed, packed = outputs(spark, documents(spark, [*short, f"{long} {short[0]}", f"{long} end"]))
+    assert (len(good), len(distinct), max(row.doc_id for row in mixed)) == (32, 31, 30) and len(long) > 3_500_000
+    assert max(cut).text == f"{long} "
+    pieces = sorted((row.start, row.ids) for row in packed if row.doc_id == 30)
+    assert [b"".join(ids for _, ids in pieces)] == library_ids(encoder(PACKING_TOKENIZER), [f"{long} "])
+
+
 def test_a_corpus_from_which_nothing_is_kept(spark, tmp_path):
     documents(spark, [None, "too short"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -1,5 +1,6 @@
 """Removal of repeated word windows against a set of all windows, whatever the sketch is like."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -10,7 +11,7 @@ from cashtide.llm.arrays import mix
 from cashtide.llm.substring_dedup import CountMin, remove_repeated_windows
 from tests.compare import assert_same_rows, physical_plan, sql_result
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, in_order, odd_documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, in_order, odd_documents, prose, sample_rows
 
 
 def assert_exact(rows, texts, window: int) -> None:
@@ -53,3 +54,11 @@ def test_the_report_equals_its_sql_and_shuffles_the_text_once(spark, small_dir):
     report = queries.substring_dedup(spark, small_dir)
     assert_same_rows(report, sql_result(small_dir, queries_sql.WORDS_OUTSIDE_REPEATS))
     assert len(re.findall("FileScan", physical_plan(report))) == 1
+
+
+def test_the_report_on_the_sample_documents(spark, medium_dir):
+    texts = [tuple(brute_force.words(row["text"])) for row in sample_rows(medium_dir)]
+    rows = by_id(queries.substring_dedup(spark, medium_dir))
+    for row, words, marks in zip(rows, texts, brute_force.repeated_places(texts, 20), strict=True):
+        digest = hashlib.sha256(" ".join(brute_force.unmarked(words, marks)).encode()).hexdigest()
+        assert row[1:] == (len(words), sum(marks), digest)
