@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept, and all but the last give documents again.
+Each stage takes the documents that the one before it kept, and all but the last give documents again, with exactly the
+input's columns, even those that are named like an operator's results. A stage makes an empty table of an empty table.
+Every row is one document, also where rows or ids repeat or ids are null. A very long text is processed whole, by one
+task with memory in proportion to it.
 """
 
 from functools import partial
@@ -21,17 +24,27 @@ from cashtide.sources.tables import read_as_exported
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or outside their language's perplexity band."""
+    """Drop the documents that are too short, too repetitive or outside their language's perplexity bands.
+
+    A null or empty text is too short. Null is a language of its own. Copies and repeated rows all stay or all go.
+    """
     return _restored(judge_quality(_shielded(docs, "lang")).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by a similarity of 0.8 or more."""
+    """Keep the first of each group of documents that are linked by a similarity of 0.8 or more.
+
+    The first has the smallest id, with null last, so one of repeated rows stays. A null or empty text is linked with
+    nothing and stays.
+    """
     return _restored(near_duplicate_groups(_shielded(docs), threshold=0.8).where("kept"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of any run of 20 words, and drop the documents that lose all their words."""
+    """Cut out later copies of any run of 20 words, and drop the documents that lose all their words.
+
+    A null, empty or shorter text stays as it is. Of repeated longer rows, one stays. ``n_chars`` follows the text.
+    """
     shortened = remove_repeated_windows(_shielded(docs), window=20).where("n_removed = 0 OR n_removed < n_words")
     kept = _restored(shortened, docs)
     if "n_chars" not in docs.columns:
@@ -40,12 +53,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. Copies keep their id."""
+    """Leave out or repeat documents until each source has its share of the words. Copies keep their id.
+
+    A null or empty text is left out. Null is the last source, and repeated rows are drawn separately.
+    """
     return _restored(repeat_copies(mix_sources(_shielded(docs, "source"), cyclic_weights(docs, SOURCE_WEIGHTS))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its place in a sequence of 2,048."""
+    """The token ids of each piece of each document, with its place in a sequence of 2,048.
+
+    A null or empty text is one piece, the end id. The pieces of repeated rows differ in ``copy``. Other columns go.
+    """
     pieces = cut_pieces(docs, Encoder.from_file(tokenizer_path(PACKING_TOKENIZER), END_ID))
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
