@@ -10,6 +10,7 @@ from cashtide.plans import enrichment
 from cashtide.plans.outputs import CLEAN, ENRICHED_CSV
 from cashtide.queries import inputs
 from cashtide.schema import CONSUMPTION, ORDER_KEYS
+from cashtide.sources.csv_tables import read_stored_csv
 from cashtide.sources.store import Store, materialize
 from cashtide.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table as it reads back from the CSV copy that is handed to other teams."""
     store = _store_with_clean_orders(spark, data_dir)
-    return store.read_csv(ENRICHED_CSV, enrichment.enrich(store, csv_copy=True).schema)
+    return read_stored_csv(store, ENRICHED_CSV, enrichment.enrich(store, csv_copy=True).schema)
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ STANDARD_NAMES = {
 }
 
 LOADED_COLUMNS = [field.name for field in FIELDS]
+CLEAN_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
 ORDER_KEYS = ["order_id", "atm_id", "order_date"]
 REQUIRED_COLUMNS = [*ORDER_KEYS, "amount"]
 SLOTS = [name for name in LOADED_COLUMNS if name.startswith("cassette_")]

@@ -1,27 +1,22 @@
 """Orders from hand-over CSV files. The input is a table of ``file_name`` and ``content``, one row per file.
 
 Spark's CSV reader takes one header for all files, whereas these files differ in their columns and their order. For
-large CSV tables with a few layouts, use :mod:`cashtide.sources.csv_tables`.
+files that lie in a folder, whatever their size, use :mod:`cashtide.sources.csv_tables`.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cashtide.functions.parsing import parse
 from cashtide.schema import LOADED_COLUMNS, REQUIRED_COLUMNS
 from cashtide.sources.decoders import decode_csv
-from cashtide.sources.files import decode_each, read_files, with_loaded_columns
+from cashtide.sources.files import decode_each, with_loaded_columns
 
 # Where a record stands among all records of all files.
 POSITION = ("file_name", "record_no")
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files of a folder."""
-    return read_files(spark, folder, "*.csv")
-
-
 def decode_csv_files(files: DataFrame) -> DataFrame:
     """Read each file once, by its own header. :func:`order_rows` and :func:`refused_files` pick the result apart."""
     decode = partial(decode_csv, columns=LOADED_COLUMNS, required=REQUIRED_COLUMNS)

@@ -8,12 +8,22 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cashtide.errors import CashtideError, MissingTableError
-from cashtide.sources.csv_tables import CSV_OPTIONS, CSV_READ_OPTIONS, read_csv_by_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Standard CSV with ISO dates, in which text keeps its white space, quotes and line breaks.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# An empty field is null whatever the null marker is. With the default marker, a quoted empty text would be null too.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0"}
 
 _scoped_stores: ContextVar[list["Store"] | None] = ContextVar("scoped_stores", default=None)
 
@@ -60,7 +70,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A stored Parquet table; raises :class:`MissingTableError` if it is absent or half written."""
-        return self.spark.read.parquet(self._complete(name))
+        return self.spark.read.parquet(self.complete_path(name))
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a Parquet table."""
@@ -76,10 +86,6 @@ class Store:
         file_system.createNewFile(marker)
         return self.spark.read.schema(table.schema).parquet(self.path(name)).select(*table.columns)
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """A stored CSV table, by column name; raises :class:`MissingTableError` if it is absent or half written."""
-        return read_csv_by_name(self.spark, self._complete(name), schema)
-
     def write_csv(self, name: str, table: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table as CSV files with a header; without ``replace``, an existing one is an error."""
         table.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(self.path(name))
@@ -110,7 +116,8 @@ class Store:
         file_system, notes = self.locate(f"{self.path(folder)}/[^_]*")
         return [status.getPath().getName() for status in file_system.globStatus(notes) or []]
 
-    def _complete(self, name: str) -> str:
+    def complete_path(self, name: str) -> str:
+        """Where a table lies; raises :class:`MissingTableError` if it is absent or half written."""
         if not self.exists(name):
             raise MissingTableError(f"table {name!r} is not in {self.root}; run the step that writes it first")
         return self.path(name)

@@ -12,6 +12,7 @@ from cashtide.plans import ingestion
 from cashtide.plans.ingestion import MERGED_EXPORT, RawOrders
 from cashtide.plans.outputs import CLEAN, CLEAN_CSV
 from cashtide.schema import LOADED_COLUMNS
+from cashtide.sources.csv_tables import read_stored_csv
 from tests.builders import column, day, export, export_row, frame
 from tests.compare import assert_same_rows
 
@@ -79,7 +80,7 @@ def test_ingestion_stores_a_sorted_table_and_reports_each_rule(store, dirty, cap
     with caplog.at_level(logging.INFO, "cashtide"):
         clean = ingestion.ingest(store, RawOrders(dirty), csv_copy=True)
     assert [row.order_id for row in store.read(CLEAN).collect()] == [6, 3, 1, 4]
-    assert_same_rows(store.read_csv(CLEAN_CSV, clean.schema), clean)
+    assert_same_rows(read_stored_csv(store, CLEAN_CSV, clean.schema), clean)
     assert "'cancelled': 1, 'out_of_period': 1, 'missing_value': 2, 'duplicate': 2, 'invalid_amount': 1" in caplog.text
 
 
