@@ -1,5 +1,7 @@
 """Banknote arithmetic. In the templates, ``{c}`` stands for each denomination in turn."""
 
+from functools import reduce
+
 from cashtide.schema import DENOMINATIONS
 
 
@@ -19,18 +21,30 @@ def row_per_denomination(**templates: str) -> str:
     return f"inline(array({', '.join(f'struct({fields.format(c=c)})' for c in DENOMINATIONS)}))"
 
 
-# In sums, a count stops at a size that is beyond every limit but cannot overflow.
+# When an order is held against a limit, a count stops at a size that is beyond the limit but cannot overflow.
 _COUNTED = "least({notes}, 10000000000000000)"
 
 
 def weight_of(weight: str = "{c}", notes: str = "notes_{c}", above: int = 0) -> str:
-    """The weight of an order's notes above a denomination. A note weighs its value, or 1 if notes are counted."""
+    """The weight of an order's notes above a denomination. A note weighs its value, or 1 if notes are counted.
+
+    It serves comparisons with limits only. What is reported comes from :func:`exact_total`.
+    """
     term = f"{_COUNTED.format(notes=notes)} * {weight}"
     return f"({' + '.join([term.format(c=c) for c in DENOMINATIONS if c > above] or ['0'])})"
 
 
 ORDER_VALUE = weight_of("{c}")
-NOTE_COUNT = weight_of("1")
+
+
+def exact_weight(weight: str = "{c}") -> str:
+    """Template for the weight of one denomination's notes; null if that does not fit a bigint."""
+    return f"try_multiply(bigint(notes_{{c}}), {weight})"
+
+
+def exact_total(weight: str = "{c}") -> str:
+    """The weight of a whole order; null if that does not fit a bigint. No count is negative, so no part exceeds it."""
+    return reduce("try_add({}, {})".format, (exact_weight(weight).format(c=c) for c in DENOMINATIONS))
 
 
 def trimmed(limit: str, notes: str = "notes_{c}", weight: str = "{c}") -> dict[int, str]:

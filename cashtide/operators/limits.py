@@ -6,7 +6,7 @@ The operators take and return ``notes_<c>`` as non-negative counts, and add a fl
 from pyspark.sql import DataFrame
 
 from cashtide.config import PlanningRules
-from cashtide.functions.notes import NOTE_COUNT, ORDER_VALUE, each_denomination, trimmed, weight_of
+from cashtide.functions.notes import ORDER_VALUE, each_denomination, exact_total, exact_weight, trimmed, weight_of
 from cashtide.functions.numbers import non_negative
 from cashtide.functions.parsing import is_word
 from cashtide.functions.sql import named, with_columns
@@ -27,7 +27,12 @@ def delivery_terms(rules: PlanningRules) -> dict[str, str]:
 def drafts_with_terms(drafts: DataFrame, atm_settings: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
     """Proposed orders with their ATM's :func:`delivery_terms`, and with 0 for null or negative counts."""
     joined = drafts.join(atm_settings, "atm_id", "left").select(*drafts.columns, *named(delivery_terms(rules)))
-    return with_columns(joined, each_denomination(notes="greatest(notes_{c}, 0L)"))
+    return usable_counts(joined)
+
+
+def usable_counts(drafts: DataFrame) -> DataFrame:
+    """Proposed orders with 0 for null or negative counts."""
+    return with_columns(drafts, each_denomination(notes="greatest(notes_{c}, 0L)"))
 
 
 def apply_minimum(orders: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
@@ -68,8 +73,12 @@ def trim_to_count(orders: DataFrame, limit: str, flag: str, where: str = "true")
 
 
 def with_totals(orders: DataFrame) -> DataFrame:
-    """Add ``note_count`` and ``value_eur``."""
-    return with_columns(orders, {"note_count": NOTE_COUNT, "value_eur": ORDER_VALUE})
+    """Add each denomination's ``value_<c>``, ``note_count``, ``value_eur``, and ``is_command``: whether it has a note.
+
+    All are exact however large the counts. A figure that does not fit a bigint is null, and leaves the others alone.
+    """
+    totals = {"note_count": exact_total("1"), "value_eur": exact_total(), "is_command": f"{ORDER_VALUE} > 0"}
+    return with_columns(orders, {**each_denomination(value=exact_weight()), **totals})
 
 
 def _trim(orders: DataFrame, limit: str, weight: str, flag: str, where: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.config import PlanningRules
-from cashtide.functions.notes import ORDER_VALUE, any_denomination, each_denomination, row_per_denomination
+from cashtide.functions.notes import ORDER_VALUE, any_denomination, each_denomination, exact_total, row_per_denomination
 from cashtide.functions.numbers import finite
 from cashtide.functions.sql import literal, named, with_columns
 from cashtide.operators.allocation import share_insurance
@@ -175,7 +175,7 @@ def plan_orders(
         "at_risk AS alerte_risque_vide",
         "below_minimum OR zeroed AS alerte_commande_supprimee",
         "has_pending AS alerte_commande_precedente_non_chargee",
-        f"{ORDER_VALUE} AS montant_total",
+        f"{exact_total()} AS montant_total",
     )
 
 

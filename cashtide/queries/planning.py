@@ -108,6 +108,12 @@ def order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("atm_id", "kind", *NOTES, "note_count", "value_eur")
 
 
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each proposed order is worth before any limit, by denomination and in all, and how many notes it has."""
+    drafts = read_table(spark, data_dir, "draft_orders").select("draft_id", "atm_id", *NOTES)
+    return limits.with_totals(limits.usable_counts(drafts))
+
+
 def carrier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proposed orders after the minimum value and the carrier's value and note limits."""
     orders = limits.with_totals(limits.apply_carrier_limits(limits.apply_minimum(_drafts(spark, data_dir))))

@@ -80,6 +80,12 @@ _DRAFTS = f"""
     SELECT draft_id, atm_id, delivery_date, committed_eur, {each("greatest(notes_<c>, 0) AS notes_<c>")}, {_TERMS}
     FROM draft_orders LEFT JOIN atm_settings USING (atm_id)"""
 
+DRAFT_TOTALS = f"""
+    SELECT draft_id, atm_id, {each("notes_<c>::BIGINT AS notes_<c>")},
+           {each("try_cast(notes_<c> * <c> AS BIGINT) AS value_<c>")}, try_cast({_COUNT} AS BIGINT) AS note_count,
+           try_cast({_VALUE} AS BIGINT) AS value_eur, {_COUNT} > 0 AS is_command
+    FROM (SELECT draft_id, atm_id, {each("greatest(notes_<c>, 0)::HUGEINT AS notes_<c>")} FROM draft_orders)"""
+
 DRAFTS_WITHIN_CARRIER_LIMITS = f"""
     SELECT draft_id, atm_id, {_NOTES}, {_COUNT} AS note_count, {_VALUE} AS value_eur, below_minimum, cut_by_value,
            cut_by_notes

@@ -9,9 +9,11 @@ from cashtide.config import PlanningRules
 from cashtide.operators import allocation, limits
 from cashtide.operators.allocation import Queue, share_insurance
 from cashtide.operators.skew import SLICE_ROWS_OPTION, LargeGroups
+from cashtide.queries import planning, planning_sql
 from cashtide.schema import DENOMINATIONS
 from cashtide.sources.store import materialize
-from tests.builders import column, counts, five, frame
+from tests.builders import column, counts, five, frame, table
+from tests.compare import assert_same_rows, sql_result
 
 SMALL = PlanningRules(minimum_order=200, carrier_max_value=1_500, carrier_notes_per_container=20, global_cap=6_000)
 
@@ -122,6 +124,23 @@ def test_counts_too_large_to_multiply_are_cut_like_any_other(spark):
     assert column(share_insurance(orders), "notes_100", by="atm_id") == [3_000, 0]
 
 
+def test_totals_are_exact_up_to_the_last_bigint_and_null_beyond(spark, tmp_path):
+    largest, rng = 2**63 - 1, random.Random(0)
+    edges = [(2 * 10**16, 0), (largest // 5, 0), (largest // 5 + 1, 0), (largest - 1, 1), (largest, 1), (0, 0)]
+    orders = [(*edge, 0, 0, 0) for edge in edges]
+    orders += [tuple(rng.getrandbits(rng.randint(50, 63)) for _ in DENOMINATIONS) for _ in range(200)]
+    drafts = [{"draft_id": n, "atm_id": 1, **five("notes", notes)} for n, notes in enumerate(orders)]
+    table(spark, "draft_orders", drafts).write.parquet(str(tmp_path / "draft_orders.parquet"))
+    table(spark, "atm_settings", [{"atm_id": 1}]).write.parquet(str(tmp_path / "atm_settings.parquet"))
+
+    totals = [(sum(notes), sum(c * count for c, count in zip(DENOMINATIONS, notes))) for notes in orders]
+    expected = [(notes, *(total if total <= largest else None for total in own)) for notes, own in zip(orders, totals)]
+    for query in (planning.carrier_caps, planning.order_totals):
+        rows = sorted(query(spark, str(tmp_path)).collect())
+        assert [(counts(row), row.note_count, row.value_eur) for row in rows] == expected
+    assert_same_rows(planning.order_totals(spark, str(tmp_path)), sql_result(str(tmp_path), planning_sql.DRAFT_TOTALS))
+
+
 def test_three_equal_orders_under_one_cover(spark):
     wish = {"agency_key": "a", "insurance_amount": 100_000.0, **five("notes", [0, 0, 0, 0, 600])}
     shared = share_insurance(frame(spark, [{"atm_id": atm, **wish} for atm in (3, 1, 2)]))

@@ -77,6 +77,7 @@ STATEMENTS = {
     planning.top_up_orders: planning_sql.TOP_UPS,
     planning.stockout_risk: planning_sql.STOCKOUT_RISKS,
     planning.order_selection: planning_sql.CHOSEN_ORDERS,
+    planning.order_totals: planning_sql.DRAFT_TOTALS,
     planning.carrier_caps: planning_sql.DRAFTS_WITHIN_CARRIER_LIMITS,
     planning.insurance_caps: planning_sql.DRAFTS_WITHIN_INSURANCE,
     planning.agency_allocation: planning_sql.DRAFTS_WITHIN_SHARED_INSURANCE,
