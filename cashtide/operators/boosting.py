@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -64,14 +64,18 @@ class BoostedForecaster:
         The examples of separate ``validation`` orders validate if given, and otherwise those with the latest target
         dates. ``statistics`` of the history can be passed if they are already known.
         """
-        statistics = statistics or TargetStatistics.of(history, self.target)
-        horizons = horizons_up_to(self.settings.max_horizon)
-        with scratch_scope():
-            examples = _stored_examples(history, statistics, horizons, statistics.long_histories)
-            held_out = None if validation is None else _stored_examples(validation, statistics, horizons)
-            trained = train(examples, held_out, statistics.fleet.mean, self.settings)
-        self._fitted = _Model(*trained, statistics, latest_bases(history, self.target))
-        return self
+        return self._train(history, validation, statistics or TargetStatistics.of(history, self.target), self.settings)
+
+    def resume(self, history: DataFrame, trees: int, validation: DataFrame | None = None) -> "BoostedForecaster":
+        """Go on training a fitted or loaded model, up to a budget of ``trees`` in all. None of its trees is refitted.
+
+        Its statistics stay, since the trees rest on them. Its rounds are validated again, as in :meth:`fit`.
+        """
+        model = self._model
+        # The copy lets the model be saved over the one that it was loaded from.
+        statistics = TargetStatistics(self.target, materialize(model.statistics.per_atm), self.fleet)
+        earlier = (model.trees, model.encoding) if model.trees else None
+        return self._train(history, validation, statistics, replace(self.settings, trees=trees), earlier)
 
     def predict(self, requests: DataFrame, context: DataFrame | None = None) -> DataFrame:
         """Requests (``atm_id``, ``target_date``, optionally ``horizon``) with ``known_atm`` and a ``prediction``.
@@ -177,6 +181,22 @@ class BoostedForecaster:
             raise NotFittedError("fit or load the model first")
         return self._fitted
 
+    def _train(
+        self,
+        history: DataFrame,
+        validation: DataFrame | None,
+        statistics: TargetStatistics,
+        settings: BoostingSettings,
+        earlier: tuple[GBTRegressionModel, Encoding] | None = None,
+    ) -> "BoostedForecaster":
+        horizons = horizons_up_to(settings.max_horizon)
+        with scratch_scope():
+            examples = _stored_examples(history, statistics, horizons, statistics.long_histories)
+            held_out = None if validation is None else _stored_examples(validation, statistics, horizons)
+            trained = train(examples, held_out, statistics.fleet.mean, settings, earlier)
+        self.settings, self._fitted = settings, _Model(*trained, statistics, latest_bases(history, self.target))
+        return self
+
     def _scored(self, examples: DataFrame) -> DataFrame:
         trees, encoding = self._model.trees, self._model.encoding
         if trees is None:

@@ -10,9 +10,11 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.config import BoostingSettings
+from cashtide.errors import ShortHistoryError
 from cashtide.functions.metrics import mean_absolute_error
 from cashtide.functions.sql import literal, named, with_columns, with_vector
 from cashtide.operators.examples import FEATURES, SHORT_TERM
+from cashtide.sources.store import Store
 
 # Simple forecasts that the trees may start from; the one with the lowest error one order ahead is taken.
 ANCHORS = ("atm_median", "rolling_mean_10cmd", "last_amount")
@@ -109,14 +111,21 @@ class TrainingReport(NamedTuple):
 
 
 def train(
-    examples: DataFrame, held_out: DataFrame | None, fleet_mean: float, settings: BoostingSettings
+    examples: DataFrame,
+    held_out: DataFrame | None,
+    fleet_mean: float,
+    settings: BoostingSettings,
+    earlier: tuple[GBTRegressionModel, Encoding] | None = None,
 ) -> tuple[GBTRegressionModel | None, Encoding, TrainingReport]:
     """Add trees until the patience or the budget runs out, and keep them up to the round that validated best.
 
     The ``held_out`` examples validate or, without any, those with the latest target dates. If none are left to
     validate, the whole budget is kept. Without examples there are no trees, and the anchor is the forecast.
+    With an ``earlier`` model, its trees are the first rounds and count towards the budget.
     """
     by_horizon, by_lot = _profile(examples, fleet_mean)
+    if by_lot.empty and earlier:
+        raise ShortHistoryError("the history has no pair of orders to train on")
     if by_lot.empty:
         return None, Encoding(fleet_mean, ANCHORS[0]), TrainingReport(0, 0, 0, 0, [])
     if held_out is None:
@@ -124,17 +133,14 @@ def train(
         examples, held_out = examples.filter(f"NOT ({validates})"), examples.filter(validates)
     else:
         training = by_lot
-    encoding = _best_encoding(by_horizon, fleet_mean)
+    trees, encoding = earlier or (None, _best_encoding(by_horizon, fleet_mean))
     examples, held_out = encoding.labelled(examples), encoding.labelled(held_out)
 
     n_training = int(training.examples.sum())
     rivals = (encoding.anchor, literal(float(training.targets.sum()) / n_training))
     figures = held_out.selectExpr("count(*)", "avg(weight)", *(mean_absolute_error("target", each) for each in rivals))
     n_validation, mean_weight, *rival_maes = figures.first()
-    if n_validation:
-        trees, losses = _grow_patiently(examples, held_out, settings)
-    else:
-        trees, losses = _learner(settings, settings.trees).fit(examples), []
+    trees, losses = _grow_patiently(examples, held_out if n_validation else None, settings, trees)
     maes = [loss * mean_weight * encoding.fleet_size for loss in losses]
     sizes = (n_training + n_validation, n_validation, trees.numFeatures, trees.getNumTrees)
     return trees, encoding, TrainingReport(*sizes, maes, *rival_maes)
@@ -151,24 +157,46 @@ def last_round(errors: Sequence[float], patience: int) -> int | None:
 
 
 def _grow_patiently(
-    examples: DataFrame, held_out: DataFrame, settings: BoostingSettings
+    examples: DataFrame, held_out: DataFrame | None, settings: BoostingSettings, earlier: GBTRegressionModel | None
 ) -> tuple[GBTRegressionModel, list[float]]:
     """The trees up to the best round, and the weighted validation loss of each round until the end.
 
-    MLlib gives up at the first tree that does not help and cannot resume a model. So it grows a fixed number of trees,
-    which is doubled for as long as the patience outlasts it.
+    MLlib gives up at the first tree that does not help, and cannot add to a model. So the trees are grown in legs, each
+    fitted to what those before it leave unexplained. These residuals are stored, so that no tree is applied twice.
     """
-    rounds = min(settings.trees, 4 * settings.patience)
+    store = Store.scratch(examples.sparkSession)
+    legs, losses, leg = [], [], earlier or _fit_leg(examples, settings, 0)
     while True:
-        trees = _learner(settings, rounds).fit(examples)
-        losses = list(trees.evaluateEachIteration(held_out, "absolute"))
-        end = last_round(losses, settings.patience)
-        if end or rounds == settings.trees:
-            return _first_trees(examples.sparkSession, trees, best_rounds(losses[:end])[-1]), losses[:end]
-        rounds = min(settings.trees, 2 * rounds)
+        legs.append(leg)
+        grown = sum(each.getNumTrees for each in legs)
+        losses += [] if held_out is None else leg.evaluateEachIteration(held_out, "absolute")
+        if (end := last_round(losses, settings.patience)) or grown >= settings.trees:
+            return _first_trees(store.spark, legs, best_rounds(losses[:end])[-1] if losses else grown), losses[:end]
+        examples = store.write(f"training_{len(legs) % 2}", _residuals(leg, examples))
+        held_out = None if held_out is None else store.write(f"validation_{len(legs) % 2}", _residuals(leg, held_out))
+        leg = _fit_leg(examples, settings, grown)
+
+
+def _fit_leg(examples: DataFrame, settings: BoostingSettings, grown: int) -> GBTRegressionModel:
+    """The next trees: twice the patience, or the rest of the budget if little more is left.
+
+    MLlib opens every fit with a least-squares tree at full weight, which outliers among the residuals would throw far
+    off. So under absolute loss they are clipped to the distance that the leg's steps typically cover. That makes the
+    opening tree a bounded step, and the later ones look only at signs.
+    """
+    left = settings.trees - grown
+    rounds = left if left < 3 * settings.patience else 2 * settings.patience
+    if grown and settings.loss == "absolute":
+        reach = literal(settings.learning_rate * rounds**0.5)
+        examples = with_columns(examples, {"label": f"greatest(-{reach}, least(label, {reach}))"})
+    return _learner(settings, rounds, grown).fit(examples)
+
+
+def _residuals(trees: GBTRegressionModel, examples: DataFrame) -> DataFrame:
+    return trees.transform(examples).selectExpr("features", "label - correction AS label", "weight")
 
 
-def _learner(settings: BoostingSettings, rounds: int) -> GBTRegressor:
+def _learner(settings: BoostingSettings, rounds: int, rounds_before: int) -> GBTRegressor:
     return GBTRegressor(
         maxIter=rounds,
         stepSize=settings.learning_rate,
@@ -176,18 +204,22 @@ def _learner(settings: BoostingSettings, rounds: int) -> GBTRegressor:
         subsamplingRate=settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         lossType=settings.loss,
-        seed=settings.seed,
+        seed=settings.seed + rounds_before,
         minWeightFractionPerNode=MIN_LEAF_SHARE,
         weightCol="weight",
         predictionCol="correction",
     )
 
 
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model of the first trees. MLlib offers the constructor for that on the JVM only."""
-    whole, make = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    cut = make(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures())
-    return GBTRegressionModel(cut).setPredictionCol(model.getPredictionCol())
+def _first_trees(spark: SparkSession, legs: Sequence[GBTRegressionModel], count: int) -> GBTRegressionModel:
+    """One model of the first trees of consecutive legs. MLlib offers the constructor for that on the JVM only."""
+    regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway.new_array
+    trees, weights = new_array(regression.DecisionTreeRegressionModel, count), new_array(spark._jvm.double, count)
+    grown = (pair for leg in legs for pair in zip(leg._java_obj.trees(), leg.treeWeights, strict=True))
+    for place, (tree, weight) in zip(range(count), grown):
+        trees[place], weights[place] = tree, weight
+    model = regression.GBTRegressionModel(legs[0].uid, trees, weights, legs[0].numFeatures)
+    return GBTRegressionModel(model.set(model.weightCol(), "weight")).setPredictionCol("correction")
 
 
 def _profile(examples: DataFrame, fleet_mean: float) -> tuple[pd.DataFrame, pd.DataFrame]:

@@ -32,7 +32,16 @@ def train_amount_model(
     store: Store, settings: BoostingSettings, validation: DataFrame | None = None
 ) -> BoostedForecaster:
     """Fit the amount model on all orders and store it."""
-    model = BoostedForecaster(settings).fit(store.read(ENRICHED), validation)
+    return _keep_amount_model(store, BoostedForecaster(settings).fit(store.read(ENRICHED), validation))
+
+
+def resume_amount_model(store: Store, trees: int, validation: DataFrame | None = None) -> BoostedForecaster:
+    """Give the stored amount model a larger budget, train on from its last tree, and store it again."""
+    model = BoostedForecaster.load(store, AMOUNT_MODEL)
+    return _keep_amount_model(store, model.resume(store.read(ENRICHED), trees, validation))
+
+
+def _keep_amount_model(store: Store, model: BoostedForecaster) -> BoostedForecaster:
     model.save(store, AMOUNT_MODEL)
     run = model.report()
     log.info("amount model stored as of its best round, %d, with an error of %s", run.trees_kept, run.validation_mae)

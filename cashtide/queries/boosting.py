@@ -50,6 +50,14 @@ def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boosted_resumed_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rounds of an amount model that was stored and then given twice its budget, with those that were ``added``."""
+    store = _store(spark, data_dir)
+    stored_trees = boosting.train_amount_model(store, LIGHT).report().trees_kept
+    rounds = boosting.resume_amount_model(store, 2 * LIGHT.trees).rounds()
+    return rounds.withColumn("added", F.col("round_no") > stored_trees)
+
+
 def boosted_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request answered by the fitted amount model, and again by the same model stored and loaded."""
     store = _store(spark, data_dir)

@@ -34,6 +34,7 @@ QUERIES = [
     boosting.boosted_cross_validation,
     boosting.boosted_training,
     boosting.boosted_early_stopping,
+    boosting.boosted_resumed_training,
     boosting.boosted_backtest,
     boosting.boosted_request_forecasts,
     boosting.boosted_batch_forecasts,
@@ -153,6 +154,39 @@ def test_training_on_noise_stops_when_the_patience_ends_and_stores_the_best_tree
     assert pairs.selectExpr("avg(abs(target - prediction))").first()[0] == pytest.approx(report.validation_mae)
 
 
+@pytest.fixture
+def fitted_rounds(monkeypatch) -> list[int]:
+    """How many trees each call of the learner has grown."""
+    rounds, fit = [], learner.GBTRegressor.fit
+    monkeypatch.setattr(learner.GBTRegressor, "fit", lambda it, rows: rounds.append(it.getMaxIter()) or fit(it, rows))
+    return rounds
+
+
+def test_training_in_legs_fits_no_tree_twice_and_is_as_good_as_one_pass(planted, split, fitted_rounds):
+    # Made up for the test: one order in fifty is ten times too large, which a least-squares tree would chase.
+    spiked = materialize(with_columns(planted, {"amount": "amount * IF(pmod(hash(order_id, 1), 50) = 0, 10, 1)"}))
+    train, test = split.sides(spiked)
+    slow = replace(LIGHT, max_horizon=1, trees=24, learning_rate=0.02)
+    in_legs, at_once = (BoostedForecaster(replace(slow, patience=n)).fit(train, validation=test) for n in (3, 24))
+    assert fitted_rounds == [6, 6, 6, 6, 24]
+    report = in_legs.report()
+    assert report.trees_kept > 18 and report.validation_mae < 1.01 * at_once.report().validation_mae
+    pairs = in_legs.predict_pairs(test, [1])
+    assert pairs.selectExpr("avg(abs(target - prediction))").first()[0] == pytest.approx(report.validation_mae)
+
+
+def test_a_stored_model_resumes_from_its_last_tree(planted, split, store, fitted_rounds):
+    train, test = split.sides(planted)
+    store.write(ENRICHED, train)
+    first = jobs.train_amount_model(store, replace(LIGHT, max_horizon=1, trees=3, learning_rate=0.02), test).report()
+    jobs.resume_amount_model(store, 8, test)
+    resumed = BoostedForecaster.load(store, jobs.AMOUNT_MODEL)
+    assert fitted_rounds == [3, 8 - first.trees_kept] and resumed.settings.trees == 8
+    assert resumed.report().round_maes[: first.trees_kept] == pytest.approx(first.round_maes[: first.trees_kept])
+    (error,) = resumed.predict_pairs(test, [1]).selectExpr("avg(abs(target - prediction))").first()
+    assert error == pytest.approx(resumed.report().validation_mae) and error < first.validation_mae
+
+
 def test_a_tiny_history_gives_all_three_folds(spark, store):
     orders = spark.range(3 * 8).selectExpr(
         "id AS order_id", "id % 3 AS atm_id", "DATE '2026-01-01' + int(id div 3) AS order_date", "100D * atm_id amount"
@@ -227,6 +261,14 @@ def test_rounds_go_on_until_the_patience_or_the_budget_ends(results):
     assert rounds.validation_mae.min() < last.flat_mae
 
 
+def test_resumed_training_keeps_the_stored_rounds(results):
+    rounds = results[boosting.boosted_resumed_training].sort_values("round_no")
+    (first,) = results[boosting.boosted_training].itertuples()
+    stored = rounds[~rounds.added]
+    assert len(stored) == first.trees_kept < len(rounds)
+    assert stored.validation_mae.iloc[-1] == pytest.approx(first.validation_mae)
+
+
 def test_backtest_by_horizon(results, expected):
     scores = results[boosting.boosted_backtest].set_index("horizon")
     sizes = expected(baselines_sql.SPLIT_ORDERS).query("split_name == 'ratio' and tests").groupby("atm_id").size()
