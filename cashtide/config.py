@@ -9,7 +9,7 @@ from typing import Any
 from cashtide.schema import ARRIVAL, DENOMINATIONS
 
 SOURCE_KINDS = ("export", "workbooks", "csv", "database")
-CONSUMPTION_SOURCES = ("historical", "learned")
+CONSUMPTION_SOURCES = ("historical", "learned", "stored")
 
 
 @dataclass(frozen=True)
@@ -128,6 +128,8 @@ class Settings:
     source: str = "export"
     source_path: str | None = None
     database: Database | None = None
+    # A Parquet table of holiday dates, for enrichment to use in place of the French public holidays.
+    holidays_path: str | None = None
     # Optional Parquet inputs of planning.
     atm_settings_path: str | None = None
     pending_orders_path: str | None = None

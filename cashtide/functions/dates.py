@@ -1,4 +1,8 @@
-"""The French banking calendar, as expressions over a date. Weekdays run from 0 (Monday) to 6."""
+"""The banking calendar, French by default, as expressions over a date. Weekdays run from 0 (Monday) to 6."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
 
 from cashtide.functions.sql import literal
 
@@ -39,6 +43,24 @@ def is_holiday(day: str) -> str:
     return f"(100 * month({day}) + day({day}) IN {fixed} OR {movable})"
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """Which days are holidays: exactly the ``listed`` ISO dates or, without a list, the French public holidays."""
+
+    listed: tuple[str, ...] | None = None
+
+    @classmethod
+    def of(cls, holidays: Iterable[date | str] | None) -> "Calendar":
+        """The calendar with these holidays, of which repeats count once."""
+        return cls(None if holidays is None else tuple(sorted({str(day) for day in holidays})))
+
+    def is_holiday(self, day: str) -> str:
+        """Whether the date is a holiday. Spark turns the list into a hash set, so this needs no join."""
+        if self.listed is None:
+            return is_holiday(day)
+        return f"({day} IN ({', '.join(f'DATE {literal(own)}' for own in self.listed)}))" if self.listed else "false"
+
+
 def is_payday(day: str) -> str:
     """Whether wages (from the 28th) or benefits (on the 5th) are paid on the date."""
     return f"(day({day}) >= 28 OR day({day}) = 5)"
@@ -49,7 +71,7 @@ def cyclic(name: str, value: str, period: float) -> dict[str, str]:
     return {f"{name}_{wave}": f"{wave}(2 * pi() * {value} / {literal(period)})" for wave in ("sin", "cos")}
 
 
-def calendar_columns(day: str) -> dict[str, str]:
+def calendar_columns(day: str, calendar: Calendar = Calendar()) -> dict[str, str]:
     """The calendar fields of a date, with its holiday and payday flags."""
     return {
         "year": f"year({day})",
@@ -59,8 +81,8 @@ def calendar_columns(day: str) -> dict[str, str]:
         "weekday_name": weekday_name(f"weekday({day})"),
         "is_weekend": is_weekend(day),
         "week_number": f"weekofyear({day})",
-        "is_holiday": is_holiday(day),
-        "is_eve_holiday": is_holiday(f"date_add({day}, 1)"),
+        "is_holiday": calendar.is_holiday(day),
+        "is_eve_holiday": calendar.is_holiday(f"date_add({day}, 1)"),
         "is_payday": is_payday(day),
     }
 

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.errors import NotFittedError
 from cashtide.functions.numbers import slope, snapped_to_zero
 from cashtide.functions.sql import literal, named, with_columns
 from cashtide.operators.history import RECENCY, recent_orders
@@ -265,3 +266,22 @@ def fit(
         )
         by_day = days.groupBy(*keys, "target_date").agg(*named(figures))
     return FittedBaselines(models, keys, by_series, by_day)
+
+
+class BaselineForecaster:
+    """One baseline of one target, behind the ``fit`` and ``predict`` that all forecasters have. It uses no horizon."""
+
+    def __init__(self, model: Baseline, target: str = "amount"):
+        self.model, self.target = model, target
+        self._fitted: FittedBaselines | None = None
+
+    def fit(self, history: DataFrame) -> "BaselineForecaster":
+        """Fit the baseline to every ATM of a history."""
+        self._fitted = fit([self.model], history, self.target)
+        return self
+
+    def predict(self, requests: DataFrame) -> DataFrame:
+        """Requests (``atm_id``, ``target_date``) with their ``prediction``."""
+        if self._fitted is None:
+            raise NotFittedError("fit the baseline first")
+        return self._fitted.forecast(requests).withColumnRenamed(self.model.name, "prediction")

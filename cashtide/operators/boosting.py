@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cashtide.config import BoostingSettings
 from cashtide.errors import NotFittedError, SchemaError
-from cashtide.functions.notes import each_denomination
-from cashtide.functions.sql import literal, named, with_columns
+from cashtide.functions.dates import Calendar
+from cashtide.functions.sql import literal, with_columns
 from cashtide.operators.examples import (
     FEATURES,
     horizons_up_to,
@@ -26,8 +26,7 @@ from cashtide.operators.examples import (
 )
 from cashtide.operators.learner import Encoding, TrainingReport, best_rounds, train
 from cashtide.operators.skew import LargeGroups, before_fan_out
-from cashtide.operators.statistics import FleetFigures, TargetStatistics, target_constants
-from cashtide.schema import CONSUMPTION, DENOMINATIONS
+from cashtide.operators.statistics import FleetFigures, TargetStatistics
 from cashtide.session import concurrently, small_frame
 from cashtide.sources.store import Store, materialize, scratch_scope
 
@@ -44,11 +43,15 @@ class _Model(NamedTuple):
 
 
 class BoostedForecaster:
-    """Forecasts one target, by default the order amount, from the :data:`FEATURES` of an ATM and a date."""
+    """Forecasts one target, by default the order amount, from the :data:`FEATURES` of an ATM and a date.
 
-    def __init__(self, settings: BoostingSettings = BoostingSettings(), target: str = "amount"):
-        self.settings = settings
-        self.target = target
+    The ``calendar`` is part of the model, so it scores by the holidays that it was trained with.
+    """
+
+    def __init__(
+        self, settings: BoostingSettings = BoostingSettings(), target: str = "amount", calendar: Calendar = Calendar()
+    ):
+        self.settings, self.target, self.calendar = settings, target, calendar
         self._fitted: _Model | None = None
 
     @property
@@ -56,6 +59,11 @@ class BoostedForecaster:
         """The target's figures over all training orders."""
         return self._model.statistics.fleet
 
+    @property
+    def atm_statistics(self) -> DataFrame:
+        """The target's figures over the training orders of each ATM."""
+        return self._model.statistics.per_atm
+
     def fit(
         self, history: DataFrame, validation: DataFrame | None = None, statistics: TargetStatistics | None = None
     ) -> "BoostedForecaster":
@@ -85,8 +93,8 @@ class BoostedForecaster:
         """
         model = self._model
         bases = model.bases if context is None else latest_bases(context, self.target)
-        scored = self._scored(scoring_examples(requests, bases, model.statistics, self.settings.max_horizon))
-        return scored.select(*dict.fromkeys([*requests.columns, "horizon", "known_atm", "prediction"]))
+        examples = scoring_examples(requests, bases, model.statistics, self.settings.max_horizon, self.calendar)
+        return self._scored(examples).select(*dict.fromkeys([*requests.columns, "horizon", "known_atm", "prediction"]))
 
     def predict_at(self, requests: DataFrame, horizon: int = 1, context: DataFrame | None = None) -> DataFrame:
         """:meth:`predict` at one fixed horizon, with the mean training target for unknown ATMs."""
@@ -111,7 +119,7 @@ class BoostedForecaster:
         The ATM statistics stay those of the training history.
         """
         reached = horizons_up_to(self.settings.max_horizon, horizons)
-        examples = training_examples(paired_bases(history, self._model.statistics, reached))
+        examples = training_examples(paired_bases(history, self._model.statistics, reached), self.calendar)
         return self._scored(examples).select("order_id", "atm_id", "horizon", "target_date", "target", "prediction")
 
     def report(self) -> TrainingReport:
@@ -152,6 +160,7 @@ class BoostedForecaster:
             "target": self.target,
             "features": FEATURES,
             "settings": asdict(self.settings),
+            "holidays": self.calendar.listed,
             "fleet": self.fleet._asdict(),
             "encoding": asdict(model.encoding),
             "training": self.report()._asdict(),
@@ -164,7 +173,8 @@ class BoostedForecaster:
         description = json.loads(store.read(f"{name}/description").first().json)
         if description["features"] != FEATURES:
             raise SchemaError(f"model {name!r} was trained on other features; train it again")
-        forecaster = cls(BoostingSettings(**description["settings"]), description["target"])
+        calendar = Calendar.of(description.get("holidays"))
+        forecaster = cls(BoostingSettings(**description["settings"]), description["target"], calendar)
         fleet, report = FleetFigures(**description["fleet"]), TrainingReport(**description["training"])
         forecaster._fitted = _Model(
             GBTRegressionModel.load(store.path(f"{name}/trees")) if report.trees_kept else None,
@@ -189,10 +199,10 @@ class BoostedForecaster:
         settings: BoostingSettings,
         earlier: tuple[GBTRegressionModel, Encoding] | None = None,
     ) -> "BoostedForecaster":
-        horizons = horizons_up_to(settings.max_horizon)
+        bases = partial(_stored_bases, statistics=statistics, horizons=horizons_up_to(settings.max_horizon))
         with scratch_scope():
-            examples = _stored_examples(history, statistics, horizons, statistics.long_histories)
-            held_out = None if validation is None else _stored_examples(validation, statistics, horizons)
+            examples = training_examples(bases(history, long_histories=statistics.long_histories), self.calendar)
+            held_out = None if validation is None else training_examples(bases(validation), self.calendar)
             trained = train(examples, held_out, statistics.fleet.mean, settings, earlier)
         self.settings, self._fitted = settings, _Model(*trained, statistics, latest_bases(history, self.target))
         return self
@@ -204,65 +214,10 @@ class BoostedForecaster:
         return with_columns(trees.transform(encoding.with_vectors(examples)), {"prediction": encoding.forecast})
 
 
-class ConsumptionForecaster:
-    """Forecasts the note consumption with an independent :class:`BoostedForecaster` for each denomination.
-
-    A denomination whose consumption is absent or never varies gets no model, and is listed in ``constants`` instead.
-    """
-
-    def __init__(self, settings: BoostingSettings = BoostingSettings()):
-        self.settings = settings
-        self.models: dict[int, BoostedForecaster] = {}
-        self.constants: dict[int, float] = {}
-
-    def fit(self, history: DataFrame) -> "ConsumptionForecaster":
-        """Train the models side by side on a stored, enriched history."""
-        denominations = dict(zip(CONSUMPTION, DENOMINATIONS, strict=True))
-        targets = target_constants(history, CONSUMPTION).collect()
-        self.constants = {denominations[row.target]: row.constant for row in targets if not row.needs_model}
-        varying = [row.target for row in targets if row.needs_model]
-        statistics = TargetStatistics.of_each(history, varying) if varying else {}
-        fits = [partial(BoostedForecaster(self.settings, t).fit, history, statistics=statistics[t]) for t in varying]
-        self.models = {denominations[model.target]: model for model in concurrently(history.sparkSession, fits)}
-        return self
-
-    def training_means(self) -> dict[int, float]:
-        """The mean consumption of each denomination over the training orders."""
-        return {**self.constants, **{c: model.fleet.mean for c, model in self.models.items()}}
-
-    def predict(self, requests: DataFrame) -> DataFrame:
-        """One row per request and ``denomination`` with the ``prediction`` of :meth:`BoostedForecaster.predict`."""
-        return self._stacked(requests, {c: model.predict(requests) for c, model in self.models.items()})
-
-    def predict_at(self, requests: DataFrame, horizon: int = 1) -> DataFrame:
-        """One row per request and ``denomination`` with the ``prediction`` of :meth:`BoostedForecaster.predict_at`."""
-        return self._stacked(requests, {c: model.predict_at(requests, horizon) for c, model in self.models.items()})
-
-    def consumption_on(self, history: DataFrame, day: date) -> DataFrame:
-        """``dmq_<c>`` on one day for each ATM of the training history, in the form that planning takes."""
-        horizon = f"least(greatest(datediff({literal(day)}, max(order_date)), 1), {self.settings.max_horizon})"
-        requests = history.groupBy("atm_id").agg(*named({"target_date": literal(day), "horizon": horizon}))
-        return (
-            self.predict(requests)
-            .groupBy("atm_id", F.col("target_date").alias("forecast_date"), "horizon")
-            .agg(*named(each_denomination(dmq="max(IF(denomination = {c}, prediction, NULL))")))
-        )
-
-    def _stacked(self, requests: DataFrame, learned: dict[int, DataFrame]) -> DataFrame:
-        if not self.models and not self.constants:
-            raise NotFittedError("fit the models first")
-        constant = {c: requests.withColumn("prediction", F.lit(max(value, 0.0))) for c, value in self.constants.items()}
-        parts = [
-            forecasts.selectExpr(*requests.columns, f"{c} AS denomination", "prediction")
-            for c, forecasts in {**learned, **constant}.items()
-        ]
-        return reduce(DataFrame.union, parts)
-
-
-def _stored_examples(
+def _stored_bases(
     history: DataFrame, statistics: TargetStatistics, horizons: Sequence[int], long_histories: LargeGroups | None = None
 ) -> DataFrame:
-    """The examples of a history, read from stored base orders in even parts: one per core, if their size allows.
+    """The base orders of a history, stored in even parts: one per core, if their size allows.
 
     The learner goes over the examples many times and aligns its residuals with them by position. Read from files, a
     part comes out the same, row for row, when it has to be computed again after the loss of an executor.
@@ -271,4 +226,4 @@ def _stored_examples(
     most, fewest = (math.ceil(examples / size) for size in EXAMPLES_PER_TASK)
     parts = max(1, fewest, min(most, history.sparkSession.sparkContext.defaultParallelism))
     bases = paired_bases(history, statistics, horizons, long_histories).repartition(parts, "order_id")
-    return training_examples(materialize(bases.sortWithinPartitions("atm_id", "order_id")))
+    return materialize(bases.sortWithinPartitions("atm_id", "order_id"))

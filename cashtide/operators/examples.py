@@ -60,7 +60,7 @@ TARGET_DAY = {
         for column, wave in dates.cyclic(f"target_{name}", _DAY[name], period).items()
     },
 }
-TARGET_EVENTS = {f"target_{name}": f"int({_DAY[name]})" for name in ("is_holiday", "is_eve_holiday", "is_payday")}
+TARGET_EVENTS = {f"target_{name}": name for name in ("is_holiday", "is_eve_holiday", "is_payday")}
 
 FEATURES = [
     "horizon",
@@ -116,9 +116,9 @@ def paired_bases(
     return with_columns(bases.join(statistics.per_atm, "atm_id", "left"), statistics.fallbacks())
 
 
-def training_examples(bases: DataFrame) -> DataFrame:
+def training_examples(bases: DataFrame, calendar: dates.Calendar = dates.Calendar()) -> DataFrame:
     """The :data:`FEATURES` and ``target`` of :func:`paired_bases` at each horizon, with the ATM's ``order_count``."""
-    examples = with_columns(_one_row_per_horizon(bases), _features(has_base="true"))
+    examples = with_columns(_one_row_per_horizon(bases), _features(calendar, has_base="true"))
     return examples.selectExpr("order_id", "target_date", *FEATURES, "target", "order_count")
 
 
@@ -129,7 +129,11 @@ def latest_bases(history: DataFrame, target: str) -> DataFrame:
 
 
 def scoring_examples(
-    requests: DataFrame, bases: DataFrame, statistics: TargetStatistics, max_horizon: int = MAX_HORIZON
+    requests: DataFrame,
+    bases: DataFrame,
+    statistics: TargetStatistics,
+    max_horizon: int = MAX_HORIZON,
+    calendar: dates.Calendar = dates.Calendar(),
 ) -> DataFrame:
     """Requests (``atm_id``, ``target_date``) with the :data:`FEATURES`, ``order_count`` and ``known_atm``.
 
@@ -145,7 +149,7 @@ def scoring_examples(
     }
     found = lookup(requests, bases.join(statistics.per_atm, "atm_id", "full"), ["atm_id"])
     passed_on = [name for name in requests.columns if name not in (*FEATURES, "known_atm")]
-    examples = with_columns(found, context, _features(has_base="known_atm"))
+    examples = with_columns(found, context, _features(calendar, has_base="known_atm"))
     return examples.selectExpr(*passed_on, *FEATURES, "order_count", "known_atm")
 
 
@@ -183,14 +187,14 @@ def _one_row_per_horizon(rows: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "later.*").drop("later", *later)
 
 
-def _features(has_base: str) -> dict[str, str]:
+def _features(calendar: dates.Calendar, has_base: str) -> dict[str, str]:
     """The features that depend on the horizon or the target date."""
-    is_short_term = f"horizon <= {SHORT_TERM}"
+    is_short_term, day = f"horizon <= {SHORT_TERM}", dates.calendar_columns("target_date", calendar)
     return {
         "horizon_log": "log1p(horizon)",
         "is_short_term": f"int({is_short_term})",
         **TARGET_DAY,
         **SEASONAL_MEANS,
-        **{name: f"IF({has_base}, {flag}, 0)" for name, flag in TARGET_EVENTS.items()},
+        **{name: f"IF({has_base}, int({day[flag]}), 0)" for name, flag in TARGET_EVENTS.items()},
         **{name: f"coalesce(IF({is_short_term}, {name}, NULL), {stand_in})" for name, stand_in in LAGS.items()},
     }

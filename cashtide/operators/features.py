@@ -63,14 +63,14 @@ _FILL_RATIO = {
 }
 
 
-def enrich(orders: DataFrame) -> DataFrame:
+def enrich(orders: DataFrame, calendar: dates.Calendar = dates.Calendar()) -> DataFrame:
     """Clean orders with the features of all :data:`STAGES`, in one shuffle.
 
     Orders that carry their ATM's ``insurance_amount`` also get ``soldes_ratio_assurance``.
     """
     segments = Segments.of(orders, before=LOOKBACK)
     # Row-wise features go on both sides of a window: all in one generated method, they are too long for the JIT.
-    rows = with_rolling_features(add_calendar_features(with_history_features(segments)), SEGMENT_KEYS)
+    rows = with_rolling_features(add_calendar_features(with_history_features(segments), calendar), SEGMENT_KEYS)
     rows = add_seasonal_features(add_state_features(segments.own_rows(rows)))
     if {"total_soldes", "insurance_amount"} <= set(rows.columns):
         rows = with_columns(rows, _FILL_RATIO)
@@ -87,9 +87,9 @@ def enrichment_stages(enriched: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def add_calendar_features(orders: DataFrame) -> DataFrame:
+def add_calendar_features(orders: DataFrame, calendar: dates.Calendar = dates.Calendar()) -> DataFrame:
     """Add the calendar fields of the order date and its holiday and payday flags."""
-    return with_columns(orders, dates.calendar_columns("order_date"))
+    return with_columns(orders, dates.calendar_columns("order_date", calendar))
 
 
 def add_seasonal_features(orders: DataFrame) -> DataFrame:

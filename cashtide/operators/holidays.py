@@ -1,9 +1,11 @@
-"""The public holidays as a dimension table."""
+"""The French public holidays as a dimension table, and any such table as a calendar."""
 
 from pyspark.sql import DataFrame
 
-from cashtide.functions.dates import EASTER_OFFSETS, FIXED_HOLIDAYS, easter_sunday
+from cashtide.errors import SchemaError
+from cashtide.functions.dates import EASTER_OFFSETS, FIXED_HOLIDAYS, Calendar, easter_sunday
 from cashtide.functions.sql import named
+from cashtide.schema import require_columns
 
 
 def holidays_of(years: DataFrame) -> DataFrame:
@@ -22,3 +24,18 @@ def holidays_around(rows: DataFrame, date_column: str) -> DataFrame:
     """The holidays from the year of the earliest date to the year after the latest, whose eves it may reach."""
     span = rows.selectExpr(f"year(min({date_column})) AS first", f"year(max({date_column})) + 1 AS last")
     return holidays_of(span.selectExpr("explode(sequence(first, last)) AS year"))
+
+
+def calendar_of(holidays: DataFrame) -> Calendar:
+    """The calendar of a table's ``holiday_date``, or of its only column. Nulls are ignored and repeats count once.
+
+    Only the distinct days are collected, so the result is no longer than the years that it spans. A value that is no
+    date is an error, since it would quietly turn a holiday into a working day.
+    """
+    holidays = holidays.toDF("holiday_date") if len(holidays.columns) == 1 else holidays
+    require_columns(holidays, ["holiday_date"])
+    given = holidays.dropna(subset="holiday_date").selectExpr("string(try_cast(holiday_date AS date))")
+    days = [day for (day,) in given.distinct().collect()]
+    if None in days:
+        raise SchemaError("the holiday table holds a value that is no date")
+    return Calendar.of(days)

@@ -1,20 +1,24 @@
 """Training and backtesting the boosted models on the stored enriched table."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cashtide.config import BoostingSettings
 from cashtide.operators import boosted_evaluation
-from cashtide.operators.boosting import BoostedForecaster, ConsumptionForecaster
+from cashtide.operators.baselines import BaselineForecaster, WeekdayMean
+from cashtide.operators.boosting import BoostedForecaster
+from cashtide.operators.consumption import ConsumptionForecaster
+from cashtide.operators.cross_validation import Forecaster, cross_validate
 from cashtide.operators.examples import SHORT_TERM
 from cashtide.operators.features import add_raw_consumption
 from cashtide.operators.forecasts import distinct_requests
 from cashtide.operators.splits import TEST_SHARE, OrderDays
-from cashtide.plans.outputs import ENRICHED, report, write_all
+from cashtide.plans.outputs import ENRICHED, report, stored_calendar, write_all
 from cashtide.schema import CONSUMPTION, require_columns
 from cashtide.session import concurrently
 from cashtide.sources.store import Store, materialize
@@ -23,16 +27,24 @@ log = logging.getLogger(__name__)
 
 AMOUNT_MODEL = "models/amount"
 BACKTEST_MODEL = "models/amount_backtest"
+CONSUMPTION_MODELS = "models/consumption"
+LEARNED_CONSUMPTION = "learned_consumption"
+FORECASTER_FOLDS = "cross_validation"
 HORIZON_ERRORS = "boosting/horizons"
 OVERALL_ERRORS = "boosting/overall"
 TOP_FEATURES = "boosting/top_features"
 
 
+def boosted(store: Store, settings: BoostingSettings) -> Callable[[str], BoostedForecaster]:
+    """Makes a new model of a target, with the calendar of the store's enriched table."""
+    return partial(BoostedForecaster, settings, calendar=stored_calendar(store))
+
+
 def train_amount_model(
     store: Store, settings: BoostingSettings, validation: DataFrame | None = None
 ) -> BoostedForecaster:
     """Fit the amount model on all orders and store it."""
-    return _keep_amount_model(store, BoostedForecaster(settings).fit(store.read(ENRICHED), validation))
+    return _keep_amount_model(store, boosted(store, settings)("amount").fit(store.read(ENRICHED), validation))
 
 
 def resume_amount_model(store: Store, trees: int, validation: DataFrame | None = None) -> BoostedForecaster:
@@ -54,14 +66,53 @@ def answer_requests(store: Store, requests: DataFrame) -> DataFrame:
     return store.write("boosting/answers", model.predict(distinct_requests(requests, with_horizon=True)))
 
 
-def train_consumption_models(history: DataFrame, settings: BoostingSettings) -> ConsumptionForecaster:
-    """Fit the consumption models and report the denominations that need none."""
-    models = ConsumptionForecaster(settings).fit(history)
+def train_consumption_models(store: Store, history: DataFrame, settings: BoostingSettings) -> ConsumptionForecaster:
+    """Fit the consumption models on some of the stored orders, and report the denominations that need none."""
+    models = ConsumptionForecaster(settings, stored_calendar(store)).fit(history)
     for denomination, constant in models.constants.items():
         log.warning("%d EUR notes need no model: their consumption is always %s", denomination, constant)
     return models
 
 
+def store_consumption_models(store: Store, settings: BoostingSettings, history: DataFrame | None = None) -> None:
+    """Fit the consumption models, by default on all orders, and store them for :func:`forecast_consumption`."""
+    history = store.read(ENRICHED) if history is None else history
+    train_consumption_models(store, history, settings).save(store, CONSUMPTION_MODELS)
+
+
+def forecast_consumption(
+    store: Store, day: date, horizon: int | None = None, history: DataFrame | None = None
+) -> DataFrame:
+    """Store what the stored models forecast for a day from the history as it is now. Nothing is trained."""
+    models = ConsumptionForecaster.load(store, CONSUMPTION_MODELS)
+    history = store.read(ENRICHED) if history is None else history
+    return store.write(LEARNED_CONSUMPTION, models.consumption_on(history, day, horizon))
+
+
+def cross_validate_forecasters(
+    store: Store,
+    forecasters: Mapping[str, Callable[[str], Forecaster]],
+    targets: Sequence[str] = ("amount",),
+    horizon: int = 1,
+    folds: int = 3,
+) -> DataFrame:
+    """Store the errors of any forecasters on each target and expanding time fold, and report their means."""
+    stored = store.write(FORECASTER_FOLDS, _fold_scores(store, folds, forecasters, targets, horizon))
+    report("errors across folds", stored.groupBy("target", "model").avg("mae", "flat_mae").orderBy("target", "model"))
+    return stored
+
+
+def cross_validate_consumption(store: Store, settings: BoostingSettings, horizon: int = 7, folds: int = 3) -> DataFrame:
+    """:func:`cross_validate_forecasters` for the weekday mean and the boosted model, on each denomination."""
+    rivals = {WeekdayMean.name: partial(BaselineForecaster, WeekdayMean()), "Boosted": boosted(store, settings)}
+    return cross_validate_forecasters(store, rivals, CONSUMPTION, horizon, folds)
+
+
+def _fold_scores(store: Store, folds: int, *trial) -> DataFrame:
+    history = store.read(ENRICHED)
+    return cross_validate(history, OrderDays.of(history).folds(folds), *trial)
+
+
 def backtest_amount_model(store: Store, settings: BoostingSettings, test_share: float = TEST_SHARE) -> DataFrame:
     """Fit the amount model on the earlier dates, and return its errors by horizon on the later ones.
 
@@ -69,7 +120,7 @@ def backtest_amount_model(store: Store, settings: BoostingSettings, test_share:
     """
     history = store.read(ENRICHED)
     train, test = OrderDays.of(history).ratio(test_share).sides(history)
-    model = BoostedForecaster(settings).fit(train)
+    model = boosted(store, settings)("amount").fit(train)
     results = {
         HORIZON_ERRORS: boosted_evaluation.errors_by_horizon(model, test),
         OVERALL_ERRORS: boosted_evaluation.overall_errors(model, test),
@@ -84,17 +135,16 @@ def backtest_amount_model(store: Store, settings: BoostingSettings, test_share:
 
 def cross_validate_amount_model(store: Store, settings: BoostingSettings, folds: int = 3) -> DataFrame:
     """Store the errors of a new amount model on each expanding time fold, and report their mean and deviation."""
-    history = store.read(ENRICHED)
-    scores = boosted_evaluation.cross_validate(history, OrderDays.of(history).folds(folds), {"amount": settings})
-    stored = store.write("boosting/folds", scores.drop("candidate"))
+    scores = _fold_scores(store, folds, {"Boosted": boosted(store, settings)})
+    stored = store.write("boosting/folds", scores.drop("model", "target", "horizon"))
     report("errors across folds", stored.selectExpr("avg(mae) AS mean_mae", "stddev_samp(mae) AS std_mae"))
     return stored
 
 
 def select_preset(store: Store, candidates: Mapping[str, BoostingSettings], folds: int = 3) -> DataFrame:
     """Cross-validate several settings of the amount model, and store them ranked with the one to deploy marked."""
-    history = store.read(ENRICHED)
-    scores = boosted_evaluation.cross_validate(history, OrderDays.of(history).folds(folds), candidates)
+    models = {name: boosted(store, settings) for name, settings in candidates.items()}
+    scores = _fold_scores(store, folds, models).withColumnRenamed("model", "candidate")
     ranking = boosted_evaluation.rank_candidates(scores, candidates).withColumnRenamed("candidate", "preset")
     stored = store.write("boosting/presets", ranking)
     report("preset to deploy", stored.filter("chosen"))
@@ -106,7 +156,7 @@ def backtest_consumption_models(store: Store, settings: BoostingSettings, test_s
     history = store.read(ENRICHED)
     require_columns(history, CONSUMPTION)
     train, test = OrderDays.of(history).ratio(test_share).sides(history)
-    models = train_consumption_models(train, replace(settings, max_horizon=SHORT_TERM))
+    models = train_consumption_models(store, train, replace(settings, max_horizon=SHORT_TERM))
     errors = store.write("boosting/consumption", boosted_evaluation.consumption_errors(models, test))
     report("consumption errors", errors)
     return errors
@@ -121,7 +171,7 @@ def benchmark_consumption_models(store: Store, settings: BoostingSettings, test_
     if not set(CONSUMPTION) <= set(history.columns):
         history = materialize(add_raw_consumption(history))
     split = OrderDays.of(history).ratio(test_share)
-    models = train_consumption_models(history.filter(split.is_training), settings)
+    models = train_consumption_models(store, history.filter(split.is_training), settings)
     scores = boosted_evaluation.benchmark_against_weekday_mean(models, history, split)
     comparison = store.write("boosting/benchmark", scores)
     report("boosting against the weekday mean", comparison.select("denomination", "boosted_wins", "passed"))

@@ -1,5 +1,6 @@
 """What the jobs share: the names of the tables they hand over, stage snapshots, and reporting to the log."""
 
+import json
 import logging
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -7,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from cashtide.errors import MissingTableError
+from cashtide.functions.dates import Calendar
 from cashtide.functions.sql import literal, named
 from cashtide.session import concurrently
 from cashtide.sources.store import Store
@@ -15,6 +17,8 @@ log = logging.getLogger(__name__)
 
 CLEAN = "clean_orders"
 ENRICHED = "enriched_orders"
+# A note inside the enriched table, so that it goes when the table is replaced.
+_HOLIDAYS = f"{ENRICHED}/_holidays"
 CLEAN_CSV = "clean_orders_csv"
 ENRICHED_CSV = "enriched_orders_csv"
 SNAPSHOTS = "snapshots"
@@ -35,6 +39,16 @@ def write_all(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFr
     return dict(zip(tables, written, strict=True))
 
 
+def note_calendar(store: Store, calendar: Calendar) -> None:
+    """Record with the enriched table which holidays it was made with."""
+    store.write_note(_HOLIDAYS, json.dumps(calendar.listed))
+
+
+def stored_calendar(store: Store) -> Calendar:
+    """The calendar of the enriched table, which all later steps go by."""
+    return Calendar.of(json.loads(store.read_note(_HOLIDAYS) or "null"))
+
+
 def keep_snapshots(store: Store, job: str, stages: Mapping[str, DataFrame]) -> None:
     """Replace the snapshot of each stage of a job."""
     write_all(store, {f"{SNAPSHOTS}/{job}/{stage}": table for stage, table in stages.items()})

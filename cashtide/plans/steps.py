@@ -18,10 +18,15 @@ def _ingest(store: Store, settings: Settings) -> DataFrame:
     return ingestion.ingest(store, raw, settings.cleaning, settings.keep_snapshots, settings.csv_copies)
 
 
+def _enrich(store: Store, settings: Settings) -> DataFrame:
+    calendar = enrichment.configured_calendar(store, settings)
+    return enrichment.enrich(store, settings.keep_snapshots, settings.csv_copies, calendar)
+
+
 # Each step stores its results and returns the main one.
 STEPS: dict[str, Callable[[Store, Settings], DataFrame]] = {
     "ingestion": _ingest,
-    "enrichment": lambda store, s: enrichment.enrich(store, s.keep_snapshots, s.csv_copies),
+    "enrichment": _enrich,
     "analysis": lambda store, _: analysis.analyse_fleet(store),
     "baselines": lambda store, _: forecasting.rank_baselines(store),
     "boosting": lambda store, s: boosting.backtest_amount_model(store, s.boosting),
@@ -29,6 +34,7 @@ STEPS: dict[str, Callable[[Store, Settings], DataFrame]] = {
     "baseline-folds": lambda store, s: forecasting.cross_validate_baselines(store, s.folds),
     "boosting-folds": lambda store, s: boosting.cross_validate_amount_model(store, s.boosting, s.folds),
     "consumption": lambda store, s: boosting.backtest_consumption_models(store, s.boosting),
+    "consumption-folds": lambda store, s: boosting.cross_validate_consumption(store, s.boosting, folds=s.folds),
     "consumption-benchmark": lambda store, s: boosting.benchmark_consumption_models(store, s.boosting),
     "planning": replenishment.plan,
 }

@@ -169,6 +169,17 @@ CONSUMPTION_FORECASTS = f"""
     SELECT order_id, atm_id, order_date, denomination, actual, Weekday_Mean AS prediction
     FROM ({_backtest(_CONSUMPTION)})"""
 
+_CONSUMPTION_FOLDS = f"""
+    SELECT *, (fold, target, atm_id) AS series, avg(y) FILTER (NOT tests) OVER (PARTITION BY fold, target) AS flat
+    FROM (SELECT * FROM ({SPLIT_ORDERS}) JOIN ({CONSUMPTION}) USING (order_id, atm_id, order_date) WHERE fold > 0)
+    UNPIVOT (y FOR target IN ({each("dmq_<c>")}))"""
+
+WEEKDAY_CONSUMPTION_FOLDS = f"""
+    SELECT 'Weekday_Mean' AS model, target, fold, 7 AS horizon, train_end, test_start, test_end, n_train, n_test,
+           avg(abs(actual - flat)) AS flat_mae, {_ERRORS}
+    FROM (SELECT *, Weekday_Mean AS prediction FROM ({_backtest(_CONSUMPTION_FOLDS)}))
+    JOIN ({SPLITS}) USING (split_name) GROUP BY ALL"""
+
 CONSUMPTION_ERRORS = f"""
     WITH scores AS (
         SELECT model, coalesce(denomination::VARCHAR, 'TOTAL') AS denomination, count(*) AS n_samples, {_ERRORS}

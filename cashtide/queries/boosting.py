@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from cashtide.config import PRODUCTION_PRESETS, BoostingSettings, Settings
 from cashtide.operators.boosted_evaluation import held_out_forecasts
 from cashtide.operators.boosting import BoostedForecaster
+from cashtide.operators.consumption import ConsumptionForecaster
 from cashtide.operators.forecasts import distinct_requests
 from cashtide.operators.replenishment import PlanDays
 from cashtide.operators.splits import OrderDays
 from cashtide.plans import boosting, steps
+from cashtide.plans.outputs import ENRICHED
 from cashtide.queries import inputs
 from cashtide.session import small_frame
 from cashtide.sources.store import Store, materialize
@@ -104,8 +106,27 @@ def boosted_preset_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_dmq_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ATM's forecast note consumption per denomination for the next delivery day."""
-    history = materialize(inputs.model_history(spark, data_dir))
-    return boosting.train_consumption_models(history, LIGHT).consumption_on(history, PlanDays.of(history).delivery_day)
+    store = _store(spark, data_dir)
+    history = store.read(ENRICHED)
+    models = boosting.train_consumption_models(store, history, LIGHT)
+    return models.consumption_on(history, PlanDays.of(history).delivery_day)
+
+
+def fresh_history_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stored models of the earlier orders forecast from all orders, next to what they would from those alone."""
+    store = _store(spark, data_dir)
+    history = store.read(ENRICHED)
+    boosting.store_consumption_models(store, LIGHT, history.filter(OrderDays.of(history).ratio().is_training))
+    models = ConsumptionForecaster.load(store, boosting.CONSUMPTION_MODELS)
+    fresh = materialize(models.forecast(PlanDays.of(history).delivery_day, history))
+    stale = models.predict(fresh.selectExpr("atm_id", "forecast_date AS target_date").distinct())
+    keys = ["atm_id", "denomination"]
+    return fresh.join(stale.selectExpr(*keys, "prediction AS stale_prediction"), keys)
+
+
+def forecaster_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the weekday mean and of boosting on each denomination's consumption, a week ahead, fold by fold."""
+    return boosting.cross_validate_consumption(_store(spark, data_dir), LIGHT, horizon=7, folds=3)
 
 
 def boosted_dmq_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

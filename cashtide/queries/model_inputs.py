@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.operators import examples, features, statistics
 from cashtide.operators.forecasts import distinct_requests
 from cashtide.operators.history import recent_orders
+from cashtide.operators.holidays import calendar_of
 from cashtide.operators.statistics import TargetStatistics
+from cashtide.plans import enrichment
+from cashtide.plans.outputs import CLEAN, stored_calendar
 from cashtide.queries import inputs
 from cashtide.schema import BALANCES, CONSUMPTION, REQUIRED_COLUMNS
-from cashtide.sources.store import materialize
+from cashtide.sources.store import Store, materialize
 from cashtide.sources.tables import read_table
 
 
@@ -58,6 +61,25 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("order_count", "known_atm")
 
 
+def holiday_flags(orders: DataFrame, requests: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The holiday and eve flags of every enriched order, training example and request, under a table of holidays."""
+    store = Store.scratch(orders.sparkSession)
+    store.write(CLEAN, orders)
+    history = enrichment.enrich(store, calendar=calendar_of(holidays))
+    calendar, amounts = stored_calendar(store), TargetStatistics.of(history)
+    paired = examples.paired_bases(history, amounts, long_histories=amounts.long_histories)
+    training = examples.training_examples(paired, calendar)
+    asked, bases = distinct_requests(requests, with_horizon=True), examples.latest_bases(history, "amount")
+    scoring = examples.scoring_examples(asked, bases, amounts, calendar=calendar)
+    flags = ["horizon", "target_date", "target_is_holiday = 1", "target_is_eve_holiday = 1"]
+    return (
+        history.selectExpr("'enrich_orders'", "order_id", "0", "order_date", "is_holiday", "is_eve_holiday")
+        .union(training.selectExpr("'training_matrix'", "order_id", *flags))
+        .union(scoring.selectExpr("'scoring_features'", "request_id", *flags))
+        .toDF("stage", "row_id", "horizon", "flag_date", "is_holiday", "is_eve_holiday")
+    )
+
+
 def _history_with_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TargetStatistics]:
     orders = inputs.model_orders(spark, data_dir)
     amounts = TargetStatistics.of(orders)

@@ -9,7 +9,8 @@ from cashtide.operators import cassettes, limits, replenishment
 from cashtide.operators.allocation import share_insurance
 from cashtide.operators.forecasts import Period
 from cashtide.operators.replenishment import PlanDays, PlanningInputs
-from cashtide.plans.replenishment import LEARNED_CONSUMPTION, backfill, plan
+from cashtide.plans.boosting import LEARNED_CONSUMPTION
+from cashtide.plans.replenishment import backfill, plan
 from cashtide.queries import inputs
 from cashtide.queries.boosting import LIGHT
 from cashtide.schema import CONSUMPTION, NOTES, per_denomination

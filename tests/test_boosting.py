@@ -11,7 +11,8 @@ from cashtide.errors import NotFittedError, SchemaError
 from cashtide.functions.sql import with_columns
 from cashtide.operators import baselines, cassettes, evaluation, learner
 from cashtide.operators.boosted_evaluation import overall_errors
-from cashtide.operators.boosting import BoostedForecaster, ConsumptionForecaster
+from cashtide.operators.boosting import BoostedForecaster
+from cashtide.operators.consumption import ConsumptionForecaster
 from cashtide.operators.examples import FEATURES
 from cashtide.operators.replenishment import PlanDays, PlanningInputs, plan_orders
 from cashtide.operators.splits import OrderDays
