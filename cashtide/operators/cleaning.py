@@ -57,6 +57,12 @@ def keep_valid_amounts(orders: DataFrame, rules: CleaningRules) -> DataFrame:
     return orders.filter(_is_valid_amount(rules))
 
 
+def ids_with_invalid_amounts(orders: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The distinct ``order_id`` of the rows that :func:`keep_valid_amounts` drops."""
+    invalid = orders.filter(f"{_is_valid_amount(rules)} IS NOT TRUE")
+    return invalid.selectExpr("try_cast(order_id AS bigint) AS order_id").distinct()
+
+
 def cast_and_fill(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The loaded columns that are present, in their clean types and with 0 for missing numbers, then ``keep``."""
     found_types = dict(orders.dtypes)

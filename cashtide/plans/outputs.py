@@ -16,6 +16,8 @@ from cashtide.sources.store import Store
 log = logging.getLogger(__name__)
 
 CLEAN = "clean_orders"
+# The orders of which a copy had an invalid amount. With the clean orders, these are all whose first copy has come.
+INVALID_IDS = "invalid_order_ids"
 ENRICHED = "enriched_orders"
 # A note inside the enriched table, so that it goes when the table is replaced.
 _HOLIDAYS = f"{ENRICHED}/_holidays"

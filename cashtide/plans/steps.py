@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cashtide.config import Settings
-from cashtide.plans import analysis, boosting, enrichment, forecasting, ingestion, replenishment
+from cashtide.plans import analysis, boosting, enrichment, forecasting, ingestion, replenishment, updates
 from cashtide.sources.store import Store, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ STEPS: dict[str, Callable[[Store, Settings], DataFrame]] = {
     "analysis": lambda store, _: analysis.analyse_fleet(store),
     "baselines": lambda store, _: forecasting.rank_baselines(store),
     "boosting": lambda store, s: boosting.backtest_amount_model(store, s.boosting),
+    "update": lambda store, s: updates.apply_new_exports(store, ingestion.load_source(store, s), s.cleaning),
     "atm-analysis": lambda store, _: analysis.analyse_atms(store),
     "baseline-folds": lambda store, s: forecasting.cross_validate_baselines(store, s.folds),
     "boosting-folds": lambda store, s: boosting.cross_validate_amount_model(store, s.boosting, s.folds),

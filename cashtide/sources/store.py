@@ -8,10 +8,13 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtide.errors import CashtideError, MissingTableError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# The partition column of a table that has been merged into. Readers do not see it.
+SECTION = "table_section"
 # Standard CSV with ISO dates, in which text keeps its white space, quotes and line breaks.
 CSV_OPTIONS = {
     "header": "true",
@@ -70,7 +73,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A stored Parquet table; raises :class:`MissingTableError` if it is absent or half written."""
-        return self.spark.read.parquet(self.complete_path(name))
+        return self.spark.read.parquet(self.complete_path(name)).drop(SECTION)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a Parquet table."""
@@ -86,6 +89,30 @@ class Store:
         file_system.createNewFile(marker)
         return self.spark.read.schema(table.schema).parquet(self.path(name)).select(*table.columns)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a stored Parquet table. Without any, its files stay as they are."""
+        if not rows.isEmpty():
+            rows.write.mode("append").parquet(self.complete_path(name))
+
+    def merge(self, name: str, rows: DataFrame, key: str, section: str) -> None:
+        """Insert or replace stored ``rows`` by their ``key``, writing only the sections of the table that they fall in.
+
+        ``section`` is an integer expression with few values, which never changes for a key. The first merge writes the
+        whole table, to divide it into those sections.
+        """
+        rows = rows.withColumn(SECTION, F.expr(section))
+        touched = [value for (value,) in rows.select(SECTION).distinct().collect()]
+        if not touched:
+            return
+        others = self.spark.read.parquet(self.complete_path(name)).join(rows, key, "left_anti")
+        if SECTION in others.columns:
+            merged = rows.unionByName(others.filter(F.col(SECTION).isin(touched)))
+            self.write_partitions(name, merged.hint("rebalance", SECTION), SECTION)
+        else:
+            merged = materialize(rows.unionByName(others.withColumn(SECTION, F.expr(section))))
+            writer = merged.hint("rebalance", SECTION).write.option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").partitionBy(SECTION).parquet(self.path(name))
+
     def write_csv(self, name: str, table: DataFrame, replace: bool = True) -> DataFrame:
         """Write a table as CSV files with a header; without ``replace``, an existing one is an error."""
         table.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(self.path(name))

@@ -19,6 +19,8 @@ from cashtide.queries import (
     planning_sql,
     reports,
     reports_sql,
+    updates,
+    updates_sql,
 )
 from tests.compare import assert_same_rows, sql_result
 
@@ -30,6 +32,7 @@ STATEMENTS = {
     ingestion.source_diagnostics: ingestion_sql.SOURCE_COVERAGE,
     features.enrich_orders: features_sql.ENRICHED_ORDERS,
     features.scan_stage_csv: features_sql.ENRICHED_ORDERS,
+    updates.apply_new_exports: updates_sql.CHANGED_FEATURES,
     features.holiday_calendar: features_sql.HOLIDAYS,
     features.calendar_features: features_sql.CALENDAR_FEATURES,
     features.seasonal_features: features_sql.SEASONAL_FEATURES,
