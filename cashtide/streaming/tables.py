@@ -7,9 +7,10 @@ failure replaces its first attempt with the same rows, and nothing is lost or co
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.errors import MissingTableError
@@ -18,9 +19,11 @@ from cashtide.sources.store import Store, materialize
 
 BATCH = "batch"
 BUCKET = "bucket"
-# Session option: into how many buckets a new keyed table is divided. A table keeps the number that it started with.
-BUCKETS_OPTION = "spark.cashtide.stateBuckets"
-DEFAULT_BUCKETS_PER_CORE = 2
+# Session option: about how many rows a bucket of a keyed table holds at most.
+BUCKET_ROWS_OPTION = "spark.cashtide.stateBucketRows"
+DEFAULT_BUCKET_ROWS = 1_000_000
+# A layer is merged with the newer ones once those hold so many times its rows.
+MERGE_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -50,23 +53,35 @@ class AppendedTable:
         return self.read_batches(self.batches()).drop(BATCH)
 
 
+class Layer(NamedTuple):
+    """What one ``batch`` wrote to a keyed table: so many ``rows`` in so many ``buckets``, a power of two."""
+
+    batch: int
+    rows: int
+    buckets: int
+
+
 class Manifest(NamedTuple):
-    """A keyed table as of one batch: its schema, and for each bucket the batch that last wrote it, if any did."""
+    """A keyed table as of one batch: its schema and its layers, oldest first."""
 
     schema: str
-    versions: list[int | None]
+    layers: list[Layer]
 
 
 class KeyedTable:
     """A table in which each batch replaces the rows of the keys it touches.
 
-    Rows are dealt into buckets by a hash of the first key column. A batch reads and rewrites only the buckets that it
-    touches, and then writes a manifest. Versions that this object wrote are deleted once no retry can need them.
+    A batch writes just those rows, as a new layer, and then a manifest. A key's rows are those of the newest layer that
+    has it. A layer is rewritten only together with :data:`MERGE_RATIO` times as many newer rows, so both the number of
+    layers and the times that a row is written grow only with the logarithm of the table.
+
+    Each layer has as many buckets as its size calls for, by a hash of the first key column, and a batch reads only the
+    buckets of its keys. Layers that this object wrote are deleted once no retry can need them.
     """
 
     def __init__(self, store: Store, name: str, *keys: str):
         self._store, self._name, self._keys = store, name, list(keys)
-        self._own_versions: set[tuple[int, int]] = set()
+        self._own_layers: set[int] = set()
         self._own_manifests: set[int] = set()
 
     def last_batch(self, before: int | None = None) -> int | None:
@@ -78,73 +93,97 @@ class KeyedTable:
 
     def stored_rows(self, batch_id: int, arrived: DataFrame) -> DataFrame:
         """The rows that the keys of the arrived rows had before this batch."""
-        manifest = self._manifest_before(batch_id, arrived)
-        buckets = self._read(manifest, self._touched(manifest, arrived))
-        return buckets.join(arrived.select(*self._keys).distinct(), self._keys, "left_semi")
+        schema, layers = self._manifest_before(batch_id, arrived)
+        finest = max((layer.buckets for layer in layers), default=1)
+        touched = [n for (n,) in arrived.select(self._bucket(finest)).distinct().collect()] if finest > 1 else None
+        versions = self._versions(schema, layers, touched)
+        return self._newest(versions.join(arrived.select(*self._keys).distinct(), self._keys, "left_semi"), layers)
 
     def with_stored_rows(self, batch_id: int, arrived: DataFrame) -> DataFrame:
         """The arrived rows, together with their :meth:`stored_rows`."""
         return arrived.unionByName(self.stored_rows(batch_id, arrived)) if batch_id else arrived
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace the keys of ``rows``, and return those rows as a scratch table."""
+        """Insert or replace the keys of ``rows``, unless the batch is stored already. Returns a scratch copy."""
         changed, before = materialize(rows), self._manifest_before(batch_id, rows)
-        if touched := self._touched(before, changed):
-            unchanged = self._read(before, touched).join(changed, self._keys, "left_anti")
-            bucketed = changed.unionByName(unchanged).withColumn(BUCKET, self._bucket(before))
-            folder = self._store.path(f"{self._name}/{BATCH}={batch_id}")
-            bucketed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-        versions = [batch_id if bucket in touched else version for bucket, version in enumerate(before.versions)]
-        if self._store.write_note(self._manifest_name(batch_id), json.dumps(Manifest(before.schema, versions))):
+        if self._store.read_note(self._manifest_name(batch_id)) is None:
+            manifest = Manifest(before.schema, self._write_layer(batch_id, changed, before))
+            self._store.write_note(self._manifest_name(batch_id), json.dumps(manifest))
             self._own_manifests.add(batch_id)
         self._prune(batch_id, before)
-        self._own_versions |= {(bucket, batch_id) for bucket in touched}
         return changed
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable while the next batch is written, but not after the one that follows."""
         if (last := self.last_batch()) is None:
             raise MissingTableError(f"no batch has been written to {self._store.path(self._name)}")
-        manifest = self._manifest(last)
-        return self._read(manifest, range(len(manifest.versions)))
+        schema, layers = self._manifest(last)
+        return self._newest(self._versions(schema, layers), layers)
+
+    def _write_layer(self, batch_id: int, rows: DataFrame, before: Manifest) -> list[Layer]:
+        """Write the rows together with the layers that are due to be merged, and return the layers after that."""
+        if not (count := rows.count()):
+            return before.layers
+        staying = layers_that_stay([layer.rows for layer in before.layers], count)
+        if due := before.layers[staying:]:
+            older = self._newest(self._versions(before.schema, due), due)
+            rows = materialize(rows.unionByName(older.join(rows, self._keys, "left_anti")))
+            count = rows.count()
+        bucket_rows = int(self._store.spark.conf.get(BUCKET_ROWS_OPTION, str(DEFAULT_BUCKET_ROWS)))
+        buckets = 1 << ((count - 1) // bucket_rows).bit_length()
+        bucketed = rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
+        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(self._store.path(self._layer_name(batch_id)))
+        self._own_layers.add(batch_id)
+        return [*before.layers[:staying], Layer(batch_id, count, buckets)]
 
     def _prune(self, batch_id: int, committed: Manifest) -> None:
         """Spark starts a batch only once the one before is committed, so no retry goes back beyond that."""
-        superseded = {own for own in self._own_versions if own[1] < (committed.versions[own[0]] or 0)}
+        superseded = {own for own in self._own_layers if own < batch_id} - {layer.batch for layer in committed.layers}
         outdated = {number for number in self._own_manifests if number < batch_id - 1}
-        self._own_versions -= superseded
+        self._own_layers -= superseded
         self._own_manifests -= outdated
-        emptied = {version for _, version in superseded} - {version for _, version in self._own_versions}
-        names = [self._bucket_name(*own) for own in superseded] + [f"{self._name}/{BATCH}={n}" for n in emptied]
-        for name in [*names, *map(self._manifest_name, outdated)]:
+        for name in [*map(self._layer_name, superseded), *map(self._manifest_name, outdated)]:
             file_system, path = self._store.locate(self._store.path(name))
             file_system.delete(path, True)
 
-    def _read(self, manifest: Manifest, buckets: Collection[int]) -> DataFrame:
-        written = [(bucket, version) for bucket in buckets if (version := manifest.versions[bucket]) is not None]
-        paths = [self._store.path(self._bucket_name(*version)) for version in written]
+    def _versions(self, schema: str, layers: Sequence[Layer], touched: Collection[int] | None = None) -> DataFrame:
+        """The layers' rows with their ``batch``; if given, only from what lies in some buckets of the finest layer."""
         spark = self._store.spark
-        return spark.read.schema(manifest.schema).parquet(*paths) if paths else small_frame(spark, [], manifest.schema)
 
-    def _touched(self, manifest: Manifest, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket(manifest)).distinct().collect()}
+        def rows_of(layer: Layer) -> DataFrame:
+            rows = spark.read.schema(f"{schema}, {BUCKET} int").parquet(self._store.path(self._layer_name(layer.batch)))
+            if touched is not None:
+                rows = rows.filter(F.col(BUCKET).isin({bucket % layer.buckets for bucket in touched}))
+            return rows.drop(BUCKET).withColumn(BATCH, F.lit(layer.batch))
+
+        return reduce(DataFrame.union, map(rows_of, layers)) if layers else small_frame(spark, [], schema)
 
-    def _bucket(self, manifest: Manifest) -> Column:
-        return F.pmod(F.xxhash64(self._keys[0]), F.lit(len(manifest.versions)))
+    def _newest(self, versions: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+        if len(layers) > 1:
+            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH)))
+            versions = versions.withColumn("_age", age).filter("_age = 1")
+        return versions.drop(BATCH, "_age")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets))
 
     def _manifest_before(self, batch_id: int, rows: DataFrame) -> Manifest:
         """The table before a batch. A new table is empty and has the columns of ``rows``."""
         if (last := self.last_batch(batch_id)) is not None:
             return self._manifest(last)
-        spark = self._store.spark
-        buckets = spark.conf.get(BUCKETS_OPTION, str(DEFAULT_BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism))
-        return Manifest(", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), [None] * int(buckets))
+        return Manifest(", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), [])
 
     def _manifest(self, batch_id: int) -> Manifest:
-        return Manifest(*json.loads(self._store.read_note(self._manifest_name(batch_id))))
+        schema, layers = json.loads(self._store.read_note(self._manifest_name(batch_id)))
+        return Manifest(schema, [Layer(*layer) for layer in layers])
 
     def _manifest_name(self, batch_id: int) -> str:
         return f"{self._name}/manifests/{batch_id}"
 
-    def _bucket_name(self, bucket: int, version: int) -> str:
-        return f"{self._name}/{BATCH}={version}/{BUCKET}={bucket}"
+    def _layer_name(self, batch_id: int) -> str:
+        return f"{self._name}/{BATCH}={batch_id}"
+
+
+def layers_that_stay(sizes: Sequence[int], arriving: int) -> int:
+    """How many of the oldest layers, given by their rows, are left alone when a layer of ``arriving`` rows is added."""
+    return next((n for n, size in enumerate(sizes) if MERGE_RATIO * size <= sum(sizes[n + 1 :]) + arriving), len(sizes))
