@@ -67,7 +67,7 @@ def test_baselines_score_as_in_their_own_backtest(spark, store):
     orders = store.write(ENRICHED, history(spark, amount=[n * n % 17 for n in range(40)]))
     assert main(["--store", store.root, "cross-validate", "seasonal", "trend", "--horizon", "30"]) == 0
     expected = evaluation.cross_validate(orders, OrderDays.of(orders).folds(), [SeasonalNaive(), Trend()]).drop("model")
-    assert_same_rows(store.read(FORECASTER_FOLDS).drop("model", "target", "horizon"), expected)
+    assert_same_rows(store.read(FORECASTER_FOLDS).drop("model", "target", "horizon", "flat_mae"), expected)
 
 
 def test_both_models_on_the_consumption_of_the_sample_tables(spark, small_dir):
