@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cashtide.llm.tables import unused_name
 from cashtide.llm.text import CACHE_BYTES, slices
-from cashtide.llm.workers import begin_task, ship_package
+from cashtide.llm.workers import TaskInput, begin_task, ship_package
 
 Columns = Sequence
 
@@ -31,8 +31,9 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin_task()
-        for columns in function(batches):
-            yield _batch(columns, arrow)
+        for columns in function(source := TaskInput(batches)):
+            with source.writing():
+                yield _batch(columns, arrow)
 
     return rows.mapInArrow(apply, struct)
 

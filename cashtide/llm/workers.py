@@ -3,12 +3,14 @@
 import gc
 import io
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import Context
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
-from threading import Lock
+from threading import Lock, Timer
 
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
@@ -19,6 +21,7 @@ from cashtide.sources.store import Store
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipping, _supplied_applications = Lock(), set()
 _stage_caches = []
+_MOST_BATCHES_AHEAD = 2
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -53,6 +56,35 @@ def broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
         shared.destroy()
 
 
+class TaskInput(Iterator):
+    """A task's batches, of which one more is read whenever the task's output has been stuck for a while.
+
+    Input and output share one socket. Some Linux kernels ignore acknowledgements while its receive buffer is overfull,
+    so a worker that writes much between two reads could wait forever. Taking a batch out of that buffer frees it.
+    """
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], stall_seconds: float = 3.0) -> None:
+        self._batches, self._stall_seconds, self._ahead = batches, stall_seconds, deque()
+
+    def __next__(self) -> pa.RecordBatch:
+        return self._ahead.popleft() if self._ahead else next(self._batches)
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Watch over a block in which output is handed over."""
+        watch = Timer(self._stall_seconds, self._read_ahead)
+        watch.start()
+        try:
+            yield
+        finally:
+            watch.cancel()
+            watch.join()
+
+    def _read_ahead(self) -> None:
+        if len(self._ahead) < _MOST_BATCHES_AHEAD:
+            self._ahead.extend(islice(self._batches, 1))
+
+
 def kept_for_stage[T: Callable](load: T) -> T:
     """Remember the last result of a costly loader until the worker takes on a task of another stage."""
     _stage_caches.append(lru_cache(maxsize=1)(load))

@@ -1,8 +1,10 @@
 """The helpers that the corpus operators share."""
 
 import sys
+import time
 import weakref
 from functools import partial
+from operator import length_hint
 from types import SimpleNamespace
 
 import numpy as np
@@ -87,3 +89,13 @@ def test_a_worker_keeps_a_loaded_model_for_one_stage_only(monkeypatch):
 def test_workers_are_given_the_package_as_an_archive(spark):
     paths = map_batches(spark.range(0, 1, 1, 1), lambda batches: ([sys.path] for _ in batches), "path string")
     assert any(path.endswith("cashtide-modules.zip") for (path,) in paths.collect())
+
+
+def test_stuck_output_makes_a_task_read_a_bounded_number_of_batches_ahead():
+    batches = iter(range(6))
+    source = workers.TaskInput(batches, stall_seconds=0.001)
+    assert next(source) == 0
+    for _ in range(4):
+        with source.writing():
+            time.sleep(0.2)
+    assert length_hint(batches) == 3 and list(source) == [1, 2, 3, 4, 5]
