@@ -6,6 +6,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from cashtide.errors import ShortHistoryError
 from cashtide.functions.metrics import mean_absolute_error
 from cashtide.functions.sql import literal, named, with_columns, with_vector
 from cashtide.operators.examples import FEATURES, SHORT_TERM
-from cashtide.sources.store import Store
+from cashtide.sources.store import Store, materialize
 
 # Simple forecasts that the trees may start from; the one with the lowest error one order ahead is taken.
 ANCHORS = ("atm_median", "rolling_mean_10cmd", "last_amount")
@@ -27,6 +28,9 @@ ENCODING_PRIOR_ORDERS = 10
 MIN_LEAF_SHARE = 0.001
 # The examples of one target date are dealt into lots, so that the validation share can end within a day.
 _LOT = "pmod(xxhash64(order_id, horizon), 40)"
+# A power of two, so that scaling by it rounds nothing.
+_FAINT = 2.0**-40
+_COUNTERWEIGHTS, _COUNTERWEIGHT_SHARE = 2_000, 1e-9
 
 
 @dataclass(frozen=True)
@@ -171,7 +175,8 @@ def _grow_patiently(
         grown = sum(each.getNumTrees for each in legs)
         losses += [] if held_out is None else leg.evaluateEachIteration(held_out, "absolute")
         if (end := last_round(losses, settings.patience)) or grown >= settings.trees:
-            return _first_trees(store.spark, legs, best_rounds(losses[:end])[-1] if losses else grown), losses[:end]
+            kept = best_rounds(losses[:end])[-1] if losses else grown
+            return _model_of(store.spark, _weighted_trees(*legs)[:kept]), losses[:end]
         examples = store.write(f"training_{len(legs) % 2}", _residuals(leg, examples))
         held_out = None if held_out is None else store.write(f"validation_{len(legs) % 2}", _residuals(leg, held_out))
         leg = _fit_leg(examples, settings, grown)
@@ -180,16 +185,34 @@ def _grow_patiently(
 def _fit_leg(examples: DataFrame, settings: BoostingSettings, grown: int) -> GBTRegressionModel:
     """The next trees: twice the patience, or the rest of the budget if little more is left.
 
-    MLlib opens every fit with a least-squares tree at full weight, which outliers among the residuals would throw far
-    off. So under absolute loss they are clipped to the distance that the leg's steps typically cover. That makes the
-    opening tree a bounded step, and the later ones look only at signs.
+    MLlib opens every fit with a least-squares tree at full weight, which would undo the work so far under absolute
+    loss. So that tree is made to predict nothing, and is dropped. The later ones look only at signs, and come out as
+    they would in one long fit.
     """
     left = settings.trees - grown
     rounds = left if left < 3 * settings.patience else 2 * settings.patience
-    if grown and settings.loss == "absolute":
-        reach = literal(settings.learning_rate * rounds**0.5)
-        examples = with_columns(examples, {"label": f"greatest(-{reach}, least(label, {reach}))"})
-    return _learner(settings, rounds, grown).fit(examples)
+    if not grown or settings.loss != "absolute":
+        return _learner(settings, rounds, grown).fit(examples)
+    learner = _learner(settings, 1 + rounds, grown).setStepSize(settings.learning_rate * _FAINT).setMinInfoGain(_FAINT)
+    fitted = learner.fit(_without_opening(examples, reach=settings.learning_rate * rounds))
+    return _model_of(examples.sparkSession, [(tree, weight / _FAINT) for tree, weight in _weighted_trees(fitted)[1:]])
+
+
+def _without_opening(residuals: DataFrame, reach: float) -> DataFrame:
+    """The residuals in a form from which a least-squares tree learns nothing.
+
+    They are scaled down until no split has the least gain, which leaves a single leaf with their mean. Some nearly
+    weightless rows bring that mean to 0; they are many, so that row sampling does not tip it. Beyond the ``reach`` of
+    the leg's steps the size of a residual makes no difference, so outliers are clipped there.
+    """
+    clipped = with_columns(residuals, {"label": f"greatest(-{reach}D, least(label, {reach}D)) * {_FAINT}D"})
+    counterweights = clipped.selectExpr(
+        "first(features) AS features",
+        f"-sum(weight * label) / sum(weight) / {_COUNTERWEIGHT_SHARE}D AS label",
+        f"sum(weight) * {_COUNTERWEIGHT_SHARE}D / {_COUNTERWEIGHTS} AS weight",
+    )
+    repeated = with_columns(counterweights, {"copy": f"explode(sequence(1, {_COUNTERWEIGHTS}))"}).drop("copy")
+    return clipped.unionByName(materialize(repeated))
 
 
 def _residuals(trees: GBTRegressionModel, examples: DataFrame) -> DataFrame:
@@ -211,14 +234,18 @@ def _learner(settings: BoostingSettings, rounds: int, rounds_before: int) -> GBT
     )
 
 
-def _first_trees(spark: SparkSession, legs: Sequence[GBTRegressionModel], count: int) -> GBTRegressionModel:
-    """One model of the first trees of consecutive legs. MLlib offers the constructor for that on the JVM only."""
+def _weighted_trees(*models: GBTRegressionModel) -> list[tuple[JavaObject, float]]:
+    return [pair for model in models for pair in zip(model._java_obj.trees(), model.treeWeights, strict=True)]
+
+
+def _model_of(spark: SparkSession, weighted_trees: Sequence[tuple[JavaObject, float]]) -> GBTRegressionModel:
+    """The model of some trees. MLlib offers the constructor for that on the JVM only."""
     regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway.new_array
-    trees, weights = new_array(regression.DecisionTreeRegressionModel, count), new_array(spark._jvm.double, count)
-    grown = (pair for leg in legs for pair in zip(leg._java_obj.trees(), leg.treeWeights, strict=True))
-    for place, (tree, weight) in zip(range(count), grown):
+    kinds = regression.DecisionTreeRegressionModel, spark._jvm.double
+    trees, weights = (new_array(kind, len(weighted_trees)) for kind in kinds)
+    for place, (tree, weight) in enumerate(weighted_trees):
         trees[place], weights[place] = tree, weight
-    model = regression.GBTRegressionModel(legs[0].uid, trees, weights, legs[0].numFeatures)
+    model = regression.GBTRegressionModel("boosted_trees", trees, weights, len(FEATURES))
     return GBTRegressionModel(model.set(model.weightCol(), "weight")).setPredictionCol("correction")
 
 

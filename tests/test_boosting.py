@@ -157,21 +157,21 @@ def test_training_on_noise_stops_when_the_patience_ends_and_stores_the_best_tree
 
 @pytest.fixture
 def fitted_rounds(monkeypatch) -> list[int]:
-    """How many trees each call of the learner has grown."""
+    """How many trees each call of the learner has grown. A call that resumes opens with one more, an empty one."""
     rounds, fit = [], learner.GBTRegressor.fit
     monkeypatch.setattr(learner.GBTRegressor, "fit", lambda it, rows: rounds.append(it.getMaxIter()) or fit(it, rows))
     return rounds
 
 
-def test_training_in_legs_fits_no_tree_twice_and_is_as_good_as_one_pass(planted, split, fitted_rounds):
+def test_training_in_legs_fits_no_tree_twice_and_follows_one_long_fit(planted, split, fitted_rounds):
     # Made up for the test: one order in fifty is ten times too large, which a least-squares tree would chase.
     spiked = materialize(with_columns(planted, {"amount": "amount * IF(pmod(hash(order_id, 1), 50) = 0, 10, 1)"}))
     train, test = split.sides(spiked)
-    slow = replace(LIGHT, max_horizon=1, trees=24, learning_rate=0.02)
-    in_legs, at_once = (BoostedForecaster(replace(slow, patience=n)).fit(train, validation=test) for n in (3, 24))
-    assert fitted_rounds == [6, 6, 6, 6, 24]
+    slow = replace(LIGHT, max_horizon=1, trees=19, learning_rate=0.02, row_fraction=1, feature_fraction=1)
+    in_legs, at_once = (BoostedForecaster(replace(slow, patience=n)).fit(train, validation=test) for n in (3, 19))
     report = in_legs.report()
-    assert report.trees_kept > 18 and report.validation_mae < 1.01 * at_once.report().validation_mae
+    assert fitted_rounds == [6, 1 + 6, 1 + 7, 19] and report.trees_kept == 19
+    assert report.round_maes == pytest.approx(at_once.report().round_maes, rel=0.002)
     pairs = in_legs.predict_pairs(test, [1])
     assert pairs.selectExpr("avg(abs(target - prediction))").first()[0] == pytest.approx(report.validation_mae)
 
@@ -182,7 +182,7 @@ def test_a_stored_model_resumes_from_its_last_tree(planted, split, store, fitted
     first = jobs.train_amount_model(store, replace(LIGHT, max_horizon=1, trees=3, learning_rate=0.02), test).report()
     jobs.resume_amount_model(store, 8, test)
     resumed = BoostedForecaster.load(store, jobs.AMOUNT_MODEL)
-    assert fitted_rounds == [3, 8 - first.trees_kept] and resumed.settings.trees == 8
+    assert fitted_rounds == [3, 1 + 8 - first.trees_kept] and resumed.settings.trees == 8
     assert resumed.report().round_maes[: first.trees_kept] == pytest.approx(first.round_maes[: first.trees_kept])
     (error,) = resumed.predict_pairs(test, [1]).selectExpr("avg(abs(target - prediction))").first()
     assert error == pytest.approx(resumed.report().validation_mae) and error < first.validation_mae
