@@ -29,6 +29,7 @@ MAX_GRAM_BYTES = 6
 SHARD_ENTRIES = 2_000_000
 _COMBINED_GRAMS = 2_000_000
 _SCORED_BYTES = 2 << 20
+_ENDING = "shiftright(gram, 8) % 65536"
 
 # Gives the log10 probability of each gram's last byte after the bytes before it.
 Scorer = Callable[[np.ndarray], np.ndarray]
@@ -114,7 +115,7 @@ class GramModel:
         shards, grams = ceil(self.entries.count() / shard_entries), self.grams
         if shards > 1:
             with broadcast(corpus.spark, self.entries.where("length <= 2").toArrow()) as short:
-                return stored(self._score_in_shards(corpus, shards, short))
+                return stored(self._score_in_shards(corpus, shards, shard_entries, short))
         with broadcast(corpus.spark, self.load(self.entries.toArrow())) as scorer:
 
             def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -122,10 +123,11 @@ class GramModel:
 
             return stored(map_batches(corpus.select(text_bytes()), add_up, "key long, score double"))
 
-    def _score_in_shards(self, corpus: Corpus, shards: int, short: Broadcast) -> DataFrame:
+    def _score_in_shards(self, corpus: Corpus, shards: int, shard_entries: int, short: Broadcast) -> DataFrame:
         """Blocks of documents ask for their distinct grams, and the shard of each gram's context scores it once.
 
-        Contexts that end in the same two bytes share a shard. The at most 65,792 ``short`` entries go to all.
+        Contexts that end in the same two bytes share a shard or, if they have too many entries, a few, by the byte
+        before. The at most 65,792 ``short`` entries go to all shards.
         """
         grams, load, blocks = self.grams, self.load, Blocks.of(corpus)
 
@@ -142,14 +144,23 @@ class GramModel:
             yield block["key"], grams.add_up(block["text"], lambda wanted: scores[np.searchsorted(known, wanted)])
 
         asked = blocks.map(ask, "block long, gram long")
-        distinct = asked.select("gram").distinct().withColumn("shard", _shard(shards))
-        long = self.entries.where("length > 2").withColumn("shard", _shard(shards))
-        answers = map_cogroups(distinct, long, "shard", answer, "gram long, score double")
+        long = self.entries.where("length > 2")
+        endings = long.where("length > 3").groupBy(F.expr(_ENDING).alias("ending"))
+        spreads = endings.agg(F.ceil(F.count("*") / shard_entries).alias("spread"))
+        distinct = _in_shards(asked.select("gram").distinct(), F.lit(grams.length), spreads, shards)
+        held = _in_shards(long, F.col("length"), spreads, shards)
+        answers = map_cogroups(distinct, held, "shard", answer, "gram long, score double")
         return blocks.map_with(asked.join(answers, "gram"), add_up, "key long, score double")
 
 
-def _shard(shards: int) -> Column:
-    return F.pmod(F.xxhash64(F.shiftright("gram", 8) % ALPHABET**2), F.lit(shards))
+def _in_shards(grams: DataFrame, length: Column, spreads: DataFrame, shards: int) -> DataFrame:
+    """Add each gram's ``shard``. One of three bytes goes to all that its ending, one of 65,536, is spread over."""
+    spread = F.coalesce("spread", F.lit(1))
+    own = F.array(F.pmod(F.xxhash64(F.shiftright("gram", 24) % ALPHABET), spread))
+    steps = F.when(length > 3, own).otherwise(F.sequence(F.lit(0), spread - 1))
+    joined = grams.join(F.broadcast(spreads), F.expr(f"ending = {_ENDING}"), "left")
+    shard = F.expr(f"pmod(hash({_ENDING}) + step, {shards}) AS shard")
+    return joined.withColumn("step", F.explode(steps)).select(*grams.columns, shard)
 
 
 def _combine(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,7 @@ def assert_baseline(rows, texts) -> None:
         assert row.base_score == pytest.approx(sum(log10((counts[token] + 1) / whole) for token in own), rel=1e-10)
 
 
-@pytest.mark.parametrize("shard_entries", [10**6, 500], ids=["broadcast", "in shards"])
+@pytest.mark.parametrize("shard_entries", [10**6, 500, 20], ids=["broadcast", "in shards", "with split endings"])
 def test_scores_follow_the_definition(spark, models, shard_entries):
     model, plain = models
     scores = sorted(model.score(Corpus.of(documents(spark, SCORED)), shard_entries).collect())
