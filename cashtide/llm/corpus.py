@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cashtide.llm.tables import stored, unused_name
 from cashtide.schema import require_columns
 
+# The most documents whose results one task holds in a hash table.
+HASHED_ROWS = 500_000
 _ROW_BYTES = 64
 _LEAST_TASK_BYTES = 1 << 19
 
@@ -51,14 +53,24 @@ class Corpus:
         return self.rows.select(F.col(self.key_name).alias("key"), *columns)
 
     def attach(self, results: DataFrame) -> DataFrame:
-        """The input's columns, followed by those of a table that has one row per ``key``.
-
-        That table grows with the corpus, so it is never broadcast. It is the narrow side, so it is hashed, and the
-        texts stream past it without being sorted.
-        """
+        """The input's columns, followed by those of a table that has one row per ``key``."""
         results = results.withColumnRenamed("key", self.key_name)
         rows = self.rows.drop(*results.drop(self.key_name).columns)
-        return rows.join(results.hint("shuffle_hash"), self.key_name).drop(self.key_name)
+        return self._hash_joined(rows, results, self.key_name).drop(self.key_name)
+
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``text`` to a narrow table that has a few rows per ``key`` at most."""
+        return self._hash_joined(self.select("text"), rows, "key")
+
+    def _hash_joined(self, texts: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
+        """The narrow side grows with the corpus, so it is not broadcast but hashed, and the texts stream past unsorted.
+
+        A hash table cannot spill, so a large corpus gets more partitions than the session would give it.
+        """
+        partitions = ceil(self.n_documents / HASHED_ROWS)
+        if partitions > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            texts, narrow = (side.repartition(partitions, key) for side in (texts, narrow))
+        return texts.join(narrow.hint("shuffle_hash"), key)
 
     def parts(self, size: int) -> int:
         """Into how many parts of at most ``size`` bytes to cut the text. A small corpus still uses all cores."""

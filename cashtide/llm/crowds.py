@@ -49,7 +49,7 @@ def _early_shingles(corpus: Corpus, crowd: DataFrame, shingle: int, threshold: F
     The two then share at most the rest of the document, and their union has all of it and the partner's earlier
     shingles. ``slack`` is how many of those the threshold leaves room for.
     """
-    texts = corpus.select(text_bytes()).join(crowd.hint("shuffle_hash"), "key", "left_semi")
+    texts = corpus.with_texts(crowd).select("key", text_bytes())
     held = stored(map_batches(texts, partial(_holders, shingle=shingle), "group long, keys array<long>"))
     shared = held.groupBy("group").agg(F.sum(F.size("keys")).alias("holders")).where("holders > 1")
     uses = lookup(held, shared, ["group"], "inner").select("group", "holders", F.explode("keys").alias("key"))

@@ -48,7 +48,7 @@ def representatives(signed: DataFrame, within: Sequence[str]) -> DataFrame:
 
     def build() -> DataFrame:
         firsts = stored(signed.groupBy("digest").agg(F.min("key").alias("key")))
-        links = _links(signed.join(firsts.hint("shuffle_hash"), "key", "left_semi"), within)
+        links = _links(signed.join(firsts.hint("merge"), "key", "left_semi"), within)
         return firsts.join(links, "digest", "left_anti").select("key")
 
     return stored_result(signed.sparkSession, build)
@@ -58,7 +58,7 @@ def _links(distinct: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each text's ``digest`` with that of every ``leader``: an earlier, similar text that heads one of its bands."""
     banded = distinct.withColumn("band", F.explode("bands")).select("digest", F.xxhash64(*within, "band").alias("band"))
     shared = banded.groupBy("band").agg(F.min("digest").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    led = lookup(banded, stored(shared.drop("n")).hint("shuffle_hash"), ["band"], "inner")
+    led = lookup(banded, stored(shared.drop("n")).hint("merge"), ["band"], "inner")
     pairs = stored(led.where("leader < digest").select("digest", "leader").distinct())
     sketches = distinct.select("digest", "sketch")
     sketched = lookup(pairs.join(sketches, "digest"), sketches.toDF("leader", "leader_sketch"), ["leader"], "inner")

@@ -99,7 +99,7 @@ def _confirmed(
 
     def confirm(groups: DataFrame, most_stray_tiles: float = _CROWD_TILES) -> Connections:
         weight = F.greatest(F.lit(1 / tile_rows), F.length("payload") / _TILE_BYTES)
-        members = corpus.select(text_bytes().alias("payload")).join(groups.hint("shuffle_hash"), "key")
+        members = corpus.with_texts(groups).select("group", "key", text_bytes().alias("payload"))
         return connect_groups(stored(members.withColumn("weight", weight)), exact, most_stray_tiles)
 
     components, unsettled = confirm(as_groups(families.components))

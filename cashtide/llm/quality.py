@@ -71,8 +71,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     def build() -> DataFrame:
         measured = stored(measure_documents(corpus, rules))
         counted = representatives(measured, ["lang", "base_failed"])
-        training = corpus.select("text").join(counted.hint("shuffle_hash"), "key", "left_semi")
-        scores = (model or train_kneser_ney(training)).score(corpus)
+        scores = (model or train_kneser_ney(corpus.with_texts(counted))).score(corpus)
         logs = ["-score / (n_bytes + 1) AS byte", "-score / (n_words + 1) AS word"]
         judged = stored(measured.join(scores, "key").selectExpr("key", "lang", *MEASURES, "base_failed", *logs))
         usual = judged.where("NOT base_failed").join(counted, "key", "left_semi")

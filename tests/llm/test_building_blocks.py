@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cashtide.llm import workers
+from cashtide.llm import corpus, workers
 from cashtide.llm.arrays import offsets_of, window_hashes
 from cashtide.llm.corpus import numbered_within_partitions
 from cashtide.llm.parcels import pack, unpack
@@ -56,6 +56,15 @@ def test_rows_get_the_same_numbers_in_whatever_order_they_arrive(spark):
         assert numbered.collect() == [(n, n) for n in range(50)]
 
 
+def test_hash_joins_get_more_partitions_as_the_corpus_grows(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "HASHED_ROWS", 100)
+    docs = corpus.Corpus.of(spark.range(3_000).selectExpr("id AS doc_id", "string(id) AS text"))
+    attached = docs.attach(spark.range(3_000).selectExpr("id AS key", "id AS result"))
+    assert sorted(attached.collect()) == [(n, str(n), n) for n in range(3_000)]
+    sizes = [size for _, size in attached.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 150
+
+
 def test_only_the_result_of_a_build_stays(spark):
     steps = []
     result = stored_result(spark, lambda: steps.append(stored(spark.range(3))) or steps[0])
