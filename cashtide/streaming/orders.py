@@ -11,7 +11,7 @@ from cashtide.functions.sql import with_columns
 from cashtide.operators.cleaning import candidate_rows, cast_and_fill, keep_valid_amounts
 from cashtide.schema import ARRIVAL
 from cashtide.sources.store import Store, scratch_scope
-from cashtide.streaming.runner import start
+from cashtide.streaming.runner import first_seen, start
 from cashtide.streaming.tables import BATCH, AppendedTable
 
 LIVE_ORDERS = "live/clean_orders"
@@ -39,13 +39,13 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Clean export rows that arrive in ``row_no`` order, append the new orders and pass them on to the views.
 
-    Spark's streaming deduplication tells which order ids are new, but keeps an arbitrary one of the copies within a
-    batch. So it sees the ids only, which also keeps its state small, and the batch itself picks the first copy.
+    The stream's state tells which order ids are new. It sees the ids only, which keeps it small, and the batch itself
+    picks the first copy.
 
     A view that is new, or was left out for a while, catches up from the clean table with its next batch.
     """
     candidates = candidate_rows(exports, rules)
-    new_ids = candidates.select("order_id").dropDuplicates()
+    new_ids = first_seen(candidates.select("order_id"), "order_id")
     table = AppendedTable(store, LIVE_ORDERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashtide.operators.baselines import FittedBaselines
 from cashtide.sources.store import Store
-from cashtide.streaming.runner import start
+from cashtide.streaming.runner import first_seen, start
 from cashtide.streaming.tables import AppendedTable
 
 LIVE_REQUESTS = "live/requests"
@@ -25,7 +25,7 @@ def answer_stream(
         accepted = AppendedTable(store, LIVE_REQUESTS).append(batch_id, batch)
         AppendedTable(store, LIVE_ANSWERS).append(batch_id, fitted.forecast_by_model(accepted))
 
-    new_requests = requests.select("request_id", "atm_id", "target_date").dropDuplicates(["request_id"])
+    new_requests = first_seen(requests.select("request_id", "atm_id", "target_date"), "request_id")
     return start(new_requests, store, "requests", handle, every)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cashtide.functions.sql import named
 from cashtide.sources.store import Store
 from cashtide.sources.tables import SCHEMAS
 
@@ -24,6 +25,18 @@ def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
 
 
+def first_seen(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each key, in the batch in which the key first appears. Rows with the same key must be copies.
+
+    Spark's own deduplication sends every copy to the key's state task. An aggregate folds each task's copies first, so
+    no key can be hot. A batch keeps its timestamp when it is run again, and a key is new if it has just one.
+    """
+    figures = {name: f"first({name})" for name in stream.columns if name != key}
+    stamped = stream.selectExpr("*", "current_timestamp() AS _batch_time")
+    keys = stamped.groupBy(key).agg(*named({**figures, "_is_new": "min(_batch_time) = max(_batch_time)"}))
+    return keys.filter("_is_new").select(*stream.columns)
+
+
 def start(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
@@ -31,7 +44,8 @@ def start(
 
     It looks for new input at the interval ``every``, such as ``"5 minutes"``, or else handles what is there and stops.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", store.path(f"progress/{name}"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = writer.option("checkpointLocation", store.path(f"progress/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query takes a copy of the session's options as it starts.
     conf = stream.sparkSession.conf

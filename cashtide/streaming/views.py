@@ -1,4 +1,4 @@
-"""Results that follow the order stream. Each batch rewrites only the buckets of the ATMs or days that it touches.
+"""Results that follow the order stream. Each batch writes only the rows of the ATMs or days that it touches.
 
 Late orders take their place in the history by date, however late they are; no day is ever closed.
 """
