@@ -39,7 +39,7 @@ _FIGURES = [f"{kind}_{figure}" for kind in KINDS for figure in ("terms", "distan
 class TermCounts:
     """How often each source uses each term of its language's vocabulary, as two stored tables.
 
-    ``entries`` has ``lang``, ``source``, ``term``, a positive ``count`` and the whole language's ``lang_count``.
+    ``entries`` has ``lang``, ``source``, ``term``, its ``term_id``, a positive ``count`` and the ``lang_count``.
     ``groups`` has every ``lang`` and ``source`` with the ``total`` of its counts, the ``lang_total``, and the size of
     the ``vocabulary``. A term's share is ``1 + WHOLE * (count + smoothing) // (total + smoothing * vocabulary)``.
     """
@@ -67,11 +67,13 @@ class TermCounts:
         # By now even the commonest term has just one row per source.
         term = Window.partitionBy("term", "lang")
         summed = counts.withColumns({"lang_count": F.sum("count").over(term), "docs": F.sum("docs").over(term)})
-        kept = summed.where(F.col("docs") >= min_documents)
-        entries = stored(kept.select(*_GROUP, F.col("term").cast("string"), "count", "lang_count"))
+        # Partitions are sorted by term, so a retried task gives each term the same first row number.
+        kept = summed.where(F.col("docs") >= min_documents).withColumn("row", F.monotonically_increasing_id())
+        numbered = kept.withColumn("term_id", F.min("row").over(term))
+        entries = stored(numbered.select(*_GROUP, F.col("term").cast("string"), "term_id", "count", "lang_count"))
 
         totals = entries.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
-        figures = F.sum("count").alias("lang_total"), F.count_distinct("term").alias("vocabulary")
+        figures = F.sum("count").alias("lang_total"), F.count_distinct("term_id").alias("vocabulary")
         named = docs.select(*names).distinct().join(totals, _GROUP, "left")
         return cls(entries, stored(lookup(named, entries.groupBy("lang").agg(*figures), ["lang"]).fillna(0)), smoothing)
 
@@ -115,10 +117,9 @@ class TermCounts:
             "last_tile": F.floor((F.count("*").over(language) - 1) / tile_sources),
         }
         groups = self.groups.withColumns(layout)
-        sharded = self.entries.join(groups, _GROUP).withColumn("shard", F.pmod(F.xxhash64("term"), "shards"))
-        term_id = F.dense_rank().over(Window.partitionBy("lang", "shard").orderBy("term"))
+        sharded = self.entries.join(groups, _GROUP).withColumn("shard", F.pmod(F.xxhash64("term_id"), "shards"))
         terms = F.sort_array(F.collect_list(F.struct("term_id", "count"))).alias("terms")
-        filled = sharded.withColumn("term_id", term_id).groupBy(*_GROUP, "shard").agg(terms)
+        filled = sharded.groupBy(*_GROUP, "shard").agg(terms)
         slots = groups.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         arrays = slots.join(filled, [*_GROUP, "shard"], "left").withColumn("terms", F.coalesce("terms", F.array()))
         return stored(arrays)

@@ -77,10 +77,10 @@ def test_shares_of_trillions_of_occurrences_are_exact(spark):
     uses = {"a": {"t": 7 * 10**14 - 6, "u": 3 * 10**14 - 4}, "b": {"t": 10**13, "u": 2 * 10**13}}
     uses[None] = {term: uses["a"][term] + uses["b"][term] for term in "tu"}
     totals = {source: sum(own.values()) for source, own in uses.items()}
-    entries = [("x", source, term, uses[source][term], uses[None][term]) for source in "ab" for term in "tu"]
+    entries = [("x", source, term, ord(term), uses[source][term], uses[None][term]) for source in "ab" for term in "tu"]
     groups = [("x", source, totals[source], totals[None], 2) for source in "ab"]
     counts = TermCounts(
-        small_frame(spark, entries, "lang string, source string, term string, count long, lang_count long"),
+        small_frame(spark, entries, "lang string, source string, term string, term_id long, count long, lang_count long"),
         small_frame(spark, groups, "lang string, source string, total long, lang_total long, vocabulary long"),
         smoothing=5,
     )
