@@ -20,7 +20,8 @@ from cashtide.schema import require_columns
 
 # The most entries of the broadcast set, which then takes about 100 MB.
 BROADCAST_HASHES = 1 << 20
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, since Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 _BITS_PER_FOLDED_HASH = 3
 
