@@ -1,49 +1,39 @@
 """What Python workers are given before their first task, and what they may keep from one task to the next."""
 
 import gc
-import io
 import zipfile
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
-from contextvars import Context
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 from threading import Lock, Timer
 
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, SparkFiles, TaskContext
 from pyspark.sql import SparkSession
 
-from cashtide.sources.store import Store
-
 _PACKAGE = Path(__file__).resolve().parents[1]
-_shipping, _supplied_applications = Lock(), set()
+_shipping = Lock()
 _stage_caches = []
 _MOST_BATCHES_AHEAD = 2
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Hand the package to all executors, once per application, as an archive in the shared checkpoint folder.
+    """Add the package to the application's files, which Spark serves to every executor, also to later ones.
 
     A package that was itself imported from an archive came with ``--py-files``, so the executors have it already.
     """
-    context = spark.sparkContext
     with _shipping:
-        if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}-modules.zip")
+        if path.exists() or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        # Executors that join later fetch it too, so it is made outside any scratch scope.
-        store = Context().run(Store.scratch, spark)
-        file_system, path = store.locate(store.path(f"{_PACKAGE.name}-modules.zip"))
-        with closing(file_system.create(path, True)) as stream:
-            stream.write(content.getvalue())
-        context.addPyFile(file_system.makeQualified(path).toUri().toString())
-        _supplied_applications.add(context.applicationId)
+        spark.sparkContext.addPyFile(str(path))
 
 
 @contextmanager
