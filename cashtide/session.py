@@ -21,6 +21,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods; Spark then generates several short ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Folds, denominations and stream batches repeat more plans than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 MAX_CONCURRENT_ACTIONS = 6
 

@@ -2,6 +2,7 @@
 
 import logging
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -21,6 +22,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # On tiny tables, much of the time goes to describing plans and to the processes that Hadoop starts per file.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
     }
     session = build_session(options)
     if not session.conf.get(CHECKPOINT_DIR, None):
