@@ -68,13 +68,18 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     corpus = Corpus.of(docs)
     least_factors = {"byte": rules.least_byte_factor, "word": rules.least_word_factor}
 
+    def mark() -> DataFrame:
+        signed = stored(measure_documents(corpus, rules))
+        chosen = representatives(signed, ["lang", "base_failed"]).withColumn("counts", F.lit(True))
+        return signed.select("key", "lang", "n_bytes", *MEASURES, "base_failed").join(chosen, "key", "left")
+
     def build() -> DataFrame:
-        measured = stored(measure_documents(corpus, rules))
-        counted = representatives(measured, ["lang", "base_failed"])
-        scores = (model or train_kneser_ney(corpus.with_texts(counted))).score(corpus)
+        # The signatures are freed before the text is shuffled.
+        marked = stored_result(corpus.spark, mark)
+        scores = (model or train_kneser_ney(corpus.with_texts(marked.where("counts").select("key")))).score(corpus)
         logs = ["-score / (n_bytes + 1) AS byte", "-score / (n_words + 1) AS word"]
-        judged = stored(measured.join(scores, "key").selectExpr("key", "lang", *MEASURES, "base_failed", *logs))
-        usual = judged.where("NOT base_failed").join(counted, "key", "left_semi")
+        judged = stored(marked.join(scores, "key").selectExpr("*", *logs))
+        usual = judged.where("counts AND NOT base_failed")
         judged = lookup(judged, _bands(usual, rules.fence, least_factors), ["lang"])
         within = " AND ".join(f"{unit} BETWEEN min_{unit} AND max_{unit}" for unit in least_factors)
         logarithms = [f"{end}{unit}" for unit in least_factors for end in ("", "min_", "max_")]
