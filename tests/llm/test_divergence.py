@@ -79,9 +79,10 @@ def test_shares_of_trillions_of_occurrences_are_exact(spark):
     totals = {source: sum(own.values()) for source, own in uses.items()}
     entries = [("x", source, term, ord(term), uses[source][term], uses[None][term]) for source in "ab" for term in "tu"]
     groups = [("x", source, totals[source], totals[None], 2) for source in "ab"]
+    named = "lang string, source string"
     counts = TermCounts(
-        small_frame(spark, entries, "lang string, source string, term string, term_id long, count long, lang_count long"),
-        small_frame(spark, groups, "lang string, source string, total long, lang_total long, vocabulary long"),
+        small_frame(spark, entries, f"{named}, term string, term_id long, count long, lang_count long"),
+        small_frame(spark, groups, f"{named}, total long, lang_total long, vocabulary long"),
         smoothing=5,
     )
     shares = {
