@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, map_batches
 from cashtide.operators.skew import lookup
 
-SIGNATURE = "digest long, bands array<long>, sketch binary"
+SIGNATURE = "bands array<long>, sketch binary"
 _SHINGLE_WORDS = 3
 _MINHASH = MinHash(bands=24, rows=3)
 # The Jaccard similarity of equally long texts that have half of their shingles in common.
@@ -32,19 +31,22 @@ def sign(texts: pa.Array) -> Columns:
     """The ``SIGNATURE`` of each binary text, for the caller to take in the same pass as its other measures."""
     samples, rows = _MINHASH.samples(shingle_sets(texts, _SHINGLE_WORDS)), np.arange(len(texts) + 1)
     return (
-        np.array([xxhash.xxh3_64_intdigest(text or b"") for text in texts.to_pylist()], np.uint64).view(np.int64),
         pa.ListArray.from_arrays(rows * _MINHASH.bands, _MINHASH.band_keys(samples).ravel()),
         binary_array(_MINHASH.odd_sketches(samples).ravel(), rows * (_MINHASH.sketch_bits // 64)),
     )
 
 
+def digested(signed: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Rows with the ``SIGNATURE``, with a ``digest`` that exact copies in a group share in place of their ``text``."""
+    return signed.withColumn("digest", F.xxhash64(*within, "text")).drop("text")
+
+
 def representatives(signed: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The stored ``key`` of each representative, from a stored table with a unique ``key`` and the ``SIGNATURE``.
+    """The stored ``key`` of each representative, from a stored table of :func:`digested` rows with a unique ``key``.
 
     Families do not reach across the groups that the columns ``within`` form, so each group has a representative. Of
     exact copies, only the one with the smallest key can be one.
     """
-    signed = signed.withColumn("digest", F.xxhash64(*within, "digest"))
 
     def build() -> DataFrame:
         firsts = stored(signed.groupBy("digest").agg(F.min("key").alias("key")))

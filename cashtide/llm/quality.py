@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cashtide.llm.arrays import covered, find, mix, runs, sums_between
 from cashtide.llm.byte_grams import GramModel
 from cashtide.llm.corpus import Corpus
-from cashtide.llm.families import SIGNATURE, representatives, sign
+from cashtide.llm.families import SIGNATURE, digested, representatives, sign
 from cashtide.llm.kneser_ney import train_kneser_ney
 from cashtide.llm.tables import stored, stored_result
 from cashtide.llm.tasks import Columns, with_text_columns
@@ -31,6 +31,7 @@ from cashtide.schema import require_columns
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _REPEAT_WORDS = 3
+_FAMILIES_WITHIN = ("lang", "base_failed")
 _HISTOGRAM_STEP = 0.0005
 _QUANTILES = 201
 
@@ -70,7 +71,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
 
     def mark() -> DataFrame:
         signed = stored(measure_documents(corpus, rules))
-        chosen = representatives(signed, ["lang", "base_failed"]).withColumn("counts", F.lit(True))
+        chosen = representatives(signed, _FAMILIES_WITHIN).withColumn("counts", F.lit(True))
         return signed.select("key", "lang", "n_bytes", *MEASURES, "base_failed").join(chosen, "key", "left")
 
     def build() -> DataFrame:
@@ -94,9 +95,9 @@ def measure_documents(corpus: Corpus, rules: QualityRules) -> DataFrame:
     # Wrapped in a struct, a null language joins like any other.
     texts = corpus.select(F.struct("lang").alias("lang"), F.expr("coalesce(octet_length(text), 0) AS n_bytes"), "text")
     schema = ", ".join([*(f"{name} long" for name in MEASURES), SIGNATURE])
-    measured = with_text_columns(texts, lambda column: (*measure(column), *sign(column)), schema).drop("text")
+    measured = with_text_columns(texts, lambda column: (*measure(column), *sign(column)), schema)
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    return measured.withColumn("base_failed", F.expr(failed))
+    return digested(measured.withColumn("base_failed", F.expr(failed)), _FAMILIES_WITHIN)
 
 
 def _bands(scored: DataFrame, fence: float, least_factors: Mapping[str, float]) -> DataFrame:

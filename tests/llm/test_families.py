@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from cashtide.llm.families import SIGNATURE, representatives, sign
+from cashtide.llm.families import SIGNATURE, digested, representatives, sign
 from cashtide.llm.tables import stored
 from cashtide.llm.tasks import with_text_columns
 from cashtide.session import small_frame
@@ -22,5 +22,5 @@ def test_each_family_has_one_representative_in_each_language(spark):
     members = [(family, *row) for family, rows in enumerate(families) for row in rows]
     numbered = [(key, *row) for key, row in enumerate(members)]
     docs = small_frame(spark, numbered, "key long, family int, lang string, text string")
-    chosen = representatives(stored(with_text_columns(docs, sign, SIGNATURE)), ["lang"]).collect()
+    chosen = representatives(stored(digested(with_text_columns(docs, sign, SIGNATURE), ["lang"])), ["lang"]).collect()
     assert Counter(members[key][0] for (key,) in chosen) == Counter(range(len(families)))
