@@ -9,16 +9,23 @@ import pyarrow.compute as pc
 from cashtide.llm.arrays import binary_array
 from cashtide.llm.text import Texts
 
-# Each call looks at everything that is remembered, so it should bring this much text.
+# Each call copies everything that is remembered, so it should bring this much text.
 MEMO_BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 40 << 20
+_MEMO_SLOTS = 1 << 22
 
 
 class ChunkMemo:
-    """Remembers ``compute`` for chunks of text. When it is full it forgets the later half, which are the rarer."""
+    """Remembers ``compute`` for chunks of text. When it is full it forgets the later half, which are the rarer.
 
-    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType, size: int = _MEMO_BYTES) -> None:
-        self._compute, self._size = compute, size
+    A chunk's hash picks one of ``slots``, which holds its place. The bytes at that place are compared, so a slot that
+    another chunk has taken over only costs a second computation.
+    """
+
+    def __init__(
+        self, compute: Callable[[list[str]], list], kind: pa.DataType, size: int = _MEMO_BYTES, slots: int = _MEMO_SLOTS
+    ) -> None:
+        self._compute, self._size, self._places = compute, size, np.zeros(slots, np.int32)
         self._chunks, self._values = pa.array([], pa.binary()), pa.array([], kind)
 
     def apply(self, texts: Texts, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -26,17 +33,20 @@ class ChunkMemo:
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts[: texts.offsets[-1] + 1])
         chunks = binary_array(texts.data, bounds).dictionary_encode()
-        return self._values_of(chunks.dictionary).take(chunks.indices), np.searchsorted(bounds, texts.offsets)
+        examples = np.empty(len(chunks.dictionary), np.int64)
+        examples[chunks.indices.to_numpy()] = np.arange(len(chunks))
+        slots = texts.hashes(bounds[examples], bounds[examples + 1]) % len(self._places)
+        return self._values_of(chunks.dictionary, slots).take(chunks.indices), np.searchsorted(bounds, texts.offsets)
 
-    def _values_of(self, distinct: pa.Array) -> pa.Array:
+    def _values_of(self, distinct: pa.Array, slots: np.ndarray) -> pa.Array:
         while self._chunks.nbytes + self._values.nbytes > self._size and len(self._chunks):
             self._chunks, self._values = self._chunks[: len(self._chunks) // 2], self._values[: len(self._chunks) // 2]
-        wanted = pc.index_in(self._chunks, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        values = self._compute([chunk.decode(errors="replace") for chunk in new.to_pylist()])
+        places = self._places[slots]
+        held = self._chunks.take(pa.array(places, mask=places >= len(self._chunks)))
+        is_new = pc.not_equal(held, distinct).fill_null(True).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        places[is_new] = self._places[slots[is_new]] = len(self._chunks) + np.arange(len(new))
+        values = self._compute([chunk.decode(errors="replace") for chunk in new.to_numpy(zero_copy_only=False)])
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._values = pa.concat_arrays([self._values, pa.array(values, self._values.type)])
         return self._values.take(places)

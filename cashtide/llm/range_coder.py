@@ -29,9 +29,10 @@ _SPARE_BITS = _DIGIT_BITS - _KEPT_BITS
 _PAIR_SLOT_BITS = 18
 _TRUST_BITS = 4
 _MAX_TRUST = (1 << _TRUST_BITS) - 1
-# What a guess's trust gains: by its trust so far after a miss, then after a hit.
-_TRUST_CHANGES = np.int32([-1] * (_MAX_TRUST + 1) + [min(4, _MAX_TRUST - trust) for trust in range(_MAX_TRUST + 1)])
+# What a guess's trust gains by a hit. A miss costs it 1.
+_TRUST_GAIN = 4
 _REFRESH_STEPS = 64
+_STRIP_ROWS = 64
 
 
 class _Mixture:
@@ -47,6 +48,8 @@ class _Mixture:
         self._outcomes = np.zeros((2 << 2 * _TRUST_BITS, 4), np.int64)
         self._table = np.zeros(alphabet + (1 << _PAIR_SLOT_BITS), np.int32)
         self._slots = np.zeros((2, lanes), np.int64)
+        # NumPy bounds an array faster by another array than by a number.
+        self._zeros, self._full_trusts = np.zeros((2, lanes), np.int32), np.full((2, lanes), _MAX_TRUST, np.int32)
         self._unlearnt: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
         self._refresh()
@@ -54,11 +57,12 @@ class _Mixture:
 
     def code(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's interval starts and how wide it is. The model then learns from the ids and moves on."""
-        hits = self._guesses == ids
+        hits, wide_ids = (self._guesses == ids).astype(np.int32), ids.astype(np.int64)
         below, own = (self._guesses < ids) * self._peaks, hits * self._peaks
-        start = self._weight * self._starts.take(ids) + below[0] + below[1]
-        width = self._weight * self._frequencies.take(ids) + own[0] + own[1]
+        start = self._weight * _at(self._starts, wide_ids) + below[0] + below[1]
+        width = self._weight * _at(self._frequencies, wide_ids) + own[0] + own[1]
         self._learn(ids, hits)
+        self._advance(wide_ids)
         self._predict()
         return start, width
 
@@ -68,32 +72,43 @@ class _Mixture:
             ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
             self._owners = np.repeat(ids, self._frequencies)
         first_is_lower = self._guesses[0] <= self._guesses[1]
-        passed = points - self._weight * self._starts.take(self._guesses)
+        passed = points - self._weight * _at(self._starts, self._guesses)
         passed[0] -= self._peaks[1] * ~first_is_lower
         passed[1] -= self._peaks[0] * first_is_lower
-        passed = np.minimum(np.maximum(passed, 0), self._peaks)
-        return self._owners.take((points - passed[0] - passed[1]) // self._weight).astype(np.int32)
+        passed = np.minimum(np.maximum(passed, self._zeros), self._peaks)
+        # Doubles divide faster than integers, and for numbers of 28 bits they give the same whole part.
+        shares = (points - passed[0] - passed[1]) / self._weight
+        return _at(self._owners, shares.astype(np.int64)).astype(np.int32)
 
     def _predict(self) -> None:
-        self._entries = self._table.take(self._slots)
-        self._guesses, self._trusts = self._entries >> _TRUST_BITS, self._entries & _MAX_TRUST
+        entries = _at(self._table, self._slots)
+        self._guesses, self._trusts = entries >> _TRUST_BITS, entries & _MAX_TRUST
         agree = self._guesses[0] == self._guesses[1]
         self._situations = (self._trusts[0] << _TRUST_BITS | self._trusts[1]) << 1 | agree
-        weights = self._weights.take(self._situations, axis=1)
+        weights = _at(self._weights, self._situations)
         self._weight, self._peaks = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << _FREQUENCY_BITS
 
     def _learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
-        hits = hits.astype(np.int32)
-        standing = hits << _TRUST_BITS | self._trusts
-        entries = np.where(standing, self._entries + _TRUST_CHANGES.take(standing), ids << _TRUST_BITS | 1)
-        self._table.put(self._slots, entries)
-        pairs = (self._slots[0] * 0x2F0B4C47 + ids) * 0x61C88647 >> 16 & (1 << _PAIR_SLOT_BITS) - 1
-        self._slots[0], self._slots[1] = ids, pairs + len(self._counts)
+        """A guess that misses with no trust left gives way to the id, at a trust of 1. Nothing here branches."""
+        trusts = np.minimum(abs(self._trusts - 1 + hits * (_TRUST_GAIN + 1)), self._full_trusts)
+        guesses = self._guesses + (ids - self._guesses) * (self._trusts == 0)
+        self._table.put(self._slots, guesses << _TRUST_BITS | trusts, mode="wrap")
         self._unlearnt.append((ids, self._situations << 2 | hits[1] << 1 | hits[0]))
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _REFRESH_STEPS == 0:
             self._refresh()
 
+    def _advance(self, ids: np.ndarray) -> None:
+        """Move each lane to the table's slots for its last id and for a hash of its last two."""
+        last, pairs = self._slots
+        np.multiply(last, 0x2F0B4C47, out=pairs)
+        pairs += ids
+        pairs *= 0x61C88647
+        pairs >>= 16
+        pairs &= (1 << _PAIR_SLOT_BITS) - 1
+        pairs += len(self._counts)
+        last[:] = ids
+
     def _refresh(self) -> None:
         """Bring the frequencies and weights up to date. Every id keeps a frequency, and order 0 a weight, above 0."""
         if self._unlearnt:
@@ -117,27 +132,27 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes, steps = _shape(len(ids))
     model = _Mixture(alphabet, lanes)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _DIGIT_BITS + _KEPT_BITS)
-    digits = np.full((lanes, steps + 2), -1)
-    ends = np.arange(lanes) * (steps + 2)
-    for column in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C"):
+    # Lanes give up digits at much the same pace, so with a column each they write to the same few rows.
+    digits, ends = np.empty((steps + 2) * lanes, np.int64), np.arange(lanes)
+    for column in _transposed(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps), np.int32):
         start, width = model.code(column)
         span >>= _TOTAL_BITS
         low += span * start
         span *= width
-        narrow = np.flatnonzero(span < 1 << _KEPT_BITS)
+        (narrow,) = (span < 1 << _KEPT_BITS).nonzero()
         settled, places = low[narrow], ends[narrow]
-        digits.put(places, settled >> _KEPT_BITS)
-        low[narrow], ends[narrow] = (settled & (1 << _KEPT_BITS) - 1) << _DIGIT_BITS, places + 1
+        digits[places] = settled >> _KEPT_BITS
+        low[narrow], ends[narrow] = (settled & (1 << _KEPT_BITS) - 1) << _DIGIT_BITS, places + lanes
         span[narrow] <<= _DIGIT_BITS
-    digits.put(ends, low >> _KEPT_BITS)
-    digits.put(ends + 1, (low & (1 << _KEPT_BITS) - 1) << _SPARE_BITS)
+    digits[ends], digits[ends + lanes] = low >> _KEPT_BITS, (low & (1 << _KEPT_BITS) - 1) << _SPARE_BITS
 
-    stream = digits[digits >= 0]
+    lengths = ends // lanes + 2
+    stream = digits.reshape(-1, lanes)[: lengths.max()].T[np.arange(lengths.max()) < lengths[:, None]]
     while (carries := stream >> _DIGIT_BITS).any():
         stream &= (1 << _DIGIT_BITS) - 1
         stream[:-1] += carries[1:]
-    header = _HEADER.pack(_MAGIC, len(ids), alphabet, zlib.crc32(ids.astype("<u4")))
-    body = header + (ends % (steps + 2) + 2).astype("<u2").tobytes() + stream.astype("<u4").tobytes()
+    header = _HEADER.pack(_MAGIC, len(ids), alphabet, zlib.crc32(np.ascontiguousarray(ids, "<u4")))
+    body = header + lengths.astype("<u2").tobytes() + stream.astype("<u4").tobytes()
     return body + zlib.crc32(body).to_bytes(4, "little")
 
 
@@ -161,16 +176,29 @@ def decode_block(block: bytes) -> np.ndarray:
         start, width = model.code(column)
         point -= span * start
         span *= width
-        narrow = np.flatnonzero(span < 1 << _KEPT_BITS)
+        (narrow,) = (span < 1 << _KEPT_BITS).nonzero()
         taken = places[narrow]
         point[narrow], places[narrow] = point[narrow] << _DIGIT_BITS | refills[taken], taken + 1
         span[narrow] <<= _DIGIT_BITS
-    ids = columns.T.astype("<u4", order="C").ravel()[:count]
+    ids = _transposed(columns, "<u4").ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise VerificationError("a block did not decode to the ids that were written")
     return ids
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at places that are known to lie in the table. Of NumPy's bounds checks, wrapping is the cheapest."""
+    return table.take(places, -1, None, "wrap")
+
+
+def _transposed(matrix: np.ndarray, kind: type | str) -> np.ndarray:
+    """A transposed copy, made in strips that stay in the processor's cache."""
+    turned = np.empty(matrix.shape[::-1], kind)
+    for row in range(0, len(matrix), _STRIP_ROWS):
+        turned[:, row : row + _STRIP_ROWS] = matrix[row : row + _STRIP_ROWS].T
+    return turned
+
+
 def _shape(count: int) -> tuple[int, int]:
     """The number of lanes for so many ids, and their length."""
     lanes = max(1, -(-count // _LANE_IDS))

@@ -29,6 +29,14 @@ _LOCAL_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "ByteLevel", "a
 _SQUEEZED_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# White space, whatever may begin white space, ASCII letters and digits, and punctuation. A byte has a bit for each.
+_BYTE_CLASSES = (
+    b" \t\n\r",
+    bytes(range(ord(" ") + 1)) + _WIDE_SPACE_LEADS,
+    (ascii_letters + digits).encode(),
+    punctuation.encode(),
+)
+_CLASS_BITS = bytes(sum((byte in members) << bit for bit, members in enumerate(_BYTE_CLASSES)) for byte in range(256))
 # The Latin and Cyrillic letters. The steps above treat each of them the same, whichever others stand beside it.
 _PLAIN_LETTERS = [letter for letter in map(chr, [*range(0x250), *range(0x400, 0x500)]) if letter.isalpha()]
 
@@ -129,14 +137,11 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     These are the last white space before a word, the word itself unless that was a space, which belongs to it, and
     ASCII punctuation after an ASCII letter or digit.
     """
-    raw = texts.data.tobytes()
-
-    def among(members: bytes) -> np.ndarray:
-        return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
-
-    before_word = among(b" \t\n\r")[:-1] & ~among(bytes(range(ord(" ") + 1)) + _WIDE_SPACE_LEADS)[1:]
+    classes = np.frombuffer(texts.data.tobytes().translate(_CLASS_BITS), np.uint8)
+    space, maybe_space, alphanumeric, mark = (classes & 1 << bit > 0 for bit in range(len(_BYTE_CLASSES)))
+    before_word = space[:-1] & ~maybe_space[1:]
     before_word[texts.offsets[1:] - 1] = False
     cuts = np.append(before_word, False)
     cuts[1:] |= before_word & (texts.data[:-1] != ord(" "))
-    cuts[1:] |= among((ascii_letters + digits).encode())[:-1] & among(punctuation.encode())[1:]
+    cuts[1:] |= alphanumeric[:-1] & mark[1:]
     return cuts

@@ -1,6 +1,7 @@
 """Exact round trips through the range coder and its files. The damage here is made up for the tests."""
 
 import zlib
+from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
@@ -89,3 +90,10 @@ def test_the_report_on_the_sample_documents(spark, small_dir, word_pairs):
     expected = library_ids(word_pairs, [row["text"] for row in sample_rows(small_dir)])
     digests = [(start, len(ids) // 4, zlib.crc32(ids)) for start, ids in zip(starts(expected), expected)]
     assert [row[1:] for row in by_id(queries.range_coded_tokens(spark, small_dir))] == digests
+
+
+def test_the_format_is_fixed_so_that_stored_blocks_stay_readable():
+    ids = (np.arange(100_000) ** 2 // 7 % 1009).astype("<u4")
+    block = encode_block(ids)
+    assert sha256(block).hexdigest() == "827d7955148f840594b3eee23165ec5e299998db348b5079a160e592e6ca5cee"
+    assert np.array_equal(decode_block(block), ids)

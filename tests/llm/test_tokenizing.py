@@ -48,3 +48,12 @@ def test_a_full_memo_forgets_but_stays_right():
         texts = Texts.of(pa.array(map(str, numbers), pa.binary()), after=b"")
         assert memo.apply(texts, np.zeros(len(texts.data), bool))[0].to_pylist() == list(numbers)
     assert (asked.count("0"), asked.count("99")) == (1, 3)
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(1, 5), st.sampled_from([0, 60, 9_000]), st.lists(st.lists(st.text("ab\0é", min_size=1)), max_size=6))
+def test_chunks_that_share_a_slot_keep_their_own_values(slots, size, batches):
+    memo = ChunkMemo(lambda chunks: [chunk[::-1] for chunk in chunks], pa.string(), size, slots)
+    for chunks in batches * 2:
+        texts = Texts.of(pa.array(chunks, pa.binary()), after=b"")
+        assert memo.apply(texts, np.zeros(len(texts.data), bool))[0].to_pylist() == [chunk[::-1] for chunk in chunks]
