@@ -69,22 +69,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8192
     pools = max(1, ceil(count / pool_pieces))
     order = [(name, "ascending") for name in ("doc_id", "copy", "start", digest) if name in (*placed.columns, "copy")]
 
+    slim = placed.select(*(name for name, _ in order if name != "copy"), "length", place)
     if most > _COPIES_IN_ONE_POOL:
         crowded = lookup(placed.select(digest, place), kinds.where(f"n > {_COPIES_IN_ONE_POOL}"), [digest], "left_semi")
-        numbered = placed.join(_copy_numbers(crowded).toDF(place, "copy"), place, "left")
+        numbered = slim.join(_copy_numbers(crowded).toDF(place, "copy"), place, "left")
     else:
-        numbered = placed.withColumn("copy", F.lit(None).cast("long"))
-    dealt = numbered.drop(place).withColumn(pool, F.pmod(F.xxhash64(digest, "copy"), F.lit(pools)))
+        numbered = slim.withColumn("copy", F.lit(None).cast("long"))
+    dealt = numbered.withColumn(pool, F.pmod(F.xxhash64(digest, "copy"), F.lit(pools)))
 
     def pack_pool(rows: pa.Table) -> Iterator[Columns]:
-        by_digest = np.argsort(digests := rows[digest].to_numpy())
+        by_digest = np.lexsort((rows[place].to_numpy(), digests := rows[digest].to_numpy()))
         among_equals = enumerate_ragged(runs(digests[by_digest])[1])[1][np.argsort(by_digest)]
         rows = rows.drop_columns("copy").append_column("copy", pc.coalesce(rows["copy"], among_equals)).sort_by(order)
         sequences, offsets = minimum_bin_slack(rows["length"].to_numpy(), capacity)
-        yield *rows.drop_columns([digest, pool]).columns, sequences * pools + rows[pool][0].as_py(), offsets
+        yield rows[place], rows["copy"], sequences * pools + rows[pool][0].as_py(), offsets
 
-    schema = StructType([*placed.drop(digest, place).schema, *StructType.fromDDL(_PLACES)])
-    return map_groups(dealt, pool, pack_pool, schema)
+    # Only what decides a place goes to Python. A worker that hands back a pool's token ids while those of the next
+    # pools fill its socket can wait forever, as described at ``TaskInput``.
+    places = map_groups(dealt, pool, pack_pool, f"{place} long, {_PLACES}")
+    return placed.drop(digest).join(places.hint("shuffle_hash"), place).drop(place)
 
 
 def _copy_numbers(crowded: DataFrame) -> DataFrame:

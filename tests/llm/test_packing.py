@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cashtide.llm import queries
+from cashtide.llm import packing, queries
 from cashtide.llm.packing import assemble_sequences, cut_pieces, fullest_subset, minimum_bin_slack, pack_pieces
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, odd_documents, sample_rows
 from tests.llm.tokens import encoder, library_ids
@@ -70,6 +70,16 @@ def test_places_are_the_same_under_any_partitioning_and_copies_are_told_apart(sp
     filled([(row.sequence_id, row.offset, row.length) for row in first], 64)
 
 
+def test_pools_are_packed_without_sending_their_ids_to_python(spark, monkeypatch):
+    sent, map_groups = [], packing.map_groups
+    monkeypatch.setattr(packing, "map_groups", lambda rows, *how: sent.extend(rows.columns) or map_groups(rows, *how))
+    pieces = spark.range(500).selectExpr("id % 200 AS doc_id", "1 + id % 50 AS length", "binary(string(doc_id)) AS ids")
+    packed = pack_pieces(pieces, 64, pool_pieces=100)
+    assert "length" in sent and "ids" not in sent
+    assert packed.columns == [*pieces.columns, "copy", "sequence_id", "offset"]
+    assert sorted(packed.select(*pieces.columns).collect()) == sorted(pieces.collect())
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, byte_pairs):
     pieces = cut_pieces(documents(spark, [" a" * 6, " a" * 5, " a" * 3, None]), byte_pairs, 8)
     rows = assemble_sequences(pack_pieces(pieces, 8), 8, pad_id=300).orderBy("sequence_id").collect()
