@@ -1,6 +1,7 @@
 """Comparing tables regardless of row order, and DuckDB over a folder of input tables."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -50,3 +51,10 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_jit_compiles(rows: DataFrame) -> None:
+    """No generated method has over 8,000 bytes, beyond which the JVM only interprets it. Needs a non-adaptive plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))) <= 8_000
