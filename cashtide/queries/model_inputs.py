@@ -48,7 +48,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 49 features and the target amount for every order and horizon."""
     history, amounts = _history_with_statistics(spark, data_dir)
     bases = examples.paired_bases(history, amounts, long_histories=amounts.long_histories)
-    return examples.training_examples(bases).drop("order_count")
+    return examples.training_examples(bases, history=history).drop("order_count")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def holiday_flags(orders: DataFrame, requests: DataFrame, holidays: DataFrame) -
     history = enrichment.enrich(store, calendar=calendar_of(holidays))
     calendar, amounts = stored_calendar(store), TargetStatistics.of(history)
     paired = examples.paired_bases(history, amounts, long_histories=amounts.long_histories)
-    training = examples.training_examples(paired, calendar)
+    training = examples.training_examples(paired, calendar, history)
     asked, bases = distinct_requests(requests, with_horizon=True), examples.latest_bases(history, "amount")
     scoring = examples.scoring_examples(asked, bases, amounts, calendar=calendar)
     flags = ["horizon", "target_date", "target_is_holiday = 1", "target_is_eve_holiday = 1"]

@@ -31,3 +31,7 @@ def test_the_vectors_of_requests(orders):
     requests, bases = orders.selectExpr("atm_id", "order_date AS target_date"), examples.latest_bases(orders, "amount")
     asked = examples.scoring_examples(requests, bases, TargetStatistics.of(orders))
     assert_jit_compiles(Encoding(1.0, ANCHORS[0]).with_vectors(asked).select("atm_id", "features"))
+
+
+def test_the_training_matrix(orders):
+    assert_jit_compiles(examples.training_examples(examples.paired_bases(orders, TargetStatistics.of(orders))))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cashtide.config import CleaningRules
-from cashtide.operators import allocation, baselines, cleaning, features, merging
+from cashtide.operators import allocation, baselines, cleaning, examples, features, merging
 from cashtide.operators.skew import LargeGroups
+from cashtide.operators.statistics import TargetStatistics
 from cashtide.plans import ingestion
 from cashtide.queries import inputs, model_inputs, planning, reports
 from cashtide.sources.store import materialize
@@ -90,3 +91,13 @@ def test_the_details_of_a_hot_header_are_split(spark, hot_orders):
     merged = merging.merge_details(spark.range(6_000).select(F.col("id").alias("atm_id")), hot_orders, "atm_id")
     assert merged.toArrow().num_rows == 61_000
     assert "skew=true" in physical_plan(merged)
+
+
+@pytest.mark.usefixtures("large_tables", "tiny_slices")
+def test_a_long_history_stays_in_segments_when_the_statistics_are_too_large_to_broadcast(hot_orders, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 8)
+    orders = materialize(hot_orders.filter("atm_id < 50"))
+    bases = examples.paired_bases(orders, TargetStatistics.of(orders))
+    tasks = bases.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("order_count") > 1_000)).collect()
+    assert max(n for _, n in tasks) * 3 < sum(n for _, n in tasks) == orders.filter("atm_id = 0").count()
