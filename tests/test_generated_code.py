@@ -35,3 +35,10 @@ def test_the_vectors_of_requests(orders):
 
 def test_the_training_matrix(orders):
     assert_jit_compiles(examples.training_examples(examples.paired_bases(orders, TargetStatistics.of(orders))))
+
+
+def test_the_faults_and_the_audit_of_a_csv_folder(spark, store, orders):
+    store.write_csv("orders", orders)
+    scan = CsvScan.of(spark, store.path("orders"))
+    assert_jit_compiles(csv_tables.list_faults(scan, CLEAN_SCHEMA, "order_id"))
+    assert_jit_compiles(csv_tables.audit_columns(scan, CLEAN_SCHEMA))
