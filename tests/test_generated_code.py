@@ -42,3 +42,8 @@ def test_the_faults_and_the_audit_of_a_csv_folder(spark, store, orders):
     scan = CsvScan.of(spark, store.path("orders"))
     assert_jit_compiles(csv_tables.list_faults(scan, CLEAN_SCHEMA, "order_id"))
     assert_jit_compiles(csv_tables.audit_columns(scan, CLEAN_SCHEMA))
+
+
+def test_the_enriched_table_from_csv(store, orders):
+    store.write_csv("orders", orders)
+    assert_jit_compiles(csv_tables.read_stored_csv(store, "orders", features.enrich(orders).schema))
