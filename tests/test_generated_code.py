@@ -47,3 +47,8 @@ def test_the_faults_and_the_audit_of_a_csv_folder(spark, store, orders):
 def test_the_enriched_table_from_csv(store, orders):
     store.write_csv("orders", orders)
     assert_jit_compiles(csv_tables.read_stored_csv(store, "orders", features.enrich(orders).schema))
+
+
+def test_enrichment_and_its_update(orders):
+    assert_jit_compiles(features.enrich(orders))
+    assert_jit_compiles(updates.changed_rows(orders.filter("order_id > 0"), orders.filter("order_id = 0"), Calendar()))
