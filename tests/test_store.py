@@ -4,11 +4,13 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cashtide.errors import MissingTableError
 from cashtide.session import concurrently
 from cashtide.sources.store import Store, materialize, scratch_scope
 from tests.builders import frame
+from tests.compare import physical_plan
 
 
 def test_text_survives_a_csv_round_trip(spark, store):
@@ -39,3 +41,18 @@ def test_a_scope_frees_only_the_scratch_stores_made_inside_it(spark, store):
         for place in (store, outside, inside):
             place.write("numbers", spark.range(3))
     assert [place.exists("numbers") for place in (store, outside, inside)] == [True, True, False]
+
+
+def test_the_first_merge_divides_a_table_into_sections_without_shuffling_it(spark, store, monkeypatch):
+    store.write("numbers", spark.range(100).selectExpr("id", "0 AS version"))
+    changed = materialize(spark.range(98, 102).selectExpr("id", "1 AS version"))
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    store.merge("numbers", changed, "id", "int(id % 3)")
+    assert plans and "hashpartitioning" not in "".join(plans)
+    assert sorted(store.read("numbers").collect()) == [(n, int(n >= 98)) for n in range(102)]
