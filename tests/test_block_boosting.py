@@ -2,16 +2,19 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from cashtide.functions.dates import Calendar
-from cashtide.functions.sql import with_columns
-from cashtide.operators import block_boosting, example_blocks, learner
+from cashtide.functions.sql import named, with_columns
+from cashtide.operators import block_boosting, example_blocks, examples, learner
 from cashtide.operators.boosting import BoostedForecaster
 from cashtide.operators.examples import HORIZONS
+from cashtide.operators.statistics import TargetStatistics
 from cashtide.queries.boosting import LIGHT
-from cashtide.sources.store import materialize
+from cashtide.sources.store import materialize, materialize_parts
 from tests.builders import history
+from tests.compare import assert_same_rows
 
 UNSAMPLED = replace(LIGHT, trees=3, learning_rate=0.05, row_fraction=1, feature_fraction=1)
 
@@ -82,3 +85,53 @@ def test_a_single_pair_keeps_the_whole_budget(spark):
     orders = history(spark, amount=[5, 9])
     model = BoostedForecaster(UNSAMPLED).fit(orders)
     assert model.report()[:5] == (1, 0, 49, 3, []) and error_on(model, orders) < 1
+
+
+@pytest.fixture(scope="module")
+def uneven(spark):
+    """Made up for the tests: one long history and short ones, with several orders a day and some missing amounts."""
+    orders = spark.range(0, 2_400, 1, 2).selectExpr(
+        "id AS order_id",
+        "IF(id % 3 > 0, 0, id % 41) AS atm_id",
+        "DATE '2026-01-01' + int(id div 9) AS order_date",
+        "IF(id % 97 = 5, NULL, (atm_id + 2) * (1000D + id + pmod(hash(id), 90))) AS amount",
+        "double(pmod(hash(id, 1), 50)) AS total_soldes",
+    )
+    return materialize(orders)
+
+
+def test_sequences_hold_the_training_examples_also_of_a_history_that_is_cut(uneven, tiny_slices):
+    statistics = TargetStatistics.of(uneven)
+    sequences = materialize_parts(examples.order_sequences(uneven, statistics, max(HORIZONS), 3))
+    assert not sequences.filter("borrowed").isEmpty()
+    expected = examples.training_examples(examples.paired_bases(uneven, statistics)).drop("atm_id")
+    assert_same_rows(examples.examples_of(sequences, "true", HORIZONS, Calendar()).select(expected.columns), expected)
+
+
+def test_blocks_need_no_row_per_example_and_validate_as_mllib_does(uneven, tiny_slices, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 30_000)
+    with monkeypatch.context() as patched:
+        patched.setattr(examples, "_one_row_per_horizon", lambda _: pytest.fail("each example was made a row"))
+        in_blocks = BoostedForecaster(replace(UNSAMPLED, trees=1)).fit(uneven)
+    configure(learner.VECTOR_EXAMPLES_OPTION, 10**9)
+    on_vectors = BoostedForecaster(replace(UNSAMPLED, trees=1)).fit(uneven)
+    assert in_blocks._model.encoding == on_vectors._model.encoding
+    assert in_blocks.report()[:4] == on_vectors.report()[:4]
+    assert in_blocks.report()[5:] == pytest.approx(on_vectors.report()[5:])
+
+
+@pytest.mark.parametrize("max_horizon", [14, 90])
+def test_a_deep_tree_has_the_means_of_the_examples_in_its_leaves(uneven, max_horizon):
+    model = BoostedForecaster(replace(UNSAMPLED, trees=1, depth=8, max_horizon=max_horizon)).fit(uneven, uneven)
+    trees, encoding, report, statistics, _ = model._model
+    paired = examples.paired_bases(uneven, statistics, examples.horizons_up_to(max_horizon))
+    scored = materialize(trees.transform(encoding.labelled(examples.training_examples(paired))))
+    leaves = scored.groupBy("correction").agg(*named({"mean": "sum(weight * label) / sum(weight)"})).collect()
+    assert len(leaves) > 30 and report.n_validation == scored.count()
+    assert [leaf.mean for leaf in leaves] == pytest.approx([leaf.correction for leaf in leaves], abs=1e-5)
+
+
+def test_a_sequence_that_was_cut_between_tasks_is_an_error():
+    second_half = pa.record_batch({"place": [7, 8, 1, 2]})
+    with pytest.raises(ValueError, match="whole"):
+        example_blocks.pack([second_half], None, None, 10)
