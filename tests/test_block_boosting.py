@@ -135,3 +135,34 @@ def test_a_sequence_that_was_cut_between_tasks_is_an_error():
     second_half = pa.record_batch({"place": [7, 8, 1, 2]})
     with pytest.raises(ValueError, match="whole"):
         example_blocks.pack([second_half], None, None, 10)
+
+
+@pytest.fixture
+def packed(monkeypatch):
+    """Gives the blocks of a history with their binning, and the storage levels under which Spark kept them."""
+
+    def of(orders):
+        found, levels, boost, cached = [], [], block_boosting.boost, block_boosting._cached
+
+        def watched_boost(blocks, binning, *rest):
+            found.extend([blocks.collect(), binning])
+            return boost(blocks, binning, *rest)
+
+        def watched_cached(blocks):
+            levels.append(cached(blocks).getStorageLevel())
+            return blocks
+
+        monkeypatch.setattr(block_boosting, "boost", watched_boost)
+        monkeypatch.setattr(block_boosting, "_cached", watched_cached)
+        BoostedForecaster(replace(UNSAMPLED, trees=2)).fit(orders)
+        return *found, levels
+
+    return of
+
+
+def test_what_only_the_atm_decides_is_kept_once_per_history(sides, packed):
+    blocks, _, _ = packed(sides[0])
+    bins = sum(own.size for block in blocks for own in block["bins"].values())
+    per_order = [*examples.CARRIED, *examples.LAGS, *examples.SEASONAL_MEANS]
+    per_atm = ["atm_id", *examples.ATM_STATISTICS, *examples.LAGS]
+    assert bins == 1200 * len(per_order) + 10 * len(per_atm)
