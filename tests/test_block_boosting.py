@@ -1,7 +1,9 @@
 """Boosting in blocks learns what MLlib learns, and gives models that MLlib stores and applies."""
 
+import tracemalloc
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -166,3 +168,18 @@ def test_what_only_the_atm_decides_is_kept_once_per_history(sides, packed):
     per_order = [*examples.CARRIED, *examples.LAGS, *examples.SEASONAL_MEANS]
     per_atm = ["atm_id", *examples.ATM_STATISTICS, *examples.LAGS]
     assert bins == 1200 * len(per_order) + 10 * len(per_atm)
+
+
+def test_the_sums_of_many_leaves_need_no_table_of_all_leaves_and_orders(sides, packed, monkeypatch):
+    monkeypatch.setattr(example_blocks, "BLOCK_EXAMPLES", 400_000)
+    (block,), binning, _ = packed(sides[0])
+    slots = np.random.default_rng(0).integers(0, 256, block["residuals"].shape, np.uint8)
+    slots *= example_blocks._flags(block, "train")
+    by_horizon = np.zeros((len(HORIZONS), 255), complex)
+    tracemalloc.start()
+    example_blocks._order_sums(block, binning.grid, slots, True, by_horizon)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    weights = (slots > 0) * block["sizes"].astype(float) * block["typical"][:, None]
+    assert by_horizon.real.sum(axis=0) == pytest.approx(np.bincount(slots.ravel(), weights.ravel(), 256)[1:])
+    assert peak < 255 * 1200 * by_horizon.itemsize * 2
