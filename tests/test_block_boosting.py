@@ -183,3 +183,8 @@ def test_the_sums_of_many_leaves_need_no_table_of_all_leaves_and_orders(sides, p
     weights = (slots > 0) * block["sizes"].astype(float) * block["typical"][:, None]
     assert by_horizon.real.sum(axis=0) == pytest.approx(np.bincount(slots.ravel(), weights.ravel(), 256)[1:])
     assert peak < 255 * 1200 * by_horizon.itemsize * 2
+
+
+def test_blocks_are_kept_uncompressed_and_not_beyond_the_last_round(sides, packed):
+    *_, levels = packed(sides[0])
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
