@@ -188,3 +188,17 @@ def test_the_sums_of_many_leaves_need_no_table_of_all_leaves_and_orders(sides, p
 def test_blocks_are_kept_uncompressed_and_not_beyond_the_last_round(sides, packed):
     *_, levels = packed(sides[0])
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
+def test_sequences_store_no_lags_and_tasks_work_out_those_of_spark(uneven):
+    statistics = TargetStatistics.of(uneven)
+    sequences = materialize_parts(examples.order_sequences(uneven, statistics, max(HORIZONS), 1))
+    assert not {*examples.LAGS, *examples.SEASONAL_MEANS, *examples.ATM_STATISTICS} & set(sequences.columns)
+    sent, layout = block_boosting._for_tasks(sequences, HORIZONS, {}, {"order_id": "order_id"}, {})
+    rows = example_blocks._columns(sent.toArrow(), layout["steady"])
+    bases = examples.base_rows(uneven, statistics).join(statistics.per_atm.drop(*examples.ATM_STATISTICS), "atm_id")
+    bases = with_columns(bases, {"target_date": "order_date"}, examples.SEASONAL_MEANS)
+    expected = bases.toArrow().to_pandas().set_index("order_id").loc[rows["order_id"]]
+    found = example_blocks.short_term(rows) | dict(zip(examples.SEASONAL_MEANS, example_blocks.seasonal_means(rows)))
+    for name in (*examples.LAGS, *examples.SEASONAL_MEANS):
+        assert found[name].tolist() == expected[name].tolist(), name
