@@ -1,8 +1,11 @@
 """Wide projections stay short enough for the JVM to compile, also in a session with Spark's default options."""
 
+import re
+
 import pytest
 
 from cashtide.functions.dates import Calendar
+from cashtide.functions.sql import with_vector
 from cashtide.operators import examples, features
 from cashtide.operators.learner import ANCHORS, Encoding
 from cashtide.operators.statistics import TargetStatistics
@@ -33,6 +36,13 @@ def test_the_vectors_of_requests(orders):
     assert_jit_compiles(Encoding(1.0, ANCHORS[0]).with_vectors(asked).select("atm_id", "features"))
 
 
+def test_the_entries_of_a_vector_are_not_interpreted_inside_a_lambda(spark):
+    vectors = with_vector(spark.range(2), ["sqrt(id)", "id + 2"])
+    assert [row.features.toArray().tolist() for row in vectors.collect()] == [[0, 2], [1, 3]]
+    plan = vectors._jdf.queryExecution().optimizedPlan().expressions().mkString()
+    assert "SQRT" in plan and not re.search(r"(transform|filter)\(array\(SQRT", plan)
+
+
 def test_the_training_matrix(orders):
     assert_jit_compiles(examples.training_examples(examples.paired_bases(orders, TargetStatistics.of(orders))))
 
