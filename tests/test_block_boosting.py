@@ -202,3 +202,14 @@ def test_sequences_store_no_lags_and_tasks_work_out_those_of_spark(uneven):
     found = example_blocks.short_term(rows) | dict(zip(examples.SEASONAL_MEANS, example_blocks.seasonal_means(rows)))
     for name in (*examples.LAGS, *examples.SEASONAL_MEANS):
         assert found[name].tolist() == expected[name].tolist(), name
+
+
+def test_forecasts_need_only_the_features_that_the_trees_split_on(sides):
+    model = BoostedForecaster(replace(UNSAMPLED, trees=2)).fit(sides[0])
+    trees, encoding, _, statistics, _ = model._model
+    asked = materialize(examples.training_examples(examples.paired_bases(sides[1], statistics)))
+    from_all = with_columns(trees.transform(encoding.with_vectors(asked)), {"prediction": encoding.forecast})
+    read = {*learner.split_features(trees), encoding.anchor, "atm_mean", "order_count", "horizon", "order_id"}
+    columns = ["order_id", "horizon", "prediction"]
+    assert len(read) < 25
+    assert_same_rows(model._scored(asked.select(*read)).select(columns), from_all.select(columns))
