@@ -9,8 +9,9 @@ import pytest
 
 from cashtide.functions.dates import Calendar
 from cashtide.functions.sql import named, with_columns
-from cashtide.operators import block_boosting, example_blocks, examples, learner
+from cashtide.operators import block_boosting, boosting, example_blocks, examples, learner
 from cashtide.operators.boosting import BoostedForecaster
+from cashtide.operators.consumption import ConsumptionForecaster
 from cashtide.operators.examples import HORIZONS
 from cashtide.operators.statistics import TargetStatistics
 from cashtide.queries.boosting import LIGHT
@@ -213,3 +214,22 @@ def test_forecasts_need_only_the_features_that_the_trees_split_on(sides):
     columns = ["order_id", "horizon", "prediction"]
     assert len(read) < 25
     assert_same_rows(model._scored(asked.select(*read)).select(columns), from_all.select(columns))
+
+
+@pytest.fixture
+def sorted_targets(monkeypatch) -> list[int]:
+    """For each sorted copy of a history that training stores, the number of its targets."""
+    counts, sequences = [], boosting.order_sequences
+    monkeypatch.setattr(boosting, "order_sequences", lambda *args: counts.append(1 + len(args[5])) or sequences(*args))
+    return counts
+
+
+def test_denominations_share_one_sorted_history_unless_they_have_gaps(uneven, tiny_slices, sorted_targets):
+    consumption = {"dmq_5": "atm_id + pmod(hash(order_id), 9)", "dmq_10": "total_soldes + order_id", "dmq_20": "amount"}
+    orders, settings = materialize(with_columns(uneven, consumption)), replace(UNSAMPLED, trees=1, max_horizon=14)
+    together = ConsumptionForecaster(settings).fit(orders).models
+    assert sorted(sorted_targets) == [1, 2]
+    for model in (together[10], together[20]):
+        alone = BoostedForecaster(settings, model.target).fit(orders)
+        assert model.report()[:4] == alone.report()[:4]
+        assert model.report().round_maes == pytest.approx(alone.report().round_maes)
