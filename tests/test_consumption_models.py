@@ -7,6 +7,7 @@ import pytest
 from cashtide.cli import main
 from cashtide.config import Settings
 from cashtide.errors import MissingTableError, SchemaError
+from cashtide.functions.sql import with_columns
 from cashtide.operators import learner
 from cashtide.operators.consumption import ConsumptionForecaster
 from cashtide.plans import boosting as jobs
@@ -54,6 +55,17 @@ def test_lags_follow_the_given_history_and_statistics_stay_those_of_training(tra
     assert fresh[1, 10][6:] == (8, 4, 4) and fresh[9, 20][4:] == (False, 799, None, 0, 0)
 
 
+def test_forecasts_go_over_a_fresh_history_once_and_look_further_back_over_gaps(trained, models):
+    history = trained.read(ENRICHED)
+    with_gaps = with_columns(history, {"dmq_5": "IF(order_id > 650, NULL, dmq_5)"})
+    assert not set(history.inputFiles()) & set(models.forecast(day(80), history).inputFiles())
+    for orders in (history, with_gaps):
+        found = models.forecast(day(80), orders).filter("denomination = 5")
+        requests = found.selectExpr("atm_id", "forecast_date AS target_date", "horizon")
+        expected = models.models[5].predict(requests, orders)
+        assert_same_rows(found.select("atm_id", "prediction"), expected.select("atm_id", "prediction"))
+
+
 def test_a_history_needs_the_modelled_consumption(trained, models):
     with pytest.raises(SchemaError, match="dmq_5"):
         models.forecast(day(80), trained.read(ENRICHED).drop("dmq_5"))
