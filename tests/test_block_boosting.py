@@ -2,6 +2,7 @@
 
 import tracemalloc
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,9 @@ from cashtide.functions.sql import named, with_columns
 from cashtide.operators import block_boosting, boosting, example_blocks, examples, learner
 from cashtide.operators.boosting import BoostedForecaster
 from cashtide.operators.consumption import ConsumptionForecaster
+from cashtide.operators.cross_validation import cross_validate
 from cashtide.operators.examples import HORIZONS
+from cashtide.operators.splits import OrderDays
 from cashtide.operators.statistics import TargetStatistics
 from cashtide.queries.boosting import LIGHT
 from cashtide.sources.store import materialize, materialize_parts
@@ -233,3 +236,12 @@ def test_denominations_share_one_sorted_history_unless_they_have_gaps(uneven, ti
         alone = BoostedForecaster(settings, model.target).fit(orders)
         assert model.report()[:4] == alone.report()[:4]
         assert model.report().round_maes == pytest.approx(alone.report().round_maes)
+
+
+def test_cross_validation_sorts_each_fold_once_for_all_targets(sides, sorted_targets):
+    orders = materialize(with_columns(sides[0], {"dmq_5": "amount / 100 + pmod(hash(order_id, 1), 9)"}))
+    boosted = {"Boosted": partial(BoostedForecaster, replace(UNSAMPLED, trees=1, max_horizon=7))}
+    folds = OrderDays.of(orders).folds(1)
+    scores = cross_validate(orders, folds, boosted, ["amount", "dmq_5"])
+    assert sorted_targets == [2] and scores.count() == 2
+    assert_same_rows(scores.filter("target = 'dmq_5'"), cross_validate(orders, folds, boosted, ["dmq_5"]))
