@@ -245,3 +245,11 @@ def test_cross_validation_sorts_each_fold_once_for_all_targets(sides, sorted_tar
     scores = cross_validate(orders, folds, boosted, ["amount", "dmq_5"])
     assert sorted_targets == [2] and scores.count() == 2
     assert_same_rows(scores.filter("target = 'dmq_5'"), cross_validate(orders, folds, boosted, ["dmq_5"]))
+
+
+def test_resuming_caches_no_blocks_for_the_stored_rounds(sides, monkeypatch):
+    model = BoostedForecaster(UNSAMPLED).fit(*sides)
+    stored, copies, cached = model.report().round_maes[: model.report().trees_kept], [], block_boosting._cached
+    monkeypatch.setattr(block_boosting, "_cached", lambda blocks: copies.append(blocks) or cached(blocks))
+    errors = model.resume(sides[0], len(stored) + 1, sides[1]).report().round_maes
+    assert len(copies) == 1 and errors[:-1] == pytest.approx(stored)
