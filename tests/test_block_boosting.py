@@ -253,3 +253,14 @@ def test_resuming_caches_no_blocks_for_the_stored_rounds(sides, monkeypatch):
     monkeypatch.setattr(block_boosting, "_cached", lambda blocks: copies.append(blocks) or cached(blocks))
     errors = model.resume(sides[0], len(stored) + 1, sides[1]).report().round_maes
     assert len(copies) == 1 and errors[:-1] == pytest.approx(stored)
+
+
+def test_the_carried_state_reaches_the_tasks_in_one_column(sides, monkeypatch):
+    sent, for_tasks = [], block_boosting._for_tasks
+    monkeypatch.setattr(block_boosting, "_for_tasks", lambda *args: sent.append(for_tasks(*args)) or sent[-1])
+    orders = with_columns(sides[0], {"total_soldes": "double(pmod(hash(order_id), 9))"})
+    next_amount = "1000 + 500 * lag(total_soldes, 1, 0) OVER (PARTITION BY atm_id ORDER BY order_id)"
+    orders = materialize(with_columns(orders, {"amount": next_amount}))
+    model = BoostedForecaster(replace(UNSAMPLED, trees=1, max_horizon=1)).fit(orders)
+    assert max(len(rows.columns) for rows, _ in sent) < len(examples.CARRIED)
+    assert model.feature_importance().first().feature == "total_soldes"
