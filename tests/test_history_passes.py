@@ -4,11 +4,17 @@ import re
 
 import pytest
 
+from cashtide.config import Settings
+from cashtide.operators import consumption
 from cashtide.operators.statistics import describe_targets
+from cashtide.plans.boosting import LEARNED_CONSUMPTION
+from cashtide.plans.outputs import ENRICHED
+from cashtide.plans.replenishment import plan
+from cashtide.queries.boosting import LIGHT
 from cashtide.schema import BALANCES
 from cashtide.sources.store import materialize
-from tests.builders import MONDAY
-from tests.compare import physical_plan
+from tests.builders import MONDAY, day
+from tests.compare import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +36,13 @@ def test_the_statistics_of_several_targets_shuffle_each_order_once(orders):
     medians = {(row.atm_id, row.target): row.atm_median for row in figures.collect()}
     assert (len(medians), medians[1, "amount"], medians[1, "dmq_5"]) == (8, 1005, 35)
     assert re.findall(r"Exchange hashpartitioning\(atm_id#\w+, (target)?", physical_plan(figures)) == [""]
+
+
+def test_a_learned_plan_forecasts_from_the_latest_orders_that_training_found(orders, store, monkeypatch):
+    history = store.write(ENRICHED, orders.filter("order_id < 4"))
+    models = consumption.ConsumptionForecaster(LIGHT).fit(history)
+    expected = models.consumption_on(history, day(3))
+    assert not set(history.inputFiles()) & set(models.consumption_on(None, day(3)).inputFiles())
+    monkeypatch.setattr(consumption, "recent_history", lambda *_: pytest.fail("the history was searched again"))
+    plan(store, Settings(consumption="learned", boosting=LIGHT))
+    assert_same_rows(store.read(LEARNED_CONSUMPTION), expected)
