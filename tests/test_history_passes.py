@@ -6,6 +6,7 @@ import pytest
 
 from cashtide.config import Settings
 from cashtide.operators import consumption
+from cashtide.operators.boosting import BoostedForecaster
 from cashtide.operators.statistics import describe_targets
 from cashtide.plans.boosting import LEARNED_CONSUMPTION
 from cashtide.plans.outputs import ENRICHED
@@ -46,3 +47,14 @@ def test_a_learned_plan_forecasts_from_the_latest_orders_that_training_found(ord
     monkeypatch.setattr(consumption, "recent_history", lambda *_: pytest.fail("the history was searched again"))
     plan(store, Settings(consumption="learned", boosting=LIGHT))
     assert_same_rows(store.read(LEARNED_CONSUMPTION), expected)
+
+
+def test_a_saved_model_forecasts_without_another_pass_over_its_history(orders, store):
+    model = BoostedForecaster(LIGHT).fit(orders.filter("order_id < 4"))
+    requests = store.spark.range(5).selectExpr("id AS atm_id", f"DATE '{day(5)}' AS target_date")
+    expected = model.predict(requests).toArrow()
+    model.save(store, "model")
+    forecasts = model.predict(requests)
+    model.save(store, "model")
+    assert not set(orders.inputFiles()) & set(forecasts.inputFiles())
+    assert_same_rows(forecasts, expected)
